@@ -1,0 +1,76 @@
+"""K-means that runs to a fixed point, from the best of many starts."""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SEED_POINTS = 2_000
+STARTS = 24
+
+
+def kmeans(points: DataFrame, column: str, clusters: int, seed_points: int = SEED_POINTS) -> DataFrame:
+    """Add `cluster_no` to `points`, whose `column` holds arrays of doubles of equal length.
+
+    One start often ends in a poor local optimum, and many distributed starts are slow. So starts
+    are compared on at most `seed_points` distinct points, and the best is then refined by Lloyd's
+    algorithm over all points, one aggregation per pass, until the error stops falling. `points`
+    is read in every pass and should be materialized.
+    """
+    point = F.col(column)
+    distinct = points.groupBy(point).count().orderBy(F.xxhash64(point), point)
+    sample = distinct.take(max(seed_points, clusters))
+    if not sample:
+        return points.withColumn("cluster_no", F.lit(0))
+    vectors, weights = (np.array(values, dtype=float) for values in zip(*sample))
+    centres = _best_start(vectors, weights, min(clusters, len(sample)))
+
+    error = float("inf")
+    while True:
+        assigned = points.select("*", F.inline(F.array(_nearest(point, centres))))
+        means = F.array(*(F.avg(point[i]) for i in range(centres.shape[1]))).alias("mean")
+        farthest = F.max(F.struct("distance", point)).alias("farthest")
+        found = assigned.groupBy("cluster_no").agg(means, F.sum("distance").alias("error"), farthest)
+        found = {row.cluster_no: row for row in found.collect()}
+        previous, error = error, sum(row.error for row in found.values())
+        if error >= previous * (1 - 1e-12):
+            return assigned.drop("distance")
+        outlier = max(row.farthest for row in found.values())[1]
+        centres = np.array([found[i].mean if i in found else outlier for i in range(len(centres))])
+
+
+def _nearest(point: Column, centres: np.ndarray) -> Column:
+    def distance(centre: np.ndarray) -> Column:
+        squares = F.zip_with(point, F.lit(centre.tolist()), lambda a, b: (a - b) * (a - b))
+        return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+
+    candidates = (
+        F.struct(distance(centre).alias("distance"), F.lit(number).alias("cluster_no"))
+        for number, centre in enumerate(centres)
+    )
+    return F.array_min(F.array(*candidates))
+
+
+def _best_start(vectors: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
+    """The centres with the least error among `STARTS` k-means++ runs on the weighted sample."""
+    random = np.random.default_rng(0)
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((vectors[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+
+    def run() -> tuple[float, np.ndarray]:
+        centres, appeal = vectors[:0], weights
+        for _ in range(clusters):
+            centres = np.vstack([centres, random.choice(vectors, p=appeal / appeal.sum())])
+            appeal = weights * distances(centres).min(axis=1)
+        error = float("inf")
+        while True:
+            gaps = distances(centres)
+            previous, error = error, weights @ gaps.min(axis=1)
+            if error >= previous:
+                return error, centres
+            for number in range(clusters):
+                members = gaps.argmin(axis=1) == number
+                if members.any():
+                    centres[number] = np.average(vectors[members], axis=0, weights=weights[members])
+
+    return min((run() for _ in range(STARTS)), key=lambda result: result[0])[1]

@@ -1,0 +1,77 @@
+"""Storing records under a discovered schema, and reading them under a later, wider one."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+
+from probelake.functions.json_lines import parse_json
+
+_JSON_NAME = "json_name"
+
+
+def json_name(field: StructField) -> str:
+    """The member name that a stored field came from."""
+    return field.metadata.get(_JSON_NAME, field.name)
+
+
+def storable(kind: DataType) -> DataType:
+    """`kind` with names that a table accepts: `_` is appended to empty or case-clashing ones."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(storable(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    taken, fields = {""}, []
+    for field in kind:
+        name = field.name
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        origin = {} if name == field.name else {_JSON_NAME: field.name}
+        fields.append(StructField(name, storable(field.dataType), metadata=origin))
+    return StructType(fields)
+
+
+def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """Parse `record_text` into the columns of `storable(schema)`."""
+    parsed = parse_json(F.concat(F.lit("["), "record_text", F.lit("]")), ArrayType(schema))
+    return records.select(F.inline(parsed.cast(ArrayType(storable(schema)))))
+
+
+def widen(rows: DataFrame, stored: StructType, wanted: StructType) -> DataFrame:
+    """Convert rows of the `stored` schema to the `wanted` one, which covers more data."""
+    columns = {field.name: rows[quoted(field.name)] for field in stored}
+    return rows.select(*_widen_fields(columns, stored, wanted))
+
+
+def quoted(name: str) -> str:
+    """A column name made safe against dots and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _widen_fields(parent: Column | dict, stored: StructType, wanted: StructType) -> list[Column]:
+    earlier = {json_name(field): field for field in stored}
+    columns = []
+    for field in wanted:
+        source = earlier.get(json_name(field))
+        if source is None:
+            value = F.lit(None).cast(field.dataType)
+        else:
+            value = _widen_value(parent[source.name], source.dataType, field.dataType)
+        columns.append(value.alias(field.name, metadata=field.metadata))
+    return columns
+
+
+def _widen_value(value: Column, stored: DataType, wanted: DataType) -> Column:
+    nested = (StructType, ArrayType)
+    if stored == wanted:
+        return value
+    if isinstance(stored, StructType) and isinstance(wanted, StructType):
+        return F.when(value.isNotNull(), F.struct(*_widen_fields(value, stored, wanted)))
+    if isinstance(stored, ArrayType) and isinstance(wanted, ArrayType):
+        return F.transform(value, lambda e: _widen_value(e, stored.elementType, wanted.elementType))
+    if isinstance(stored, nested) and isinstance(wanted, StringType):
+        return F.to_json(value)
+    if isinstance(stored, StringType) and isinstance(wanted, nested):
+        # Only objects that had no members so far were stored as text and can gain a type.
+        return parse_json(value, wanted)
+    return value.cast(wanted)
