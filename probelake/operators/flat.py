@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from probelake.schemas import FLAT_RECORD, NESTED_RECORD, conform, narrow, require_columns
 
@@ -47,3 +48,14 @@ def flatten(nested: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 def keep_countries(flat: DataFrame, countries: Sequence[str] | None) -> DataFrame:
     """The rows whose `country` is exactly one of `countries`; `None` keeps all."""
     return flat if countries is None else flat.where(F.col("country").isin(*countries))
+
+
+def leaf_columns(nested: DataFrame) -> DataFrame:
+    """All of a nested measurement as plain columns, `id` first; arrays are joined by commas."""
+
+    def leaves(field: StructField) -> Column:
+        if isinstance(field.dataType, ArrayType):
+            return F.array_join(field.name, ",", "null").alias(field.name)
+        return F.col(f"{field.name}.*" if isinstance(field.dataType, StructType) else field.name)
+
+    return nested.select("id", *map(leaves, nested.drop("id").schema))

@@ -8,13 +8,19 @@ from probelake.functions.keys import EVERY_KEY, KeySelection
 from probelake.functions.numbers import total
 from probelake.operators.key_parts import with_key_parts
 from probelake.sources.archive import Archive
-from probelake.sources.partitioned import spread_for_writing
+from probelake.sources.partitioned import read_text_partitions, spread_for_writing
 from probelake.workspace import checkpoint
 
 _FOLDERS = ("folder_date", "test_name")
 
 # A gzip file is read by one task, so a crowded folder gets several.
-_LINES_PER_FILE = 500_000
+_FILE_OPTIONS = {
+    "compression": "gzip",
+    "zlib.compress.level": "THREE",
+    "lineSep": "\n",
+    "maxRecordsPerFile": 500_000,
+    "partitionOverwriteMode": "static",
+}
 
 
 class LostLinesError(RuntimeError):
@@ -30,20 +36,14 @@ def compact_archive(
     line count and sizes as read back, after checking the total against the input.
     """
     text = F.col("line_text")
-    lines = with_key_parts(archive.scan(selection).where(~is_blank(text)))
-    lines = spread_for_writing(lines.select(*_FOLDERS, text), _FOLDERS)
-    # Counting in the writing stage stays exact when lost shuffle output is computed again.
+    lines = with_key_parts(archive.scan(selection).where(~is_blank(text))).select(*_FOLDERS, text)
     intake = Observation()
-    (
-        lines.observe(intake, F.count("*").alias("lines"))
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="static", maxRecordsPerFile=_LINES_PER_FILE)
-        .option("zlib.compress.level", "THREE")
-        .partitionBy(*_FOLDERS)
-        .text(f"{output}/lines", compression="gzip", lineSep="\n")
-    )
+    with spread_for_writing(lines, _FOLDERS) as spread:
+        # Counting in the writing stage stays exact when lost shuffle output is computed again.
+        counted = spread.observe(intake, F.count("*").alias("lines"))
+        counted.write.save(f"{output}/lines", "text", "overwrite", list(_FOLDERS), **_FILE_OPTIONS)
 
-    stored = archive.spark.read.schema(lines.schema).text(f"{output}/lines", lineSep="\n")
+    stored = read_text_partitions(archive.spark, f"{output}/lines", lines.schema)
     summary = checkpoint(
         stored.groupBy(*_FOLDERS).agg(
             F.count("*").alias("line_count"),

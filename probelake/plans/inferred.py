@@ -22,8 +22,8 @@ from probelake.operators.previews import preview_groups
 from probelake.operators.records import keep_tests, unparsed_records
 from probelake.operators.widening import json_name, quoted, storable, typed_records, widen
 from probelake.sources.archive import Archive
-from probelake.sources.versions import AppendTables, no_rows
-from probelake.workspace import checkpoint, stage
+from probelake.sources.versions import AppendTables
+from probelake.workspace import checkpoint, no_rows, stage
 
 # The tests without a declared schema: the keywords that pick their objects, and their full names.
 UNDECLARED_KEYWORDS = ("meek_fronted_requests", "tor", "bridge_reachability")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.analytics import listing
-from probelake.defaults import COUNTRIES, TARGET_TESTS, YEAR_PREFIX
+from probelake.defaults import COUNTRIES, POSTFIXES, PREFIX_ROOT, TARGET_TESTS, YEAR_PREFIX
 from probelake.functions.keys import from_countries, naming, under
 from probelake.plans.catalog import ObjectCatalog, write_key_catalog
+from probelake.plans.manifests import list_by_postfix
 from probelake.queries import sql_parts as sql
 from probelake.sources.archive import TableArchive
 from probelake.sources.tables import read_table
@@ -24,6 +25,16 @@ SELECT object_key, size_bytes FROM archive_objects
 WHERE starts_with(object_key, 'autoclaved/jsonl/2020-05-3')"""
 
 
+def list_objects_by_postfix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every object under each of May's date postfixes, with its size."""
+    return list_by_postfix(TableArchive(spark, sf_dir), PREFIX_ROOT, POSTFIXES)
+
+
+LIST_OBJECTS_BY_POSTFIX_SQL = """
+SELECT object_key[18:26] AS postfix, object_key, size_bytes FROM archive_objects
+WHERE regexp_matches(object_key, '^autoclaved/jsonl/2020-05-[0-3]')"""
+
+
 def list_objects_by_predicate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The year's keys without a predicate, and with one that keeps the countries of interest."""
     archive = TableArchive(spark, sf_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from probelake.plans import counting
 from probelake.queries import sql_parts as sql
 from probelake.sources.archive import TableArchive
+from probelake.workspace import checkpoint
 
 _YEAR_TARGET_RECORDS = f"""
 FROM {sql.TARGET_RECORDS} SEMI JOIN archive_objects USING (object_key)
@@ -21,7 +22,9 @@ COUNT_TARGET_MEASUREMENTS_SQL = f"SELECT count(*) AS row_count {_YEAR_TARGET_REC
 
 def daily_target_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The year's target measurements per day and test, in order; prints the first hundred."""
-    return counting.daily_target_counts(TableArchive(spark, sf_dir))
+    daily = checkpoint(counting.daily_target_counts(TableArchive(spark, sf_dir)))
+    daily.show(100, truncate=False)
+    return daily
 
 
 DAILY_TARGET_COUNTS_SQL = f"""

@@ -16,6 +16,7 @@ from probelake.queries import (
     quality,
     reachability,
     runs,
+    scans,
     streams,
 )
 
@@ -24,6 +25,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 _MODULES = (
     catalog,
     manifests,
+    scans,
     counting,
     outcomes,
     loads,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from probelake.analytics import quality
 from probelake.defaults import TARGET_TESTS
-from probelake.operators.previews import preview_groups
+from probelake.operators.previews import numbered_head, preview_groups
 from probelake.operators.records import keep_tests
 from probelake.queries import sql_parts as sql
 from probelake.schemas import BASE_RECORD, FLAT_RECORD, conform
@@ -38,6 +38,16 @@ DAILY_TEST_COUNTS_SQL = f"""
 SELECT bucket_date, test_name, count(*) AS count FROM ({TARGET_MEASUREMENTS_SQL}) GROUP BY ALL"""
 
 
+def first_daily_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first hundred daily counts, in order of day and test."""
+    return numbered_head(daily_test_counts(spark, sf_dir), ["bucket_date", "test_name"], 100)
+
+
+FIRST_DAILY_COUNTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY bucket_date NULLS FIRST, test_name) AS row_no, *
+FROM ({DAILY_TEST_COUNTS_SQL}) QUALIFY row_no <= 100"""
+
+
 def preview_test_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two records of each test, and its row count."""
     measurements = read_measurements(spark, sf_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from probelake.functions.keys import EVERY_KEY, KeySelection
 from probelake.sources.archive import Archive, Digest
+from probelake.sources.folders import Folder
 from probelake.sources.object_io import ObjectStore
 from probelake.workspace import checkpoint
 
@@ -25,7 +26,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class FileArchive(Archive):
-    """The objects under an absolute path or a URI such as `s3a://bucket`.
+    """The objects under a path or a URI such as `s3a://bucket`.
 
     Spark's file readers keep the whole file index in one process and skip empty and `_`-named
     files. Here the listing is a DataFrame, so it can be filtered and joined at any size, and
@@ -34,7 +35,7 @@ class FileArchive(Archive):
 
     def __init__(self, spark: SparkSession, root: str, split_bytes: int = 16 * MEGABYTE):
         super().__init__(spark)
-        self.root = root
+        self.root = Folder(spark, root).uri() if ":" not in root else root
         self.split_bytes = split_bytes
 
     def list(self, selection: KeySelection = EVERY_KEY) -> DataFrame:

@@ -1,10 +1,62 @@
-"""Arranging rows for a write into many partition folders."""
+"""Outputs made of many `column=value` folders."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from probelake.sources.folders import Folder
+from probelake.workspace import default_settings, no_rows
 
-def spread_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each folder's rows together, so that it gets few files, but split a huge folder."""
-    return rows.hint("rebalance", *partition_by)
+# Spark's folder name for a partition value that is null or empty.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@contextmanager
+def spread_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrame]:
+    """`rows` arranged so that each folder gets few files, while a huge one is split over tasks.
+
+    Write them inside the block. Opening files costs time even when there are few bytes, so small
+    shuffle partitions are not merged into one task there.
+    """
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with default_settings(rows.sparkSession, settings):
+        yield rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
+def read_files(spark: SparkSession, path: str, format: str, schema: StructType, **options) -> DataFrame:
+    """Read a folder in the column order of `schema`, listing subfolders with a task per core."""
+    tasks = spark.sparkContext.defaultParallelism
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        return spark.read.load(path, format, schema, **options).select(*schema.names)
+
+
+def read_text_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Lines that end at line feeds only; `schema` names the partition columns, then the line."""
+    if not partition_folders(spark, path, schema.names[0]):
+        return no_rows(spark, schema)
+    return read_files(spark, path, "text", schema, lineSep="\n")
+
+
+def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """The path of each `column=value` folder of a partitioned output, by value."""
+    found = {}
+    for name in Folder(spark, path).names():
+        label, _, value = name.partition("=")
+        if label == column:
+            found["" if value == _EMPTY_PARTITION else unquote(value)] = f"{path}/{name}"
+    return found
+
+
+def vacated_folders(rows: DataFrame, path: str, column: str, values: Collection[str]) -> list[str]:
+    """The existing partition folders of `values` for which `rows` has nothing.
+
+    Dynamic overwrite only touches partitions that get rows, so these would keep outdated content.
+    """
+    existing = partition_folders(rows.sparkSession, path, column)
+    at_risk = existing.keys() & set(values)
+    if at_risk:
+        at_risk -= {str(row[0]) for row in rows.select(column).distinct().collect()}
+    return [existing[value] for value in sorted(at_risk)]

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from probelake.sources.folders import Folder
-from probelake.workspace import store
+from probelake.sources.partitioned import read_files, spread_for_writing
+from probelake.workspace import no_rows, store
 
 _COMMITS = "_commits"
 
@@ -112,8 +113,9 @@ class AppendTables:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a table's share of the open step."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.step_path(name, self.steps() + 1))
+        with spread_for_writing(rows, partition_by) as spread:
+            writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(*partition_by).parquet(self.step_path(name, self.steps() + 1))
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Like `write`, and read the share back for use in the same step."""
@@ -129,10 +131,5 @@ class AppendTables:
         steps = self.steps()
         if not steps:
             return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
-        return rows.where(rows[self.step_column] <= steps).select(*schema.names)
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so joins and unions with it vanish."""
-    return spark.createDataFrame([], schema).limit(0)
+        rows = read_files(self.spark, f"{self.path}/{name}", "parquet", schema)
+        return rows.where(rows[self.step_column] <= steps)

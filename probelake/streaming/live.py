@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from probelake.operators.joins import join_null_safe
 from probelake.sources.versions import SnapshotTables
-from probelake.workspace import checkpoint, is_local
+from probelake.workspace import checkpoint, default_settings, is_local
 
 # State with a row per measurement or object belongs on disk rather than on the executors' heaps.
 STATE_ON_DISK = {
@@ -52,15 +52,9 @@ def start(
     if is_local(spark):
         # State partitions are never coalesced, and Spark's 200 would swamp one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+    with default_settings(spark, defaults):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_progress")
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def keep_aggregate(

@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -51,3 +54,21 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     join when it is small and shuffled when it is not.
     """
     return store(rows, new_folder(rows.sparkSession, purpose))
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so joins and unions with it vanish."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply tuning `settings` inside the block, except those that the session sets itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
