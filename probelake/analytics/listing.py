@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from probelake.defaults import PREFIX_ROOT, TARGET_TESTS
 from probelake.functions.keys import naming, under
+from probelake.functions.times import utc_date
 from probelake.operators.joins import join_on_prefix, with_group_values
 from probelake.operators.key_parts import with_key_parts
-from probelake.functions.times import utc_date
 
 
 def archive_volume(listing: DataFrame) -> DataFrame:
@@ -75,7 +75,8 @@ def manifest_drift(
     """
     key, prefix = F.col("object_key"), F.concat(F.lit(root), "postfix")
     wanted = under(root, keep=naming(test_names)).matches(key)
-    saved = manifest_lines.where(key != "").groupBy("postfix", key).agg(F.count("*").alias("copies"))
+    entries = manifest_lines.where(key != "")
+    saved = entries.groupBy("postfix", key).agg(F.count("*").alias("copies"))
 
     prefixes = manifest_lines.select("postfix", prefix.alias("prefix")).distinct()
     missing = (

@@ -11,8 +11,9 @@ from probelake.functions.times import utc_date
 from probelake.operators.attempts import known, runs_of
 from probelake.operators.components import FINISH_EDGES, connected_components
 from probelake.operators.flat import flatten
-from probelake.operators.joins import with_group_values
+from probelake.operators.joins import BROADCAST_BYTES, digest_chosen, with_group_values
 from probelake.schemas import FLAT_RECORD
+from probelake.workspace import checkpoint
 
 
 def field_completeness(measurements: DataFrame) -> DataFrame:
@@ -35,33 +36,27 @@ def field_completeness(measurements: DataFrame) -> DataFrame:
     return per_test.select("test_name", F.inline("profiles"))
 
 
-def repeated_id_audit(measurements: DataFrame) -> DataFrame:
+def repeated_id_audit(measurements: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Ids that occur more than once; `variants` is 1 for plain repeats and more for conflicts.
 
-    Rows are compared by a SHA-256 digest of all their columns, so their logs are not shuffled.
+    The repeated ids are found from the id column alone. Their rows are then compared by a SHA-256
+    digest of all columns, so no log is shuffled.
     """
-    variants = (
-        measurements.where(known("id"))
-        .groupBy("id", "report_id", "bucket_date", _row_digest(measurements))
-        .count()
-    )
-    per_report = variants.groupBy("id", "report_id").agg(
+
+    def fingerprints(rows: DataFrame) -> DataFrame:
+        return rows.select("id", "report_id", "bucket_date", _row_digest(rows).alias("digest"))
+
+    ids = measurements.where(known("id")).groupBy("id").count()
+    repeated = checkpoint(ids.where(F.col("count") > 1).select("id"))
+    rows = digest_chosen(measurements, repeated, fingerprints, broadcast_bytes)
+    variants = rows.groupBy(*rows.columns).count()
+    return variants.groupBy("id").agg(
         F.sum("count").alias("copies"),
         F.count("*").alias("variants"),
+        F.count_distinct("report_id").alias("report_count"),
         F.min("bucket_date").alias("first_date"),
         F.max("bucket_date").alias("last_date"),
     )
-    return (
-        per_report.groupBy("id")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.sum("variants").alias("variants"),
-            F.count("report_id").alias("report_count"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
-        .where(F.col("copies") > 1)
-    )
 
 
 def coverage_gaps(measurements: DataFrame, test_names: Sequence[str] = TARGET_TESTS) -> DataFrame:

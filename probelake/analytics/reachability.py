@@ -39,9 +39,8 @@ def blocking_alerts(
         {f"baseline_{name}": F.sum(name).over(before) for name in ("attempts", "successes")}
     )
     # The rates are compared as cross products, in decimals since these can pass 64 bits.
-    halved = F.col("successes").cast("decimal(19)") * (2 * F.col("baseline_attempts")) < F.col(
-        "baseline_successes"
-    ).cast("decimal(19)") * F.col("attempts")
+    current = F.col("successes").cast("decimal(18)") * F.col("baseline_attempts")
+    usual = F.col("baseline_successes").cast("decimal(18)") * F.col("attempts")
     enough = F.least("attempts", "baseline_attempts") >= min_attempts
     return daily.where(known("baseline_attempts")).select(
         "country",
@@ -50,7 +49,7 @@ def blocking_alerts(
         success_rate(),
         "baseline_attempts",
         (F.col("baseline_successes") / F.col("baseline_attempts")).alias("baseline_rate"),
-        (enough & halved).alias("alert"),
+        (enough & (2 * current < usual)).alias("alert"),
     )
 
 

@@ -53,8 +53,8 @@ def top_errors_by_country(measurements: DataFrame, count: int = 3) -> DataFrame:
         .groupBy("country", "error")
         .agg(F.count("*").alias("failures"))
     )
-    order = Window.partitionBy("country").orderBy(F.desc("failures"), "error")
-    ranked = errors.select("country", F.row_number().over(order).alias("error_rank"), "error", "failures")
+    rank = F.row_number().over(Window.partitionBy("country").orderBy(F.desc("failures"), "error"))
+    ranked = errors.select("country", rank.alias("error_rank"), "error", "failures")
     totals = errors.groupBy("country").agg(F.sum("failures").alias("all_failures"))
     top = join_null_safe(ranked.where(F.col("error_rank") <= count), totals, ["country"])
     share = F.col("failures") / F.col("all_failures")

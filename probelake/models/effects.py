@@ -47,7 +47,7 @@ def runtime_effects(measurements: DataFrame, direct_platforms: int = DIRECT_PLAT
 
 
 def _off_network_mean(value: Column) -> Column:
-    """`value` minus its weighted mean over the network's cells, of which there is one a platform."""
+    """`value` minus its weighted mean over the network's cells, one cell per platform."""
     network, weight = Window.partitionBy("probe_asn"), F.col("attempts")
     return value - F.sum(weight * value).over(network) / F.sum(weight).over(network)
 

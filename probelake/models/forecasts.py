@@ -29,11 +29,13 @@ _MAX_LOG_ODDS = 30.0
 
 
 def predict_failure(measurements: DataFrame, scored_from: date = SCORED_FROM) -> DataFrame:
-    """Per country, network, platform and client version seen from `scored_from` on: the attempts,
-    their failures, and the `failure_probability` that earlier attempts would have predicted.
+    """Failures from `scored_from` on, next to the probability that earlier attempts predict.
+
+    There is a row per country, network, platform and client version among the later attempts.
     """
     features = ("country", "probe_asn", "platform", "tor_version")
-    cells = _cells(attempts_of(measurements), features, (~F.col("success")).cast("int"), scored_from)
+    failed = (~F.col("success")).cast("int")
+    cells = _cells(attempts_of(measurements), features, failed, scored_from)
     count, failures = F.col("train_count"), F.col("train_sum")
     all_count, all_failures = cells.agg(total(count), total(failures)).first()
     base = math.log((all_failures + 1) / (all_count - all_failures + 1))
@@ -57,11 +59,13 @@ def predict_failure(measurements: DataFrame, scored_from: date = SCORED_FROM) ->
 
 
 def predict_runtime(measurements: DataFrame, scored_from: date = SCORED_FROM) -> DataFrame:
-    """Per country, network and platform seen from `scored_from` on: the geometric mean runtime of
-    successful bootstraps, and the runtime that earlier ones would have predicted.
+    """Bootstrap times from `scored_from` on, next to those that earlier runs predict.
+
+    There is a row per country, network and platform; its times are geometric means.
     """
     features = ("country", "probe_asn", "platform")
-    cells = _cells(successful_bootstraps(measurements), features, F.log("test_runtime"), scored_from)
+    runs = successful_bootstraps(measurements)
+    cells = _cells(runs, features, F.log("test_runtime"), scored_from)
     count, log_sum = F.col("train_count"), F.col("train_sum")
     base = cells.agg(F.try_divide(F.sum(log_sum), F.sum(count))).first()[0] or 0.0
 
@@ -74,10 +78,10 @@ def predict_runtime(measurements: DataFrame, scored_from: date = SCORED_FROM) ->
     )
 
 
-def _cells(runs: DataFrame, features: Sequence[str], target: Column, scored_from: date) -> DataFrame:
+def _cells(runs: DataFrame, features: Sequence[str], target: Column, cutoff: date) -> DataFrame:
     """Per combination of features, the count and the sum of `target` on each side of the date."""
-    scored = F.col("bucket_date") >= scored_from
-    sums = runs.where(known("bucket_date")).groupBy(*features).agg(
+    scored, dated = F.col("bucket_date") >= cutoff, runs.where(known("bucket_date"))
+    sums = dated.groupBy(*features).agg(
         F.count_if(~scored).alias("train_count"),
         total(F.when(~scored, target)).alias("train_sum"),
         F.count_if(scored).alias("attempts"),
@@ -91,6 +95,7 @@ def _fit(cells: DataFrame, base: float, factors: list[list[str]], effect: Column
     cells = cells.withColumn("score", F.lit(base))
     for factor in factors:
         effects = cells.groupBy(*factor).agg(effect.alias("effect"))
-        adjusted = join_null_safe(cells, effects, factor)
-        cells = checkpoint(adjusted.withColumn("score", F.col("score") + F.col("effect")).drop("effect"))
+        paired = join_null_safe(cells, effects, factor)
+        adjusted = paired.withColumn("score", F.col("score") + F.col("effect"))
+        cells = checkpoint(adjusted.drop("effect"))
     return cells.where(F.col("attempts") > 0)

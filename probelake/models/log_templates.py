@@ -1,6 +1,6 @@
 """Learning the recurring messages in client logs without knowing any of them beforehand."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.functions.times import CLOCK_PATTERN
@@ -70,9 +70,11 @@ def with_templates(rows: DataFrame, min_variants: int) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("place", "word", "support"))).alias("words"),
         F.median("support").alias("usual"),
     )
-    masked = F.transform(
-        "words",
-        lambda w: F.when(w["support"] * min_variants <= F.col("usual"), WILDCARD).otherwise(w["word"]),
-    )
-    templates = per_shape.select("shape_id", F.array_join(masked, " ").alias("template"))
+
+    def mask(item: Column) -> Column:
+        variable = item["support"] * min_variants <= F.col("usual")
+        return F.when(variable, WILDCARD).otherwise(item["word"])
+
+    template = F.array_join(F.transform("words", mask), " ").alias("template")
+    templates = per_shape.select("shape_id", template)
     return rows.join(templates, "shape_id", "left").fillna("", ["template"]).drop("shape_id")

@@ -19,10 +19,11 @@ from pyspark.sql.types import (
     DoubleType,
     LongType,
     StringType,
-    StructField,
     StructType,
 )
 
+from probelake.schemas import record
+
 # Kinds of JSON value, as bits. WIDE integers do not fit a double exactly, HUGE ones not a bigint.
 OBJECT, ARRAY, BOOLEAN, TEXT, FRACTION, INTEGER, WIDE, HUGE = (1 << bit for bit in range(8))
 
@@ -129,7 +130,7 @@ def lossless_schemas(
     def type_at(place: tuple, seen: int) -> DataType:
         inner = members.get(place, {})
         if seen == OBJECT and inner:
-            return StructType([StructField(n, type_at((*place, n), inner[n])) for n in sorted(inner)])
+            return record(**{name: type_at((*place, name), inner[name]) for name in sorted(inner)})
         if seen == ARRAY:
             return ArrayType(type_at((*place, None), inner.get(None, TEXT)))
         fitting = {BOOLEAN: BooleanType, INTEGER | WIDE: LongType, INTEGER | FRACTION: DoubleType}

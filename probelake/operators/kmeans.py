@@ -8,7 +8,9 @@ SEED_POINTS = 2_000
 STARTS = 24
 
 
-def kmeans(points: DataFrame, column: str, clusters: int, seed_points: int = SEED_POINTS) -> DataFrame:
+def kmeans(
+    points: DataFrame, column: str, clusters: int, seed_points: int = SEED_POINTS
+) -> DataFrame:
     """Add `cluster_no` to `points`, whose `column` holds arrays of doubles of equal length.
 
     One start often ends in a poor local optimum, and many distributed starts are slow. So starts
@@ -24,13 +26,15 @@ def kmeans(points: DataFrame, column: str, clusters: int, seed_points: int = SEE
     vectors, weights = (np.array(values, dtype=float) for values in zip(*sample))
     centres = _best_start(vectors, weights, min(clusters, len(sample)))
 
+    statistics = (
+        F.array(*(F.avg(point[i]) for i in range(centres.shape[1]))).alias("mean"),
+        F.sum("distance").alias("error"),
+        F.max(F.struct("distance", point)).alias("farthest"),
+    )
     error = float("inf")
     while True:
         assigned = points.select("*", F.inline(F.array(_nearest(point, centres))))
-        means = F.array(*(F.avg(point[i]) for i in range(centres.shape[1]))).alias("mean")
-        farthest = F.max(F.struct("distance", point)).alias("farthest")
-        found = assigned.groupBy("cluster_no").agg(means, F.sum("distance").alias("error"), farthest)
-        found = {row.cluster_no: row for row in found.collect()}
+        found = {row[0]: row for row in assigned.groupBy("cluster_no").agg(*statistics).collect()}
         previous, error = error, sum(row.error for row in found.values())
         if error >= previous * (1 - 1e-12):
             return assigned.drop("distance")

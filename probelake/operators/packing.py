@@ -1,5 +1,8 @@
 """Splitting weighted rows into batches of about equal weight."""
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,15 +19,14 @@ def balanced_batches(rows: DataFrame, key: str, weight: str, batches: int) -> Da
     if batches < 1:
         raise ValueError("there must be at least one batch")
     sharded = rows.withColumn("_shard", F.pmod(F.hash(key), F.lit(SHARDS)))
-    subtotals = dict(sharded.groupBy("_shard").agg(F.sum(weight)).collect())
-    offsets, total = [], 0
-    for shard in range(SHARDS):
-        offsets.append(total)
-        total += subtotals.get(shard) or 0
+    subtotals = sharded.groupBy("_shard").agg(F.sum(weight).alias("_weight")).toArrow()
+    subtotals = subtotals.sort_by("_shard")
+    *offsets, total = accumulate(subtotals["_weight"].to_pylist(), initial=0)
+    shards = subtotals.append_column("_offset", pa.array(offsets, pa.int64()))
+    placed = sharded.join(F.broadcast(rows.sparkSession.createDataFrame(shards)), "_shard")
 
-    shard_start = F.from_json(F.lit(str(offsets)), "array<bigint>")[F.col("_shard")]
     earlier = Window.partitionBy("_shard").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    start = shard_start + F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+    start = F.col("_offset") + F.coalesce(F.sum(weight).over(earlier), F.lit(0))
     stretch = max(-(-total // batches), 1)
     batch_no = F.least(F.expr(f"_start div {stretch}"), F.lit(batches - 1)).cast("int")
-    return sharded.withColumn("_start", start).select(*rows.columns, batch_no.alias("batch_no"))
+    return placed.withColumn("_start", start).select(*rows.columns, batch_no.alias("batch_no"))

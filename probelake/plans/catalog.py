@@ -42,10 +42,11 @@ class ObjectCatalog:
 
     def apply(self, events: DataFrame) -> None:
         """Merge put and delete notices. Readers see the earlier catalog until this is done."""
-        notices = latest_notices(events, "size_bytes", F.col("event_time").alias("last_modified"), "etag")
+        notices = latest_notices(events.withColumnRenamed("event_time", "last_modified"), *_FACTS)
         notice = F.col("notice")
         outdated = F.coalesce(F.col("event_id") < notice["event_id"], notice.isNotNull())
-        merged = self._tables.read("objects").join(notices, "object_key", "full").select(
+        paired = self._tables.read("objects").join(notices, "object_key", "full")
+        merged = paired.select(
             "object_key",
             F.coalesce("listed", F.lit(False)).alias("listed"),
             *(

@@ -74,7 +74,8 @@ def _write_pieces(ordered: DataFrame, root: str) -> DataFrame:
         def runs() -> Iterator[tuple[tuple[str, int], pa.Buffer]]:
             for batch in batches:
                 keys = pc.run_end_encode(batch["object_key"])
-                grouped = pa.ListArray.from_arrays([0, *keys.run_ends.to_pylist()], batch["content"])
+                bounds = [0, *keys.run_ends.to_pylist()]
+                grouped = pa.ListArray.from_arrays(bounds, batch["content"])
                 for key, block in zip(keys.values.to_pylist(), pc.binary_join(grouped, b"")):
                     yield (key, batch["position"][0].as_py()), block.as_buffer()
 

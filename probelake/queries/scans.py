@@ -81,7 +81,8 @@ WITH RECURSIVE nodes AS (
     JOIN (FROM {sql.RECORDS} WHERE contains(object_key, '/2020-05-28/')) ON {sql.glob("keyword")}
     UNION ALL
     SELECT keyword,
-        list_append(nodes.path, if(json_type(node) = 'ARRAY', '[]', '.' || child.key)), child.value
+        list_append(nodes.path, if(json_type(node) = 'ARRAY', '[]', '.' || child.key)),
+        child.value
     FROM nodes, json_each(if(node::VARCHAR = '[]', '[null]'::JSON, node)) child
     WHERE json_type(node) IN ('OBJECT', 'ARRAY')),
 fields AS (

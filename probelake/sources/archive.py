@@ -1,19 +1,14 @@
 """What jobs need from an archive of JSON Lines objects, and an archive held in two tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.keys import EVERY_KEY, KeySelection
+from probelake.operators.joins import BROADCAST_BYTES, Digest, digest_chosen
 from probelake.sources.tables import read_table
-from probelake.workspace import stage
-
-Digest = Callable[[DataFrame], DataFrame]
-
-_KEY_OVERHEAD_BYTES = 64
 
 
 class Archive(ABC):
@@ -61,11 +56,10 @@ class Archive(ABC):
 class TableArchive(Archive):
     """An archive kept as the tables `archive_objects` (listing) and `archive_lines` (content).
 
-    A fetch first measures the chosen keys. Up to `broadcast_bytes` they are broadcast and filter
-    the scan; beyond that, lines are digested first and the smaller result is joined by shuffle.
+    A fetch is a semi join with the chosen keys, which are broadcast only up to `broadcast_bytes`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, broadcast_bytes: int = 64 << 20):
+    def __init__(self, spark: SparkSession, folder: str, broadcast_bytes: int = BROADCAST_BYTES):
         super().__init__(spark)
         self.folder = folder
         self.broadcast_bytes = broadcast_bytes
@@ -87,16 +81,8 @@ class TableArchive(Archive):
     def fetch(
         self, objects: DataFrame, within: KeySelection = EVERY_KEY, digest: Digest | None = None
     ) -> DataFrame:
-        keys, key = objects.select("object_key"), F.col("object_key")
-        digest = digest or (lambda lines: lines)
-        size = F.sum(F.octet_length(key) + _KEY_OVERHEAD_BYTES)
-        key_bytes, first, last = keys.agg(size, F.min(key), F.max(key)).first()
-        lines = self.scan(within).where(key.between(first, last))
-        if (key_bytes or 0) <= self.broadcast_bytes:
-            return digest(lines.join(F.broadcast(keys), "object_key", "left_semi"))
-        # Stored keys reach the join through a shuffle of their own, which is what lets adaptive
-        # execution split the partition of a huge object.
-        return digest(lines).join(stage(keys, "chosen-keys"), "object_key", "left_semi")
+        keys, digest = objects.select("object_key"), digest or (lambda lines: lines)
+        return digest_chosen(self.scan(within), keys, digest, self.broadcast_bytes)
 
     def scan(self, selection: KeySelection = EVERY_KEY) -> DataFrame:
         return _select(self._lines, selection)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.keys import EVERY_KEY, KeySelection
-from probelake.sources.archive import Archive, Digest
+from probelake.operators.joins import Digest
+from probelake.sources.archive import Archive
 from probelake.sources.folders import Folder
 from probelake.sources.object_io import ObjectStore
 from probelake.workspace import checkpoint
@@ -52,7 +53,7 @@ class FileArchive(Archive):
         tops = checkpoint(self._entries(prefixes, starting_with))
         folders = tops.where(~F.col("is_file")).repartition(self._parallelism, "object_key")
         objects = _as_listing(tops.unionByName(self._entries(folders, inside)))
-        return objects.where(selection.matches(F.col("object_key")))
+        return checkpoint(objects.where(selection.matches(F.col("object_key"))))
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         def itself(store: ObjectStore, row: dict):

@@ -16,16 +16,16 @@ class Folder:
         """The folder's full address, which means the same on every machine."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toString()
 
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._files.exists(self._hadoop_path(self.path))
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or the entry `name` in it, is there."""
+        return self._files.exists(self._child(name))
 
     def names(self, subfolder: str = "") -> list[str]:
         """The entries directly inside the folder or a subfolder; none if it is missing."""
-        folder = self._child(subfolder)
-        if not self._files.exists(folder):
+        if not self.exists(subfolder):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(folder)]
+        entries = self._files.listStatus(self._child(subfolder))
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -47,5 +47,9 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was already written by another run")
 
+    def discard(self, name: str) -> None:
+        """Remove an entry that the calling run wrote itself."""
+        self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -2,10 +2,11 @@
 
 A job writes one or more tables into the next folder and then commits it. If it stops earlier,
 readers keep seeing the committed folders, and the restarted job writes the same folder again.
-There is one writer at a time. Superseded folders are left to the storage's retention rules.
+There is one writer at a time. What earlier runs left is up to the storage's retention rules.
 """
 
 import json
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +24,13 @@ class Commits:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-
-    def numbers(self) -> list[int]:
-        """The committed numbers, ascending."""
-        return sorted(int(name) for name in self._folder.names(_COMMITS) if name.isdigit())
+        self._latest = max(map(int, filter(str.isdigit, self._folder.names(_COMMITS))), default=0)
 
     def latest(self) -> int:
-        """The greatest committed number, 0 before the first commit."""
-        return max(self.numbers(), default=0)
+        """The number of the last commit. They count from 1, so it is 0 before the first."""
+        while self._folder.exists(f"{_COMMITS}/{self._latest + 1}"):
+            self._latest += 1
+        return self._latest
 
     def note(self, number: int) -> dict:
         """What was recorded with a commit."""
@@ -38,7 +38,7 @@ class Commits:
 
     def notes(self) -> list[dict]:
         """The notes of all commits, oldest first."""
-        return [self.note(number) for number in self.numbers()]
+        return [self.note(number) for number in range(1, self.latest() + 1)]
 
     def commit(self, number: int, **note) -> None:
         """Declare step `number` finished."""
@@ -46,12 +46,17 @@ class Commits:
 
 
 class SnapshotTables:
-    """Named tables that are replaced together, each time as a new `version=N` folder."""
+    """Named tables that are replaced together, each time as a new `version=N` folder.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A long-running writer can `retain` only that many of the versions that it wrote itself.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, retain: int | None = None):
         self.spark = spark
         self.path = path
+        self.retain = retain
         self._commits = Commits(spark, path)
+        self._written: deque[list[str]] = deque()
 
     def read(self, name: str, or_empty: StructType | str | None = None) -> DataFrame:
         """The current table. Before the first version it is empty with the schema `or_empty`."""
@@ -61,7 +66,8 @@ class SnapshotTables:
                 raise FileNotFoundError(f"nothing is committed under {self.path}")
             return no_rows(self.spark, or_empty)
         schema = StructType.fromJson(self._commits.note(version)["schemas"][name])
-        return self.spark.read.schema(schema).parquet(self._table_path(name, version))
+        path = f"{self.path}/{_version_folder(name, version)}"
+        return self.spark.read.schema(schema).parquet(path)
 
     def history(self, name: str) -> DataFrame:
         """The rows of all committed versions of a table, with their `version`."""
@@ -81,13 +87,16 @@ class SnapshotTables:
     def replace(self, tables: dict[str, DataFrame], **progress) -> None:
         """Store the next version. Its tables may be computed from the current ones."""
         version = self._commits.latest() + 1
-        for name, rows in tables.items():
-            rows.write.mode("overwrite").parquet(self._table_path(name, version))
+        folders = [_version_folder(name, version) for name in tables]
+        for folder, rows in zip(folders, tables.values()):
+            rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         self._commits.commit(version, schemas=schemas, progress=progress)
 
-    def _table_path(self, name: str, version: int) -> str:
-        return f"{self.path}/{name}/version={version}"
+        self._written.append(folders)
+        if self.retain and len(self._written) > self.retain:
+            for folder in self._written.popleft():
+                Folder(self.spark, self.path).discard(folder)
 
 
 class AppendTables:
@@ -133,3 +142,7 @@ class AppendTables:
             return no_rows(self.spark, schema)
         rows = read_files(self.spark, f"{self.path}/{name}", "parquet", schema)
         return rows.where(rows[self.step_column] <= steps)
+
+
+def _version_folder(name: str, version: int) -> str:
+    return f"{name}/version={version}"

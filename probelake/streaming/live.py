@@ -24,6 +24,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A reader that opened a table has this many batches to finish before its version is dropped.
+RETAINED_VERSIONS = 100
+
 _RESULT = "result"
 
 
@@ -64,7 +67,7 @@ def keep_aggregate(
 
     The rows carry whole totals, so a batch that is replayed after a stop does no harm.
     """
-    tables = SnapshotTables(aggregate.sparkSession, output)
+    tables = SnapshotTables(aggregate.sparkSession, output, RETAINED_VERSIONS)
 
     def upsert(rows: DataFrame, _batch_id: int) -> None:
         if not tables.is_empty():

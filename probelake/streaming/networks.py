@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from probelake.functions.numbers import total
 from probelake.functions.times import MICROS_PER_SECOND, time_slot
 from probelake.operators.attempts import NETWORK, attempts_of, known, runs_of
-from probelake.operators.joins import with_group_values
 from probelake.sources.versions import SnapshotTables
-from probelake.streaming.live import LiveTable, fold_batches
-from probelake.workspace import checkpoint
+from probelake.streaming.live import RETAINED_VERSIONS, LiveTable, fold_batches
+from probelake.workspace import checkpoint, stage
 
+_OPEN_FAILURES = "country string, probe_asn string, time timestamp, failures bigint"
 _STATUS = (
     "country string, probe_asn string, last_attempt timestamp, last_success timestamp, "
     "failures_since bigint"
@@ -26,8 +25,10 @@ def keep_sessions(
     reduced to one span per network and slot. Only those spans are then ordered and merged with
     the stored sessions, which is also how a late row joins two of them.
     """
-    time, tables = F.col("measurement_start_time"), SnapshotTables(measurements.sparkSession, output)
-    points = runs_of(measurements, tests=None).where(known("probe_asn", "measurement_start_time")).select(
+    tables = SnapshotTables(measurements.sparkSession, output, RETAINED_VERSIONS)
+    time = F.col("measurement_start_time")
+    timed = runs_of(measurements, tests=None).where(known("probe_asn", "measurement_start_time"))
+    points = timed.select(
         "probe_asn",
         time.alias("first_time"),
         time.alias("last_time"),
@@ -57,48 +58,47 @@ def keep_status(measurements: DataFrame, output: str, every: str | None = None)
     """Each network's last attempt, last success, and the failures since that success.
 
     A late success can fall between failures already counted, so a count alone is not enough
-    state. The table `evidence` keeps each network's attempts from its last success on, merged per
-    instant. A batch recomputes only the networks that it touches.
+    state. The table `open_failures` keeps the instants of the failures that no success has yet
+    followed; as rows of a table, they need not fit into one task.
     """
-    tables = SnapshotTables(measurements.sparkSession, output)
-    time, success = F.col("time"), F.col("success")
-    last_success = F.max(F.when(success, time)).alias("last_success")
-    attempts = attempts_of(measurements).where(known(*NETWORK, "measurement_start_time")).select(
-        *NETWORK,
-        F.col("measurement_start_time").alias("time"),
-        success,
-        F.lit(1).cast("bigint").alias("attempts"),
+    tables = SnapshotTables(measurements.sparkSession, output, RETAINED_VERSIONS)
+    network, time, success = list(NETWORK), F.col("time"), F.col("success")
+    attempts = (
+        attempts_of(measurements)
+        .select(*network, F.col("measurement_start_time").alias("time"), success)
+        .where(known(*network, "time"))
     )
 
     def status() -> DataFrame:
         return tables.read("status", or_empty=_STATUS)
 
     def fold(batch: DataFrame) -> dict[str, DataFrame]:
-        stored = tables.read("evidence", or_empty=attempts.schema)
-        arrived = batch.groupBy(*NETWORK, time, success).agg(F.sum("attempts").alias("attempts"))
-        touched = arrived.select(*NETWORK).distinct()
-        instants = arrived.unionByName(stored.join(touched, list(NETWORK), "left_semi"))
-        evidence = checkpoint(
-            with_group_values(instants, NETWORK, [last_success], spread_by="time")
-            .where(
-                F.col("last_success").isNull()
-                | (time > F.col("last_success"))
-                | (success & (time == F.col("last_success")))
-            )
-            .drop("last_success")
+        earlier = status()
+        arrived = _latest_times(
+            batch.withColumns({"last_attempt": time, "last_success": F.when(success, time)})
         )
-        changed = evidence.groupBy(*NETWORK).agg(
-            F.max(time).alias("last_attempt"),
-            last_success,
-            total(F.when(~success, F.col("attempts"))).alias("failures_since"),
+        touched = earlier.join(arrived, network, "left_semi").select(*arrived.columns)
+        changed = stage(_latest_times(arrived.union(touched)), "changed-networks")
+
+        open_failures = checkpoint(
+            tables.read("open_failures", or_empty=_OPEN_FAILURES)
+            .union(batch.where(~success).select(*network, time, F.lit(1)))
+            .join(changed, network, "left")
+            .where(F.col("last_success").isNull() | (time > F.col("last_success")))
+            .groupBy(*network, time)
+            .agg(F.sum("failures").alias("failures"))
         )
+        counts = open_failures.groupBy(*network).agg(F.sum("failures").alias("failures_since"))
+        updated = changed.join(counts, network, "left").fillna(0, ["failures_since"])
+        unchanged = earlier.join(changed, network, "left_anti")
+        return {"open_failures": open_failures, "status": unchanged.unionByName(updated)}
 
-        def upsert(table: DataFrame, rows: DataFrame) -> DataFrame:
-            return table.join(changed, list(NETWORK), "left_anti").unionByName(rows)
+    return LiveTable(fold_batches(attempts, tables, fold, every), status)
 
-        return {"evidence": upsert(stored, evidence), "status": upsert(status(), changed)}
 
-    return LiveTable(fold_batches(attempts, tables, fold, every), status)
+def _latest_times(rows: DataFrame) -> DataFrame:
+    latest = (F.max(name).alias(name) for name in ("last_attempt", "last_success"))
+    return rows.groupBy(*NETWORK).agg(*latest)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

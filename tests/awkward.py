@@ -63,6 +63,21 @@ ODD_LINES = [
     "naïve text",
 ]
 
+ODD_DATES = ["2020-5-1", "2020-02-30", "2020-05-28 ", "0000-01-01", 18410, None]
+
+ODD_RUNTIMES = [300.0, 0.0, -0.0, -1.0, 1e300, None, float("nan"), float("inf")]
+
+LOG_LINES = [
+    "2020-03-08 01:59:58 [notice] progress 0% (wake)",
+    "2020-03-08 03:00:01 [notice] progress 10% (greet)",
+    "2020-03-08 02:30:00 [notice] progress 010% (greet)",
+    "2020-02-30 02:30:00 [notice] progress 25% (fetch_map)",
+    "2020-03-08 03:00:09 [notice] progress 50% (join)\r",
+    "2020-03-08 03:00:09 [notice] progress 1000% (join)",
+    "2020-03-08 03:00:10 [warn] peer 192.0.2.1:9 stayed silent",
+    "",
+]
+
 ODD_KEYS = [
     key(day="2020-02-30"),
     key(stamp="20200528T250000Z"),
@@ -107,17 +122,16 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         for n, day in enumerate(days)
     ]
     content = {name: _object_lines(draw, name) for name in keys}
+    listed = [name for name in keys if draw.random() < 0.9]
+    entries, postfixes = [*keys, "", "gone_tor", " "], ["2020-05-2", "2020-05-28/", ""]
+    saved = [(draw.choice(entries), draw.choice(postfixes)) for _ in range(120)]
     tables = {
-        "archive_objects": [_listed(draw, name, content[name]) for name in keys if draw.random() < 0.9],
+        "archive_objects": [_listed(draw, name, content[name]) for name in listed],
         "archive_lines": [
             (name, 5 * n - 3, text) for name in keys for n, text in enumerate(content[name])
         ],
         "measurements": _measurements(draw),
-        "manifest_lines": [("", "only empty")]
-        + [
-            (draw.choice([*keys, "", "gone_tor", " "]), draw.choice(["2020-05-2", "2020-05-28/", ""]))
-            for _ in range(120)
-        ],
+        "manifest_lines": [*saved, ("", "only empty")],
         "object_events": _events(draw, keys),
         "scan_configs": CONFIGS,
     }
@@ -140,7 +154,8 @@ def _object_lines(draw: random.Random, name: str) -> list[str]:
     for _ in range(draw.choice([0, 1, 6, 14])):
         records = [_record(draw, draw.choice([test] * 20 + TESTS)) for _ in range(2)]
         whole = json.dumps(records[0], ensure_ascii=draw.random() < 0.5)
-        forms = [whole, json.dumps(records), whole[: draw.randrange(len(whole))], draw.choice(ODD_LINES)]
+        cut_off = whole[: draw.randrange(len(whole))]
+        forms = [whole, json.dumps(records), cut_off, draw.choice(ODD_LINES)]
         lines += draw.choices(forms, [12, 2, 1, 4]) * draw.choice([1, 1, 1, 2])
     return lines
 
@@ -152,12 +167,17 @@ def _record(draw: random.Random, test: str) -> dict:
         return {n: choices[n][0] if draw.random() < 0.5 else draw.choice(choices[n]) for n in names}
 
     def request():
-        response = some(code=[200, 404, "200", None])
-        fields = some(via_tor=[False, True, True, "yes"], failure=[None, "", "reset"], response=[response, 3])
+        fields = some(
+            via_tor=[False, True, True, "yes"],
+            failure=[None, "", "reset"],
+            response=[some(code=[200, 404, "200", None]), 3],
+        )
         return draw.choice([fields] * 10 + [None, 5])
 
     def check():
-        fields = some(protocol=["masked", "", None], failure=[None, "", 3], connect_ms=[12, 1.5, "slow"])
+        fields = some(
+            protocol=["masked", "", None], failure=[None, "", 3], connect_ms=[12, 1.5, "slow"]
+        )
         return draw.choice([fields] * 10 + [None, "skipped"])
 
     test_keys = some(
@@ -173,12 +193,12 @@ def _record(draw: random.Random, test: str) -> dict:
     return some(
         test_name=[test, test, test, test, f"{test} ", test.upper(), None],
         id=["a", 7, None, True],
-        bucket_date=["2020-05-28", "2020-05-01", "2020-5-1", "2020-02-30", "2020-05-28 ", 18410, None],
+        bucket_date=["2020-05-28", "2020-05-01", *ODD_DATES],
         probe_cc=["DE", "IR", "de", "", None],
         annotations=[some(platform=["linux", "", None]), None, "none", [1]],
         input=["http://Host.example:80/a", "https://b.example?x", "://", "front:origin", "", None],
         options=[["-a", None], [], "-a", None],
-        measurement_start_time=["2020-05-01 09:30:00", "2020-03-08T02:30:00Z", "not set", 1588325400],
+        measurement_start_time=["2020-05-01 09:30:00", "2020-03-08T02:30:00Z", "not set", 15883],
         test_runtime=[1.5, 2, -1.0, "slow", "1.5", None],
         test_keys=[test_keys, test_keys, None],
         sometimes=["", 5],
@@ -187,26 +207,16 @@ def _record(draw: random.Random, test: str) -> dict:
 
 
 def _measurements(draw: random.Random) -> list[dict]:
-    rows = []
+    rows, tests = [], ["vanilla_tor"] * 12 + ["bridge_reachability"] * 3 + TESTS + [None]
     for n in range(900):
         day = date(2020, 3, 27) + timedelta(draw.choice([0, 1, 2, 5, 7, 8, 14, 15, 34, 35, 36, 42]))
         moment = at(day.isoformat()) + timedelta(
             minutes=30 * draw.randrange(4), microseconds=draw.choice([0, 0, 1])
         )
-        log = [
-            "2020-03-08 01:59:58 [notice] progress 0% (wake)",
-            "2020-03-08 03:00:01 [notice] progress 10% (greet)",
-            "2020-03-08 02:30:00 [notice] progress 010% (greet)",
-            "2020-02-30 02:30:00 [notice] progress 25% (fetch_map)",
-            "2020-03-08 03:00:09 [notice] progress 50% (join)\r",
-            "2020-03-08 03:00:09 [notice] progress 1000% (join)",
-            "2020-03-08 03:00:10 [warn] peer 192.0.2.1:9 stayed silent",
-            "",
-        ]
         row = measurement(
             id=draw.choice([f"m{n // 2}", f"m{n}", f"m{n}", f"m{n}", "", None]),
             report_id=draw.choice([f"r{(n + 1) // 2}"] * 30 + ODD_TEXTS[-2:] + [None]),
-            test_name=draw.choice(["vanilla_tor"] * 12 + ["bridge_reachability"] * 3 + TESTS + [None]),
+            test_name=draw.choice(tests),
             bucket_date=draw.choice([day] * 9 + [None]),
             measurement_start_time=draw.choice([moment] * 20 + [None, at("1969-12-31T23:59:59.5")]),
             test_start_time=draw.choice([moment, at("2020-11-01T08:30"), at("2020-11-01T09:30")]),
@@ -217,9 +227,7 @@ def _measurements(draw: random.Random) -> list[dict]:
             input=draw.choice(["b1", "b2", "B2", "", None]),
             software_name=draw.choice(["probe", "", None]),
             options=draw.choice([None, [], [None], ["a", None]]),
-            test_runtime=draw.choice(
-                [draw.uniform(0, 400)] * 30 + [300.0, 0.0, -0.0, -1.0, 1e300, None, float("nan"), float("inf")]
-            ),
+            test_runtime=draw.choice([draw.uniform(0, 400)] * 30 + ODD_RUNTIMES),
             success=draw.choice([day.day % 3 > 0] * 6 + [False, None]),
             timeout=draw.choice([300, 300, 0, None]),
             error=draw.choice(ODD_TEXTS),
@@ -227,11 +235,11 @@ def _measurements(draw: random.Random) -> list[dict]:
             tor_progress_summary=draw.choice(ODD_TEXTS[-2:] + [None]),
             tor_version=draw.choice(["1", "2", "", None]),
             transport_name=draw.choice(["masked", "", None]),
-            tor_log=draw.choice(["\n".join(draw.choices(log, k=5))] * 5 + ["", None]),
+            tor_log=draw.choice(["\n".join(draw.choices(LOG_LINES, k=5))] * 5 + ["", None]),
         )
-        hollow = {**row, "annotations": {"platform": None}}
-        twins = [[row], [row, row], [hollow, {**row, "annotations": None}], [{**row, "test_keys": None}]]
-        rows += draw.choices(twins, [20, 1, 1, 1])[0]
+        hollow = [{**row, "annotations": {"platform": None}}, {**row, "annotations": None}]
+        forms = [[row], [row, row], hollow, [{**row, "test_keys": None}]]
+        rows += draw.choices(forms, [20, 1, 1, 1])[0]
     return [*rows, {}, {}]
 
 

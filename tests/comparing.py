@@ -1,6 +1,8 @@
 """Comparing results as unordered rows, with a tolerance for doubles."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -44,6 +46,13 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -1,11 +1,16 @@
 """The Spark session and the sample tables that all tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from probelake.sources.versions import Commits
+from tests.awkward import write_awkward_tables
+from tests.building import SCHEMAS, add_file
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -27,3 +32,46 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        add_file(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_tables", "awkward_tables"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def output(tmp_path) -> Path:
+    return tmp_path / "output"
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """A block in which the job dies just before it would commit step `number`."""
+
+    @contextmanager
+    def stopping(number: int):
+        commit = Commits.commit
+
+        def commit_or_stop(self, step, **note):
+            if step == number:
+                raise InterruptedError
+            commit(self, step, **note)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Commits, "commit", commit_or_stop)
+            yield
+
+    return stopping
