@@ -45,6 +45,37 @@ def bridge_transport_outcomes(measurements: DataFrame) -> DataFrame:
     )
 
 
+def locally_blocked_bridges(measurements: DataFrame, min_failures: int = 3) -> DataFrame:
+    """Bridges that never answered from one country although they answered from others.
+
+    A bridge that is simply offline fails everywhere, so these are the ones that a censor has
+    found. The last success elsewhere must not predate the country's first failure.
+    """
+    worked_on = F.when(F.col("success"), F.col("bucket_date"))
+    per_country = (
+        attempts_of(measurements, [BRIDGE_TEST])
+        .where(known("country", "input", "bucket_date"))
+        .groupBy("country", F.col("input").alias("bridge"))
+        .agg(
+            F.count_if(~F.col("success")).alias("failures"),
+            F.min("bucket_date").alias("first_failure"),
+            F.max(worked_on).alias("last_success"),
+        )
+    )
+    bridge = Window.partitionBy("bridge")
+    compared = per_country.withColumns(
+        {
+            "working_countries": F.count("last_success").over(bridge),
+            "last_success_elsewhere": F.max("last_success").over(bridge),
+        }
+    )
+    return compared.where(
+        F.col("last_success").isNull()
+        & (F.col("failures") >= min_failures)
+        & (F.col("last_success_elsewhere") >= F.col("first_failure"))
+    ).drop("last_success")
+
+
 def bridge_fallback_after_failure(
     measurements: DataFrame, within_seconds: int = SECONDS_PER_DAY
 ) -> DataFrame:

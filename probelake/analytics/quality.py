@@ -97,6 +97,26 @@ def report_summaries(measurements: DataFrame) -> DataFrame:
     )
 
 
+def probe_clock_errors(measurements: DataFrame, max_lag_days: int = 30) -> DataFrame:
+    """Per probe program, the measurements whose time cannot be right given their upload day.
+
+    A clock is `ahead` if it dates a measurement after its upload, and `behind` if more than
+    `max_lag_days` before. Reports by measurement time misplace exactly these rows.
+    """
+    lag = F.datediff("bucket_date", "measured_on")
+    return (
+        runs_of(measurements, tests=None)
+        .where(known("bucket_date", "measurement_start_time"))
+        .groupBy("software_name", "software_version")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(lag < 0).alias("ahead"),
+            F.count_if(lag > max_lag_days).alias("behind"),
+        )
+        .withColumn("wrong_share", (F.col("ahead") + F.col("behind")) / F.col("row_count"))
+    )
+
+
 def linked_reports(measurements: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
     """Group reports that share measurement ids, directly or through chains of any length.
 

@@ -1,12 +1,9 @@
 """Splitting weighted rows into batches of about equal weight."""
 
-from itertools import accumulate
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARDS = 8192
+SHARDS = 4096
 
 
 def balanced_batches(rows: DataFrame, key: str, weight: str, batches: int) -> DataFrame:
@@ -14,19 +11,22 @@ def balanced_batches(rows: DataFrame, key: str, weight: str, batches: int) -> Da
 
     The rows are laid end to end in an order that depends only on the unique `key`, and the line is
     cut into equal stretches; a row goes where it starts. The running total is taken within hash
-    shards in parallel, and only the `SHARDS` subtotals are gathered to place the shards.
+    shards in parallel, and only the `SHARDS` subtotals are gathered and broadcast to place them.
     """
     if batches < 1:
         raise ValueError("there must be at least one batch")
     sharded = rows.withColumn("_shard", F.pmod(F.hash(key), F.lit(SHARDS)))
-    subtotals = sharded.groupBy("_shard").agg(F.sum(weight).alias("_weight")).toArrow()
-    subtotals = subtotals.sort_by("_shard")
-    *offsets, total = accumulate(subtotals["_weight"].to_pylist(), initial=0)
-    shards = subtotals.append_column("_offset", pa.array(offsets, pa.int64()))
-    placed = sharded.join(F.broadcast(rows.sparkSession.createDataFrame(shards)), "_shard")
-
-    earlier = Window.partitionBy("_shard").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    start = F.col("_offset") + F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-    stretch = max(-(-total // batches), 1)
+    subtotals = sharded.groupBy("_shard").agg(F.sum(weight).alias(weight))
+    shards = subtotals.select(
+        "_shard",
+        (F.sum(weight).over(Window.orderBy("_shard")) - F.col(weight)).alias("_offset"),
+        F.sum(weight).over(Window.partitionBy()).alias("_total"),
+    )
+    within = F.sum(weight).over(Window.partitionBy("_shard").orderBy(key)) - F.col(weight)
+    stretch = f"greatest((_total + {batches - 1}) div {batches}, 1)"
     batch_no = F.least(F.expr(f"_start div {stretch}"), F.lit(batches - 1)).cast("int")
-    return placed.withColumn("_start", start).select(*rows.columns, batch_no.alias("batch_no"))
+    return (
+        sharded.join(F.broadcast(shards), "_shard")
+        .withColumn("_start", F.col("_offset") + within)
+        .select(*rows.columns, batch_no.alias("batch_no"))
+    )

@@ -36,6 +36,11 @@ def parse_with_broken_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def records_in(line: Column) -> Column:
+    """The number of rows that `parse_with_broken_lines` gives for a line."""
+    return F.coalesce(F.array_size(line_records(line, StructType())), F.lit(1))
+
+
 def keep_tests(records: DataFrame, test_names: Sequence[str] | None) -> DataFrame:
     """The records whose `test_name` is exactly one of `test_names`; `None` keeps all."""
     return records if test_names is None else records.where(F.col("test_name").isin(*test_names))

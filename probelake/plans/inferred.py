@@ -34,13 +34,19 @@ UNDECLARED_TESTS = ("meek_fronted_requests_test", "tor", "bridge_reachability")
 class SchemaReport:
     """Per keyword: its `fields` with their types, and `samples` with the number of records."""
 
+    keywords: Sequence[str]
     fields: DataFrame
     samples: DataFrame
 
-    def show(self, max_rows: int = 1000) -> None:
-        """Print the schemas, then the sample records with the row counts."""
-        self.fields.orderBy("keyword", "field_path").show(max_rows, truncate=False)
-        self.samples.orderBy("keyword", "row_no").show(max_rows, truncate=2000, vertical=True)
+    def show(self, max_fields: int = 1000) -> None:
+        """Print the schemas, then each keyword's row count and sample records."""
+        self.fields.orderBy("keyword", "field_path").show(max_fields, truncate=False)
+        samples = self.samples.collect()
+        for keyword in self.keywords:
+            own = [sample for sample in samples if sample.keyword == keyword]
+            print(f"{keyword}: {own[0].row_count if own else 0} records")
+            for sample in own:
+                print(f"  {sample.record_text}")
 
 
 def infer_test_schemas(
@@ -60,6 +66,7 @@ def infer_test_schemas(
     )
     kinds = checkpoint(field_kinds(records, "keyword"))
     return SchemaReport(
+        keywords=list(patterns),
         fields=checkpoint(describe_fields(kinds, "keyword")),
         samples=preview_groups(records, "keyword", ["record_text"], sample_count),
     )

@@ -14,7 +14,7 @@ from probelake.functions.keys import KeySelection, naming, under
 from probelake.sources.archive import Archive
 from probelake.sources.file_archive import FileArchive
 from probelake.sources.folders import Folder
-from probelake.sources.object_io import ObjectStore, summarize
+from probelake.sources.object_io import Batches, ObjectStore, summarize
 from probelake.sources.versions import SnapshotTables
 from probelake.workspace import checkpoint
 
@@ -24,8 +24,6 @@ _DRAFTS = f"{BOOKKEEPING}/drafts"
 _RECEIPT = "object_key string, copied_bytes bigint, content_md5 string"
 _PIECE = f"{_RECEIPT}, position bigint, draft string, published boolean"
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def mirror_objects(
     archive: Archive, output: str, prefix: str, test_names: Sequence[str] | None = TARGET_TESTS

@@ -33,6 +33,22 @@ SELECT bucket_date, test_name, count(*) AS count,
 {_YEAR_TARGET_RECORDS} GROUP BY bucket_date, test_name"""
 
 
+def overcounted_measurements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The part of the daily counts that comes from second and later copies of an object."""
+    return counting.overcounted_measurements(TableArchive(spark, sf_dir))
+
+
+OVERCOUNTED_MEASUREMENTS_SQL = f"""
+WITH copies AS (
+    FROM archive_objects
+    WHERE starts_with(object_key, 'autoclaved/jsonl/2020-') AND {sql.NAMES_TARGET}
+        AND size_bytes > 0
+    QUALIFY rank() OVER (PARTITION BY etag, size_bytes ORDER BY last_modified, object_key) > 1)
+SELECT bucket_date, test_name, count(*) AS surplus_records,
+    count(DISTINCT object_key) AS copied_objects
+FROM {sql.TARGET_RECORDS} SEMI JOIN copies USING (object_key) GROUP BY ALL"""
+
+
 def glob_scan_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One day's objects and records per keyword, with and without the stamp."""
     return counting.glob_scan_counts(TableArchive(spark, sf_dir))

@@ -120,6 +120,20 @@ SELECT report_id, count(*) AS row_count, count(DISTINCT id) AS distinct_ids,
 FROM {sql.RUNS} WHERE report_id IS NOT NULL GROUP BY ALL"""
 
 
+def probe_clock_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each probe program's clock is implausible for the upload day."""
+    return quality.probe_clock_errors(read_measurements(spark, sf_dir))
+
+
+PROBE_CLOCK_ERRORS_SQL = f"""
+SELECT software_name, software_version, count(*) AS row_count,
+    count(*) FILTER (measured_on > bucket_date) AS ahead,
+    count(*) FILTER (measured_on < bucket_date - 30) AS behind,
+    (ahead + behind) / row_count AS wrong_share
+FROM {sql.RUNS} WHERE bucket_date IS NOT NULL AND measured_on IS NOT NULL
+GROUP BY software_name, software_version"""
+
+
 def linked_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every report's group of reports that resent each other's measurements."""
     return quality.linked_reports(read_measurements(spark, sf_dir))

@@ -128,6 +128,26 @@ FROM {sql.RUNS} WHERE test_name = 'bridge_reachability' AND success IS NOT NULL
 GROUP BY country, transport_name"""
 
 
+def locally_blocked_bridges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bridges that keep failing from one country while they work from others."""
+    return circumvention.locally_blocked_bridges(read_measurements(spark, sf_dir))
+
+
+LOCALLY_BLOCKED_BRIDGES_SQL = f"""
+WITH tries AS (
+    SELECT country, input AS bridge, bucket_date, success FROM {sql.RUNS}
+    WHERE test_name = 'bridge_reachability'
+        AND country IS NOT NULL AND bucket_date IS NOT NULL AND success IS NOT NULL),
+failing AS (
+    SELECT country, bridge, count(*) AS failures, min(bucket_date) AS first_failure
+    FROM tries GROUP BY ALL HAVING NOT bool_or(success) AND failures >= 3),
+working AS (
+    SELECT bridge, count(DISTINCT country) AS working_countries,
+        max(bucket_date) AS last_success_elsewhere
+    FROM tries WHERE success GROUP BY ALL)
+FROM failing JOIN working USING (bridge) WHERE last_success_elsewhere >= first_failure"""
+
+
 def bridge_fallback_after_failure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per network, how often a bridge attempt within a day rescued a failed direct one."""
     return circumvention.bridge_fallback_after_failure(read_measurements(spark, sf_dir))

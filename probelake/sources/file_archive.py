@@ -1,10 +1,11 @@
 """An archive of real files or objects, listed and fetched by the executors."""
 
 import math
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from functools import reduce
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,19 +13,16 @@ from probelake.functions.keys import EVERY_KEY, KeySelection
 from probelake.operators.joins import Digest
 from probelake.sources.archive import Archive
 from probelake.sources.folders import Folder
-from probelake.sources.object_io import ObjectStore
+from probelake.sources.object_io import Batches, ObjectStore, in_parallel
 from probelake.workspace import checkpoint
 
 MEGABYTE = 1 << 20
 TASK_BYTES = 128 * MEGABYTE
 OPEN_COST_BYTES = MEGABYTE // 16
-READS_IN_FLIGHT = 8
 
 _ENTRY_COLUMNS = "object_key string, size_bytes bigint, modified_micros bigint, is_file boolean"
 _LINE_COLUMNS = "object_key string, line_no bigint, line_text string"
 
-Batches = Iterator[pa.RecordBatch]
-
 
 class FileArchive(Archive):
     """The objects under a path or a URI such as `s3a://bucket`.
@@ -32,35 +30,41 @@ class FileArchive(Archive):
     Spark's file readers keep the whole file index in one process and skip empty and `_`-named
     files. Here the listing is a DataFrame, so it can be filtered and joined at any size, and
     objects longer than `split_bytes` are read by several tasks.
+
+    Folders are listed level by level, each by one task. Where a single folder holds many millions
+    of objects, pass a ready listing as `inventory`, such as `ObjectCatalog.read()`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, split_bytes: int = 16 * MEGABYTE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        inventory: DataFrame | None = None,
+        split_bytes: int = 16 * MEGABYTE,
+    ):
         super().__init__(spark)
-        self.root = Folder(spark, root).uri() if ":" not in root else root
+        self.root = root if "://" in root else Folder(spark, root).uri()
+        self.inventory = inventory
         self.split_bytes = split_bytes
 
     def list(self, selection: KeySelection = EVERY_KEY) -> DataFrame:
-        def starting_with(store: ObjectStore, row: dict):
-            siblings = store.entries(row["prefix"].rpartition("/")[0])
-            return [entry for entry in siblings if store.key(entry).startswith(row["prefix"])]
-
-        def inside(store: ObjectStore, row: dict):
-            return store.entries(row["object_key"], recursive=True)
-
-        prefixes = self.spark.range(0, len(selection.prefixes)).select(
-            F.get(F.lit([*selection.prefixes]), F.col("id").cast("int")).alias("prefix")
-        )
-        tops = checkpoint(self._entries(prefixes, starting_with))
-        folders = tops.where(~F.col("is_file")).repartition(self._parallelism, "object_key")
-        objects = _as_listing(tops.unionByName(self._entries(folders, inside)))
-        return checkpoint(objects.where(selection.matches(F.col("object_key"))))
+        chosen = selection.matches(F.col("object_key"))
+        if self.inventory is not None:
+            return self.inventory.where(chosen)
+
+        prefix = F.get(F.lit(list(selection.prefixes)), F.col("id").cast("int"))
+        prefixes, levels = self.spark.range(len(selection.prefixes)).select(prefix), []
+        while not levels or not prefixes.isEmpty():
+            requests = prefixes.toDF("prefix").repartition(self._parallelism, "prefix")
+            entries = _find(requests, self.root, ObjectStore.starting_with)
+            levels.append(checkpoint(entries.where(~F.col("is_file") | chosen)))
+            folders = levels[-1].where(~F.col("is_file"))
+            prefixes = folders.select(F.concat("object_key", F.lit("/")))
+        return _as_listing(reduce(DataFrame.union, levels))
 
     def look_up(self, keys: DataFrame) -> DataFrame:
-        def itself(store: ObjectStore, row: dict):
-            key = row["object_key"]
-            return [store.files.get_file_info(store.path(key))] if store.is_safe(key) else []
-
-        return _as_listing(self._entries(keys.select("object_key").distinct(), itself))
+        requests = keys.select(F.col("object_key").alias("key")).distinct()
+        return _as_listing(_find(requests, self.root, ObjectStore.named))
 
     def fetch(
         self, objects: DataFrame, within: KeySelection = EVERY_KEY, digest: Digest | None = None
@@ -68,18 +72,7 @@ class FileArchive(Archive):
         root = self.root
 
         def read_splits(batches: Batches) -> Batches:
-            store = ObjectStore(root)
-
-            def read(split: dict) -> pa.RecordBatch:
-                offsets, texts = store.read_lines(split["object_key"], split["start"], split["end"])
-                keys = pa.repeat(split["object_key"], len(texts))
-                return pa.record_batch({"object_key": keys, "line_no": offsets, "line_text": texts})
-
-            with ThreadPoolExecutor(READS_IN_FLIGHT) as pool:
-                for batch in batches:
-                    for first in range(0, len(batch), READS_IN_FLIGHT):
-                        splits = batch.slice(first, READS_IN_FLIGHT).to_pylist()
-                        yield pa.concat_batches(pool.map(read, splits))
+            return map(pa.concat_batches, in_parallel(ObjectStore(root).read_lines, batches))
 
         lines = self._splits(objects).mapInArrow(read_splits, _LINE_COLUMNS)
         return digest(lines) if digest else lines
@@ -88,45 +81,38 @@ class FileArchive(Archive):
     def _parallelism(self) -> int:
         return self.spark.sparkContext.defaultParallelism
 
-    def _entries(self, requests: DataFrame, find) -> DataFrame:
-        """The entries that `find(store, row)` returns for each row of `requests`."""
-        root = self.root
-
-        def run(batches: Batches) -> Batches:
-            store = ObjectStore(root)
-            with ThreadPoolExecutor(READS_IN_FLIGHT) as pool:
-                for batch in batches:
-                    for first in range(0, len(batch), READS_IN_FLIGHT):
-                        rows = batch.slice(first, READS_IN_FLIGHT).to_pylist()
-                        answers = pool.map(lambda row: find(store, row), rows)
-                        found = [entry for answer in answers for entry in answer]
-                        columns = {
-                            "object_key": pa.array(map(store.key, found), pa.string()),
-                            "size_bytes": pa.array((e.size for e in found), pa.int64()),
-                            "modified_micros": pa.array(
-                                ((e.mtime_ns or 0) // 1000 for e in found), pa.int64()
-                            ),
-                            "is_file": pa.array((e.is_file for e in found), pa.bool_()),
-                        }
-                        yield from pa.table(columns).to_batches(max_chunksize=50_000)
-
-        return requests.mapInArrow(run, _ENTRY_COLUMNS)
-
     def _splits(self, objects: DataFrame) -> DataFrame:
         """Byte ranges spread over tasks. An object's last range is open, as it may have grown."""
-        objects = checkpoint(objects.select("object_key", "size_bytes").fillna(0))
-        work = objects.agg(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()[0] or 0
-        last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
-        starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(self.split_bytes)))
+        objects = checkpoint(objects.select(F.col("object_key").alias("key"), "size_bytes"))
+        size = F.greatest("size_bytes", F.lit(1))
+        work = objects.agg(F.sum(size + OPEN_COST_BYTES)).first()[0] or 0
+        starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(self.split_bytes)))
         end = F.col("start") + self.split_bytes
-        tasks = max(self._parallelism, math.ceil(work / TASK_BYTES))
         return (
             objects.withColumn("start", starts)
-            .select("object_key", "start", F.when(end <= last_byte, end).alias("end"))
-            .repartition(tasks, "object_key", "start")
+            .select("key", "start", F.when(end < size, end).alias("end"))
+            .repartition(max(self._parallelism, math.ceil(work / TASK_BYTES)), "key", "start")
         )
 
 
+def _find(requests: DataFrame, root: str, search: Callable[..., list[fs.FileInfo]]) -> DataFrame:
+    """The entries that a method of `ObjectStore` returns for the arguments in each row."""
+
+    def run(batches: Batches) -> Batches:
+        store = ObjectStore(root)
+        for answers in in_parallel(lambda **row: search(store, **row), batches):
+            found = [entry for answer in answers for entry in answer]
+            columns = {
+                "object_key": pa.array(map(store.key, found), pa.string()),
+                "size_bytes": pa.array((e.size for e in found), pa.int64()),
+                "modified_micros": pa.array(((e.mtime_ns or 0) // 1000 for e in found), pa.int64()),
+                "is_file": pa.array((e.is_file for e in found), pa.bool_()),
+            }
+            yield from pa.table(columns).to_batches(max_chunksize=50_000)
+
+    return requests.mapInArrow(run, _ENTRY_COLUMNS)
+
+
 def _as_listing(entries: DataFrame) -> DataFrame:
     modified = F.timestamp_micros("modified_micros").alias("last_modified")
     return entries.where("is_file").select("object_key", "size_bytes", modified)

@@ -8,7 +8,8 @@ import hashlib
 import posixpath
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +19,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 1 << 20
+REQUESTS_IN_FLIGHT = 8
+
+Batches = Iterator[pa.RecordBatch]
 
 # Hadoop's names for the store that pyarrow calls `s3`.
 _S3_SCHEMES = ("s3a", "s3n")
@@ -53,17 +57,21 @@ class ObjectStore:
         """The key of a listed entry."""
         return entry.path[len(self.base) :]
 
-    def entries(self, folder_key: str, recursive: bool = False) -> list[fs.FileInfo]:
-        """The files and folders in a folder; none if it is missing."""
-        folder = (self.base + folder_key).rstrip("/")
-        selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
+    def starting_with(self, prefix: str) -> list[fs.FileInfo]:
+        """The files and folders whose key starts with `prefix` and has no `/` after it."""
+        folder = (self.base + prefix).rpartition("/")[0]
         try:
-            return self.files.get_file_info(selector)
+            siblings = self.files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
         except NotADirectoryError:
             return []
+        return [entry for entry in siblings if self.key(entry).startswith(prefix)]
+
+    def named(self, key: str) -> list[fs.FileInfo]:
+        """What the store knows about `key`; nothing if that is not a possible key."""
+        return [self.files.get_file_info(self.path(key))] if self.is_safe(key) else []
 
-    def read_lines(self, key: str, start: int, end: int | None) -> tuple[pa.Array, pa.Array]:
-        """The byte offsets and texts of the lines that begin in `[start, end)`.
+    def read_lines(self, key: str, start: int, end: int | None) -> pa.RecordBatch:
+        """The lines that begin in the byte range `[start, end)`, numbered by their offset.
 
         Without `end`, reads to the end of the file. Bytes that are not UTF-8 become U+FFFD.
         """
@@ -85,9 +93,11 @@ class ObjectStore:
         widths = pc.add(pc.binary_length(raw).cast(pa.int64()), 1)
         offsets = pc.subtract(pc.cumulative_sum(widths, start=first), widths)
         try:
-            return offsets, raw.cast(pa.string())
+            texts = raw.cast(pa.string())
         except pa.ArrowInvalid:
-            return offsets, pa.array([line.decode(errors="replace") for line in lines])
+            texts = pa.array([line.decode(errors="replace") for line in lines])
+        keys = pa.repeat(key, len(texts))
+        return pa.record_batch({"object_key": keys, "line_no": offsets, "line_text": texts})
 
     def read_blocks(self, key: str) -> Iterator[bytes]:
         """A file's bytes, a block at a time."""
@@ -114,6 +124,15 @@ class ObjectStore:
         return path
 
 
+def in_parallel(request: Callable, batches: Batches) -> Iterator[list]:
+    """`request(**row)` for every row, a few at a time to hide the store's latency."""
+    with ThreadPoolExecutor(REQUESTS_IN_FLIGHT) as pool:
+        for batch in batches:
+            for first in range(0, len(batch), REQUESTS_IN_FLIGHT):
+                rows = batch.slice(first, REQUESTS_IN_FLIGHT).to_pylist()
+                yield list(pool.map(lambda row: request(**row), rows))
+
+
 def summarize(blocks: Iterable[bytes], copy_to: pa.NativeFile | None = None) -> tuple[int, str]:
     """The total length and hexadecimal MD5 of `blocks`, optionally writing them on the way."""
     length, digest = 0, hashlib.md5(usedforsecurity=False)

@@ -26,11 +26,13 @@ def spread_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> Iterator
         yield rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def read_files(spark: SparkSession, path: str, format: str, schema: StructType, **options) -> DataFrame:
+def read_files(
+    spark: SparkSession, path: str, file_format: str, schema: StructType, **options
+) -> DataFrame:
     """Read a folder in the column order of `schema`, listing subfolders with a task per core."""
-    tasks = spark.sparkContext.defaultParallelism
-    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-        return spark.read.load(path, format, schema, **options).select(*schema.names)
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with default_settings(spark, {listing_tasks: spark.sparkContext.defaultParallelism}):
+        return spark.read.load(path, file_format, schema, **options).select(*schema.names)
 
 
 def read_text_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

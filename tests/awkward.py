@@ -38,7 +38,7 @@ ODD_TEXTS = [
     "NA",
     "#comment",
     "Zürich",
-    "￮",
+    "\uffee",
     "😀",
 ]
 
@@ -85,6 +85,7 @@ ODD_KEYS = [
     key(stamp="20200528T09Z"),
     key(stamp="19691231T235959Z"),
     key(report="with-dash"),
+    key(report="only_blank"),
     key(report="50% of (1) [é]"),
     key(country=""),
     key(test="dns_check", report="history"),
@@ -122,6 +123,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         for n, day in enumerate(days)
     ]
     content = {name: _object_lines(draw, name) for name in keys}
+    content[key(report="only_blank")] = ["", " ", "[]"]
     listed = [name for name in keys if draw.random() < 0.9]
     entries, postfixes = [*keys, "", "gone_tor", " "], ["2020-05-2", "2020-05-28/", ""]
     saved = [(draw.choice(entries), draw.choice(postfixes)) for _ in range(120)]
@@ -240,6 +242,11 @@ def _measurements(draw: random.Random) -> list[dict]:
         hollow = [{**row, "annotations": {"platform": None}}, {**row, "annotations": None}]
         forms = [[row], [row, row], hollow, [{**row, "test_keys": None}]]
         rows += draw.choices(forms, [20, 1, 1, 1])[0]
+    for country, bridge, day in [("RU", "found", 1), ("RU", "retired", 9), ("IR", "offline", 1)]:
+        attempt = {"test_name": "bridge_reachability", "input": bridge}
+        failure = {**attempt, "probe_cc": country, "bucket_date": date(2020, 5, day)}
+        rows += [measurement(success=False, **failure)] * 3
+        rows.append(measurement(success=bridge != "offline", **attempt))
     return [*rows, {}, {}]
 
 

@@ -37,6 +37,12 @@ def test_the_archives_own_path_does_not_match_a_name(spark, tmp_path):
     assert archive.list(under("", keep=naming(["tor"]))).count() == 1
 
 
+def test_an_inventory_replaces_listing(spark, tmp_path):
+    inventory = frame(spark, "archive_objects", [("day/2020-05-29/b.json", None), ("other", 1)])
+    archive = FileArchive(spark, write_files(tmp_path, FILES), inventory)
+    assert rows_of(archive.read(under("day/"))) == [("day/2020-05-29/b.json", 0, "two")]
+
+
 def test_look_up_ignores_what_is_not_an_object_of_the_archive(spark, tmp_path):
     write_files(tmp_path, {"outside": b"x"})
     archive = FileArchive(spark, write_files(tmp_path / "archive", FILES))
@@ -61,15 +67,15 @@ def test_every_way_of_splitting_gives_each_line_once(tmp_path):
         starts = list(range(0, len(content) + 3, draw.randint(1, 5)))
         found = []
         for start, end in zip(starts, [*starts[1:], None]):
-            offsets, texts = store.read_lines("object", start, end)
-            found += zip(offsets.to_pylist(), texts.to_pylist())
+            lines = store.read_lines("object", start, end).to_pydict()
+            found += zip(lines["line_no"], lines["line_text"])
         assert [text for _, text in found] == content.decode().splitlines()
         assert all(content[offset:].startswith(text.encode()) for offset, text in found)
 
 
 def test_a_line_cut_inside_a_character_is_still_read(tmp_path):
     store = ObjectStore(write_files(tmp_path, {"object": b"caf\xc3\nfine\n"}))
-    assert store.read_lines("object", 0, None)[1].to_pylist() == ["caf�", "fine"]
+    assert store.read_lines("object", 0, None)["line_text"].to_pylist() == ["caf\ufffd", "fine"]
 
 
 def test_a_chosen_object_that_cannot_be_read_fails_the_job(spark, tmp_path):

@@ -12,7 +12,7 @@ from tests.comparing import rows_of
 
 
 def receipts(contents):
-    return sorted((name, len(data), hashlib.md5(data).hexdigest()) for name, data in contents.items())
+    return sorted((k, len(data), hashlib.md5(data).hexdigest()) for k, data in contents.items())
 
 
 @pytest.fixture

@@ -3,8 +3,6 @@
 import json
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from probelake.operators.field_types import field_kinds, lossless_schemas
 from probelake.plans.inferred import InferredTables, infer_test_schemas, read_inferred
 from probelake.plans.loads import MeasurementLoader, load_nested_records, strict_load
@@ -31,7 +29,8 @@ def test_a_strict_load_quarantines_faulty_lines_unchanged(spark, tmp_path, outpu
     assert rows_of(account) == [("k", 1, 1, 1, 1, 1)]
     records, quarantine = (spark.read.parquet(str(output / n)) for n in ("records", "quarantine"))
     assert rows_of(records) == [("k", "a", date(2020, 5, 28), None, "vanilla_tor")]
-    assert rows_of(quarantine["reason", "line_text"]) == [("bad_date", bad_date), ("broken", " {cut")]
+    set_aside = rows_of(quarantine["reason", "line_text"])
+    assert set_aside == [("bad_date", bad_date), ("broken", " {cut")]
 
 
 def test_a_stopped_load_neither_loses_nor_repeats_records(spark, tmp_path, output, stop_at_commit):
@@ -70,7 +69,8 @@ def test_schema_report_lists_types_samples_and_counts(spark, tmp_path):
         "rows[]": "struct",
         "rows[].on": "boolean",
     }
-    assert rows_of(report.samples["keyword", "row_no", "row_count"]) == [("tor", 1, 3), ("tor", 2, 3)]
+    samples = rows_of(report.samples["keyword", "row_no", "row_count"])
+    assert samples == [("tor", 1, 3), ("tor", 2, 3)]
 
 
 def test_reading_without_a_schema_loses_no_value(spark):

@@ -45,7 +45,8 @@ def test_only_a_winning_row_replaces_a_measurement(spark, output, stop_at_commit
 
     table.merge(second)
     table.merge(second)
-    assert rows_of(table.read()["id", "probe_city"]) == [("a", "stays"), ("b", "wins"), ("c", "new")]
+    merged = rows_of(table.read()["id", "probe_city"])
+    assert merged == [("a", "stays"), ("b", "wins"), ("c", "new")]
     assert rows_of(table.quarantine()["probe_city", "version"]) == [("aside", 1)]
 
 

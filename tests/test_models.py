@@ -103,7 +103,8 @@ def test_the_failure_forecast_beats_the_training_rate(spark, sample_tables):
     cells = estimates.predict_tor_failure(spark, sample_tables).toPandas()
 
     def loss(p):
-        return -(cells.failures * np.log(p) + (cells.attempts - cells.failures) * np.log(1 - p)).sum()
+        successes = cells.attempts - cells.failures
+        return -(cells.failures * np.log(p) + successes * np.log(1 - p)).sum()
 
     assert loss(cells.failure_probability) <= 0.95 * loss(rate)
 
@@ -174,8 +175,8 @@ def test_planted_log_templates_are_recovered_with_their_counts(spark):
     # The messages are made up for this test.
     draw = random.Random(11)
     planted = {
-        "[warn] cannot resolve <*> through <*> resolver": "[warn] cannot resolve {0} through {1} resolver",
-        "[warn] link to <*> was cut after <*> tries": "[warn] link to 192.0.2.{2}:9 was cut after {2} tries",
+        "[warn] cannot resolve <*> via <*> resolver": "[warn] cannot resolve {0} via {1} resolver",
+        "[warn] link to <*> cut after <*> tries": "[warn] link to 192.0.2.{2} cut after {2} tries",
         "[warn] disk is full": "[warn]  disk is full",
         "[warn] clock is wrong": "[warn] clock is wrong",
     }

@@ -38,8 +38,9 @@ def test_reports_are_sorted_headerless_and_replaced_by_a_rerun(spark, tmp_path,
 
 def test_backfill_resumes_and_redoes_single_days(spark, tmp_path, output, stop_at_commit):
     first, second, third = (key(day=f"2020-05-0{n}") for n in (1, 2, 3))
-    before = table_archive(spark, tmp_path / "a", dict.fromkeys([first, second, third], [run("DE")]))
-    after = table_archive(spark, tmp_path / "b", dict.fromkeys([first, third], [run("US"), run("RU")]))
+    old, new = [run("DE")], [run("US"), run("RU")]
+    before = table_archive(spark, tmp_path / "a", {first: old, second: old, third: old})
+    after = table_archive(spark, tmp_path / "b", {first: new, third: new})
 
     def countries(result):
         return [(day.day, country) for day, country in rows_of(result["folder_date", "country"])]
@@ -57,7 +58,7 @@ def test_backfill_resumes_and_redoes_single_days(spark, tmp_path, output, stop_a
 
 def test_any_text_survives_a_trip_through_csv(spark, output):
     draw = random.Random(2)
-    pieces = [*'",\\\n\r\t #a\x00\x1f ﻿', "\r\n", "\\N", "😀"]
+    pieces = [*'",\\\n\r\t #a\x00\x1f\u2028\ufeff', "\r\n", "\\N", "😀"]
 
     def text():
         return draw.choice([None, *["".join(draw.choices(pieces, k=draw.randrange(5)))] * 9])
