@@ -4,58 +4,61 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructField, TimestampType
 
 from probelake.defaults import TARGET_TESTS
+from probelake.functions.numbers import total
 from probelake.functions.times import utc_date
 from probelake.operators.attempts import known, runs_of
 from probelake.operators.components import FINISH_EDGES, connected_components
 from probelake.operators.flat import flatten
-from probelake.operators.joins import BROADCAST_BYTES, digest_chosen, with_group_values
+from probelake.operators.joins import BROADCAST_BYTES, Digest, digest_chosen, with_group_values
 from probelake.schemas import FLAT_RECORD
 from probelake.workspace import checkpoint
 
 
 def field_completeness(measurements: DataFrame) -> DataFrame:
     """Per test and flat-record field: how often it is null or empty, and its distinct values."""
-    profiles = []
-    for field in FLAT_RECORD:
-        value = F.col(field.name)
-        empty = value == "" if isinstance(field.dataType, StringType) else F.lit(False)
-        profiles.append(
-            F.struct(
-                F.lit(field.name).alias("field_name"),
-                F.count("*").alias("row_count"),
-                F.count_if(value.isNull()).alias("null_count"),
-                F.count_if(empty).alias("empty_count"),
-                F.count_distinct(value).alias("distinct_count"),
-            )
+    cells = F.array(*(_value_cell(number, field) for number, field in enumerate(FLAT_RECORD)))
+    values = flatten(measurements, carry=["test_name"]).select("test_name", F.inline(cells))
+    filled = known("text") | known("whole") | known("real")
+    field_name = F.lit(FLAT_RECORD.names)[F.col("field")].alias("field_name")
+    return (
+        values.groupBy(*values.columns)
+        .count()
+        .groupBy("test_name", field_name)
+        .agg(
+            F.sum("count").alias("row_count"),
+            total(F.when(~filled, F.col("count"))).alias("null_count"),
+            total(F.when(F.col("text") == "", F.col("count"))).alias("empty_count"),
+            F.count_if(filled).alias("distinct_count"),
         )
-    flat = flatten(measurements, carry=["test_name"])
-    per_test = flat.groupBy("test_name").agg(F.array(*profiles).alias("profiles"))
-    return per_test.select("test_name", F.inline("profiles"))
+    )
 
 
 def repeated_id_audit(measurements: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Ids that occur more than once; `variants` is 1 for plain repeats and more for conflicts.
 
-    The repeated ids are found from the id column alone. Their rows are then compared by a SHA-256
-    digest of all columns, so no log is shuffled.
+    Rows are compared by a SHA-256 digest of all their columns, so no log is shuffled.
     """
 
     def fingerprints(rows: DataFrame) -> DataFrame:
-        return rows.select("id", "report_id", "bucket_date", _row_digest(rows).alias("digest"))
-
-    ids = measurements.where(known("id")).groupBy("id").count()
-    repeated = checkpoint(ids.where(F.col("count") > 1).select("id"))
-    rows = digest_chosen(measurements, repeated, fingerprints, broadcast_bytes)
-    variants = rows.groupBy(*rows.columns).count()
-    return variants.groupBy("id").agg(
-        F.sum("count").alias("copies"),
-        F.count("*").alias("variants"),
-        F.count_distinct("report_id").alias("report_count"),
-        F.min("bucket_date").alias("first_date"),
-        F.max("bucket_date").alias("last_date"),
+        digest = _row_digest(rows).alias("digest")
+        return rows.select("id_hash", "id", "report_id", "bucket_date", digest)
+
+    rows = _with_repeated_ids(measurements, fingerprints, broadcast_bytes)
+    return (
+        rows.groupBy("id", "report_id", "bucket_date", "digest")
+        .count()
+        .groupBy("id")
+        .agg(
+            F.sum("count").alias("copies"),
+            F.count("*").alias("variants"),
+            F.count_distinct("report_id").alias("report_count"),
+            F.min("bucket_date").alias("first_date"),
+            F.max("bucket_date").alias("last_date"),
+        )
+        .where(F.col("copies") > 1)
     )
 
 
@@ -124,8 +127,9 @@ def linked_reports(measurements: DataFrame, finish_edges: int = FINISH_EDGES) ->
     of them rather than to each other, so an id sent n times gives n links, not n squared.
     """
     reports = measurements.where(known("report_id"))
+    resent = _with_repeated_ids(reports.select("id", "report_id"), lambda rows: rows)
     shared = with_group_values(
-        reports.where(known("id")).select("id", "report_id").distinct(),
+        resent.select("id", "report_id").distinct(),
         keys=["id"],
         aggregates=[F.min("report_id").alias("hub"), F.count("*").alias("reports")],
         spread_by="report_id",
@@ -150,6 +154,32 @@ def linked_reports(measurements: DataFrame, finish_edges: int = FINISH_EDGES) ->
     )
 
 
+def _value_cell(number: int, field: StructField) -> Column:
+    """A field's value in one of three slots, so that fields of all types fit in one column."""
+    value = F.col(field.name)
+    slot, value = {
+        StringType: ("text", value),
+        DoubleType: ("real", value),
+        TimestampType: ("whole", F.unix_micros(value)),
+    }.get(type(field.dataType), ("whole", value.cast("bigint")))
+    slots = ((value if s == slot else F.lit(None)).alias(s) for s in ("text", "whole", "real"))
+    return F.struct(F.lit(number).alias("field"), *slots)
+
+
+def _with_repeated_ids(
+    rows: DataFrame, digest: Digest, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """`digest` of the rows whose `id_hash` occurs more than once.
+
+    Most ids are unique, and ruling them out takes only a shuffle of their hashes. A collision
+    merely lets a unique id through.
+    """
+    hashed = rows.where(known("id")).withColumn("id_hash", F.xxhash64("id"))
+    counts = hashed.groupBy("id_hash").count()
+    repeated = checkpoint(counts.where(F.col("count") > 1).select("id_hash"))
+    return digest_chosen(hashed, repeated, digest, broadcast_bytes)
+
+
 def _row_digest(rows: DataFrame) -> Column:
     # Adding zero turns -0.0 into 0.0, which compare equal but print differently.
     columns = (

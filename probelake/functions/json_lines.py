@@ -77,7 +77,8 @@ def may_hold_tests(line: Column, test_names: Sequence[str]) -> Column:
     """
     if not all(re.fullmatch(r"(?!true\Z|false\Z)[A-Za-z]\w*", n, re.ASCII) for n in test_names):
         return F.lit(True)
-    return any_of([line.contains(text) for text in [*(n + '"' for n in test_names), "\\u00"]])
+    spellings = [*(f'"{name}"' for name in test_names), r"\\u00[3-7]"]
+    return any_of([line.rlike(spelling) for spelling in spellings])
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -11,29 +11,29 @@ from probelake.workspace import checkpoint
 WILDCARD = "<*>"
 
 _LEADING_TIME = rf"\A\d{{4}}-\d{{2}}-\d{{2}} {CLOCK_PATTERN} "
-_WORD_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
+# Skips whole words without digits, so that the text is scanned only once.
+_NEXT_WORD_WITH_DIGIT = r"\G((?:[^\s\d]*+\s++)*+)[^\s\d]*+\d\S*+"
 
 
 def mine_log_templates(measurements: DataFrame, min_variants: int = 4) -> DataFrame:
     """Count the message templates in the logs of failed direct attempts, per country.
 
     A template is a message with `<*>` for its variable words. Each row has the number of lines,
-    the first and last upload day that had one, which is what reveals a new kind of failure, and
-    an `example`. Every non-blank line is counted, fragments of cut logs included.
+    and the first and last upload day that had one, which is what reveals a new kind of failure.
+    Every non-blank line is counted, fragments of cut logs included.
     """
-    line = F.col("line")
-    message = F.regexp_replace(line, _LEADING_TIME, "")
+    message = F.regexp_replace("line", _LEADING_TIME, "")
+    shape = F.regexp_replace(message, _NEXT_WORD_WITH_DIGIT, f"$1{WILDCARD}").alias("shape")
     shapes = checkpoint(
         runs_of(measurements)
         .where(~F.col("success"))
         .select("country", "bucket_date", F.explode(F.split("tor_log", "\n")).alias("line"))
-        .where(line.rlike(r"\S"))
-        .groupBy("country", F.regexp_replace(message, _WORD_WITH_DIGIT, WILDCARD).alias("shape"))
+        .where(F.col("line").rlike(r"\S"))
+        .groupBy("country", shape)
         .agg(
             F.count("*").alias("line_count"),
             F.min("bucket_date").alias("first_date"),
             F.max("bucket_date").alias("last_date"),
-            F.min(line).alias("example"),
         )
     )
     return (
@@ -43,7 +43,6 @@ def mine_log_templates(measurements: DataFrame, min_variants: int = 4) -> DataFr
             F.sum("line_count").alias("line_count"),
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
-            F.min("example").alias("example"),
         )
     )
 

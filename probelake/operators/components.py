@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.workspace import checkpoint
@@ -14,10 +14,10 @@ FINISH_EDGES = 200_000
 def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
     """`(node, component)` for every node in `edges(a, b)`; a component is named by one member.
 
-    Each pass merges every node into the neighbour with the lowest random priority. That shrinks
-    the graph by a constant factor whatever its shape, so a chain of n nodes takes about log n
-    passes, and hubs are handled by partial aggregation. Once at most `finish_edges` edges remain,
-    one task resolves them.
+    Each pass merges every node into its neighbour of lowest priority. With random priorities that
+    shrinks any graph by a constant factor, so a chain of n nodes takes about log n passes. The
+    first pass uses the nodes' own order instead, which collapses at once any star around its
+    smallest member. Once at most `finish_edges` edges remain, one task resolves them.
     """
     merges = []
     edges = checkpoint(edges.select("a", "b"))
@@ -38,8 +38,9 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("node"))
+    def ranked(end: str) -> Column:
+        priority = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(priority.alias("priority"), F.col(end).alias("node"))
 
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best")

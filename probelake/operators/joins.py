@@ -18,7 +18,7 @@ Digest = Callable[[DataFrame], DataFrame]
 def digest_chosen(
     rows: DataFrame, keys: DataFrame, digest: Digest, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """`digest` of those wide `rows` whose key is in `keys`, a table with one text column.
+    """`digest` of those wide `rows` whose key is in `keys`, a table with one column.
 
     `digest` must keep the key column and treat each key on its own. The keys are measured first.
     Up to `broadcast_bytes` they are broadcast and filter the scan. Beyond that, rows are digested
@@ -26,7 +26,7 @@ def digest_chosen(
     scan skip storage.
     """
     (name,) = keys.columns
-    size = F.sum(F.octet_length(name) + _KEY_OVERHEAD_BYTES)
+    size = F.sum(F.octet_length(F.col(name).cast("string")) + _KEY_OVERHEAD_BYTES)
     key_bytes, first, last = keys.agg(size, F.min(name), F.max(name)).first()
     rows = rows.where(F.col(name).between(first, last))
     if (key_bytes or 0) <= broadcast_bytes:
@@ -49,7 +49,7 @@ def with_group_values(
     copied only to the salts that the group uses, so small groups cost nothing extra. Rows with a
     null key and groups that fail `having` are left out.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", F.hash(spread_by).bitwiseAND(SALTS - 1))
     groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
     if having is not None:
         groups = groups.where(having)

@@ -112,13 +112,15 @@ def _join_pieces(pieces: DataFrame, root: str) -> DataFrame:
 def _discard(drafts: DataFrame, root: str) -> None:
     """Remove the drafts that this run wrote, once no retried task can need them."""
 
-    def remove(rows) -> None:
+    def remove(batches: Batches) -> Batches:
         store = ObjectStore(root)
-        for row in rows:
-            if store.files.get_file_info(store.path(row.draft)).is_file:
-                store.files.delete_file(store.path(row.draft))
+        for batch in batches:
+            for entry in chain.from_iterable(map(store.named, batch["draft"].to_pylist())):
+                if entry.is_file:
+                    store.files.delete_file(entry.path)
+            yield batch
 
-    drafts.foreachPartition(remove)
+    drafts.mapInArrow(remove, drafts.schema).write.format("noop").mode("append").save()
 
 
 def _measure(keys: DataFrame, root: str) -> DataFrame:

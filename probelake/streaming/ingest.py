@@ -74,7 +74,7 @@ def pass_distinct(measurements: DataFrame, output: str, every: str | None = None
     def append(batch: DataFrame, batch_id: int) -> None:
         if batch_id < tables.steps():
             # A replayed batch is already stored, but must run for its state to be saved.
-            batch.write.format("noop").mode("overwrite").save()
+            batch.write.format("noop").mode("append").save()
         else:
             tables.write("passed", batch)
             tables.commit()
