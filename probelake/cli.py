@@ -22,6 +22,9 @@ from probelake.queries.index import all_queries
 from probelake.sources.archive import Archive, TableArchive
 from probelake.sources.file_archive import FileArchive
 from probelake.sources.manifests import open_manifests
+from probelake.sources.tables import stream_table
+from probelake.streaming import ingest, networks, reports
+from probelake.streaming.manifests import keep_manifests
 
 
 def load_new_objects(
@@ -54,6 +57,18 @@ JOBS: dict[str, Callable] = {
     "compact": compaction.compact_archive,
 }
 
+# Each streaming job, and the table that it follows.
+STREAMS: dict[str, tuple[Callable, str]] = {
+    "ingest": (ingest.ingest_lines, "archive_lines"),
+    "distinct": (ingest.pass_distinct, "measurements"),
+    "daily-counts": (reports.keep_daily_counts, "measurements"),
+    "outcome-report": (reports.keep_outcome_report, "archive_lines"),
+    "failure-windows": (reports.keep_failure_windows, "measurements"),
+    "sessions": (networks.keep_sessions, "measurements"),
+    "status": (networks.keep_status, "measurements"),
+    "manifests": (keep_manifests, "object_events"),
+}
+
 # How the jobs' parameters appear as options. Defaults come from each job's signature.
 _OPTIONS = {
     "output": {"help": "folder for the job's output"},
@@ -78,7 +93,7 @@ _OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A subcommand per job, and `query` for the ready-made queries."""
+    """A subcommand per batch job, `stream` for the streaming ones, and `query` for the queries."""
     parser = argparse.ArgumentParser(prog="probelake")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     add_command = partial(
@@ -97,6 +112,12 @@ def build_parser() -> argparse.ArgumentParser:
                 flag = "--" + parameter.name.replace("_", "-")
                 command.add_argument(flag, **_OPTIONS[parameter.name], **presence)
 
+    stream = add_command("stream", help="Start or resume a streaming job.")
+    stream.add_argument("name", choices=STREAMS, metavar="NAME", help="%(choices)s")
+    stream.add_argument("--tables", required=True, help="folder of the Parquet tables")
+    stream.add_argument("--output", required=True, **_OPTIONS["output"])
+    stream.add_argument("--every", help="keep running, with batches this far apart: '1 minute'")
+
     query = add_command("query", help="Run a ready-made query over a folder of Parquet tables.")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--tables", required=True, help="folder of the Parquet tables")
@@ -105,22 +126,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run the parsed command and print the start of its result."""
+    """Run the parsed command, then save its result or print the start of it."""
     if arguments.command == "query":
         result = all_queries()[arguments.name](spark, arguments.tables)
-        if arguments.save:
-            result.write.parquet(arguments.save)
-            return
+    elif arguments.command == "stream":
+        result = _run_stream(spark, arguments)
     else:
-        settings = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
-        if "manifests" in settings:
-            settings["manifests"] = open_manifests(spark, settings["manifests"])
-        if arguments.archive:
-            archive = FileArchive(spark, arguments.archive)
-        else:
-            archive = TableArchive(spark, arguments.tables)
-        result = JOBS[arguments.command](archive, **settings)
-    if isinstance(result, DataFrame):
+        result = _run_job(spark, arguments)
+
+    if getattr(arguments, "save", None):
+        result.write.parquet(arguments.save)
+    elif isinstance(result, DataFrame):
         result.show(100, truncate=False)
     else:
         result.show()
@@ -131,3 +147,22 @@ def main() -> None:
     arguments = build_parser().parse_args()
     with SparkSession.builder.appName(f"probelake {arguments.command}").getOrCreate() as spark:
         run(spark, arguments)
+
+
+def _run_job(spark: SparkSession, arguments: argparse.Namespace):
+    settings = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
+    if "manifests" in settings:
+        settings["manifests"] = open_manifests(spark, settings["manifests"])
+    if arguments.archive:
+        archive = FileArchive(spark, arguments.archive)
+    else:
+        archive = TableArchive(spark, arguments.tables)
+    return JOBS[arguments.command](archive, **settings)
+
+
+def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    job, table = STREAMS[arguments.name]
+    if job is keep_manifests:
+        job = partial(job, TableArchive(spark, arguments.tables))
+    rows = stream_table(spark, arguments.tables, table)
+    return job(rows, arguments.output, every=arguments.every).finish()

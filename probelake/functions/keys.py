@@ -16,7 +16,7 @@ _WILDCARDS = {"*": "[^/]*", "?": "[^/]"}
 
 @dataclass(frozen=True)
 class KeySelection:
-    """The keys that start with one of `prefixes` and pass `keep`.
+    """The keys that start with one of `prefixes` and pass `keep`; made by `under` or `globbed`.
 
     Prefixes are plain text, not folders: `2020-05-1` covers ten days. `keep` is any function from
     the key column to a boolean column, a pandas UDF included. Keys are relative to the archive,

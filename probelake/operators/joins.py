@@ -72,6 +72,7 @@ def join_on_prefix(objects: DataFrame, prefixes: DataFrame) -> DataFrame:
     `startswith` as a join condition would compare all pairs. Cutting each key at the few lengths
     that the prefixes have turns it into an equi-join.
     """
+    prefixes = stage(prefixes, "prefixes")
     lengths = [row[0] for row in prefixes.select(F.length("prefix")).distinct().collect()]
     cuts = F.array(*(F.substring("object_key", 1, length) for length in lengths))
     candidates = objects.withColumn("prefix", F.explode(F.array_distinct(cuts)))

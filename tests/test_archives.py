@@ -11,6 +11,7 @@ from probelake.queries.counting import DAILY_TARGET_COUNTS_SQL
 from probelake.sources.archive import TableArchive
 from probelake.sources.file_archive import FileArchive
 from probelake.sources.object_io import ObjectStore
+from probelake.sources.text_objects import read_object_lines
 from tests.building import frame, write_files
 from tests.comparing import assert_matches_sql, plan_of, rows_of
 
@@ -84,6 +85,18 @@ def test_a_chosen_object_that_cannot_be_read_fails_the_job(spark, tmp_path):
         FileArchive(spark, str(tmp_path)).fetch(vanished).collect()
 
 
+def test_the_native_scan_gives_the_same_lines_and_opens_only_chosen_objects(spark, tmp_path):
+    names = ["d/2020-05-30/tor 50%+[é].json", "d/2020-05-31/retry/tor", "d/2020-05-3{tor}"]
+    contents = dict.fromkeys(names, b"one\r\n\nthree\n")
+    unreadable = {"d/2020-05-30/other.gz": b"made-up bytes that are not gzip"}
+    root = write_files(tmp_path / "history 100%", contents | unreadable)
+    selection = under("d/2020-05-3", keep=naming(["tor"]))
+    native = rows_of(read_object_lines(spark, root, selection))
+    assert len(native) == 9
+    assert native == rows_of(FileArchive(spark, root).scan(selection).drop("line_no"))
+    assert read_object_lines(spark, root, under("d/2031", "nowhere/")).isEmpty()
+
+
 def test_keys_beyond_the_broadcast_limit_are_joined_after_the_digest(spark, awkward_tables):
     archive = TableArchive(spark, awkward_tables, broadcast_bytes=100)
     assert_matches_sql(daily_target_counts(archive), DAILY_TARGET_COUNTS_SQL, awkward_tables)

@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from probelake import cli
-from tests.building import key, line, text_lines, write_files
+from tests.building import add_file, key, line, table_archive, text_lines, write_files
 
 
 def run(spark, *words):
@@ -32,6 +32,15 @@ def test_an_empty_stamp_includes_late_uploads(spark, archive, output):
     assert text_lines(output / "counts") == ["DE,,,2"]
 
 
+def test_a_stream_keeps_manifests_that_the_count_can_use(spark, tmp_path, output, capsys):
+    tables, live = tmp_path / "tables", tmp_path / "live"
+    table_archive(spark, tables, {key(): [line()], key(report="deleted"): [line()]})
+    add_file(tables, "object_events", [(1, key(report="deleted"), "delete")])
+    run(spark, "stream", "manifests", "--tables", tables, "--output", live)
+    run(spark, "count-manifests", "--tables", tables, "--manifests", live, "--output", output)
+    assert "|2020-05-2|1|0|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_query_can_be_saved(spark, sample_tables, output):
     run(spark, "query", "outcome_report_head", "--tables", sample_tables, "--save", output)
     assert spark.read.parquet(str(output)).count() == 20

@@ -56,6 +56,11 @@ def test_backfill_resumes_and_redoes_single_days(spark, tmp_path, output, stop_a
     assert text_lines(day_report) == ["RU,linux,true,1", "US,linux,true,1"]
 
 
+def test_a_backfill_of_days_without_records_is_empty(spark, tmp_path, output):
+    archive = table_archive(spark, tmp_path, {key(): ["", "[]"]})
+    assert backfill_outcome_reports(archive, str(output)).isEmpty()
+
+
 def test_any_text_survives_a_trip_through_csv(spark, output):
     draw = random.Random(2)
     pieces = [*'",\\\n\r\t #a\x00\x1f\u2028\ufeff', "\r\n", "\\N", "😀"]

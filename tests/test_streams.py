@@ -5,13 +5,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from probelake.functions.keys import EVERY_KEY
 from probelake.queries import streams
 from probelake.sources.archive import TableArchive
 from probelake.sources.manifests import VersionedManifests, open_manifests
 from probelake.sources.tables import stream_table
+from probelake.sources.text_objects import stream_object_lines
 from probelake.streaming import ingest, networks, reports
 from probelake.streaming.manifests import keep_manifests
-from tests.building import add_file, at, key, line, measurement, table_archive
+from tests.building import add_file, at, key, line, measurement, table_archive, write_files
 from tests.comparing import assert_matches_sql, rows_of
 
 JOBS = [
@@ -67,11 +69,15 @@ def test_only_touched_manifests_are_rewritten_and_emptied_ones_dropped(spark, tm
     assert open_manifests(spark, str(output)).postfixes() == ["2020-05-0", "2020-06-0"]
 
 
-def test_broken_lines_are_quarantined_with_their_key(spark, tmp_path, output):
-    table_archive(spark, tmp_path, {key(): [line(), "", "{cut", line("dns_check")]})
-    lines = stream_table(spark, str(tmp_path), "archive_lines")
-    assert ingest.ingest_lines(lines, str(output)).finish().count() == 1
-    assert rows_of(ingest.quarantined_lines(spark, str(output))) == [(key(), "{cut")]
+def test_arriving_objects_are_ingested_once_and_broken_lines_quarantined(spark, tmp_path, output):
+    # The cut-off line is made up for this test.
+    content = "\n".join([line(), "", "{cut", line("dns_check")]).encode()
+    names = [key(day="2020-05-01"), key(day="2020-05-02")]
+    for arrived, name in enumerate(names, start=1):
+        root = write_files(tmp_path / "archive", {name: content})
+        lines = stream_object_lines(spark, root, EVERY_KEY)
+        assert ingest.ingest_lines(lines, str(output)).finish().count() == arrived
+    assert rows_of(ingest.quarantined_lines(spark, str(output))) == [(n, "{cut") for n in names]
 
 
 def test_a_late_success_joins_sessions_and_lowers_the_failure_count(spark, tmp_path):
