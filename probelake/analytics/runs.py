@@ -1,6 +1,6 @@
 """How direct connection attempts end: outcomes, runtimes, errors and bootstrap stages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelake.functions.numbers import is_finite
@@ -18,7 +18,6 @@ _PROGRESS_LINE = (
     rf"(?dm)^{DATE_PATTERN} {CLOCK_PATTERN} \[notice\] progress \d{{1,3}}% \([a-z_]+\)$"
 )
 _TIME_LENGTH = len("2020-05-01 09:30:02")
-_STAGE_START = len("2020-05-01 09:30:02 [notice] progress ") + 1
 
 
 def outcome_subtotals(measurements: DataFrame) -> DataFrame:
@@ -94,23 +93,25 @@ def bootstrap_stage_times(measurements: DataFrame) -> DataFrame:
     """
     lines = F.regexp_extract_all("tor_log", F.lit(_PROGRESS_LINE), F.lit(0))
 
-    def mark(line):
-        time = F.concat(F.substring(line, 1, _TIME_LENGTH), F.lit("Z")).try_cast("timestamp")
-        stage = F.substr(line, F.lit(_STAGE_START))
-        return F.struct(F.unix_seconds(time).alias("second"), stage.alias("stage"))
+    def mark(line: Column) -> Column:
+        time = F.substring(line, 1, _TIME_LENGTH).try_cast("timestamp_ntz")
+        return F.struct(time.alias("time"), F.substring_index(line, " ", -2).alias("stage"))
 
-    marks = F.filter(F.transform(lines, mark), lambda item: item["second"].isNotNull())
+    marks = F.filter(F.transform(lines, mark), lambda item: item["time"].isNotNull())
+    # Passing through a generator keeps Spark from repeating the parsing for each use of `marks`.
     logs = runs_of(measurements).select("platform", F.explode(F.array(marks)).alias("marks"))
-    seconds = F.col("mark.second") - F.get("marks", F.col("position") - 1)["second"]
-    steps = (
+    previous = F.get("marks", F.col("position") - 1)
+    seconds = (F.col("mark.time") - previous["time"]).cast("bigint")
+    stages = (
         logs.select("*", F.posexplode("marks").alias("position", "mark"))
         .where(F.col("position") > 0)
-        .select("platform", "mark.stage", seconds.alias("seconds"))
+        .groupBy("platform", "mark.stage")
+        .agg(F.count("*").alias("steps"), F.sum(seconds).alias("sum"), F.max(seconds).alias("max"))
     )
-    progress = F.substring_index("stage", "%", 1).cast("int")
-    tag = F.substring_index(F.substring_index("stage", "(", -1), ")", 1)
-    return steps.groupBy("platform", progress.alias("progress"), tag.alias("tag")).agg(
-        F.count("*").alias("step_count"),
-        F.avg("seconds").alias("avg_seconds"),
-        F.max("seconds").alias("max_seconds"),
+    progress = F.regexp_extract("stage", r"\d+", 0).cast("int").alias("progress")
+    tag = F.regexp_extract("stage", "[a-z_]+", 0).alias("tag")
+    return stages.groupBy("platform", progress, tag).agg(
+        F.sum("steps").alias("step_count"),
+        (F.sum("sum") / F.sum("steps")).alias("avg_seconds"),
+        F.max("max").alias("max_seconds"),
     )

@@ -11,6 +11,7 @@ from probelake.defaults import PREFIX_ROOT, TARGET_TESTS
 from probelake.plans import (
     compaction,
     counting,
+    estimation,
     inferred,
     loads,
     manifest_fetch,
@@ -46,7 +47,7 @@ JOBS: dict[str, Callable] = {
     "count-daily": counting.daily_target_counts,
     "count-globs": counting.glob_scan_counts,
     "count-manifests": manifest_fetch.count_from_manifests,
-    "estimate": counting.estimate_target_count,
+    "estimate": estimation.estimate_target_count,
     "outcome-report": outcome_reports.report_day,
     "backfill": outcome_reports.backfill_outcome_reports,
     "infer-schemas": inferred.infer_test_schemas,

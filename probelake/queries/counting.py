@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probelake.plans import counting
+from probelake.plans import counting, estimation
 from probelake.queries import sql_parts as sql
 from probelake.sources.archive import TableArchive
 from probelake.workspace import checkpoint
@@ -67,4 +67,4 @@ GROUP BY ALL"""
 
 def estimate_target_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The year's number of target measurements with an interval, from a sample of the objects."""
-    return counting.estimate_target_count(TableArchive(spark, sf_dir))
+    return estimation.estimate_target_count(TableArchive(spark, sf_dir))

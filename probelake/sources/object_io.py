@@ -64,6 +64,8 @@ class ObjectStore:
             siblings = self.files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
         except NotADirectoryError:
             return []
+        if not siblings and self.files.get_file_info(self.base).type != fs.FileType.Directory:
+            raise FileNotFoundError(f"there is no archive at {self.base}")
         return [entry for entry in siblings if self.key(entry).startswith(prefix)]
 
     def named(self, key: str) -> list[fs.FileInfo]:

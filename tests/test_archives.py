@@ -38,6 +38,12 @@ def test_the_archives_own_path_does_not_match_a_name(spark, tmp_path):
     assert archive.list(under("", keep=naming(["tor"]))).count() == 1
 
 
+def test_a_missing_archive_is_not_taken_for_an_empty_one(spark, tmp_path):
+    assert FileArchive(spark, str(tmp_path)).list().isEmpty()
+    with pytest.raises(Exception, match="there is no archive"):
+        FileArchive(spark, str(tmp_path / "misspelt")).list()
+
+
 def test_an_inventory_replaces_listing(spark, tmp_path):
     inventory = frame(spark, "archive_objects", [("day/2020-05-29/b.json", None), ("other", 1)])
     archive = FileArchive(spark, write_files(tmp_path, FILES), inventory)

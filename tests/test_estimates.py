@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from probelake.analytics import sketches
-from probelake.plans.counting import estimate_target_count
+from probelake.plans.estimation import estimate_target_count
 from probelake.queries import counting, estimates
 from probelake.queries.sql_parts import RUNS
 from tests.building import frame, key, line, measurement, table_archive

@@ -69,6 +69,13 @@ def test_blank_lines_vanish_and_broken_ones_become_null_records(spark):
     assert target_records(as_lines(spark, texts), TARGET_TESTS).count() == 3
 
 
+def test_a_line_cut_anywhere_gives_no_partial_record(spark):
+    whole = line(id="a", test_keys={"success": True, "targets": {"x": [1, None]}}, test_runtime=1.5)
+    cut_off = as_lines(spark, [whole[:end] for end in range(1, len(whole))])
+    records = parse_records(cut_off, NESTED_RECORD, keep_broken=True).drop("object_key")
+    assert rows_of(records) == [(None,) * len(NESTED_RECORD)] * (len(whole) - 1)
+
+
 def test_times_are_utc_and_never_guessed(spark):
     expected = {
         "2020-03-08 02:30:00": datetime(2020, 3, 8, 2, 30),
