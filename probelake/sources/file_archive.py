@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,12 +14,13 @@ from probelake.functions.keys import EVERY_KEY, KeySelection
 from probelake.operators.joins import Digest
 from probelake.sources.archive import Archive
 from probelake.sources.folders import Folder
-from probelake.sources.object_io import Batches, ObjectStore, in_parallel
+from probelake.sources.object_io import Batches, ObjectStore, in_parallel, line_batches
 from probelake.workspace import checkpoint
 
 MEGABYTE = 1 << 20
 TASK_BYTES = 128 * MEGABYTE
 OPEN_COST_BYTES = MEGABYTE // 16
+ENTRIES_PER_BATCH = 10_000
 
 _ENTRY_COLUMNS = "object_key string, size_bytes bigint, modified_micros bigint, is_file boolean"
 _LINE_COLUMNS = "object_key string, line_no bigint, line_text string"
@@ -72,7 +74,7 @@ class FileArchive(Archive):
         root = self.root
 
         def read_splits(batches: Batches) -> Batches:
-            return map(pa.concat_batches, in_parallel(ObjectStore(root).read_lines, batches))
+            return line_batches(in_parallel(ObjectStore(root).read_split, batches))
 
         lines = self._splits(objects).mapInArrow(read_splits, _LINE_COLUMNS)
         return digest(lines) if digest else lines
@@ -100,15 +102,15 @@ def _find(requests: DataFrame, root: str, search: Callable[..., list[fs.FileInfo
 
     def run(batches: Batches) -> Batches:
         store = ObjectStore(root)
-        for answers in in_parallel(lambda **row: search(store, **row), batches):
-            found = [entry for answer in answers for entry in answer]
+        entries = chain.from_iterable(in_parallel(partial(search, store), batches))
+        while found := list(islice(entries, ENTRIES_PER_BATCH)):
             columns = {
                 "object_key": pa.array(map(store.key, found), pa.string()),
                 "size_bytes": pa.array((e.size for e in found), pa.int64()),
                 "modified_micros": pa.array(((e.mtime_ns or 0) // 1000 for e in found), pa.int64()),
                 "is_file": pa.array((e.is_file for e in found), pa.bool_()),
             }
-            yield from pa.table(columns).to_batches(max_chunksize=50_000)
+            yield pa.record_batch(columns)
 
     return requests.mapInArrow(run, _ENTRY_COLUMNS)
 

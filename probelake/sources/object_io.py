@@ -5,20 +5,23 @@ installed copy of the library.
 """
 
 import hashlib
+import io
 import posixpath
 import sys
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 REQUESTS_IN_FLIGHT = 8
 
 Batches = Iterator[pa.RecordBatch]
@@ -27,6 +30,14 @@ Batches = Iterator[pa.RecordBatch]
 _S3_SCHEMES = ("s3a", "s3n")
 
 
+class Split(NamedTuple):
+    """Whole lines of the object `key`, as the bytes from `offset` on."""
+
+    key: str
+    offset: int
+    data: bytes
+
+
 class ObjectStore:
     """The files under a root path or URI, addressed by their relative keys."""
 
@@ -72,11 +83,8 @@ class ObjectStore:
         """What the store knows about `key`; nothing if that is not a possible key."""
         return [self.files.get_file_info(self.path(key))] if self.is_safe(key) else []
 
-    def read_lines(self, key: str, start: int, end: int | None) -> pa.RecordBatch:
-        """The lines that begin in the byte range `[start, end)`, numbered by their offset.
-
-        Without `end`, reads to the end of the file. Bytes that are not UTF-8 become U+FFFD.
-        """
+    def read_split(self, key: str, start: int, end: int | None) -> Split:
+        """The whole lines that begin in the byte range `[start, end)`, or from `start` on."""
         with self.files.open_input_file(self.path(key)) as file:
             first = max(start - 1, 0)
             file.seek(min(first, file.size()))
@@ -88,18 +96,7 @@ class ObjectStore:
             while pieces[-1] and not pieces[-1].endswith(b"\n"):
                 rest, line_feed, _ = file.read(BLOCK_BYTES).partition(b"\n")
                 pieces.append(rest + line_feed)
-        lines = b"".join(pieces).split(b"\n")
-        if not lines[-1]:
-            lines.pop()
-        raw = pa.array(lines, pa.binary())
-        widths = pc.add(pc.binary_length(raw).cast(pa.int64()), 1)
-        offsets = pc.subtract(pc.cumulative_sum(widths, start=first), widths)
-        try:
-            texts = raw.cast(pa.string())
-        except pa.ArrowInvalid:
-            texts = pa.array([line.decode(errors="replace") for line in lines])
-        keys = pa.repeat(key, len(texts))
-        return pa.record_batch({"object_key": keys, "line_no": offsets, "line_text": texts})
+        return Split(key, first, b"".join(pieces))
 
     def read_blocks(self, key: str) -> Iterator[bytes]:
         """A file's bytes, a block at a time."""
@@ -126,13 +123,33 @@ class ObjectStore:
         return path
 
 
-def in_parallel(request: Callable, batches: Batches) -> Iterator[list]:
+def in_parallel(request: Callable, batches: Batches) -> Iterator:
     """`request(**row)` for every row, a few at a time to hide the store's latency."""
     with ThreadPoolExecutor(REQUESTS_IN_FLIGHT) as pool:
+        running = deque()
         for batch in batches:
-            for first in range(0, len(batch), REQUESTS_IN_FLIGHT):
-                rows = batch.slice(first, REQUESTS_IN_FLIGHT).to_pylist()
-                yield list(pool.map(lambda row: request(**row), rows))
+            for row in batch.to_pylist():
+                running.append(pool.submit(request, **row))
+                if len(running) == REQUESTS_IN_FLIGHT:
+                    yield running.popleft().result()
+        yield from (future.result() for future in running)
+
+
+def line_batches(splits: Iterable[Split]) -> Batches:
+    """The splits' lines, numbered by their byte offset. Bytes that are not UTF-8 become U+FFFD."""
+    keys, offsets, texts, size = [], [], [], 0
+    for key, offset, data in splits:
+        for line in io.BytesIO(data):
+            keys.append(key)
+            offsets.append(offset)
+            texts.append(line.removesuffix(b"\n").decode(errors="replace"))
+            offset += len(line)
+            size += len(key) + len(line)
+            if size >= BATCH_BYTES:
+                yield pa.record_batch({"object_key": keys, "line_no": offsets, "line_text": texts})
+                keys, offsets, texts, size = [], [], [], 0
+    if keys:
+        yield pa.record_batch({"object_key": keys, "line_no": offsets, "line_text": texts})
 
 
 def summarize(blocks: Iterable[bytes], copy_to: pa.NativeFile | None = None) -> tuple[int, str]:

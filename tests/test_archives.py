@@ -1,4 +1,4 @@
-"""Listing and fetching, from real files and from tables."""
+"""Listing and fetching, from real files and from tables. The damaged content is made up."""
 
 import random
 
@@ -10,7 +10,7 @@ from probelake.plans.counting import count_target_measurements, daily_target_cou
 from probelake.queries.counting import DAILY_TARGET_COUNTS_SQL
 from probelake.sources.archive import TableArchive
 from probelake.sources.file_archive import FileArchive
-from probelake.sources.object_io import ObjectStore
+from probelake.sources.object_io import ObjectStore, line_batches
 from probelake.sources.text_objects import read_object_lines
 from tests.building import frame, write_files
 from tests.comparing import assert_matches_sql, plan_of, rows_of
@@ -23,6 +23,11 @@ FILES = {
 }
 
 
+def lines_of(splits):
+    rows = [row for batch in line_batches(splits) for row in batch.to_pylist()]
+    return [(row["line_no"], row["line_text"]) for row in rows]
+
+
 def test_a_prefix_is_plain_text_and_hides_no_file(spark, tmp_path):
     archive = FileArchive(spark, "file://" + write_files(tmp_path, FILES))
     listing = archive.list(under("day/2020-05-3", "day/2031", "nowhere/at/all"))
@@ -72,17 +77,22 @@ def test_every_way_of_splitting_gives_each_line_once(tmp_path):
         content = bytes(draw.choices(b"ab\n", k=draw.randrange(12)))
         write_files(tmp_path, {"object": content})
         starts = list(range(0, len(content) + 3, draw.randint(1, 5)))
-        found = []
-        for start, end in zip(starts, [*starts[1:], None]):
-            lines = store.read_lines("object", start, end).to_pydict()
-            found += zip(lines["line_no"], lines["line_text"])
+        ranges = zip(starts, [*starts[1:], None])
+        found = lines_of(store.read_split("object", start, end) for start, end in ranges)
         assert [text for _, text in found] == content.decode().splitlines()
         assert all(content[offset:].startswith(text.encode()) for offset, text in found)
 
 
+def test_lines_longer_than_a_block_or_a_batch_stay_whole(tmp_path):
+    lines = ["a" * (5 << 20), "b", "c" * (3 << 20)]
+    store = ObjectStore(write_files(tmp_path, {"object": "\n".join(lines).encode()}))
+    splits = [store.read_split("object", 0, 10), store.read_split("object", 10, None)]
+    assert [text for _, text in lines_of(splits)] == lines
+
+
 def test_a_line_cut_inside_a_character_is_still_read(tmp_path):
     store = ObjectStore(write_files(tmp_path, {"object": b"caf\xc3\nfine\n"}))
-    assert store.read_lines("object", 0, None)["line_text"].to_pylist() == ["caf\ufffd", "fine"]
+    assert lines_of([store.read_split("object", 0, None)]) == [(0, "caf\ufffd"), (5, "fine")]
 
 
 def test_a_chosen_object_that_cannot_be_read_fails_the_job(spark, tmp_path):

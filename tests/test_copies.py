@@ -1,4 +1,4 @@
-"""Mirroring and compacting objects."""
+"""Mirroring and compacting objects. Their content, damaged or not, is made up."""
 
 import gzip
 import hashlib

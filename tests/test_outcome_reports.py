@@ -1,4 +1,4 @@
-"""The CSV reports and the flat exports."""
+"""The CSV reports and the flat exports. The broken lines and odd texts are made up."""
 
 import random
 from datetime import date

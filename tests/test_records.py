@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from probelake.analytics.content import field_drift
 from probelake.defaults import TARGET_TESTS
 from probelake.functions.json_lines import may_hold_tests
 from probelake.operators.flat import flatten
@@ -105,6 +106,19 @@ def test_unparsed_records_split_arrays_and_skip_faulty_lines(spark):
     )
 
 
+def test_field_drift_tells_kinds_apart_and_takes_the_last_of_repeated_members(spark):
+    text = '{"a": 7, "b": "7", "c": 1, "c": null, "test_keys": {"d": [], "d": true, "e": "{}"}}'
+    drift = field_drift(as_lines(spark, [text]))
+    assert rows_of(drift["field_path", "json_kind", "record_count"]) == [
+        ("a", "number", 1),
+        ("b", "string", 1),
+        ("c", "null", 1),
+        ("test_keys", "object", 1),
+        ("test_keys.d", "boolean", 1),
+        ("test_keys.e", "string", 1),
+    ]
+
+
 def test_narrow_keeps_only_the_named_leaves():
     schema = narrow(NESTED_RECORD, ["test_keys.success", "id"])
     assert schema.simpleString() == "struct<id:string,test_keys:struct<success:boolean>>"
