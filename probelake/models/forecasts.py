@@ -21,8 +21,7 @@ from probelake.workspace import checkpoint
 SCORED_FROM = date(2020, 5, 1)
 
 # How many imaginary observations at the broader level hold each effect back.
-_PRIOR_OUTCOMES = 2.0
-_PRIOR_RUNS = 5.0
+_PRIOR = 5.0
 
 # Keeps probabilities distinguishable from 0 and 1 in a double.
 _MAX_LOG_ODDS = 30.0
@@ -44,12 +43,12 @@ def predict_failure(measurements: DataFrame, scored_from: date = SCORED_FROM) ->
     probability = 1 / (1 + F.exp(-log_odds))
 
     def excess(observed: Column, expected: Column) -> Column:
-        return F.log((F.sum(observed) + _PRIOR_OUTCOMES) / (F.sum(expected) + _PRIOR_OUTCOMES))
+        return F.log((F.sum(observed) + _PRIOR) / (F.sum(expected) + _PRIOR))
 
-    effect = excess(failures, count * probability) - excess(
-        count - failures, count * (1 - probability)
-    )
-    factors = [["country"], ["tor_version"], ["platform"], ["probe_asn"], ["country", "probe_asn"]]
+    # A step of iterative scaling, which unlike a Newton step cannot overshoot at extreme rates.
+    excess_successes = excess(count - failures, count * (1 - probability))
+    effect = excess(failures, count * probability) - excess_successes
+    factors = [["country"], ["tor_version"], ["platform"], ["country", "probe_asn"]]
     return _fit(cells, base, factors, effect).select(
         *features,
         "attempts",
@@ -69,7 +68,7 @@ def predict_runtime(measurements: DataFrame, scored_from: date = SCORED_FROM) ->
     count, log_sum = F.col("train_count"), F.col("train_sum")
     base = cells.agg(F.try_divide(F.sum(log_sum), F.sum(count))).first()[0] or 0.0
 
-    effect = F.sum(log_sum - count * F.col("score")) / (F.sum(count) + _PRIOR_RUNS)
+    effect = F.sum(log_sum - count * F.col("score")) / (F.sum(count) + _PRIOR)
     return _fit(cells, base, [["country"], ["platform"], ["probe_asn"]], effect).select(
         *features,
         "attempts",

@@ -41,6 +41,7 @@ def field_kinds(records: DataFrame, group: str) -> DataFrame:
         plain = {type(None): 0, bool: BOOLEAN, str: TEXT, float: FRACTION}
 
         def visit(fields: dict, members) -> None:
+            """Note `members` in a tree that maps each name to `[kinds, children]`."""
             for name, value in members:
                 node = fields.get(name) or fields.setdefault(name, [0, {}])
                 kind = type(value)
@@ -84,15 +85,23 @@ def describe_fields(kinds: DataFrame, group: str) -> DataFrame:
     Fields of mixed kinds or without values are `string`, and what lies below them is left out, as
     are structs without any field.
     """
-    fields = _without_descendants(kinds, _mixed(kinds), group)
-    is_object = F.col("kinds") == OBJECT
-    paths = fields.where(~is_object).select(
-        group, F.explode(F.array_append(_ancestors(), F.col("path"))).alias("path")
+    # Structs are listed only by way of what is inside them: each remaining field brings along its
+    # ancestors, whose kind shows in the next step of its path.
+    fields = _without_descendants(kinds, _mixed(kinds), group).where(F.col("kinds") != OBJECT)
+    depth, length = F.col("depth"), F.size("path")
+    kind_there = (
+        F.when(depth == length, F.col("kinds"))
+        .when(F.get("path", depth).isNull(), ARRAY)
+        .otherwise(OBJECT)
     )
+    listed = fields.withColumn("depth", F.explode(F.sequence(F.lit(1), length))).select(
+        group, F.slice("path", 1, depth).alias("path"), kind_there.alias("kinds")
+    )
+
     steps = F.transform("path", lambda name: F.coalesce(F.concat(F.lit("."), name), F.lit("[]")))
     integers = INTEGER | WIDE | HUGE
     data_type = (
-        F.when(is_object, "struct")
+        F.when(_only(OBJECT), "struct")
         .when(_only(ARRAY), "array")
         .when(_only(BOOLEAN), "boolean")
         .when(_only(integers), "bigint")
@@ -100,8 +109,7 @@ def describe_fields(kinds: DataFrame, group: str) -> DataFrame:
         .otherwise("string")
     )
     return (
-        kinds.join(paths.distinct(), [group, "path"], "left_semi")
-        .groupBy(group, F.substr(F.array_join(steps, ""), F.lit(2)).alias("field_path"))
+        listed.groupBy(group, F.substr(F.array_join(steps, ""), F.lit(2)).alias("field_path"))
         .agg(F.bit_or("kinds").alias("kinds"))
         .select(group, "field_path", data_type.alias("data_type"))
     )
@@ -126,17 +134,19 @@ def lossless_schemas(
     for field in fields:
         *parent, name = field["path"]
         members[(field[group], *parent)][name] = field["kinds"]
-
-    def type_at(place: tuple, seen: int) -> DataType:
-        inner = members.get(place, {})
-        if seen == OBJECT and inner:
-            return record(**{name: type_at((*place, name), inner[name]) for name in sorted(inner)})
-        if seen == ARRAY:
-            return ArrayType(type_at((*place, None), inner.get(None, TEXT)))
-        fitting = {BOOLEAN: BooleanType, INTEGER | WIDE: LongType, INTEGER | FRACTION: DoubleType}
-        return next((kind() for bits, kind in fitting.items() if not seen & ~bits), StringType())
-
-    return {place[0]: type_at(place, OBJECT) for place in sorted(p for p in members if len(p) == 1)}
+    roots = sorted(place for place in members if len(place) == 1)
+    return {root[0]: _type_at(members, root, OBJECT) for root in roots}
+
+
+def _type_at(members: dict[tuple, dict], place: tuple, seen: int) -> DataType:
+    """The type for values of the kinds `seen`; `members` has the kinds inside each place."""
+    inner = members.get(place, {})
+    if seen == OBJECT and inner:
+        return record(**{n: _type_at(members, (*place, n), inner[n]) for n in sorted(inner)})
+    if seen == ARRAY:
+        return ArrayType(_type_at(members, (*place, None), inner.get(None, TEXT)))
+    fitting = {BOOLEAN: BooleanType, INTEGER | WIDE: LongType, INTEGER | FRACTION: DoubleType}
+    return next((kind() for bits, kind in fitting.items() if not seen & ~bits), StringType())
 
 
 def _only(bits: int) -> Column:

@@ -6,15 +6,14 @@ as `"1 minute"` it keeps running. No job uses a watermark: probe clocks are year
 come days late, and none of those rows may be dropped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from probelake.operators.joins import join_null_safe
 from probelake.sources.versions import SnapshotTables
-from probelake.workspace import checkpoint, default_settings, is_local
+from probelake.workspace import default_settings, is_local
 
 # State with a row per measurement or object belongs on disk rather than on the executors' heaps.
 STATE_ON_DISK = {
@@ -61,23 +60,18 @@ def start(
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_progress")
 
 
-def keep_aggregate(
-    aggregate: DataFrame, keys: Sequence[str], output: str, every: str | None = None
-) -> LiveTable:
-    """Upsert the rows of a streaming aggregate that each batch changes into a stored table.
+def keep_aggregate(aggregate: DataFrame, output: str, every: str | None = None) -> LiveTable:
+    """Store a streaming aggregate anew after each batch.
 
-    The rows carry whole totals, so a batch that is replayed after a stop does no harm.
+    This suits aggregates by day or country, whose size does not depend on the number of rows. Each
+    version holds whole totals, so a batch that is replayed after a stop does no harm.
     """
     tables = SnapshotTables(aggregate.sparkSession, output, RETAINED_VERSIONS)
 
-    def upsert(rows: DataFrame, _batch_id: int) -> None:
-        if not tables.is_empty():
-            changed = checkpoint(rows)
-            unchanged = join_null_safe(tables.read(_RESULT), changed, keys, "left_anti")
-            rows = unchanged.unionByName(changed)
-        tables.replace({_RESULT: rows})
+    def refresh(totals: DataFrame, _batch_id: int) -> None:
+        tables.replace({_RESULT: totals})
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(refresh)
     query = start(aggregate.sparkSession, writer, output, every)
     return LiveTable(query, lambda: tables.read(_RESULT, or_empty=aggregate.schema))
 
