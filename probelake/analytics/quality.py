@@ -12,7 +12,7 @@ from probelake.functions.times import utc_date
 from probelake.operators.attempts import known, runs_of
 from probelake.operators.components import FINISH_EDGES, connected_components
 from probelake.operators.flat import flatten
-from probelake.operators.joins import BROADCAST_BYTES, Digest, digest_chosen, with_group_values
+from probelake.operators.joins import BROADCAST_BYTES, Condenser, condense_chosen, with_group_values
 from probelake.schemas import FLAT_RECORD
 from probelake.workspace import checkpoint
 
@@ -157,19 +157,19 @@ def linked_reports(measurements: DataFrame, finish_edges: int = FINISH_EDGES) ->
 def _value_cell(number: int, field: StructField) -> Column:
     """A field's value in one of three slots, so that fields of all types fit in one column."""
     value = F.col(field.name)
-    slot, value = {
-        StringType: ("text", value),
-        DoubleType: ("real", value),
-        TimestampType: ("whole", F.unix_micros(value)),
-    }.get(type(field.dataType), ("whole", value.cast("bigint")))
+    if isinstance(field.dataType, TimestampType):
+        value = F.unix_micros(value)
+    slot = {StringType: "text", DoubleType: "real"}.get(type(field.dataType), "whole")
+    if slot == "whole":
+        value = value.cast("bigint")
     slots = ((value if s == slot else F.lit(None)).alias(s) for s in ("text", "whole", "real"))
     return F.struct(F.lit(number).alias("field"), *slots)
 
 
 def _with_repeated_ids(
-    rows: DataFrame, digest: Digest, broadcast_bytes: int = BROADCAST_BYTES
+    rows: DataFrame, condense: Condenser, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """`digest` of the rows whose `id_hash` occurs more than once.
+    """Apply `condense` to the rows whose `id_hash` occurs more than once.
 
     Most ids are unique, and ruling them out takes only a shuffle of their hashes. A collision
     merely lets a unique id through.
@@ -177,7 +177,7 @@ def _with_repeated_ids(
     hashed = rows.where(known("id")).withColumn("id_hash", F.xxhash64("id"))
     counts = hashed.groupBy("id_hash").count()
     repeated = checkpoint(counts.where(F.col("count") > 1).select("id_hash"))
-    return digest_chosen(hashed, repeated, digest, broadcast_bytes)
+    return condense_chosen(hashed, repeated, condense, broadcast_bytes)
 
 
 def _row_digest(rows: DataFrame) -> Column:

@@ -12,16 +12,16 @@ BROADCAST_BYTES = 64 << 20
 
 _KEY_OVERHEAD_BYTES = 64
 
-Digest = Callable[[DataFrame], DataFrame]
+Condenser = Callable[[DataFrame], DataFrame]
 
 
-def digest_chosen(
-    rows: DataFrame, keys: DataFrame, digest: Digest, broadcast_bytes: int = BROADCAST_BYTES
+def condense_chosen(
+    rows: DataFrame, keys: DataFrame, condense: Condenser, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """`digest` of those wide `rows` whose key is in `keys`, a table with one column.
+    """Apply `condense` to those wide `rows` whose key is in `keys`, a table with one column.
 
-    `digest` must keep the key column and treat each key on its own. The keys are measured first.
-    Up to `broadcast_bytes` they are broadcast and filter the scan. Beyond that, rows are digested
+    `condense` must keep the key column and treat each key on its own. The keys are measured first.
+    Up to `broadcast_bytes` they are broadcast and filter the scan. Beyond that, rows are condensed
     first, so that only the smaller result is shuffled. Either way, the range of the keys lets the
     scan skip storage.
     """
@@ -30,10 +30,10 @@ def digest_chosen(
     key_bytes, first, last = keys.agg(size, F.min(name), F.max(name)).first()
     rows = rows.where(F.col(name).between(first, last))
     if (key_bytes or 0) <= broadcast_bytes:
-        return digest(rows.join(F.broadcast(keys), name, "left_semi"))
+        return condense(rows.join(F.broadcast(keys), name, "left_semi"))
     # Stored keys reach the join through a shuffle of their own, which is what lets adaptive
     # execution split the partition of a hot key.
-    return digest(rows).join(stage(keys, "chosen-keys").hint("merge"), name, "left_semi")
+    return condense(rows).join(stage(keys, "chosen-keys").hint("merge"), name, "left_semi")
 
 
 def with_group_values(

@@ -7,7 +7,7 @@ SHARDS = 4096
 
 
 def balanced_batches(rows: DataFrame, key: str, weight: str, batches: int) -> DataFrame:
-    """Add `batch_no`, from 0, so that no batch exceeds its even share by more than one row of it.
+    """Add `batch_no`, from 0, so that no batch exceeds an even share by more than its last row.
 
     The rows are laid end to end in an order that depends only on the unique `key`, and the line is
     cut into equal stretches; a row goes where it starts. The running total is taken within hash

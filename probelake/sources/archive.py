@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.keys import EVERY_KEY, KeySelection
-from probelake.operators.joins import BROADCAST_BYTES, Digest, digest_chosen
+from probelake.operators.joins import BROADCAST_BYTES, Condenser, condense_chosen
 from probelake.sources.tables import read_table
 
 
@@ -31,18 +31,21 @@ class Archive(ABC):
 
     @abstractmethod
     def fetch(
-        self, objects: DataFrame, within: KeySelection = EVERY_KEY, digest: Digest | None = None
+        self,
+        objects: DataFrame,
+        within: KeySelection = EVERY_KEY,
+        condense: Condenser | None = None,
     ) -> DataFrame:
         """The lines of the objects in a listing, failing if one cannot be read.
 
         `within` is a selection known to cover the objects, which lets storage be skipped.
-        `digest` reduces lines to rows that still carry `object_key`, treating each object on its
+        `condense` reduces lines to rows that still carry `object_key`, treating each object on its
         own. The archive applies it as early as it can, so raw text need not be shuffled.
         """
 
-    def read(self, selection: KeySelection, digest: Digest | None = None) -> DataFrame:
+    def read(self, selection: KeySelection, condense: Condenser | None = None) -> DataFrame:
         """List the selected keys, then fetch only those objects."""
-        return self.fetch(self.list(selection), selection, digest)
+        return self.fetch(self.list(selection), selection, condense)
 
     def scan(self, selection: KeySelection = EVERY_KEY) -> DataFrame:
         """The lines stored under the selected keys, also where the listing is out of date."""
@@ -79,10 +82,13 @@ class TableArchive(Archive):
         return self._objects.join(keys.select("object_key").distinct(), "object_key", "left_semi")
 
     def fetch(
-        self, objects: DataFrame, within: KeySelection = EVERY_KEY, digest: Digest | None = None
+        self,
+        objects: DataFrame,
+        within: KeySelection = EVERY_KEY,
+        condense: Condenser | None = None,
     ) -> DataFrame:
-        keys, digest = objects.select("object_key"), digest or (lambda lines: lines)
-        return digest_chosen(self.scan(within), keys, digest, self.broadcast_bytes)
+        keys, condense = objects.select("object_key"), condense or (lambda lines: lines)
+        return condense_chosen(self.scan(within), keys, condense, self.broadcast_bytes)
 
     def scan(self, selection: KeySelection = EVERY_KEY) -> DataFrame:
         return _select(self._lines, selection)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.keys import EVERY_KEY, KeySelection
-from probelake.operators.joins import Digest
+from probelake.operators.joins import Condenser
 from probelake.sources.archive import Archive
 from probelake.sources.folders import Folder
 from probelake.sources.object_io import Batches, ObjectStore, in_parallel, line_batches
@@ -69,7 +69,10 @@ class FileArchive(Archive):
         return _as_listing(_find(requests, self.root, ObjectStore.named))
 
     def fetch(
-        self, objects: DataFrame, within: KeySelection = EVERY_KEY, digest: Digest | None = None
+        self,
+        objects: DataFrame,
+        within: KeySelection = EVERY_KEY,
+        condense: Condenser | None = None,
     ) -> DataFrame:
         root = self.root
 
@@ -77,7 +80,7 @@ class FileArchive(Archive):
             return line_batches(in_parallel(ObjectStore(root).read_split, batches))
 
         lines = self._splits(objects).mapInArrow(read_splits, _LINE_COLUMNS)
-        return digest(lines) if digest else lines
+        return condense(lines) if condense else lines
 
     @property
     def _parallelism(self) -> int:

@@ -113,7 +113,7 @@ def test_the_native_scan_gives_the_same_lines_and_opens_only_chosen_objects(spar
     assert read_object_lines(spark, root, under("d/2031", "nowhere/")).isEmpty()
 
 
-def test_keys_beyond_the_broadcast_limit_are_joined_after_the_digest(spark, awkward_tables):
+def test_keys_beyond_the_broadcast_limit_are_joined_to_condensed_lines(spark, awkward_tables):
     archive = TableArchive(spark, awkward_tables, broadcast_bytes=100)
     assert_matches_sql(daily_target_counts(archive), DAILY_TARGET_COUNTS_SQL, awkward_tables)
     nodes = plan_of(count_target_measurements(archive)).split("\n\n")[1:]
