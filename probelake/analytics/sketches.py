@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from probelake.analytics.runs import PERCENTILES
 from probelake.functions.numbers import is_finite
 from probelake.operators.attempts import known, runs_of
+from probelake.workspace import checkpoint, default_settings, store
 
 # The columns whose distinct values are counted, by the name of their sketch.
 SKETCHED = {"ids": "id", "reports": "report_id", "networks": "probe_asn"}
@@ -13,20 +14,28 @@ SKETCHED = {"ids": "id", "reports": "report_id", "networks": "probe_asn"}
 # 2**14 registers take 16 KB at most and give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# By default, a task sorts all its remaining rows as soon as it holds 128 groups' sketches.
+_MORE_GROUPS_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 1024}
 
-def daily_sketches(measurements: DataFrame) -> DataFrame:
-    """Per country and upload day: `row_count` and a HyperLogLog sketch of each of `SKETCHED`."""
+
+def store_daily_sketches(measurements: DataFrame, output: str) -> DataFrame:
+    """Replace the table `output/sketches`, and return it.
+
+    Per country and upload day it has `row_count` and a HyperLogLog sketch of each of `SKETCHED`.
+    """
     # The sketch ignores empty text, so it is fed hashes.
     sketches = (
         F.hll_sketch_agg(F.when(known(column), F.xxhash64(column)), _SKETCH_BITS).alias(name)
         for name, column in SKETCHED.items()
     )
     days = runs_of(measurements, tests=None).where(known("bucket_date"))
-    return days.groupBy("country", "bucket_date").agg(F.count("*").alias("row_count"), *sketches)
+    daily = days.groupBy("country", "bucket_date").agg(F.count("*").alias("row_count"), *sketches)
+    with default_settings(measurements.sparkSession, _MORE_GROUPS_IN_MEMORY):
+        return store(daily, f"{output}/sketches")
 
 
 def distinct_coverage(sketches: DataFrame) -> DataFrame:
-    """Merge `daily_sketches` into distinct estimates per country, for each month and for `all`."""
+    """Merge daily sketches into distinct estimates per country, for each month and for `all`."""
     periods = F.array(F.date_format("bucket_date", "yyyy-MM"), F.lit("all"))
     estimates = (
         F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in SKETCHED
@@ -41,7 +50,7 @@ def distinct_coverage(sketches: DataFrame) -> DataFrame:
 def runtime_quantiles(measurements: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Quantiles of the finite runtimes per test and platform, off by 1/`accuracy` in rank."""
     quantiles = F.percentile_approx("test_runtime", list(PERCENTILES.values()), accuracy)
-    return (
+    groups = (
         runs_of(measurements, tests=None)
         .where(is_finite(F.col("test_runtime")))
         .groupBy("test_name", "platform")
@@ -50,6 +59,8 @@ def runtime_quantiles(measurements: DataFrame, accuracy: int = 2000) -> DataFram
             *(quantiles[index].alias(name) for index, name in enumerate(PERCENTILES)),
         )
     )
+    with default_settings(measurements.sparkSession, _MORE_GROUPS_IN_MEMORY):
+        return checkpoint(groups)
 
 
 def frequent_inputs(measurements: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -1,7 +1,7 @@
 """Choosing objects by their keys: prefixes, name filters, globs and caller-supplied predicates."""
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -60,14 +60,18 @@ def naming(test_names: Sequence[str] | None) -> KeyPredicate | None:
 
 def globbed(*patterns: str) -> KeySelection:
     """Select the keys that match any of the glob `patterns` as a whole."""
-    prefixes = [re.split(r"[*?]", pattern, maxsplit=1)[0] for pattern in patterns]
-    return under(*prefixes, keep=lambda key: matches_glob(key, patterns))
+    prefixes = [_literal_pieces(pattern)[0] for pattern in patterns]
+    return under(*prefixes, keep=lambda key: any_of([matches_glob(key, p) for p in patterns]))
 
 
-def matches_glob(key: Column, patterns: Iterable[str]) -> Column:
-    """Whether `key` matches a pattern. `?` is one character and `*` any run; neither takes `/`."""
-    choices = ("".join(_WILDCARDS.get(c) or re.escape(c) for c in pattern) for pattern in patterns)
-    return key.rlike(rf"\A(?:{'|'.join(choices)})\z")
+def matches_glob(key: Column, pattern: str) -> Column:
+    """Whether `key` matches as a whole. `?` is one character and `*` any run; neither takes `/`."""
+    expression = "".join(_WILDCARDS.get(c) or re.escape(c) for c in pattern)
+    matches = key.rlike(rf"\A{expression}\z")
+    # Searching for the inner text first spares most keys the backtracking of the full match.
+    for piece in filter(None, _literal_pieces(pattern)[1:-1]):
+        matches = key.contains(piece) & matches
+    return matches
 
 
 def day_glob(day: str, keyword: str, stamp: str | None = None, root: str = PREFIX_ROOT) -> str:
@@ -90,3 +94,7 @@ def any_of(conditions: Sequence[Column]) -> Column:
         return conditions[0] if conditions else F.lit(False)
     half = len(conditions) // 2
     return any_of(conditions[:half]) | any_of(conditions[half:])
+
+
+def _literal_pieces(pattern: str) -> list[str]:
+    return re.split(r"[*?]", pattern)

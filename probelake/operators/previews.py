@@ -16,11 +16,12 @@ def numbered_head(rows: DataFrame, order: Sequence[str], count: int) -> DataFram
 
 
 def preview_groups(rows: DataFrame, key: str, columns: Sequence[str], count: int) -> DataFrame:
-    """`count` rows of each `key`, numbered as `row_no`, with the whole group's `row_count`.
+    """Any `count` rows of each `key`, numbered as `row_no`, with the whole group's `row_count`.
 
-    Spark applies the limit in each task before the shuffle, so a large group moves few rows.
+    Spark applies the limit in each task before the shuffle, so a large group moves few rows. Since
+    any rows will do, they are not ordered within their group.
     """
-    row_no = F.row_number().over(Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, columns)))
+    row_no = F.row_number().over(Window.partitionBy(key).orderBy(key))
     samples = rows.select(key, row_no.alias("row_no"), *columns).where(F.col("row_no") <= count)
     sizes = rows.groupBy(key).agg(F.count("*").alias("row_count"))
     samples = samples.withColumn("row_no", F.col("row_no").cast("bigint"))

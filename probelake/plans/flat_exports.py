@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from probelake.functions.keys import any_of
 from probelake.operators.flat import flatten
 from probelake.schemas import FLAT_RECORD
 from probelake.sources.csv_files import read_csv, write_csv
+from probelake.workspace import store
 
 # The fields that consumers of the flat record hold in non-nullable types, by reason for rejection.
 REQUIRED_FIELDS = {
@@ -26,20 +28,16 @@ def export_flat_measurements(measurements: DataFrame, output: str) -> DataFrame:
 def validate_flat_records(measurements: DataFrame, output: str) -> DataFrame:
     """Separate flat records that lack a required field, and count them per probe program.
 
-    One pass writes `output/flat/verdict=accepted` and `output/flat/verdict=rejected`; rejected
-    rows carry their `reasons`.
+    The tables `output/accepted` and `output/rejected` are replaced; rejected rows carry their
+    `reasons`. The counts need only five columns, so they are taken from the input.
     """
-    faults = (F.when(F.col(field).isNull(), reason) for reason, field in REQUIRED_FIELDS.items())
-    judged = (
-        flatten(measurements, carry=_PRODUCER)
-        .withColumn("reasons", F.array_compact(F.array(*faults)))
-        .withColumn("verdict", F.when(F.size("reasons") == 0, "accepted").otherwise("rejected"))
-    )
-    writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("verdict").parquet(f"{output}/flat")
-
-    stored = measurements.sparkSession.read.schema(judged.schema).parquet(f"{output}/flat")
-    return stored.groupBy(*_PRODUCER).agg(
-        *(F.count_if(F.col("verdict") == name).alias(name) for name in ("accepted", "rejected")),
-        *(F.count_if(F.array_contains("reasons", name)).alias(name) for name in REQUIRED_FIELDS),
-    )
+    flat = flatten(measurements, carry=_PRODUCER)
+    faults = {reason: F.col(field).isNull() for reason, field in REQUIRED_FIELDS.items()}
+    rejected = any_of(list(faults.values()))
+    reasons = F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items())))
+    store(flat.where(~rejected).select(*FLAT_RECORD.names), f"{output}/accepted")
+    store(flat.where(rejected).withColumn("reasons", reasons), f"{output}/rejected")
+
+    verdicts = {"accepted": ~rejected, "rejected": rejected, **faults}
+    counts = (F.count_if(condition).alias(name) for name, condition in verdicts.items())
+    return flat.groupBy(*_PRODUCER).agg(*counts)

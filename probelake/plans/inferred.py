@@ -59,7 +59,7 @@ def infer_test_schemas(
     """Discover the nested schema of each keyword's objects of one day, reading them once."""
     patterns = {keyword: day_glob(day, keyword, stamp) for keyword in keywords}
     key = F.col("object_key")
-    labels = F.array(*(F.when(matches_glob(key, [p]), word) for word, p in patterns.items()))
+    labels = F.array(*(F.when(matches_glob(key, p), word) for word, p in patterns.items()))
     records = unparsed_records(archive.scan(globbed(*patterns.values())))
     records = checkpoint(
         records.select(F.explode(F.array_compact(labels)).alias("keyword"), "record_text")

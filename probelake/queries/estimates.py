@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from probelake.analytics import sketches
 from probelake.models import change_points, effects, failure_clusters, forecasts, log_templates
 from probelake.sources.tables import read_measurements
-from probelake.workspace import stage
+from probelake.workspace import new_folder
 
 
 def approx_distinct_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct measurements, reports and networks per country and period, from stored sketches."""
-    daily = sketches.daily_sketches(read_measurements(spark, sf_dir))
-    return sketches.distinct_coverage(stage(daily, "daily-sketches"))
+    measurements, output = read_measurements(spark, sf_dir), new_folder(spark, "coverage")
+    return sketches.distinct_coverage(sketches.store_daily_sketches(measurements, output))
 
 
 def approx_runtime_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -54,14 +54,6 @@ def preview_test_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return preview_groups(measurements, "test_name", ["id", "bucket_date", "probe_cc"], 2)
 
 
-PREVIEW_TEST_RECORDS_SQL = """
-SELECT test_name,
-    row_number() OVER (test ORDER BY id NULLS LAST, bucket_date NULLS LAST, probe_cc NULLS LAST)
-        AS row_no,
-    id, bucket_date, probe_cc, count(*) OVER test AS row_count
-FROM measurements WINDOW test AS (PARTITION BY test_name) QUALIFY row_no <= 2"""
-
-
 def field_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Null, empty and distinct values of the flat-record fields, per test."""
     return quality.field_completeness(read_measurements(spark, sf_dir))

@@ -60,6 +60,7 @@ class TableArchive(Archive):
     """An archive kept as the tables `archive_objects` (listing) and `archive_lines` (content).
 
     A fetch is a semi join with the chosen keys, which are broadcast only up to `broadcast_bytes`.
+    Each table is opened on first use, and files that arrive after that are not seen.
     """
 
     def __init__(self, spark: SparkSession, folder: str, broadcast_bytes: int = BROADCAST_BYTES):

@@ -37,11 +37,12 @@ def test_distinct_estimates_are_close_to_exact_counts(spark, tables):
             assert abs(estimate - count) <= (max(0.05 * count, 2) if count else 0)
 
 
-def test_a_value_seen_on_many_days_counts_once(spark):
+def test_a_value_seen_on_many_days_counts_once(spark, output):
     n = F.col("n")
     day = F.date_add(F.lit(date(2020, 5, 1)), n % 7)
     rows = many_measurements(spark, 300_000, id=(n % 100_000).cast("string"), bucket_date=day)
-    for row in sketches.distinct_coverage(sketches.daily_sketches(rows)).collect():
+    daily = sketches.store_daily_sketches(rows, str(output))
+    for row in sketches.distinct_coverage(daily).collect():
         assert abs(row.approx_ids - 100_000) < 3_000
         assert (row.approx_reports, row.approx_networks) == (0, 1)
 

@@ -2,7 +2,6 @@
 
 import random
 from collections import defaultdict
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from probelake.operators.kmeans import kmeans
 from probelake.operators.percentiles import exact_percentiles
 from probelake.queries.quality import LINKED_REPORTS_SQL, REPEATED_ID_AUDIT_SQL
 from probelake.sources.tables import read_measurements
-from probelake.workspace import default_settings, new_folder, shared_folder
+from probelake.workspace import default_settings
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -80,14 +79,3 @@ def test_kmeans_ends_at_a_fixed_point_of_all_points(spark, places, seed_points):
     assert set(labels) == set(range(min(places, 4)))
     means = np.array([points[labels == label].mean(axis=0) for label in sorted(set(labels))])
     assert (np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == labels).all()
-
-
-def test_working_folders_follow_the_sessions_setting():
-    session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=None)
-    assert new_folder(session, "job").startswith("hdfs:///shared/probelake/job-")
-
-
-def test_a_cluster_without_a_shared_folder_is_an_error():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -77,6 +77,6 @@ def test_any_text_survives_a_trip_through_csv(spark, output):
 def test_rejected_flat_records_are_quarantined_with_all_reasons(spark, output):
     rows = [measurement(success=True, timeout=3, test_runtime=1.0), measurement(success=False)]
     validate_flat_records(frame(spark, "measurements", rows), str(output))
-    assert spark.read.parquet(str(output / "flat" / "verdict=accepted")).count() == 1
-    rejected = spark.read.parquet(str(output / "flat" / "verdict=rejected"))
+    assert spark.read.parquet(str(output / "accepted")).count() == 1
+    rejected = spark.read.parquet(str(output / "rejected"))
     assert rows_of(rejected["success", "reasons"]) == [(False, ["null_timeout", "null_runtime"])]

@@ -1,9 +1,11 @@
 """Every ready-made query against its SQL, on ordinary, awkward and empty tables."""
 
+from collections import Counter
+
 import pytest
 
 from probelake.queries.index import all_queries, sql_of
-from tests.comparing import assert_matches_sql, plan_of, run_sql
+from tests.comparing import assert_matches_sql, plan_of, rows_of, run_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -35,6 +37,16 @@ def test_sorted_reports_come_in_order(spark, awkward_tables, name):
     assert actual.to_pylist() == expected.to_pylist()
 
 
+def test_the_preview_has_two_different_input_rows_of_each_test(spark, tables):
+    preview = QUERIES["preview_test_records"](spark, tables).toArrow()
+    slots = "SELECT test_name, unnest([1, 2][:count(*)]), count(*) FROM measurements GROUP BY 1"
+    numbering = preview.select(["test_name", "row_no", "row_count"])
+    assert rows_of(numbering) == rows_of(run_sql(slots, tables))
+
+    records = run_sql("SELECT test_name, id, bucket_date, probe_cc FROM measurements", tables)
+    assert Counter(rows_of(preview.select(records.column_names))) <= Counter(rows_of(records))
+
+
 def test_daily_counts_show_their_first_hundred_rows_in_order(spark, sample_tables, capsys):
     QUERIES["daily_target_counts"](spark, sample_tables)
     shown = [row.split("|") for row in capsys.readouterr().out.splitlines() if row.startswith("|")]
