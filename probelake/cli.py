@@ -32,7 +32,7 @@ def load_new_objects(
     archive: Archive,
     output: str,
     prefix: str = PREFIX_ROOT,
-    test_names: Sequence[str] = TARGET_TESTS,
+    test_names: Sequence[str] | None = TARGET_TESTS,
 ) -> DataFrame:
     """Append the target records of objects not loaded before to a partitioned table."""
     loader = loads.MeasurementLoader(archive.spark, output)
@@ -77,7 +77,7 @@ _OPTIONS = {
     "root": {"help": "start of all keys, before the day"},
     "postfixes": {"nargs": "+", "help": "starts of dates, one manifest each"},
     "prefix": {"help": "start of the keys to list"},
-    "test_names": {"nargs": "+", "help": "tests to select"},
+    "test_names": {"nargs": "*", "help": "tests to select; without any name, all of them"},
     "append": {"action": "store_true", "help": "keep the manifests' earlier lines"},
     "batches": {"type": int, "help": "number of manifests"},
     "day": {"help": "upload day as yyyy-MM-dd; wildcards are allowed"},
@@ -152,6 +152,8 @@ def main() -> None:
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace):
     settings = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
+    if settings.get("test_names") == []:
+        settings["test_names"] = None
     if "manifests" in settings:
         settings["manifests"] = open_manifests(spark, settings["manifests"])
     if arguments.archive:

@@ -32,12 +32,14 @@ def mirror_objects(
 
     Returns a receipt per copy with its length and MD5. A copy gets its real name only when it is
     complete, so a restarted job skips every file that it finds. Receipts are kept under
-    `output/_mirror`; a finished copy that lacks one is read again but not fetched again.
+    `output/_mirror`; a finished copy that lacks one is read again but not fetched again. Keys that
+    end with `/` only mark folders and are not copied.
     """
     spark, folder = archive.spark, Folder(archive.spark, output)
     selection = under(prefix, keep=naming(test_names))
     ledger = SnapshotTables(spark, f"{output}/{BOOKKEEPING}")
-    pending, receipts = archive.list(selection), []
+    pending = archive.list(selection).where(~F.col("object_key").endswith("/"))
+    receipts = []
     if folder.exists():
         present = FileArchive(spark, folder.uri()).list(selection).select("object_key")
         finished = checkpoint(present.join(pending, "object_key", "left_semi"))

@@ -80,14 +80,13 @@ def keep_status(measurements: DataFrame, output: str, every: str | None = None)
         touched = earlier.join(arrived, network, "left_semi").select(*arrived.columns)
         changed = stage(_latest_times(arrived.union(touched)), "changed-networks")
 
-        open_failures = checkpoint(
-            tables.read("open_failures", or_empty=_OPEN_FAILURES)
-            .union(batch.where(~success).select(*network, time, F.lit(1)))
-            .join(changed, network, "left")
-            .where(F.col("last_success").isNull() | (time > F.col("last_success")))
-            .groupBy(*network, time)
-            .agg(F.sum("failures").alias("failures"))
-        )
+        def still_open(failures: DataFrame) -> DataFrame:
+            unanswered = F.col("last_success").isNull() | (time > F.col("last_success"))
+            return failures.join(changed, network, "left").where(unanswered)
+
+        stored = tables.read("open_failures", or_empty=_OPEN_FAILURES)
+        fresh = still_open(batch.where(~success)).groupBy(*network, time).count()
+        open_failures = checkpoint(still_open(stored).select(*stored.columns).union(fresh))
         counts = open_failures.groupBy(*network).agg(F.sum("failures").alias("failures_since"))
         updated = changed.join(counts, network, "left").fillna(0, ["failures_since"])
         unchanged = earlier.join(changed, network, "left_anti")

@@ -16,7 +16,8 @@ def run(spark, *words):
 def archive(tmp_path):
     late = key(stamp="20190430T193926Z")
     content = f"{line(probe_cc='DE')}\n{line(probe_cc='IR')}\n".encode()
-    return write_files(tmp_path / "archive", {key(): content, late: content, key("dns_check"): b""})
+    other = {key("dns_check"): line("dns_check").encode()}
+    return write_files(tmp_path / "archive", {key(): content, late: content} | other)
 
 
 def test_manifests_feed_the_count(spark, archive, tmp_path, output, capsys):
@@ -26,6 +27,11 @@ def test_manifests_feed_the_count(spark, archive, tmp_path, output, capsys):
     assert "|2020|2|0|4|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_no_test_names_means_all_tests(spark, archive, capsys):
+    run(spark, "count", "--archive", archive, "--test-names")
+    assert "|5|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_an_empty_stamp_includes_late_uploads(spark, archive, output):
     options = ["--stamp", "", "--countries", "DE"]
     run(spark, "outcome-report", "--archive", archive, "--output", output, *options)

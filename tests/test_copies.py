@@ -33,7 +33,8 @@ def test_an_object_written_by_many_tasks_is_copied_in_order(spark, tmp_path, out
 
 
 def test_a_restart_skips_finished_copies_but_not_drafts(spark, tmp_path, output):
-    archive = table_archive(spark, tmp_path, {"tor/done": ["new"], "tor/open": ["whole"]})
+    objects = {"tor/": [], "tor/done": ["new"], "tor/open": ["whole"]}
+    archive = table_archive(spark, tmp_path, objects)
     write_files(output, {"tor/done": b"kept\n", "_mirror/drafts/interrupted": b"who"})
     expected = receipts({"tor/done": b"kept\n", "tor/open": b"whole\n"})
     assert rows_of(mirror_objects(archive, str(output), "tor/")) == expected
