@@ -3,7 +3,7 @@
 from fractions import Fraction
 from itertools import accumulate
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from probelake.operators.attempts import attempts_of, known, success_rate, tally
@@ -17,10 +17,11 @@ def success_change_points(measurements: DataFrame, min_gain: float = 3) -> DataF
     task's series is bounded by the calendar. Gains are exact fractions; the earliest cut wins ties.
     """
 
-    def segment(series: pa.Table) -> pa.Table:
-        series = series.sort_by("bucket_date")
-        tried = [0, *accumulate(series["attempts"].to_pylist())]
-        won = [0, *accumulate(series["successes"].to_pylist())]
+    def segment(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("bucket_date")
+        country, days = series["country"].iloc[0], series["bucket_date"].tolist()
+        tried = [0, *accumulate(series["attempts"].tolist())]
+        won = [0, *accumulate(series["successes"].tolist())]
 
         def gain(start: int, cut: int, end: int) -> Fraction:
             before, after = tried[cut] - tried[start], tried[end] - tried[cut]
@@ -34,19 +35,12 @@ def success_change_points(measurements: DataFrame, min_gain: float = 3) -> DataF
             if cut is not None and gain(start, cut, end) > min_gain:
                 open_periods += [(start, cut), (cut, end)]
             else:
-                periods.append((start, end))
-        return pa.table(
-            {
-                "country": series["country"][: len(periods)],
-                "first_day": series["bucket_date"].take([start for start, _ in periods]),
-                "last_day": series["bucket_date"].take([end - 1 for _, end in periods]),
-                "attempts": [tried[end] - tried[start] for start, end in periods],
-                "successes": [won[end] - won[start] for start, end in periods],
-            }
-        )
+                totals = (tried[end] - tried[start], won[end] - won[start])
+                periods.append((country, days[start], days[end - 1], *totals))
+        return pd.DataFrame(periods)
 
     attempts = attempts_of(measurements).where(known("country", "bucket_date"))
     columns = "country string, first_day date, last_day date, attempts bigint, successes bigint"
     daily = tally(attempts, "country", "bucket_date")
-    periods = daily.groupBy("country").applyInArrow(segment, columns)
+    periods = daily.groupBy("country").applyInPandas(segment, columns)
     return periods.select("country", "first_day", "last_day", "attempts", success_rate())

@@ -75,7 +75,7 @@ def _write_pieces(ordered: DataFrame, root: str) -> DataFrame:
             for batch in batches:
                 keys = pc.run_end_encode(batch["object_key"])
                 bounds = [0, *keys.run_ends.to_pylist()]
-                grouped = pa.ListArray.from_arrays(bounds, batch["content"])
+                grouped = pa.ListArray.from_arrays(bounds, batch["content"].cast(pa.binary()))
                 for key, block in zip(keys.values.to_pylist(), pc.binary_join(grouped, b"")):
                     yield (key, batch["position"][0].as_py()), block.as_buffer()
 

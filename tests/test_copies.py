@@ -7,6 +7,7 @@ import pytest
 
 from probelake.plans import compaction
 from probelake.plans.mirror import mirror_objects
+from probelake.workspace import default_settings
 from tests.building import key, table_archive, write_files
 from tests.comparing import rows_of
 
@@ -17,9 +18,13 @@ def receipts(contents):
 
 @pytest.fixture
 def many_tasks(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 100,
+        "spark.sql.execution.arrow.useLargeVarTypes": "true",
+    }
+    with default_settings(spark, settings):
+        yield
 
 
 def test_an_object_written_by_many_tasks_is_copied_in_order(spark, tmp_path, output, many_tasks):
