@@ -34,11 +34,9 @@ def outcome_subtotals(measurements: DataFrame) -> DataFrame:
 def runtime_percentiles(measurements: DataFrame) -> DataFrame:
     """Exact percentiles of the finite runtimes per outcome, and how many reached their timeout."""
     runs = runs_of(measurements).where(is_finite(F.col("test_runtime")))
-    percentiles = exact_percentiles(
-        runs, OUTCOME_KEYS, "test_runtime", PERCENTILES, count_as="runtime_count"
-    )
-    timed_out = F.count_if(F.col("test_runtime") >= F.col("timeout")).alias("timed_out")
-    return join_null_safe(percentiles, runs.groupBy(*OUTCOME_KEYS).agg(timed_out), OUTCOME_KEYS)
+    counts = {"runtime_count": F.lit(True), "timed_out": F.col("test_runtime") >= F.col("timeout")}
+    groups = exact_percentiles(runs, OUTCOME_KEYS, "test_runtime", PERCENTILES, counts)
+    return groups.select(*OUTCOME_KEYS, "runtime_count", *PERCENTILES, "timed_out")
 
 
 def top_errors_by_country(measurements: DataFrame, count: int = 3) -> DataFrame:

@@ -27,7 +27,8 @@ from probelake.schemas import record
 # Kinds of JSON value, as bits. WIDE integers do not fit a double exactly, HUGE ones not a bigint.
 OBJECT, ARRAY, BOOLEAN, TEXT, FRACTION, INTEGER, WIDE, HUGE = (1 << bit for bit in range(8))
 
-MAX_MEMBERS = 1_000
+# An object with more member names than this is really a map, and would make a very sparse struct.
+MAX_MEMBERS = 200
 MAX_FIELDS = 100_000
 
 

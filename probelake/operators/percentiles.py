@@ -18,42 +18,45 @@ def exact_percentiles(
     keys: Sequence[str],
     value: str,
     fractions: Mapping[str, float],
-    count_as: str = "count",
+    counts: Mapping[str, Column],
     sortable_rows: int = SORTABLE_ROWS,
 ) -> DataFrame:
-    """Per group, the row count and a linearly interpolated percentile for each of `fractions`.
+    """Per group, a linearly interpolated percentile for each of `fractions`.
+
+    For each of `counts`, the rows that meet its condition are counted on the way.
 
     Spark's `percentile` holds a whole group in one task's memory. Here a first pass counts the
     finite `value`s in cells of a logarithmic scale, and only the cells that hold a wanted rank are
     kept. Further passes split those cells until each has at most `sortable_rows` rows, and the
     last pass counts their single values. Every pass aggregates before it shuffles.
     """
-    values = rows.select(*keys, F.col(value).cast("double").alias("_value"))
+    rows = rows.withColumn("_value", F.col(value).cast("double"))
+    values, group = rows.select(*keys, "_value"), Window.partitionBy(*keys)
     x, low, high = F.col("_value"), F.col("low"), F.col("high")
     crowded = (F.col("rows") > sortable_rows) & (low < high)
 
     scale = F.floor(F.signum(x) * F.log1p(F.abs(x)) * CELLS_PER_SPLIT)
-    cells = _count_cells(values.withColumn("rank", F.lit(0)), keys, scale)
-    cells = cells.withColumn("total", F.sum("rows").over(Window.partitionBy(*keys)))
+    tallies = (F.count_if(condition).alias(name) for name, condition in counts.items())
+    cells = _count_cells(rows.withColumn("rank", F.lit(0)), keys, scale, *tallies).withColumns(
+        {"total": F.sum("rows").over(group), **{name: F.sum(name).over(group) for name in counts}}
+    )
     finished = False
     while not finished:
         wanted = stage(_holding_ranks(cells, fractions.values()), "percentile-cells")
         finished = wanted.where(crowded).isEmpty()
         inside = join_null_safe(values, wanted, keys).where(x.between(low, high))
         finer = F.when(crowded, F.floor((x - low) / (high - low) * CELLS_PER_SPLIT)).otherwise(x)
-        cells = _count_cells(inside, [*keys, "total"], finer)
+        cells = _count_cells(inside, [*keys, "total", *counts], finer)
 
-    return cells.groupBy(*keys).agg(
-        F.max("total").alias(count_as),
-        *(_interpolate(fraction).alias(name) for name, fraction in fractions.items()),
-    )
+    percentiles = (_interpolate(fraction).alias(name) for name, fraction in fractions.items())
+    return cells.groupBy(*keys, *counts).agg(*percentiles)
 
 
-def _count_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
+def _count_cells(values: DataFrame, keys: Sequence[str], cell: Column, *more: Column) -> DataFrame:
     """Cut each run of values that starts at `rank` into cells with their own starting ranks."""
-    cells = values.groupBy(*keys, "rank", cell.alias("_cell")).agg(
-        F.count("*").alias("rows"), F.min("_value").alias("low"), F.max("_value").alias("high")
-    )
+    bounds = (F.min("_value").alias("low"), F.max("_value").alias("high"))
+    grouped = values.groupBy(*keys, "rank", cell.alias("_cell"))
+    cells = grouped.agg(F.count("*").alias("rows"), *bounds, *more)
     through = F.sum("rows").over(Window.partitionBy(*keys, "rank").orderBy("low"))
     return cells.withColumn("rank", F.col("rank") + through - F.col("rows")).drop("_cell")
 

@@ -52,7 +52,7 @@ def test_percentiles_of_crowded_repeated_and_extreme_values(spark):
     fractions = {"lowest": 0, "median": 0.5, "tail": 0.99, "highest": 1}
     table = spark.createDataFrame(pa.Table.from_pylist(rows))
     assert_same_rows(
-        exact_percentiles(table, ["name"], "x", fractions, sortable_rows=10),
+        exact_percentiles(table, ["name"], "x", fractions, {"size": F.lit(True)}, sortable_rows=10),
         [(n, len(v), *np.quantile(v, list(fractions.values()))) for n, v in groups.items()],
         tolerance=1e-13,
     )
