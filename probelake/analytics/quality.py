@@ -10,7 +10,7 @@ from probelake.defaults import TARGET_TESTS
 from probelake.functions.numbers import total
 from probelake.functions.times import utc_date
 from probelake.operators.attempts import known, runs_of
-from probelake.operators.components import FINISH_EDGES, connected_components
+from probelake.operators.components import connected_components
 from probelake.operators.flat import flatten
 from probelake.operators.joins import BROADCAST_BYTES, Condenser, condense_chosen, with_group_values
 from probelake.schemas import FLAT_RECORD
@@ -120,7 +120,7 @@ def probe_clock_errors(measurements: DataFrame, max_lag_days: int = 30) -> DataF
     )
 
 
-def linked_reports(measurements: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def linked_reports(measurements: DataFrame) -> DataFrame:
     """Group reports that share measurement ids, directly or through chains of any length.
 
     `group_id` is the group's smallest report id. The reports of an id are linked to the smallest
@@ -137,7 +137,7 @@ def linked_reports(measurements: DataFrame, finish_edges: int = FINISH_EDGES) ->
     )
     links = shared.where(F.col("report_id") != F.col("hub")).select("report_id", "hub").distinct()
     groups = with_group_values(
-        connected_components(links.toDF("a", "b"), finish_edges).toDF("report_id", "component"),
+        connected_components(links.toDF("a", "b")).toDF("report_id", "component"),
         keys=["component"],
         aggregates=[F.min("report_id").alias("group_id"), F.count("*").alias("group_size")],
         spread_by="report_id",

@@ -1,38 +1,35 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probelake.workspace import checkpoint
+from probelake.workspace import stage
 
-FINISH_EDGES = 200_000
+EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, component)` for every node in `edges(a, b)`; a component is named by one member.
 
-    Each pass merges every node into its neighbour of lowest priority. With random priorities that
-    shrinks any graph by a constant factor, so a chain of n nodes takes about log n passes. The
-    first pass uses the nodes' own order instead, which collapses at once any star around its
-    smallest member. Once at most `finish_edges` edges remain, one task resolves them.
+    Each pass merges every node into its neighbour of lowest priority, until no edge remains. With
+    random priorities that shrinks any graph by a constant factor, so a chain of n nodes takes about
+    log n passes. The first pass uses the nodes' own order instead, which collapses at once any
+    star around its smallest member.
     """
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     merges = []
-    edges = checkpoint(edges.select("a", "b"))
-    while edges.count() > finish_edges:
-        merge = checkpoint(_lowest_neighbours(edges, seed=len(merges)))
-        edges = checkpoint(_contract(edges, merge))
+    edges = stage(edges.select("a", "b"), "edges")
+    while remaining := edges.count():
+        # The graph shrinks with each pass, and the number of tasks and files with it.
+        tasks = max(cores, remaining // EDGES_PER_TASK)
+        merge = stage(_lowest_neighbours(edges, seed=len(merges)).coalesce(tasks), "merges")
+        edges = stage(_contract(edges, merge).coalesce(tasks), "edges")
         merges.append(merge)
 
-    labels = _resolve_remainder(edges)
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for merge in reversed(merges):
-        later = labels.select(F.col("node").alias("into"), "component")
-        labels = checkpoint(
-            merge.join(later, "into", "left").select(
-                "node", F.coalesce("component", "into").alias("component")
-            )
+        labels = merge.join(labels.toDF("into", "component"), "into", "left").select(
+            "node", F.coalesce("component", "into").alias("component")
         )
     return labels
 
@@ -56,25 +53,3 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
-
-
-def _resolve_remainder(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent, node_type = {}, None
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            node_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        if parent:
-            nodes = list(parent)
-            roots = pa.array(map(root, nodes), node_type)
-            yield pa.record_batch({"node": pa.array(nodes, node_type), "component": roots})
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("node", "component").schema)

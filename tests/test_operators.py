@@ -8,12 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from probelake.analytics.quality import linked_reports, repeated_id_audit
+from probelake.analytics.quality import repeated_id_audit
 from probelake.operators.components import connected_components
 from probelake.operators.joins import with_group_values
 from probelake.operators.kmeans import kmeans
 from probelake.operators.percentiles import exact_percentiles
-from probelake.queries.quality import LINKED_REPORTS_SQL, REPEATED_ID_AUDIT_SQL
+from probelake.queries.quality import REPEATED_ID_AUDIT_SQL
 from probelake.sources.tables import read_measurements
 from probelake.workspace import default_settings
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -25,16 +25,11 @@ def test_components_of_long_chains_hubs_and_pairs(spark):
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *pairs]
     table = spark.createDataFrame(pa.table(list(zip(*edges)), names=["a", "b"]))
     found = defaultdict(set)
-    for node, component in rows_of(connected_components(table, finish_edges=20)):
+    for node, component in rows_of(connected_components(table)):
         found[component].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, *pairs]))
 
 
-def test_linked_reports_by_contraction_alone(spark, awkward_tables):
-    groups = linked_reports(read_measurements(spark, awkward_tables), finish_edges=0)
-    assert_matches_sql(groups, LINKED_REPORTS_SQL, awkward_tables)
-
-
 def test_repeated_ids_beyond_the_broadcast_limit(spark, awkward_tables):
     audit = repeated_id_audit(read_measurements(spark, awkward_tables), broadcast_bytes=0)
     assert_matches_sql(audit, REPEATED_ID_AUDIT_SQL, awkward_tables)
