@@ -61,6 +61,26 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A copy of the session with further `settings`, which no other query sees."""
+    private = spark.newSession()
+    inherited = private.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            private.conf.set(key, value)
+    return private
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows as a table of another session, to be computed under that one's settings."""
+    view = f"probelake_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply tuning `settings` inside the block, except those that the session sets itself."""
