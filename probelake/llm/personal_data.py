@@ -41,10 +41,10 @@ _TELLTALE = r"[0-9@_]|[(\[]at[)\]]"
 _SEEDS = {kind: regex.compile(rule) for kind, rule in SEED_RULES.items()}
 _SHAPES = {kind: regex.compile(shape) for kind, shape in LOOSE_SHAPES.items()}
 _TELLTALES = regex.compile(_TELLTALE)
-_WORD_START = regex.compile(r"(?r)[^\s\"'<>=,;]*")
-_IDENTIFIER = regex.compile(
-    r"(?:[+(]?[0-9]++(?:[\x20()./-]{1,2}[0-9]++)*+(?![.:]?[\w@\[*])|[^\s\"'<>=,;]*[\w*])"
-)
+_IN_WORD = r"[^\s\"'<>=,;]"
+_NUMBER = r"[+(]?[0-9]++(?:[\x20()./-]{1,2}[0-9]++){0,8}+(?![.:]?[\w@\[*])"
+_WORD_START = regex.compile(rf"(?r){_IN_WORD}*")
+_IDENTIFIER = regex.compile(rf"(?|({_NUMBER})|({_IN_WORD}*[\w*])?{_IN_WORD}*)")
 _CONTEXT_WORD = regex.compile(r"\p{L}+")
 _CONTEXT_CHARS = 48
 
@@ -197,10 +197,10 @@ def _identifiers(text: str) -> Iterator[tuple[int, int]]:
     done = 0
     while telltale := _TELLTALES.search(text, done):
         start = _WORD_START.match(text, done, telltale.start()).start()
-        identifier = _IDENTIFIER.match(text, start)
-        if identifier:
-            yield identifier.span()
-        done = max(telltale.end(), identifier.end() if identifier else 0)
+        word = _IDENTIFIER.match(text, start)
+        if word[1]:
+            yield word.span(1)
+        done = word.end()
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
