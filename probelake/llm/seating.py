@@ -67,7 +67,7 @@ def _sample_crowded(
     discount: float,
     random: np.random.Generator,
 ) -> np.ndarray:
-    """Draw from the binomial with the conditional's mean and variance at its saddle point."""
+    """Draw from the binomial or negative binomial with the saddle point's mean and variance."""
 
     def expansion(logit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tables beyond the first for which this is the saddle, and the log gain of one more."""
@@ -85,4 +85,7 @@ def _sample_crowded(
     variance = (mean - nearby) / np.maximum(nearby_gain - gain, 1e-15)
     chance = np.maximum(1 - variance / mean, 1e-3)
     trials = np.minimum(np.ceil(mean / chance), customers - 1).astype(np.int64)
-    return 1 + random.binomial(trials, np.minimum(mean / trials, 1))
+    narrow = random.binomial(trials, np.minimum(mean / trials, 1))
+    excess = np.clip(variance / mean - 1, 1e-3, customers)
+    wide = np.minimum(random.poisson(random.gamma(mean / excess, excess)), customers - 1)
+    return 1 + np.where(variance > mean, wide, narrow)
