@@ -4,10 +4,6 @@
 Where SQL can state a result, a DuckDB statement stands beside the function as `NAME_SQL`.
 """
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +12,7 @@ from probelake.llm.language_id import fit_identifier
 from probelake.llm.language_model import score_documents
 from probelake.llm.mixing import cyclic_weights, plan_mixture
 from probelake.llm.personal_data import KINDS, find_personal_data
-from probelake.llm.sentence_pieces import decode, encode, id_arrays
+from probelake.llm.sentence_pieces import encode
 from probelake.llm.simhash import near_duplicate_groups
 from probelake.llm.token_counts import length_histogram, token_counts
 from probelake.llm.vector_search import quantize, top_k
@@ -106,22 +102,12 @@ def sentence_piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def encode_with_digests(documents: DataFrame) -> DataFrame:
-    """`(doc_id, n_tokens, ids_sha256, decoded_sha256, ids)`, to store ids and verify them later.
-
-    The ids are digested as little-endian unsigned 32-bit integers, the decoded text as UTF-8.
-    """
-
-    @F.arrow_udf("string")
-    def ids_digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            digests = [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in id_arrays(lists)]
-            yield pa.array(digests, pa.string())
-
-    return encode(documents, PIECE_MODEL).select(
+    """`(doc_id, n_tokens, ids_sha256, decoded_sha256, ids)`, to store ids and verify them later."""
+    return encode(documents, PIECE_MODEL, with_decoded=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), PIECE_MODEL), 256).alias("decoded_sha256"),
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

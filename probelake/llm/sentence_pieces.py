@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 from xxhash import xxh3_64_intdigest
 
@@ -37,6 +38,9 @@ from probelake.llm.vocabularies import read_vocabulary
 
 MARKER = "▁"
 MIN_SHARDS = 48
+ID_TYPE = np.dtype("<u4")
+
+_ENCODED = {"doc_id": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()}
 
 # A shard of the chunk table is asked for about a sixth of this many bytes of text.
 _TEXT_BYTES_PER_SHARD = 32 << 20
@@ -47,16 +51,21 @@ _BOUNDARIES = (0, 1)
 _PROBE = "Two  words,\n a\tcafé ﬁne   12 ▁x "
 
 
-def encode(documents: DataFrame, model_file: str, block_bytes: int = 8 << 20) -> DataFrame:
-    """`(doc_id, ids)` for every row: what the library gives for the whole text, without sampling.
+def encode(
+    documents: DataFrame, model_file: str, with_decoded: bool = False, block_bytes: int = 8 << 20
+) -> DataFrame:
+    """`(doc_id, n_tokens, ids)` for every row: the library's encoding of the whole text.
+
+    `ids` holds little-endian unsigned 32-bit integers, ready to be mapped by a training loader.
+    They start with the model's begin id and close with its end id; a null or empty text has only
+    those. `with_decoded` adds the text that they decode to as `decoded`, in the same task.
 
-    The ids start with the model's begin id and close with its end id; a null or empty text has only
-    those. Repeated rows and null ids are each returned. An empty table gives no rows, and other
-    columns are ignored. A model whose pieces can cross white space is refused.
+    Repeated rows and null ids are each returned. An empty table gives no rows, and other columns
+    are ignored. A model whose pieces can cross white space is refused.
     """
     model = read_vocabulary(model_file)
     _check_chunks_are_independent(SentencePieceProcessor(model_proto=model))
-    texts = texts_of(documents)
+    layout = pa.schema(_ENCODED | ({"decoded": pa.string()} if with_decoded else {}))
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(MIN_SHARDS, math.ceil(text_bytes / _TEXT_BYTES_PER_SHARD))
 
@@ -64,36 +73,41 @@ def encode(documents: DataFrame, model_file: str, block_bytes: int = 8 << 20) ->
         return pa.table(packet_batch(_segment_asked(model, Inbox(packets))))
 
     def assemble_block(own: pa.Table, answers: pa.Table) -> pa.Table:
-        return _assemble(model, Inbox(pa.concat_tables([own, answers])))
+        inbox = Inbox(pa.concat_tables([own, answers]))
+        if inbox.part < shards:
+            return layout.empty_table()
+        pieces = SentencePieceProcessor(model_proto=model)
+        columns = _assemble(pieces, inbox)
+        if with_decoded:
+            columns["decoded"] = _decode(pieces, columns["ids"])
+        return pa.table(columns, layout)
 
     # Sorted rows make the same blocks when a lost task is run again. Both steps below read this one
     # shuffle and pass over the other's packets, so texts are cut once and codes are shuffled once.
     packets = (
-        texts.sortWithinPartitions("doc_id", "text")
+        texts_of(documents)
+        .sortWithinPartitions("doc_id", "text")
         .mapInArrow(partial(_cut_blocks, model, shards, block_bytes), PACKETS)
         .groupBy("recipient")
     )
     answers = packets.applyInArrow(segment_shard, PACKETS).groupBy("recipient")
-    return packets.cogroup(answers).applyInArrow(assemble_block, "doc_id long, ids array<int>")
+    return packets.cogroup(answers).applyInArrow(assemble_block, from_arrow_schema(layout))
 
 
 def decode(ids: Column, model_file: str) -> Column:
-    """The text that the library decodes from a list of ids; a null list gives the empty text."""
+    """The text that the library decodes from ids in the form of `encode`; null gives empty text."""
     model = read_vocabulary(model_file)
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = SentencePieceProcessor(model_proto=model)
-        for lists in batches:
-            yield pa.array([pieces.decode(own.tolist()) for own in id_arrays(lists)], pa.string())
+        return map(partial(_decode, SentencePieceProcessor(model_proto=model)), batches)
 
     return decoded(ids)
 
 
-def id_arrays(lists: pa.ListArray) -> list[np.ndarray]:
-    """Each list of ids as an array, without copying."""
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return np.split(lists.flatten().to_numpy(), lengths.cumsum())[:-1]
+def _decode(pieces: SentencePieceProcessor, encoded: pa.Array) -> pa.Array:
+    ids = (np.frombuffer(own.as_py() or b"", ID_TYPE).tolist() for own in encoded)
+    return pa.array(map(pieces.decode, ids), pa.string())
 
 
 def _check_chunks_are_independent(pieces: SentencePieceProcessor) -> None:
@@ -157,23 +171,20 @@ def _segment_asked(model: bytes, inbox: Inbox) -> Iterator[Packet]:
         yield Packet("ids", block, inbox.part, data)
 
 
-def _assemble(model: bytes, inbox: Inbox) -> pa.Table:
-    if not (block := inbox.joined("codes")):
-        return pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())}).empty_table()
-    doc_ids, id_is_null, lengths, codes, shard_of = block
-    pieces = SentencePieceProcessor(model_proto=model)
+def _assemble(pieces: SentencePieceProcessor, inbox: Inbox) -> dict[str, pa.Array]:
+    doc_ids, id_is_null, lengths, codes, shard_of = inbox.joined("codes")
     boundaries = [[id_] if id_ >= 0 else [] for id_ in (pieces.bos_id(), pieces.eos_id())]
-    answers = (lists_of(ids.astype(np.int32), sizes) for _, (sizes, ids) in inbox.each("ids"))
-    table = pa.concat_arrays([pa.array(boundaries, pa.list_(pa.int32())), *answers])
+    answers = (lists_of(ids.astype(ID_TYPE), sizes) for _, (sizes, ids) in inbox.each("ids"))
+    table = pa.concat_arrays([pa.array(boundaries, pa.list_(pa.uint32())), *answers])
 
     # The answers come shard by shard, each in the order in which its chunks were asked for.
     row_of_chunk = len(_BOUNDARIES) + np.argsort(np.argsort(shard_of, kind="stable"))
     edges = np.repeat(offsets_of(lengths), 2)[1:-1]
     placed = table.take(np.insert(row_of_chunk[codes], edges, np.tile(_BOUNDARIES, len(lengths))))
-    text_starts = placed.offsets.take(offsets_of(lengths + len(_BOUNDARIES)))
-    return pa.table(
-        {
-            "doc_id": pa.array(doc_ids, mask=id_is_null.astype(bool)),
-            "ids": pa.ListArray.from_arrays(text_starts, placed.values),
-        }
-    )
+    starts = placed.offsets.to_numpy()[offsets_of(lengths + len(_BOUNDARIES))]
+    buffers = [None, pa.py_buffer(starts * ID_TYPE.itemsize), placed.values.buffers()[1]]
+    return {
+        "doc_id": pa.array(doc_ids, mask=id_is_null.astype(bool)),
+        "n_tokens": pa.array(np.diff(starts), pa.int64()),
+        "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
+    }
