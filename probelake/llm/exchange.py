@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from probelake.llm.arrays import Batches, group_positions
 from probelake.llm.packets import pack, unpack
+from probelake.sources.folders import Folder
 from probelake.workspace import new_folder
 
 PACKETS = "recipient long, sender long, data binary, totals array<long>, kind string"
@@ -82,11 +83,6 @@ def packet_batch(packets: Iterable[Packet]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([packet._asdict() for packet in packets], _ARROW_PACKETS)
 
 
-def of_kind(packets: DataFrame, *kinds: str) -> DataFrame:
-    """The packets of the given kinds."""
-    return packets.where(F.col("kind").isin(*kinds))
-
-
 def for_each_packet(packets: DataFrame, step: Step) -> DataFrame:
     """Run `step` on every packet where it lies, without a shuffle."""
 
@@ -114,15 +110,25 @@ def deliver(tables: Iterable[DataFrame], step: Step) -> DataFrame:
     return for_each_part(tables, lambda inbox: packet_batch(step(inbox)), PACKETS)
 
 
-def store_packets(packets: DataFrame) -> DataFrame:
-    """Write packets to the shared folder, so that each kind can be read without the others."""
-    spark = packets.sparkSession
-    path = new_folder(spark, "packets")
-    packets.write.partitionBy("kind").parquet(path, compression="none")
-    return spark.read.schema(PACKETS).parquet(path)
+class StoredPackets:
+    """Packets written to a new part of the shared folder, each kind in a subfolder of its own."""
+
+    def __init__(self, packets: DataFrame):
+        spark = packets.sparkSession
+        self._folder = Folder(spark, new_folder(spark, "packets"))
+        packets.write.partitionBy("kind").parquet(self._folder.path, compression="none")
+        self._packets = spark.read.schema(PACKETS).parquet(self._folder.path)
+
+    def of(self, *kinds: str) -> DataFrame:
+        """The packets of the given kinds."""
+        return self._packets.where(F.col("kind").isin(*kinds))
 
+    def totals(self, kind: str, size: int) -> list[int]:
+        """The sums of the first `size` totals over the packets of a kind."""
+        sums = (F.sum(F.col("totals")[place]) for place in range(size))
+        return [total or 0 for total in self.of(kind).agg(*sums).first()]
 
-def sum_totals(packets: DataFrame, size: int) -> list[int]:
-    """The sums of the first `size` totals over all packets."""
-    sums = packets.agg(*(F.sum(F.col("totals")[place]) for place in range(size))).first()
-    return [total or 0 for total in sums]
+    def discard(self, *kinds: str) -> None:
+        """Free the space of packets whose recipients have stored their own results."""
+        for kind in kinds:
+            self._folder.discard(f"kind={kind}")

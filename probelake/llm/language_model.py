@@ -42,13 +42,11 @@ from probelake.llm.exchange import (
     PACKETS,
     Inbox,
     Packet,
+    StoredPackets,
     deliver,
     for_each_packet,
     for_each_part,
-    of_kind,
     packet_batch,
-    store_packets,
-    sum_totals,
 )
 from probelake.llm.frames import texts_of
 from probelake.llm.packets import pack
@@ -111,7 +109,7 @@ def score_documents(
     held_out: Column,
     model: PitmanYor = PitmanYor(),
     smoothing: float = 0.1,
-    block_bytes: int = 12 << 20,
+    block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Learn from the rows that are not `held_out` and score every row.
 
@@ -133,31 +131,35 @@ def score_documents(
     spark = documents.sparkSession
     texts = texts_of(documents, F.coalesce(held_out, F.lit(True)).alias("held_out"))
     texts = in_session(texts, private_session(spark, _DROP_SHUFFLES))
-    blocks = store_packets(texts.mapInArrow(partial(_tokenize, block_bytes), PACKETS))
-    shards = max(MIN_SHARDS, math.ceil(sum_totals(blocks, 1)[0] / block_bytes))
+    tokenized = StoredPackets(texts.mapInArrow(partial(_tokenize, block_bytes), PACKETS))
+    blocks = tokenized.of("tokens")
+    shards = max(MIN_SHARDS, math.ceil(tokenized.totals("tokens", 1)[0] / block_bytes))
 
     counts = for_each_packet(blocks, partial(_send_pairs, shards))
-    seated = pairs = store_packets(deliver([counts], partial(_count_pairs, model, shards)))
-    tallies = of_kind(pairs, "lone", "seated")
-    root = words = store_packets(deliver([tallies], partial(_count_words, model)))
-    totals = Root(*sum_totals(root, len(Root._fields)))
+    seated = pairs = StoredPackets(deliver([counts], partial(_count_pairs, model, shards)))
+    tallies = pairs.of("lone", "seated")
+    root = words = StoredPackets(deliver([tallies], partial(_count_words, model)))
+    pairs.discard("lone", "seated")
+    totals = Root(*root.totals("root", len(Root._fields)))
 
     pair_samples, word_samples, root_samples = [], [], []
     for sweep in range(model.burn_in + model.samples):
-        known = [of_kind(pairs, "dishes"), of_kind(seated, "tables"), of_kind(root, "parents")]
-        seated = store_packets(deliver(known, partial(_reseat_pairs, model, shards, sweep, totals)))
-        known = [of_kind(words, "words"), of_kind(root, "root"), of_kind(seated, "seated")]
-        root = store_packets(deliver(known, partial(_reseat_root, model, sweep, totals)))
-        totals = Root(*sum_totals(root, len(Root._fields)))
+        known = [pairs.of("dishes"), seated.of("tables"), root.of("parents")]
+        seated = StoredPackets(deliver(known, partial(_reseat_pairs, model, shards, sweep, totals)))
+        root.discard("parents")
+        known = [words.of("words"), root.of("root"), seated.of("seated")]
+        root = StoredPackets(deliver(known, partial(_reseat_root, model, sweep, totals)))
+        seated.discard("seated")
+        totals = Root(*root.totals("root", len(Root._fields)))
         if sweep >= model.burn_in:
-            pair_samples.append(of_kind(seated, "tables"))
-            word_samples.append(of_kind(root, "root"))
+            pair_samples.append(seated.of("tables"))
+            word_samples.append(root.of("root"))
             root_samples.append(totals)
 
     asked = for_each_packet(blocks, partial(_ask_words, shards))
     answers = [
-        deliver([of_kind(pairs, "dishes", "askers"), *pair_samples], _answer_pairs),
-        deliver([of_kind(words, "words"), asked, *word_samples], _answer_words),
+        deliver([pairs.of("dishes", "askers"), *pair_samples], _answer_pairs),
+        deliver([words.of("words"), asked, *word_samples], _answer_words),
     ]
     score = partial(_score_block, model, shards, root_samples, smoothing)
     scores = in_session(for_each_part([blocks, *answers], score, _SCORES), spark)
