@@ -2,42 +2,37 @@
 
 The logarithm of the runtime is modelled as a network effect plus a platform effect. For given
 platform effects, each network's best effect is a weighted mean, so the networks can be eliminated.
-That leaves one linear equation per platform, however many networks there are.
+That leaves one linear equation per platform, however many networks there are. Spark sums their
+coefficients, and only that small system is solved in one place.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelake.operators.attempts import known, successful_bootstraps
-from probelake.workspace import checkpoint
+from probelake.workspace import stage
 
-DIRECT_PLATFORMS = 64
 
-# The iteration stops when the squared residual has fallen to this share of the data's scale.
-_TOLERANCE = 1e-24
-
-
-def runtime_effects(measurements: DataFrame, direct_platforms: int = DIRECT_PLATFORMS) -> DataFrame:
+def runtime_effects(measurements: DataFrame) -> DataFrame:
     """Per network and platform: the geometric mean runtime observed, and the one fitted.
 
-    Up to `direct_platforms` platforms, their equations are summed in one pass and solved at once.
-    Beyond that, they are solved by conjugate gradients over the distributed cells.
+    A platform that occurs in a single network, as most misspelt ones do, is fitted exactly and says
+    nothing about any other, so it stays out of the equations.
     """
-    cells = checkpoint(
+    cells = stage(
         successful_bootstraps(measurements)
         .where(known("probe_asn", "platform"))
         .groupBy("probe_asn", "platform")
-        .agg(F.count("*").alias("attempts"), F.avg(F.log("test_runtime")).alias("mean_log"))
+        .agg(F.count("*").alias("attempts"), F.avg(F.log("test_runtime")).alias("mean_log")),
+        "cells",
     )
-    platforms = [row[0] for row in cells.select("platform").distinct().take(direct_platforms + 1)]
-    if 0 < len(platforms) <= direct_platforms:
-        effects = _solve_directly(cells, sorted(platforms))
-    else:
-        effects = _solve_iteratively(cells)
-    unexplained = _off_network_mean(F.col("mean_log") - F.col("effect"))
-    return cells.join(effects, "platform").select(
+    shared = cells.groupBy("platform").count().where(F.col("count") > 1)
+    effects = _platform_effects(cells.join(shared, "platform", "left_semi"))
+    unexplained = F.coalesce(_off_network_mean(F.col("mean_log") - F.col("effect")), F.lit(0.0))
+    return cells.join(effects, "platform", "left").select(
         "probe_asn",
         "platform",
         "attempts",
@@ -46,62 +41,41 @@ def runtime_effects(measurements: DataFrame, direct_platforms: int = DIRECT_PLAT
     )
 
 
+def _network_sum(value: Column) -> Column:
+    return F.sum(value).over(Window.partitionBy("probe_asn"))
+
+
 def _off_network_mean(value: Column) -> Column:
-    """`value` minus its weighted mean over the network's cells, one cell per platform."""
-    network, weight = Window.partitionBy("probe_asn"), F.col("attempts")
-    return value - F.sum(weight * value).over(network) / F.sum(weight).over(network)
+    """`value` minus its weighted mean over the network's cells that have one."""
+    weight = F.when(value.isNotNull(), F.col("attempts"))
+    return value - _network_sum(weight * value) / _network_sum(weight)
 
 
-def _platform_sums(cells: DataFrame, **values: Column) -> DataFrame:
-    """Per platform, its `weight` and the weighted sum of what the networks leave of each value."""
-    terms = (
-        (F.col("attempts") * _off_network_mean(value)).alias(name) for name, value in values.items()
+def _platform_effects(cells: DataFrame) -> DataFrame:
+    attempts = F.col("attempts")
+    terms = cells.select(
+        "*",
+        (attempts / _network_sum(attempts)).alias("share"),
+        (attempts * _off_network_mean(F.col("mean_log"))).alias("target"),
     )
-    sums = (F.sum(name).alias(name) for name in values)
-    return (
-        cells.select("platform", "attempts", *terms)
-        .groupBy("platform")
-        .agg(F.sum("attempts").alias("weight"), *sums)
+    sums = F.sum(attempts).alias("weight"), F.sum("target").alias("target")
+    equations = terms.groupBy("platform").agg(*sums).toArrow()
+    shares = terms.select("probe_asn", F.col("platform").alias("other"), "share")
+    couplings = (
+        cells.join(shares, "probe_asn")
+        .groupBy("platform", "other")
+        .agg(F.sum(attempts * F.col("share")).alias("coupling"))
+        .toArrow()
     )
 
-
-def _solve_directly(cells: DataFrame, platforms: list[str]) -> DataFrame:
-    indicators = {f"is_{i}": (F.col("platform") == p).cast("int") for i, p in enumerate(platforms)}
-    equations = _platform_sums(cells, target=F.col("mean_log"), **indicators).collect()
-    table = np.array([row[1:] for row in sorted(equations)], dtype=float)
-    scale = 1 / np.sqrt(table[:, 0])
+    platforms, scale = equations["platform"], equations["weight"].to_numpy() ** -0.5
+    row, column = (pc.index_in(couplings[n], platforms).to_numpy() for n in ("platform", "other"))
+    matrix = np.eye(len(platforms))
+    matrix[row, column] -= couplings["coupling"].to_numpy() * scale[row] * scale[column]
     # Scaled like this, the eigenvalues lie in [0, 1]; those at 0 belong to shifts that the
     # network effects absorb.
-    strengths, directions = np.linalg.eigh(table[:, 2:] * np.outer(scale, scale))
+    strengths, directions = np.linalg.eigh(matrix)
     real = strengths > 1e-13
-    loads = directions[:, real].T @ (table[:, 1] * scale) / strengths[real]
+    loads = directions[:, real].T @ (equations["target"].to_numpy() * scale) / strengths[real]
     effects = directions[:, real] @ loads * scale
     return cells.sparkSession.createDataFrame(pa.table({"platform": platforms, "effect": effects}))
-
-
-def _solve_iteratively(cells: DataFrame) -> DataFrame:
-    residual, direction = F.col("residual"), F.col("direction")
-    descent = residual / F.col("weight")
-
-    def measure(rows: DataFrame, term: Column) -> float:
-        return rows.agg(F.sum(term)).first()[0] or 0.0
-
-    state = _platform_sums(cells, residual=F.col("mean_log"))
-    state = checkpoint(state.withColumns({"effect": F.lit(0.0), "direction": descent}))
-    small = _TOLERANCE * measure(cells, F.col("attempts") * F.col("mean_log") ** 2)
-    error = measure(state, residual * descent)
-    while error > small:
-        moved = cells.join(state.select("platform", "direction"), "platform")
-        response = _platform_sums(moved, response=direction).drop("weight")
-        state = checkpoint(state.join(response, "platform"))
-        step = error / measure(state, direction * F.col("response"))
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + step * direction,
-                "residual": residual - step * F.col("response"),
-            }
-        )
-        previous, error = error, measure(state, residual * descent)
-        state = state.withColumn("direction", descent + error / previous * direction)
-        state = state.drop("response")
-    return state.select("platform", "effect")

@@ -1,38 +1,49 @@
 """Grouping networks that fail at the same bootstrap stages, a sign of a shared way of blocking."""
 
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelake.operators.attempts import known, runs_of
-from probelake.operators.kmeans import kmeans
-from probelake.workspace import checkpoint
+from probelake.schemas import record
+from probelake.workspace import stage
 
-# Progress is a percentage, so far more stages than this mean that the column holds something else.
-MAX_STAGES = 2_000
 
-
-def cluster_network_failures(measurements: DataFrame, clusters: int = 4) -> DataFrame:
+def cluster_network_failures(
+    measurements: DataFrame, clusters: int = 4, starts: int = 5
+) -> DataFrame:
     """Each network's `failures` and `cluster_no`.
 
     A network's profile is the share of its failures at each stage, so large and small networks
-    weigh the same.
+    weigh the same. K-means runs to a fixed point over all profiles from several `starts`, since a
+    single one often ends in a poor local optimum, and the lowest total cost wins.
     """
-    stops = F.map_from_entries(F.collect_list(F.struct("tor_progress", "count")))
-    networks = checkpoint(
-        runs_of(measurements)
-        .where(~F.col("success") & known("probe_asn", "tor_progress"))
-        .groupBy("probe_asn", "tor_progress")
-        .count()
+    failed = runs_of(measurements).where(~F.col("success") & known("probe_asn", "tor_progress"))
+    stops = stage(failed.groupBy("probe_asn", "tor_progress").count(), "stops")
+    # The numbering sees one row per dimension of a cluster's centre.
+    axis = F.row_number().over(Window.orderBy("tor_progress")) - 1
+    axes = stage(stops.select("tor_progress").distinct().withColumn("axis", axis), "stages")
+    dimensions = axes.count()
+    entries = F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("entries")
+    networks = (
+        stops.join(axes, "tor_progress")
         .groupBy("probe_asn")
-        .agg(F.sum("count").alias("failures"), stops.alias("stops"))
+        .agg(F.sum("count").alias("failures"), entries)
     )
-    stages = networks.select(F.explode(F.map_keys("stops"))).distinct().take(MAX_STAGES + 1)
-    if len(stages) > MAX_STAGES:
-        raise ValueError(f"tor_progress takes more than {MAX_STAGES} values")
+    if not dimensions:
+        return networks.select("probe_asn", "failures", F.lit(0).alias("cluster_no"))
 
-    profile = F.transform(
-        F.lit(sorted(row[0] for row in stages)).cast("array<bigint>"),
-        lambda stage: F.coalesce(F.col("stops")[stage], F.lit(0)) / F.col("failures"),
-    )
-    clustered = kmeans(networks.withColumn("profile", profile), "profile", clusters)
-    return clustered.select("probe_asn", "failures", "cluster_no")
+    shares = F.transform("entries.count", lambda count: count / F.col("failures"))
+    profile = _sparse_vector(dimensions, F.col("entries.axis"), shares).alias("features")
+    profiles = stage(networks.select("probe_asn", "failures", profile), "profiles")
+    search = KMeans(k=clusters, predictionCol="cluster_no", initSteps=4, tol=0.0, maxIter=1000)
+    fits = (search.setSeed(seed).fit(profiles) for seed in range(starts))
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles).drop("features")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector. Reading its stored form from JSON is the way to build one inside the JVM."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), record(vector=VectorUDT()))["vector"]

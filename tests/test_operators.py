@@ -5,13 +5,11 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from probelake.analytics.quality import repeated_id_audit
 from probelake.operators.components import connected_components
 from probelake.operators.joins import with_group_values
-from probelake.operators.kmeans import kmeans
 from probelake.operators.percentiles import exact_percentiles
 from probelake.queries.quality import REPEATED_ID_AUDIT_SQL
 from probelake.sources.tables import read_measurements
@@ -62,15 +60,3 @@ def test_a_hot_group_is_spread_over_the_tasks(spark):
     hot = [count for size, _, count in shares if size == 20_001]
     assert sum(hot) == 20_001 and max(hot) < 4_000
     assert sum(count for size, _, count in shares if size == 1) == 9_999
-
-
-@pytest.mark.parametrize(("places", "seed_points"), [(300, 8), (3, 2000)])
-def test_kmeans_ends_at_a_fixed_point_of_all_points(spark, places, seed_points):
-    draw = np.random.default_rng(8)
-    corners = draw.integers(0, 2, (places, 2)) * 5
-    points = np.repeat(corners + draw.random((places, 2)), 2, axis=0)
-    table = spark.createDataFrame(pa.table({"point": points.tolist()}))
-    points, labels = map(np.array, zip(*rows_of(kmeans(table, "point", 4, seed_points))))
-    assert set(labels) == set(range(min(places, 4)))
-    means = np.array([points[labels == label].mean(axis=0) for label in sorted(set(labels))])
-    assert (np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == labels).all()
