@@ -9,6 +9,7 @@ from probelake.operators.joins import with_group_values
 from probelake.workspace import checkpoint
 
 WILDCARD = "<*>"
+FRAGMENT = "<fragment>"
 
 _LEADING_TIME = rf"\A\d{{4}}-\d{{2}}-\d{{2}} {CLOCK_PATTERN} "
 # Skips whole words without digits, so that the text is scanned only once.
@@ -20,15 +21,17 @@ def mine_log_templates(measurements: DataFrame, min_variants: int = 4) -> DataFr
 
     A template is a message with `<*>` for its variable words. Each row has the number of lines,
     and the first and last upload day that had one, which is what reveals a new kind of failure.
-    Every non-blank line is counted, fragments of cut logs included.
+    A line that has lost its leading time was cut, and counts under the template `<fragment>`.
     """
-    message = F.regexp_replace("line", _LEADING_TIME, "")
+    line = F.col("line")
+    message = F.when(line.rlike(_LEADING_TIME), F.regexp_replace(line, _LEADING_TIME, ""))
+    message = message.otherwise(FRAGMENT)
     shape = F.regexp_replace(message, _NEXT_WORD_WITH_DIGIT, f"$1{WILDCARD}").alias("shape")
     shapes = checkpoint(
         runs_of(measurements)
         .where(~F.col("success"))
         .select("country", "bucket_date", F.explode(F.split("tor_log", "\n")).alias("line"))
-        .where(F.col("line").rlike(r"\S"))
+        .where(line.rlike(r"\S"))
         .groupBy("country", shape)
         .agg(
             F.count("*").alias("line_count"),
@@ -53,7 +56,8 @@ def with_templates(rows: DataFrame, min_variants: int) -> DataFrame:
     A word's support is the number of distinct shapes of the same length that have it in the same
     place. The fixed words of a message recur in all its variants and a variable word does not, so
     a word is variable if the shape's median word has at least `min_variants` times its support.
-    Shapes are never compared in pairs.
+    The place is then variable for the whole family: all messages that differ only there. Shapes are
+    never compared in pairs.
     """
     rows = rows.withColumn("shape_id", F.unhex(F.sha2("shape", 256)))
     words = (
@@ -74,6 +78,34 @@ def with_templates(rows: DataFrame, min_variants: int) -> DataFrame:
         variable = item["support"] * min_variants <= F.col("usual")
         return F.when(variable, WILDCARD).otherwise(item["word"])
 
-    template = F.array_join(F.transform("words", mask), " ").alias("template")
-    templates = per_shape.select("shape_id", template)
+    masked = F.transform("words", mask)
+    varies = (masked != F.col("words.word")).alias("varies")
+    drafts = checkpoint(per_shape.select("shape_id", masked.alias("words"), varies))
+    templates = _settle_families(drafts)
     return rows.join(templates, "shape_id", "left").fillna("", ["template"]).drop("shape_id")
+
+
+def _settle_families(drafts: DataFrame) -> DataFrame:
+    """`(shape_id, template)`, with a wildcard wherever a varying draft differs only by that."""
+
+    def mark(word: Column, place: Column) -> Column:
+        return F.xxhash64(place, word)
+
+    # A draft's digest is the XOR of its words' marks, so one word is swapped in constant time.
+    start = F.lit(0).cast("bigint")
+    digest = F.aggregate(F.transform("words", mark), start, lambda a, b: a.bitwiseXOR(b))
+    drafts = drafts.withColumn("digest", digest)
+    swap = mark(F.col("word"), F.col("place")).bitwiseXOR(mark(F.lit(WILDCARD), F.col("place")))
+    variable = (
+        drafts.select("shape_id", "digest", F.posexplode("words").alias("place", "word"))
+        .withColumn("digest", F.col("digest").bitwiseXOR(swap))
+        .join(drafts.where("varies").select("digest").distinct(), "digest", "left_semi")
+        .groupBy("shape_id")
+        .agg(F.collect_list("place").alias("places"))
+    )
+
+    def settled(word: Column, place: Column) -> Column:
+        return F.when(F.array_contains("places", place), WILDCARD).otherwise(word)
+
+    template = F.array_join(F.transform("words", settled), " ").alias("template")
+    return drafts.join(variable, "shape_id", "left").select("shape_id", template)

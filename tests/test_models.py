@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from probelake.models import forecasts
 from probelake.models.change_points import success_change_points
 from probelake.models.effects import runtime_effects
+from probelake.models.failure_clusters import cluster_network_failures
 from probelake.models.log_templates import mine_log_templates
 from probelake.queries import estimates
 from probelake.queries.sql_parts import ATTEMPTS, DIRECT_RUNS
@@ -40,17 +41,18 @@ def test_effects_match_a_dense_least_squares_fit(spark, tables):
     assert_same_rows(estimates.runtime_effects(spark, tables), expected)
 
 
-@pytest.mark.parametrize("direct_platforms", [64, 1])
-def test_effects_of_chained_and_disconnected_networks(spark, direct_platforms):
+@pytest.mark.parametrize("chained_platforms", [0, 200])
+def test_effects_of_chained_and_disconnected_networks(spark, chained_platforms):
     draw = random.Random(10)
-    cells = ["1a", "1b", "2a", "2b", "2c", "3c", "3a", "4d", "4e", "5d", "5e", "6f"]
+    cells = ["1a", "1b", "2a", "2b", "2c", "3c", "3a", "4d", "4e", "5d", "5e", "6f", "1g"]
+    cells += [(f"n{n}", f"p{n + step}") for n in range(chained_platforms) for step in range(3)]
     runs = [
         {"probe_asn": network, "platform": platform, "test_runtime": draw.uniform(1, 90)}
         for network, platform in cells
         for _ in range(draw.choice([1, 2, 40]))
     ]
     table = frame(spark, "measurements", [measurement(success=True, **run) for run in runs])
-    assert_same_rows(runtime_effects(table, direct_platforms), least_squares(pd.DataFrame(runs)))
+    assert_same_rows(runtime_effects(table), least_squares(pd.DataFrame(runs)))
 
 
 def segments(days: list[tuple]) -> list[tuple]:
@@ -171,6 +173,37 @@ def test_failure_clusters_are_stable_and_tight(spark, tables):
     assert (own**2).sum() <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("distinct_profiles", [1, 3, 4, 5000])
+def test_clusters_end_at_a_fixed_point_of_all_profiles(spark, distinct_profiles):
+    draw = np.random.default_rng(8)
+    stops = [(n % 4, 4 + draw.integers(2500)) for n in range(distinct_profiles)] * 2
+    rows = [
+        measurement(probe_asn=f"{n:05}", success=False, tor_progress=stage)
+        for n, (usual, rare) in enumerate(stops)
+        for stage in (usual, usual, usual, rare)
+    ]
+    clustered = cluster_network_failures(frame(spark, "measurements", rows))
+    labels = [label for *_, label in rows_of(clustered)]
+    found = {(usual, label) for (usual, _), label in zip(stops, labels, strict=True)}
+    assert len(found) == len(set(labels)) == min(distinct_profiles, 4)
+
+
+def test_a_message_keeps_one_template_beside_its_fragments_and_look_alikes(spark):
+    # The messages and their cut-off remains are made up for this test.
+    tags = ["wake", "dial", "greet", "join", "fetch", "lay"]
+    messages = [f"[notice] progress {n}% ({tag})" for n, tag in enumerate(tags)]
+    messages += ["[warn] stuck at (wake)", "[err] died in (wake)"]
+    fragments = ["ice] progress 0% (wake)", "30:00 [notice] progress 0% (wake)"]
+    log = "\n".join([*fragments, *(f"2020-05-01 09:30:00 {message}" for message in messages)])
+    attempts = frame(spark, "measurements", [measurement(success=False, tor_log=log)])
+    assert rows_of(mine_log_templates(attempts)["template", "line_count"]) == [
+        ("<fragment>", 2),
+        ("[err] died in (wake)", 1),
+        ("[notice] progress <*> <*>", 6),
+        ("[warn] stuck at (wake)", 1),
+    ]
+
+
 def test_planted_log_templates_are_recovered_with_their_counts(spark):
     # The messages are made up for this test.
     draw = random.Random(11)
