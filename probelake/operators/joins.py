@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ from probelake.workspace import stage
 SALTS = 1024
 BROADCAST_BYTES = 64 << 20
 
+# The largest membership filter, in words of 64 bits. It lets 1% of other keys through at 20 million
+# chosen keys, and 16% at 70 million.
+FILTER_WORDS = 1 << 22
+
+_FILTER_BITS_PER_KEY = 4
 _KEY_OVERHEAD_BYTES = 64
 
 Condenser = Callable[[DataFrame], DataFrame]
@@ -20,20 +26,35 @@ def condense_chosen(
 ) -> DataFrame:
     """Apply `condense` to those wide `rows` whose key is in `keys`, a table with one column.
 
-    `condense` must keep the key column and treat each key on its own. The keys are measured first.
-    Up to `broadcast_bytes` they are broadcast and filter the scan. Beyond that, rows are condensed
-    first, so that only the smaller result is shuffled. Either way, the range of the keys lets the
-    scan skip storage.
+    `condense` must keep the key column and treat each key on its own. Other rows are dropped in the
+    scan, before they are condensed or shuffled, and the range of the keys lets it skip storage.
+    Keys that measure up to `broadcast_bytes` filter the scan themselves. Beyond that, a Bloom
+    filter of bounded size does, and the few rows that it lets through by mistake go afterwards.
     """
     (name,) = keys.columns
     size = F.sum(F.octet_length(F.col(name).cast("string")) + _KEY_OVERHEAD_BYTES)
-    key_bytes, first, last = keys.agg(size, F.min(name), F.max(name)).first()
+    count, key_bytes, first, last = keys.agg(F.count("*"), size, F.min(name), F.max(name)).first()
     rows = rows.where(F.col(name).between(first, last))
     if (key_bytes or 0) <= broadcast_bytes:
         return condense(rows.join(F.broadcast(keys), name, "left_semi"))
     # Stored keys reach the join through a shuffle of their own, which is what lets adaptive
     # execution split the partition of a hot key.
-    return condense(rows).join(stage(keys, "chosen-keys").hint("merge"), name, "left_semi")
+    keys = stage(keys, "chosen-keys")
+    likely = _probably_among(rows, keys, name, words=min(count, FILTER_WORDS))
+    return condense(likely).join(keys.hint("merge"), name, "left_semi")
+
+
+def _probably_among(rows: DataFrame, keys: DataFrame, name: str, words: int) -> DataFrame:
+    """A Bloom filter as a table: a key's hash picks one of `words` rows, and some bits in it."""
+    word, choice = F.pmod(F.xxhash64(name), words), F.hash(name)
+    bits = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(choice, 6 * number))
+        for number in range(_FILTER_BITS_PER_KEY)
+    )
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    filled = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    member = (F.col("_word") == word) & (F.bitwise_not("_bits").bitwiseAND(mask) == 0)
+    return rows.join(F.broadcast(filled), member, "left_semi")
 
 
 def with_group_values(
