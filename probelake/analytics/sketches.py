@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from probelake.analytics.runs import PERCENTILES
 from probelake.functions.numbers import is_finite
 from probelake.operators.attempts import known, runs_of
-from probelake.workspace import checkpoint, default_settings, store
+from probelake.workspace import checkpoint, in_session, store, tuned
 
 # The columns whose distinct values are counted, by the name of their sketch.
 SKETCHED = {"ids": "id", "reports": "report_id", "networks": "probe_asn"}
@@ -30,8 +30,8 @@ def store_daily_sketches(measurements: DataFrame, output: str) -> DataFrame:
     )
     days = runs_of(measurements, tests=None).where(known("bucket_date"))
     daily = days.groupBy("country", "bucket_date").agg(F.count("*").alias("row_count"), *sketches)
-    with default_settings(measurements.sparkSession, _MORE_GROUPS_IN_MEMORY):
-        return store(daily, f"{output}/sketches")
+    stored = store(tuned(daily, _MORE_GROUPS_IN_MEMORY), f"{output}/sketches")
+    return in_session(stored, measurements.sparkSession)
 
 
 def distinct_coverage(sketches: DataFrame) -> DataFrame:
@@ -59,8 +59,7 @@ def runtime_quantiles(measurements: DataFrame, accuracy: int = 2000) -> DataFram
             *(quantiles[index].alias(name) for index, name in enumerate(PERCENTILES)),
         )
     )
-    with default_settings(measurements.sparkSession, _MORE_GROUPS_IN_MEMORY):
-        return checkpoint(groups)
+    return in_session(checkpoint(tuned(groups, _MORE_GROUPS_IN_MEMORY)), measurements.sparkSession)
 
 
 def frequent_inputs(measurements: DataFrame, min_share: float = 0.01) -> DataFrame:

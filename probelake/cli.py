@@ -51,6 +51,8 @@ JOBS: dict[str, Callable] = {
     "outcome-report": outcome_reports.report_day,
     "backfill": outcome_reports.backfill_outcome_reports,
     "infer-schemas": inferred.infer_test_schemas,
+    "read-inferred": inferred.read_inferred_records,
+    "read-day": loads.scan_day_records,
     "load": load_new_objects,
     "load-nested": loads.load_nested_records,
     "load-strict": loads.strict_load,
@@ -86,8 +88,6 @@ _OPTIONS = {
     "keywords": {"nargs": "+", "help": "starts of the tests' names in a key"},
     "countries": {"nargs": "+", "help": "country codes to keep"},
     "redo": {"nargs": "+", "help": "finished days to write again"},
-    "days_per_step": {"type": int, "help": "days to finish between commits"},
-    "manifests_per_step": {"type": int, "help": "manifests to finish between commits"},
     "fraction": {"type": float, "help": "share of the objects to fetch"},
     "seed": {"type": int, "help": "seed of the sample"},
 }

@@ -20,6 +20,17 @@ _PARSER_OPTIONS = {
     "timeZone": "UTC",
 }
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*+:)"
+
+# How the parser begins a value that it has rewritten on its way into a string field: a double, an
+# overflow in quotes, or nested JSON that may hold either.
+_REWRITTEN = r'(?m)^(?:-?\d++\.\d++(?:E|$)|[\[{"])'
+_DOUBLE_CHARS = 25
+
+# A noncharacter, which fences a number's spelling while it is carried as a string.
+_FENCE = "\ufdd0"
+
 
 def parse_json(text: Column, kind: DataType | str) -> Column:
     """`from_json` for standard JSON only."""
@@ -64,6 +75,33 @@ def line_records(line: Column, kind: StructType | MapType) -> Column:
     return bind(_parse_frame(framed, kind), checked)
 
 
+def exact_records(line: Column, schema: StructType) -> Column:
+    """Like `line_records`, but a number in a string field keeps its spelling.
+
+    The parser passes fractions through a double, which turns `1.10` into `1.1`. The few lines with
+    a string field that looks the part are parsed again with their fractions in quotes.
+    """
+
+    def looks_rewritten(item: Column) -> Column:
+        starts = (F.substring(text, 1, _DOUBLE_CHARS) for text in _string_leaves(item, schema))
+        return F.concat_ws("\n", *starts).rlike(_REWRITTEN)
+
+    def respelled(records: Column) -> Column:
+        spelled = parse_json(quote_numbers(line, r"-?\d++[.eE]", _FENCE), ArrayType(schema))
+        repaired = _with_spellings(records, spelled, ArrayType(schema))
+        return F.when(F.exists(records, looks_rewritten), repaired).otherwise(records)
+
+    parsed = F.transform(line_records(line, schema), lambda item: item.dropFields(_END_FIELD))
+    return bind(parsed, respelled)
+
+
+def quote_numbers(line: Column, starting_with: str, fence: str = "") -> Column:
+    """Turn the JSON numbers that start with a pattern into strings, between two `fence`s."""
+    chosen = rf"(?={starting_with}){_NUMBER}"
+    passed_over = rf'(?:{_STRING}|(?!{chosen})(?:[-\d][-+.\deE]*+|[^"]))*+'
+    return F.regexp_replace(line, rf"\G({passed_over})({chosen})", f'$1"{fence}$2{fence}"')
+
+
 def record_texts(line: Column) -> Column:
     """The JSON text of each record of a line that `line_records` accepts, in the same order."""
     return F.when(_opens_array(line), parse_json(line, "array<string>")).otherwise(F.array(line))
@@ -86,6 +124,27 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _string_leaves(value: Column, kind: DataType) -> list[Column]:
+    """The strings inside a value; an array stands for the first element that looks rewritten."""
+    if isinstance(kind, StructType):
+        return [leaf for f in kind for leaf in _string_leaves(value[f.name], f.dataType)]
+    if kind == ArrayType(StringType()):
+        return [F.get(F.filter(value, lambda element: element.rlike(_REWRITTEN)), 0)]
+    return [value] if isinstance(kind, StringType) else []
+
+
+def _with_spellings(typed: Column, spelled: Column, kind: DataType) -> Column:
+    """The strings of `spelled` without their fences, and everything else from `typed`."""
+    if isinstance(kind, StringType):
+        return F.regexp_replace(spelled, f'"?{_FENCE}([^{_FENCE}]*){_FENCE}"?', "$1")
+    if isinstance(kind, ArrayType):
+        return F.zip_with(typed, spelled, lambda a, b: _with_spellings(a, b, kind.elementType))
+    if not isinstance(kind, StructType):
+        return typed
+    fields = (_with_spellings(typed[f.name], spelled[f.name], f.dataType) for f in kind)
+    return F.when(typed.isNotNull(), F.struct(*map(Column.alias, fields, kind.names)))
+
+
 def _opens_array(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t\r\n")).startswith("[")
 

@@ -1,7 +1,7 @@
 """Choosing objects by their keys: prefixes, name filters, globs and caller-supplied predicates."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -74,6 +74,13 @@ def matches_glob(key: Column, pattern: str) -> Column:
     return matches
 
 
+def matching_keywords(patterns: Mapping[str, str]) -> Column:
+    """The keywords whose glob in `patterns` matches the column `object_key`, as an array."""
+    key = F.col("object_key")
+    found = (F.when(matches_glob(key, pattern), keyword) for keyword, pattern in patterns.items())
+    return F.array_compact(F.array(*found))
+
+
 def day_glob(day: str, keyword: str, stamp: str | None = None, root: str = PREFIX_ROOT) -> str:
     """The glob of one upload day's reports whose test name starts with `keyword`.
 

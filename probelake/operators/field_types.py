@@ -1,8 +1,8 @@
 """Schema discovery: which fields JSON records have, and which kinds of value each takes.
 
 Spark's own inference merges whole schemas in one process, reads only files, and loses values:
-it takes empty text for null and drops empty objects. Here the evidence is a table with one row
-per field, which can be stored and merged with that of later data.
+it takes empty text for null and drops empty objects. Here the JVM reduces records to their distinct
+shapes, one example of each is walked, and the evidence is a table with one row per field.
 """
 
 import json
@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DecimalType,
     DoubleType,
     LongType,
     StringType,
@@ -24,16 +25,39 @@ from pyspark.sql.types import (
 
 from probelake.schemas import record
 
-# Kinds of JSON value, as bits. WIDE integers do not fit a double exactly, HUGE ones not a bigint.
-OBJECT, ARRAY, BOOLEAN, TEXT, FRACTION, INTEGER, WIDE, HUGE = (1 << bit for bit in range(8))
+# Kinds of JSON value, as bits. HUGE integers do not fit a bigint.
+OBJECT, ARRAY, BOOLEAN, TEXT, FRACTION, INTEGER, HUGE = (1 << bit for bit in range(7))
 
-# An object with more member names than this is really a map, and would make a very sparse struct.
-MAX_MEMBERS = 200
-MAX_FIELDS = 100_000
+# The type for values that are all among some kinds; the first that fits is taken.
+_SCALAR_TYPES = {
+    BOOLEAN: BooleanType(),
+    INTEGER: LongType(),
+    INTEGER | HUGE: DecimalType(38),
+    INTEGER | HUGE | FRACTION: DoubleType(),
+}
 
+# A VARIANT's type does not tell such an integer from a fraction.
+_HUGE_INTEGER = r"[:,\[]\s*+-?\d{19}"
 
-def field_kinds(records: DataFrame, group: str) -> DataFrame:
-    """Per `group` and field of `record_text`, at any depth: its `path` and the bits of its `kinds`.
+
+def record_shapes(records: DataFrame, group: str) -> DataFrame:
+    """Per `group` and shape of `record_text`: its `row_count`, an `example` and an `other_example`.
+
+    Records share a shape if they have the same kinds of value at the same paths, in any order.
+    """
+    text = F.col("record_text")
+    types = F.schema_of_variant(F.try_parse_json(text))
+    shape = F.regexp_replace(types, r"(?<=: |<)DECIMAL\(\d+,\d+\)", "DOUBLE")
+    shape = F.coalesce(F.when(~text.rlike(_HUGE_INTEGER), shape), text)
+    return records.groupBy(group, F.md5(shape).alias("shape")).agg(
+        F.count("*").alias("row_count"),
+        F.min(text).alias("example"),
+        F.max(text).alias("other_example"),
+    )
+
+
+def field_kinds(shapes: DataFrame, group: str) -> DataFrame:
+    """Per `group` and field of the `shapes`, at any depth: its `path` and the bits of its `kinds`.
 
     A path is the list of member names leading to the field; null stands for an array's elements.
     """
@@ -49,8 +73,7 @@ def field_kinds(records: DataFrame, group: str) -> DataFrame:
                 if kind in plain:
                     node[0] |= plain[kind]
                 elif kind is int:
-                    size = abs(value)
-                    node[0] |= INTEGER if size <= 2**53 else WIDE if size < 2**63 else HUGE
+                    node[0] |= INTEGER if -(2**63) <= value < 2**63 else HUGE
                 elif kind is dict:
                     node[0] |= OBJECT
                     visit(node[1], value.items())
@@ -66,29 +89,26 @@ def field_kinds(records: DataFrame, group: str) -> DataFrame:
         layout = pa.schema({group: pa.string(), "path": pa.list_(pa.string()), "kinds": pa.int32()})
         for batch in batches:
             trees = defaultdict(dict)
-            for key, text in zip(batch[group].to_pylist(), batch["record_text"].to_pylist()):
+            for key, text in zip(batch[group].to_pylist(), batch["example"].to_pylist()):
                 visit(trees[key], json.loads(text).items())
             rows = [{group: key, **row} for key in trees for row in flattened(trees[key], [])]
             yield pa.RecordBatch.from_pylist(rows, layout)
 
     columns = f"{group} string, path array<string>, kinds int"
-    return merge_kinds(records.select(group, "record_text").mapInArrow(take_census, columns), group)
-
-
-def merge_kinds(kinds: DataFrame, group: str) -> DataFrame:
-    """Combine several `field_kinds` tables that were unioned."""
-    return kinds.groupBy(group, "path").agg(F.bit_or("kinds").alias("kinds"))
+    found = shapes.select(group, "example").mapInArrow(take_census, columns)
+    return found.groupBy(group, "path").agg(F.bit_or("kinds").alias("kinds"))
 
 
 def describe_fields(kinds: DataFrame, group: str) -> DataFrame:
     """A readable schema: per `group`, each `field_path` such as `a.b[].c`, and its `data_type`.
 
     Fields of mixed kinds or without values are `string`, and what lies below them is left out, as
-    are structs without any field.
+    are structs without any field and arrays of such.
     """
-    # Structs are listed only by way of what is inside them: each remaining field brings along its
-    # ancestors, whose kind shows in the next step of its path.
-    fields = _without_descendants(kinds, _mixed(kinds), group).where(F.col("kinds") != OBJECT)
+    # Structs and arrays are listed only by way of what is inside them: each remaining field brings
+    # along its ancestors, whose kind shows in the next step of its path.
+    visible = _without_descendants(kinds, _mixed(kinds), group)
+    fields = visible.where(~F.col("kinds").isin(OBJECT, ARRAY))
     depth, length = F.col("depth"), F.size("path")
     kind_there = (
         F.when(depth == length, F.col("kinds"))
@@ -100,7 +120,7 @@ def describe_fields(kinds: DataFrame, group: str) -> DataFrame:
     )
 
     steps = F.transform("path", lambda name: F.coalesce(F.concat(F.lit("."), name), F.lit("[]")))
-    integers = INTEGER | WIDE | HUGE
+    integers = INTEGER | HUGE
     data_type = (
         F.when(_only(OBJECT), "struct")
         .when(_only(ARRAY), "array")
@@ -116,38 +136,23 @@ def describe_fields(kinds: DataFrame, group: str) -> DataFrame:
     )
 
 
-def lossless_schemas(
-    kinds: DataFrame, group: str, max_members: int = MAX_MEMBERS
-) -> dict[str, StructType]:
-    """For each `group`, a schema that can hold every non-null value seen.
-
-    Values are kept as JSON text where no one type fits: mixed kinds, numbers that would lose
-    digits, and nested objects with no members or with more than `max_members` different ones.
-    """
-    parents = kinds.select(group, F.slice("path", 1, F.size("path") - 1).alias("path"))
-    sprawling = parents.groupBy(group, "path").count().where(F.col("count") > max_members)
-    closed = _mixed(kinds).unionByName(sprawling.drop("count"))
-    fields = _without_descendants(kinds, closed, group).where("kinds != 0").take(MAX_FIELDS + 1)
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"the records have more than {MAX_FIELDS} fields, too many for a table")
-
+def record_schema(kinds: DataFrame) -> StructType:
+    """The schema that `describe_fields` describes, from the `field_kinds` of a single group."""
     members = defaultdict(dict)
-    for field in fields:
-        *parent, name = field["path"]
-        members[(field[group], *parent)][name] = field["kinds"]
-    roots = sorted(place for place in members if len(place) == 1)
-    return {root[0]: _type_at(members, root, OBJECT) for root in roots}
-
-
-def _type_at(members: dict[tuple, dict], place: tuple, seen: int) -> DataType:
-    """The type for values of the kinds `seen`; `members` has the kinds inside each place."""
-    inner = members.get(place, {})
-    if seen == OBJECT and inner:
-        return record(**{n: _type_at(members, (*place, n), inner[n]) for n in sorted(inner)})
-    if seen == ARRAY:
-        return ArrayType(_type_at(members, (*place, None), inner.get(None, TEXT)))
-    fitting = {BOOLEAN: BooleanType, INTEGER | WIDE: LongType, INTEGER | FRACTION: DoubleType}
-    return next((kind() for bits, kind in fitting.items() if not seen & ~bits), StringType())
+    for (*parent, name), seen in kinds.select("path", "kinds").collect():
+        members[tuple(parent)][name] = seen
+
+    def type_at(place: tuple, seen: int) -> DataType | None:
+        if seen not in (OBJECT, ARRAY):
+            fitting = (kind for bits, kind in _SCALAR_TYPES.items() if seen and not seen & ~bits)
+            return next(fitting, StringType())
+        inner = {name: type_at((*place, name), own) for name, own in sorted(members[place].items())}
+        inner = {name: kind for name, kind in inner.items() if kind is not None}
+        if not inner:
+            return None
+        return ArrayType(inner[None]) if seen == ARRAY else record(**inner)
+
+    return type_at((), OBJECT) or StructType()
 
 
 def _only(bits: int) -> Column:

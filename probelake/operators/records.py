@@ -6,9 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
-from probelake.functions.json_lines import is_blank, line_records, may_hold_tests, record_texts
+from probelake.functions.json_lines import (
+    exact_records,
+    is_blank,
+    line_records,
+    may_hold_tests,
+    record_texts,
+)
 from probelake.functions.times import strict_date, strict_timestamp
-from probelake.schemas import BASE_RECORD, conform, narrow
+from probelake.schemas import BASE_RECORD, conform
 
 # Spark's JSON reader guesses at malformed dates and takes numbers for times, so top-level fields
 # of these types are read as text and converted strictly.
@@ -22,13 +28,13 @@ def parse_records(lines: DataFrame, schema: StructType, keep_broken: bool = Fals
     """
     if keep_broken:
         return parse_with_broken_lines(lines, schema).drop("broken_line")
-    records = F.explode(line_records(F.col("line_text"), _as_read(schema))).alias("record")
+    records = F.explode(exact_records(F.col("line_text"), _as_read(schema))).alias("record")
     return lines.select("object_key", records).select("object_key", *_typed_fields(schema))
 
 
 def parse_with_broken_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Like `parse_records`, plus an all-null record for each broken line, in `broken_line`."""
-    records = F.coalesce(line_records(F.col("line_text"), _as_read(schema)), F.array(F.lit(None)))
+    records = F.coalesce(exact_records(F.col("line_text"), _as_read(schema)), F.array(F.lit(None)))
     return lines.select("object_key", "line_text", F.explode(records).alias("record")).select(
         "object_key",
         *_typed_fields(schema),
@@ -59,15 +65,11 @@ def records_of_test(lines: DataFrame, test_name: str, schema: StructType) -> Dat
 
 
 def unparsed_records(lines: DataFrame) -> DataFrame:
-    """One row per record: `object_key`, `test_name` and the record's JSON as `record_text`."""
+    """One row per record: its line's other columns, `record_no` from 1, and `record_text`."""
     line = F.col("line_text")
-    heads = line_records(line, narrow(BASE_RECORD, ["test_name"])).alias("head")
-    pairs = F.arrays_zip(heads, record_texts(line).alias("record_text"))
-    return (
-        lines.select("object_key", F.inline(pairs))
-        .where(F.col("head").isNotNull())
-        .select("object_key", "head.test_name", "record_text")
-    )
+    texts = F.when(F.array_size(line_records(line, StructType())) > 0, record_texts(line))
+    records = lines.select("*", F.posexplode(texts).alias("record_no", "record_text"))
+    return records.withColumn("record_no", F.col("record_no") + 1).drop("line_text")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     def has_bad_date(record: Column) -> Column:
         return record["bucket_date"].isNotNull() & strict_date(record["bucket_date"]).isNull()
 
-    return lines.withColumn("records", line_records(line, _as_read(BASE_RECORD))).withColumn(
+    return lines.withColumn("records", exact_records(line, _as_read(BASE_RECORD))).withColumn(
         "line_class",
         F.when(is_blank(line), "blank")
         .when(records.isNull(), "broken")

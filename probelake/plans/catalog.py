@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from probelake.operators.key_parts import with_key_parts
 from probelake.operators.notices import latest_notices
-from probelake.sources.versions import SnapshotTables
+from probelake.sources.partitioned_tables import BUCKETS, PartitionedTables, hash_buckets
 from probelake.workspace import store
 
 _FACTS = ("size_bytes", "last_modified", "etag")
@@ -23,8 +23,8 @@ class ObjectCatalog:
     notices may come repeated, late or split over several calls without changing the outcome.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._tables = SnapshotTables(spark, path)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self._tables = PartitionedTables(spark, path, hash_buckets("object_key", buckets=buckets))
 
     def reset(self, listing: DataFrame) -> None:
         """Start over from a full listing, which is taken to be older than every notice."""
@@ -41,12 +41,13 @@ class ObjectCatalog:
         self._tables.replace({"objects": rows})
 
     def apply(self, events: DataFrame) -> None:
-        """Merge put and delete notices. Readers see the earlier catalog until this is done."""
+        """Merge notices into their keys' buckets. Readers see the earlier catalog until then."""
         notices = latest_notices(events.withColumnRenamed("event_time", "last_modified"), *_FACTS)
         notice = F.col("notice")
         outdated = F.coalesce(F.col("event_id") < notice["event_id"], notice.isNotNull())
-        paired = self._tables.read("objects").join(notices, "object_key", "full")
-        merged = paired.select(
+        touched = self._tables.partitions_of(events)
+        stored = self._tables.read("objects", partitions=touched)
+        merged = stored.join(notices, "object_key", "full").select(
             "object_key",
             F.coalesce("listed", F.lit(False)).alias("listed"),
             *(
@@ -54,7 +55,7 @@ class ObjectCatalog:
                 for name in ("event_id", "exists", *_FACTS)
             ),
         )
-        self._tables.replace({"objects": merged})
+        self._tables.replace({"objects": merged}, touched)
 
     def read(self) -> DataFrame:
         """The existing objects; `origin` is kept, updated or inserted, relative to the listing."""

@@ -38,10 +38,9 @@ def compact_archive(
     text = F.col("line_text")
     lines = with_key_parts(archive.scan(selection).where(~is_blank(text))).select(*_FOLDERS, text)
     intake = Observation()
-    with spread_for_writing(lines, _FOLDERS) as spread:
-        # Counting in the writing stage stays exact when lost shuffle output is computed again.
-        counted = spread.observe(intake, F.count("*").alias("lines"))
-        counted.write.save(f"{output}/lines", "text", "overwrite", list(_FOLDERS), **_FILE_OPTIONS)
+    # Counting in the writing stage stays exact when lost shuffle output is computed again.
+    counted = spread_for_writing(lines, _FOLDERS).observe(intake, F.count("*").alias("lines"))
+    counted.write.save(f"{output}/lines", "text", "overwrite", list(_FOLDERS), **_FILE_OPTIONS)
 
     stored = read_text_partitions(archive.spark, f"{output}/lines", lines.schema)
     summary = checkpoint(

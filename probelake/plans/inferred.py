@@ -1,38 +1,32 @@
-"""Jobs for tests that have no declared schema."""
+"""Discovering the schema of tests that have no declared one, and reading their records by it."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType
 
 from probelake.defaults import REPORT_DAY, REPORT_STAMP
-from probelake.functions.json_lines import may_hold_tests
-from probelake.functions.keys import day_glob, globbed, matches_glob
+from probelake.functions.json_lines import parse_json
+from probelake.functions.keys import day_glob, globbed, matching_keywords
 from probelake.operators.field_types import (
     describe_fields,
     field_kinds,
-    lossless_schemas,
-    merge_kinds,
+    record_schema,
+    record_shapes,
 )
-from probelake.operators.previews import preview_groups
-from probelake.operators.records import keep_tests, unparsed_records
-from probelake.operators.widening import json_name, quoted, storable, typed_records, widen
+from probelake.operators.records import unparsed_records
 from probelake.sources.archive import Archive
-from probelake.sources.versions import AppendTables
-from probelake.workspace import checkpoint, no_rows, stage
+from probelake.workspace import checkpoint
 
-# The tests without a declared schema: the keywords that pick their objects, and their full names.
+# The keywords that pick the objects of the tests without a declared schema.
 UNDECLARED_KEYWORDS = ("meek_fronted_requests", "tor", "bridge_reachability")
-UNDECLARED_TESTS = ("meek_fronted_requests_test", "tor", "bridge_reachability")
 
 
 @dataclass(frozen=True)
 class SchemaReport:
-    """Per keyword: its `fields` with their types, and `samples` with the number of records."""
+    """Per keyword: its `fields` with their types, and in `samples` its size and two records."""
 
     keywords: Sequence[str]
     fields: DataFrame
@@ -41,12 +35,10 @@ class SchemaReport:
     def show(self, max_fields: int = 1000) -> None:
         """Print the schemas, then each keyword's row count and sample records."""
         self.fields.orderBy("keyword", "field_path").show(max_fields, truncate=False)
-        samples = self.samples.collect()
+        samples = {keyword: rest for keyword, *rest in self.samples.collect()}
         for keyword in self.keywords:
-            own = [sample for sample in samples if sample.keyword == keyword]
-            print(f"{keyword}: {own[0].row_count if own else 0} records")
-            for sample in own:
-                print(f"  {sample.record_text}")
+            row_count, *records = samples.get(keyword, [0])
+            print(f"{keyword}: {row_count} records", *records[:row_count], sep="\n  ")
 
 
 def infer_test_schemas(
@@ -54,85 +46,34 @@ def infer_test_schemas(
     day: str = REPORT_DAY,
     stamp: str | None = REPORT_STAMP,
     keywords: Sequence[str] = UNDECLARED_KEYWORDS,
-    sample_count: int = 2,
 ) -> SchemaReport:
     """Discover the nested schema of each keyword's objects of one day, reading them once."""
     patterns = {keyword: day_glob(day, keyword, stamp) for keyword in keywords}
-    key = F.col("object_key")
-    labels = F.array(*(F.when(matches_glob(key, p), word) for word, p in patterns.items()))
-    records = unparsed_records(archive.scan(globbed(*patterns.values())))
-    records = checkpoint(
-        records.select(F.explode(F.array_compact(labels)).alias("keyword"), "record_text")
-    )
-    kinds = checkpoint(field_kinds(records, "keyword"))
+    records = unparsed_records(archive.scan_text(globbed(*patterns.values())))
+    records = records.withColumn("keyword", F.explode(matching_keywords(patterns)))
+    shapes = checkpoint(record_shapes(records, "keyword"))
     return SchemaReport(
         keywords=list(patterns),
-        fields=checkpoint(describe_fields(kinds, "keyword")),
-        samples=preview_groups(records, "keyword", ["record_text"], sample_count),
+        fields=checkpoint(describe_fields(checkpoint(field_kinds(shapes, "keyword")), "keyword")),
+        samples=shapes.groupBy("keyword").agg(
+            F.sum("row_count").alias("row_count"),
+            F.min("example").alias("example"),
+            F.max("other_example").alias("other_example"),
+        ),
     )
 
 
-def read_inferred(lines: DataFrame) -> DataFrame:
-    """The records of `lines` as a nested table whose schema is derived from all of them."""
-    records = stage(unparsed_records(lines).select("record_text"), "untyped-records")
-    kinds = checkpoint(field_kinds(records.withColumn("source", F.lit("all")), "source"))
-    schema = lossless_schemas(kinds, "source").get("all")
-    return typed_records(records, schema) if schema else records.select()
-
-
-class InferredTables:
-    """One typed table per test, whose schema widens as later loads bring new fields.
-
-    Each load is stored under the schema known at that time. Earlier loads are not rewritten: they
-    are converted to the current schema when the table is read.
-    """
+def read_inferred_records(
+    archive: Archive, keyword: str, day: str = REPORT_DAY, stamp: str | None = REPORT_STAMP
+) -> DataFrame:
+    """Read one day's records of a test, typed by the schema that is discovered from all of them."""
+    return read_inferred(archive.scan(globbed(day_glob(day, keyword, stamp))))
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._tables = AppendTables(spark, path, step_column="load")
 
-    def load(self, name: str, lines: DataFrame, tests: Sequence[str] = UNDECLARED_TESTS) -> None:
-        """Add the records of `tests` in `lines`. A `name` that was loaded before is skipped."""
-        if any(note["name"] == name for note in self._tables.notes()):
-            return
-        likely = lines.where(may_hold_tests(F.col("line_text"), tests))
-        records = keep_tests(unparsed_records(likely), tests).drop("object_key")
-        records = stage(records, "untyped-records")
-        kinds = self._tables.store("fields", field_kinds(records, "test_name"))
-        earlier = self._tables.read("fields", kinds.schema).select(*kinds.columns)
-        schemas = lossless_schemas(merge_kinds(kinds.union(earlier), "test_name"), "test_name")
-        for test, schema in schemas.items():
-            self._tables.write(_folder(test), typed_records(keep_tests(records, [test]), schema))
-        stored = {test: storable(schema).jsonValue() for test, schema in schemas.items()}
-        self._tables.commit(name=name, schemas=stored)
-
-    def tables(self) -> dict[str, DataFrame]:
-        """Each test's table under its current schema."""
-        notes = self._tables.notes()
-        tables = {}
-        for test, newest in (notes[-1]["schemas"] if notes else {}).items():
-            parts = []
-            for step, note in enumerate(notes, start=1):
-                if test in note["schemas"]:
-                    stored = StructType.fromJson(note["schemas"][test])
-                    path = self._tables.step_path(_folder(test), step)
-                    rows = self.spark.read.schema(stored).parquet(path)
-                    parts.append(widen(rows, stored, StructType.fromJson(newest)))
-            tables[test] = reduce(DataFrame.union, parts)
-        return tables
-
-    def fill_counts(self) -> DataFrame:
-        """Per test and top-level column: how many records fill it, and the table's size."""
-        columns = "test_name string, column_name string, filled_count bigint, record_count bigint"
-        parts = [no_rows(self.spark, columns)]
-        for test, table in self.tables().items():
-            fills = F.array(
-                *(F.struct(F.lit(json_name(f)), F.count(quoted(f.name))) for f in table.schema)
-            )
-            counted = table.agg(fills.alias("fills"), F.count("*").alias("records"))
-            parts.append(counted.select(F.lit(test), F.inline("fills"), "records"))
-        return reduce(DataFrame.union, parts)
-
-
-def _folder(test: str) -> str:
-    return f"tests/{quote(test, safe='')}"
+def read_inferred(lines: DataFrame) -> DataFrame:
+    """`(object_key, line_no, record_no, record)`; `record.*` are the typed, nested columns."""
+    records = unparsed_records(lines)
+    shapes = record_shapes(records.withColumn("source", F.lit("")), "source")
+    schema = ArrayType(record_schema(field_kinds(shapes, "source")))
+    typed = parse_json(F.concat(F.lit("["), "record_text", F.lit("]")), schema)[0]
+    return records.withColumn("record", typed).drop("record_text")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from probelake.operators.flat import flatten
 from probelake.operators.outcomes import OUTCOME_KEYS, mean_runtime, merged_sums, outcome_sums
+from probelake.sources.partitioned_tables import BUCKETS, PartitionedTables, hash_buckets
 from probelake.sources.versions import SnapshotTables
 
 # Of two rows with the same id, the one that is greater in these columns wins. Null is lowest.
@@ -14,23 +15,31 @@ PRECEDENCE = ("bucket_date", "report_id", "probe_cc", "test_name")
 class LatestMeasurements:
     """One row per measurement id, so that resent records replace their older versions."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._tables = SnapshotTables(spark, path)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self._tables = PartitionedTables(spark, path, hash_buckets("id", buckets=buckets))
 
-    def merge(self, batch: DataFrame) -> None:
+    def merge(self, batch_name: str, batch: DataFrame) -> bool:
         """Insert new ids and update known ones where the batch has the winning row.
 
         The batch needs `id` and the `PRECEDENCE` columns; any others come along from the winner.
-        Neither replays nor the order of batches change the table. Rows without id are set aside.
+        Only the buckets of its ids are read and rewritten, and rows without id are set aside whole.
+        The order of batches does not matter. Returns false, changing nothing, for a known name.
         """
-        identified = F.col("id").isNotNull()
+        applied = self._tables.progress().get("applied", [])
+        if batch_name in applied:
+            return False
+        rows, unidentified = (batch.where(F.col("id").isNull() == flag) for flag in (False, True))
+        touched = self._tables.partitions_of(rows)
+        rows = rows.unionByName(self._tables.read("latest", batch.schema, touched))
         others = [name for name in batch.columns if name not in ("id", *PRECEDENCE)]
-        rows = batch.where(identified)
-        if not self._tables.is_empty():
-            rows = rows.unionByName(self.read())
         winners = rows.groupBy("id").agg(F.max(F.struct(*PRECEDENCE, *others)).alias("winner"))
-        latest = winners.select("id", "winner.*").select(*batch.columns)
-        self._tables.replace({"latest": latest, "quarantine": batch.where(~identified)})
+        self._tables.replace(
+            {"latest": winners.select("id", "winner.*").select(*batch.columns)},
+            touched,
+            logs={"quarantine": unidentified},
+            applied=[*applied, batch_name],
+        )
+        return True
 
     def read(self) -> DataFrame:
         """The current row of every id."""
@@ -38,7 +47,7 @@ class LatestMeasurements:
 
     def quarantine(self) -> DataFrame:
         """The rows without id, with the `version` that their merge produced."""
-        return self._tables.history("quarantine")
+        return self._tables.log("quarantine")
 
 
 class OutcomeTotals:

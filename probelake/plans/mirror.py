@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probelake.defaults import TARGET_TESTS
-from probelake.functions.keys import KeySelection, naming, under
+from probelake.functions.keys import naming, under
 from probelake.sources.archive import Archive
 from probelake.sources.file_archive import FileArchive
 from probelake.sources.folders import Folder
-from probelake.sources.object_io import Batches, ObjectStore, summarize
+from probelake.sources.object_io import Batches, ObjectStore, in_parallel, summarize
 from probelake.sources.versions import SnapshotTables
-from probelake.workspace import checkpoint
+from probelake.workspace import checkpoint, persisted
 
 BOOKKEEPING = "_mirror"
 
+_TASKS_PER_CORE = 4
 _DRAFTS = f"{BOOKKEEPING}/drafts"
 _RECEIPT = "object_key string, copied_bytes bigint, content_md5 string"
 _PIECE = f"{_RECEIPT}, position bigint, draft string, published boolean"
@@ -33,33 +34,41 @@ def mirror_objects(
     Returns a receipt per copy with its length and MD5. A copy gets its real name only when it is
     complete, so a restarted job skips every file that it finds. Receipts are kept under
     `output/_mirror`; a finished copy that lacks one is read again but not fetched again. Keys that
-    end with `/` only mark folders and are not copied.
+    end with `/` only mark folders; they are not copied, but listed there in `folder_markers`.
     """
     spark, folder = archive.spark, Folder(archive.spark, output)
     selection = under(prefix, keep=naming(test_names))
     ledger = SnapshotTables(spark, f"{output}/{BOOKKEEPING}")
-    pending = archive.list(selection).where(~F.col("object_key").endswith("/"))
+    listing, is_marker = archive.list(selection), F.col("object_key").endswith("/")
+    pending, markers = listing.where(~is_marker), listing.where(is_marker).select("object_key")
     receipts = []
     if folder.exists():
         present = FileArchive(spark, folder.uri()).list(selection).select("object_key")
         finished = checkpoint(present.join(pending, "object_key", "left_semi"))
         earlier = ledger.read("receipts", or_empty=_RECEIPT)
         receipts.append(earlier.join(finished, "object_key", "left_semi"))
-        receipts.append(_measure(finished.join(earlier, "object_key", "left_anti"), folder.uri()))
+        receipts.append(_receipts(finished.join(earlier, "object_key", "left_anti"), folder.uri()))
         pending = pending.join(finished, "object_key", "left_anti")
-    receipts.append(_copy(archive, pending, selection, folder.uri()))
-    ledger.replace({"receipts": reduce(DataFrame.unionByName, receipts)})
+    if isinstance(archive, FileArchive):
+        receipts.append(_receipts(pending, archive.root, copy_to=folder.uri()))
+    else:
+        receipts.append(write_objects(archive.fetch(pending, selection), pending, folder.uri()))
+    ledger.replace({"receipts": reduce(DataFrame.unionByName, receipts), "folder_markers": markers})
     return ledger.read("receipts")
 
 
-def _copy(archive: Archive, objects: DataFrame, selection: KeySelection, root: str) -> DataFrame:
-    """Write the objects from lines sorted by range, so that no task sorts a huge object alone."""
+def write_objects(lines: DataFrame, objects: DataFrame, root: str) -> DataFrame:
+    """Write a file under `root` for each of `objects` from its `lines`, and return the receipts.
+
+    The lines are sorted by range, so that no task sorts a huge object alone. They are cached first,
+    since finding the ranges would otherwise fetch them a second time.
+    """
     content = F.concat("line_text", F.lit("\n")).cast("binary").alias("content")
-    lines = archive.fetch(objects, selection).select("object_key", "line_no", content)
     openers = objects.select("object_key", F.lit(None), F.lit(b""))
-    ordered = lines.union(openers).orderBy("object_key", "line_no")
-    ordered = ordered.select("object_key", "content", F.spark_partition_id().alias("position"))
-    pieces = checkpoint(_write_pieces(ordered, root))
+    with persisted(lines.select("object_key", "line_no", content).union(openers)) as rows:
+        position = F.spark_partition_id().alias("position")
+        ordered = rows.orderBy("object_key", "line_no").select("object_key", "content", position)
+        pieces = checkpoint(_write_pieces(ordered, root))
 
     loose = pieces.where(~F.col("published"))
     joined = checkpoint(_join_pieces(loose, root))
@@ -125,13 +134,22 @@ def _discard(drafts: DataFrame, root: str) -> None:
     drafts.mapInArrow(remove, drafts.schema).write.format("noop").mode("append").save()
 
 
-def _measure(keys: DataFrame, root: str) -> DataFrame:
+def _receipts(keys: DataFrame, root: str, copy_to: str | None = None) -> DataFrame:
+    """Measure the files under `root`, and on the way copy them byte for byte if asked to."""
+
     def measure(batches: Batches) -> Batches:
-        store = ObjectStore(root)
-        for key in chain.from_iterable(batch["object_key"].to_pylist() for batch in batches):
-            length, md5 = summarize(store.read_blocks(key))
-            receipt = {"object_key": key, "copied_bytes": length, "content_md5": md5}
-            yield pa.RecordBatch.from_pylist([receipt])
+        source, target = ObjectStore(root), ObjectStore(copy_to or root)
+
+        def receipt(object_key: str) -> dict:
+            if copy_to:
+                draft, length, md5 = target.write_draft(_DRAFTS, source.read_blocks(object_key))
+                target.publish(draft, object_key)
+            else:
+                length, md5 = summarize(source.read_blocks(object_key))
+            return {"object_key": object_key, "copied_bytes": length, "content_md5": md5}
+
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(list(in_parallel(receipt, [batch])))
 
-    tasks = keys.sparkSession.sparkContext.defaultParallelism
-    return keys.repartition(tasks, "object_key").mapInArrow(measure, _RECEIPT)
+    tasks = _TASKS_PER_CORE * keys.sparkSession.sparkContext.defaultParallelism
+    return keys.select("object_key").repartition(tasks, "object_key").mapInArrow(measure, _RECEIPT)

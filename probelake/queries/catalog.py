@@ -135,3 +135,11 @@ UNION ALL
 SELECT object_key, size_bytes, event_time AT TIME ZONE 'UTC', etag,
     if(object_key IN (SELECT object_key FROM archive_objects), 'updated', 'inserted')
 FROM latest WHERE event_type = 'put'"""
+
+
+def list_all_objects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every object under any root, with its size. No content is read."""
+    return TableArchive(spark, sf_dir).list().select("object_key", "size_bytes")
+
+
+LIST_ALL_OBJECTS_SQL = "SELECT object_key, size_bytes FROM archive_objects"

@@ -1,6 +1,9 @@
 """Reading raw objects as typed records."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from probelake.defaults import KEYWORDS
 from probelake.functions.keys import day_glob, globbed
@@ -101,5 +104,18 @@ visible AS (
             AND len(above.path) < len(f.path) AND f.path[:len(above.path)] = above.path))
 SELECT keyword, array_to_string(path, '')[2:] AS field_path, data_type FROM visible f
 WHERE EXISTS (
-    FROM visible below WHERE below.keyword = f.keyword AND below.data_type <> 'struct'
-        AND below.path[:len(f.path)] = f.path)"""
+    FROM visible below WHERE below.keyword = f.keyword
+        AND below.data_type NOT IN ('struct', 'array') AND below.path[:len(f.path)] = f.path)"""
+
+
+def read_inferred_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One day's records of the tests without a declared schema, as JSON of their typed form."""
+    archive = TableArchive(spark, sf_dir)
+    rendered = F.to_json("record").alias("record_json")
+    tests = (
+        inferred.read_inferred_records(archive, keyword).select(
+            F.lit(keyword).alias("keyword"), "object_key", "line_no", "record_no", rendered
+        )
+        for keyword in inferred.UNDECLARED_KEYWORDS
+    )
+    return reduce(DataFrame.union, tests)

@@ -51,6 +51,10 @@ class Archive(ABC):
         """The lines stored under the selected keys, also where the listing is out of date."""
         return self.read(selection)
 
+    def scan_text(self, selection: KeySelection) -> DataFrame:
+        """Like `scan` without `line_no`, which may allow a faster reader."""
+        return self.scan(selection).select("object_key", "line_text")
+
     def scan_keys(self, selection: KeySelection) -> DataFrame:
         """The keys that `scan` would open, possibly repeated, without reading content."""
         return self.list(selection).select("object_key")
@@ -59,7 +63,8 @@ class Archive(ABC):
 class TableArchive(Archive):
     """An archive kept as the tables `archive_objects` (listing) and `archive_lines` (content).
 
-    A fetch is a semi join with the chosen keys, which are broadcast only up to `broadcast_bytes`.
+    A fetch is a semi join with the chosen keys, which are broadcast only up to `broadcast_bytes`;
+    beyond that, a Bloom filter of them drops other objects' lines in the scan.
     Each table is opened on first use, and files that arrive after that are not seen.
     """
 

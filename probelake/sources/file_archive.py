@@ -10,11 +10,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.functions.keys import EVERY_KEY, KeySelection
+from probelake.functions.keys import EVERY_KEY, KeySelection, under
 from probelake.operators.joins import Condenser
 from probelake.sources.archive import Archive
 from probelake.sources.folders import Folder
 from probelake.sources.object_io import Batches, ObjectStore, in_parallel, line_batches
+from probelake.sources.text_objects import is_plain_file, read_object_lines
 from probelake.workspace import checkpoint
 
 MEGABYTE = 1 << 20
@@ -74,14 +75,29 @@ class FileArchive(Archive):
         within: KeySelection = EVERY_KEY,
         condense: Condenser | None = None,
     ) -> DataFrame:
-        root = self.root
+        root, split_bytes = self.root, self.split_bytes
 
         def read_splits(batches: Batches) -> Batches:
-            return line_batches(in_parallel(ObjectStore(root).read_split, batches))
+            read = partial(ObjectStore(root).read_range, split_bytes=split_bytes)
+            return line_batches(chain.from_iterable(in_parallel(read, batches)))
 
         lines = self._splits(objects).mapInArrow(read_splits, _LINE_COLUMNS)
         return condense(lines) if condense else lines
 
+    def scan_text(self, selection: KeySelection) -> DataFrame:
+        """Through Spark's text source, but for the objects that it would skip or decompress."""
+        if self.inventory is not None:
+            return super().scan_text(selection)
+        listing, key = self.list(selection), F.col("object_key")
+        others = listing.where(~is_plain_file(key))
+        folders = listing.select(F.regexp_extract(key, r"(?s)\A.*/", 0)).distinct().collect()
+        plain = under(
+            *(folder for (folder,) in folders),
+            keep=lambda name: selection.matches(name) & is_plain_file(name),
+        )
+        lines = read_object_lines(self.spark, self.root, plain)
+        return lines if others.isEmpty() else lines.union(self.fetch(others).select(lines.columns))
+
     @property
     def _parallelism(self) -> int:
         return self.spark.sparkContext.defaultParallelism

@@ -1,8 +1,15 @@
 """Names and small marker files on any file system that Spark itself can write to."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def glob_literal(path: str) -> str:
+    """The Hadoop glob that matches exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder reached through Spark's Hadoop file systems, and so with Spark's credentials."""
 
@@ -27,6 +34,13 @@ class Folder:
         entries = self._files.listStatus(self._child(subfolder))
         return [entry.getPath().getName() for entry in entries]
 
+    def glob(self, pattern: str) -> list[str]:
+        """The entries that match a Hadoop glob, as paths inside the folder."""
+        depth = pattern.count("/") + 1
+        found = self._files.globStatus(self._hadoop_path(f"{glob_literal(self.path)}/{pattern}"))
+        paths = (entry.getPath().toString() for entry in found or [])
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))

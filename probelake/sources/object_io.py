@@ -12,6 +12,7 @@ import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -83,12 +84,24 @@ class ObjectStore:
         """What the store knows about `key`; nothing if that is not a possible key."""
         return [self.files.get_file_info(self.path(key))] if self.is_safe(key) else []
 
-    def read_split(self, key: str, start: int, end: int | None) -> Split:
-        """The whole lines that begin in the byte range `[start, end)`, or from `start` on."""
+    def read_range(
+        self, key: str, start: int, end: int | None, split_bytes: int
+    ) -> Iterator[Split]:
+        """The lines that begin in `[start, end)`, or from `start` on, in splits of bounded size.
+
+        The first split is read at once and any others on demand, however much the object has grown.
+        """
+        end = (self.files.get_file_info(self.path(key)).size or 0) if end is None else end
+        starts = range(start, max(end, start + 1), split_bytes)
+        splits = (self.read_split(key, at, max(at, min(at + split_bytes, end))) for at in starts)
+        return chain([next(splits)], splits)
+
+    def read_split(self, key: str, start: int, end: int) -> Split:
+        """The whole lines that begin in the byte range `[start, end)`."""
         with self.files.open_input_file(self.path(key)) as file:
             first = max(start - 1, 0)
             file.seek(min(first, file.size()))
-            data = file.read(None if end is None else end - first)
+            data = file.read(end - first)
             if start:
                 skipped, _, data = data.partition(b"\n")
                 first += len(skipped) + 1

@@ -1,38 +1,49 @@
 """Outputs made of many `column=value` folders."""
 
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+import re
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from probelake.schemas import quoted
 from probelake.sources.folders import Folder
-from probelake.workspace import default_settings, no_rows
+from probelake.workspace import in_session, no_rows, private_session, tuned
 
 # Spark's folder name for a partition value that is null or empty.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The characters that Spark writes as `%XX` in a partition's folder name.
+_ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 
-@contextmanager
-def spread_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrame]:
+
+def folder_name(column: str, value: str | None) -> str:
+    """The name that Spark gives to the folder of a partition value."""
+    escaped = re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", value or _EMPTY_PARTITION)
+    return f"{column}={escaped}"
+
+
+def spread_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """`rows` arranged so that each folder gets few files, while a huge one is split over tasks.
 
-    Write them inside the block. Opening files costs time even when there are few bytes, so small
-    shuffle partitions are not merged into one task there.
+    Opening files costs time even when there are few bytes, so small shuffle partitions are not
+    merged into one task.
     """
+    if not partition_by:
+        return rows
     settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-    with default_settings(rows.sparkSession, settings):
-        yield rows.hint("rebalance", *partition_by) if partition_by else rows
+    return tuned(rows, settings).hint("rebalance", *partition_by)
 
 
 def read_files(
-    spark: SparkSession, path: str, file_format: str, schema: StructType, **options
+    spark: SparkSession, path: str | list[str], file_format: str, schema: StructType, **options
 ) -> DataFrame:
-    """Read a folder in the column order of `schema`, listing subfolders with a task per core."""
+    """Read folders in the column order of `schema`, listing subfolders with a task per core."""
     listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with default_settings(spark, {listing_tasks: spark.sparkContext.defaultParallelism}):
-        return spark.read.load(path, file_format, schema, **options).select(*schema.names)
+    lister = private_session(spark, {listing_tasks: spark.sparkContext.defaultParallelism})
+    rows = lister.read.load(path, file_format, schema, **options)
+    return in_session(rows, spark).select(*map(quoted, schema.names))
 
 
 def read_text_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -7,24 +7,33 @@ that start with `_` or `.`; `FileArchive` has neither limit.
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.functions.keys import KeySelection
-from probelake.sources.folders import Folder
+from probelake.functions.keys import KeySelection, under
+from probelake.sources.folders import Folder, glob_literal
 from probelake.workspace import no_rows
 
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
+# Names that Spark takes for hidden, unfinished or compressed files, or for a URI.
+_SPECIAL_NAME = r"(?i)(\A|/)[_.]|:|\.(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
+
+def is_plain_file(key: Column) -> Column:
+    """Whether the text source reads the object with this key, and reads it as it is."""
+    return ~key.rlike(_SPECIAL_NAME)
+
 
 def read_object_lines(spark: SparkSession, root: str, selection: KeySelection) -> DataFrame:
-    """`(object_key, line_text)` of the selected objects; the others are not opened."""
-    folder, paths = Folder(spark, root), []
-    for prefix in selection.prefixes:
-        parent, slash, start = prefix.rpartition("/")
-        names = (name for name in folder.names(parent) if name.startswith(start))
-        paths += [_literal(f"{folder.path}/{parent}{slash}{name}") for name in names]
+    """`(object_key, line_text)` of the selected objects.
+
+    The folders in which the prefixes end are listed whole, but their other objects are not opened.
+    """
+    folder = Folder(spark, root)
+    parents = under(*(prefix[: prefix.rfind("/") + 1] for prefix in selection.prefixes)).prefixes
+    paths = [glob_literal(f"{folder.path}/{parent}") for parent in parents if folder.exists(parent)]
     if not paths:
         return no_rows(spark, "object_key string, line_text string")
     return _keyed(spark.read.text(paths, **_OPTIONS), folder, selection)
@@ -35,7 +44,7 @@ def stream_object_lines(
 ) -> DataFrame:
     """Like `read_object_lines`, as a stream that reads each object once, when it appears."""
     reader = spark.readStream.option("maxFilesPerTrigger", objects_per_batch)
-    return _keyed(reader.text(_literal(root), **_OPTIONS), Folder(spark, root), selection)
+    return _keyed(reader.text(glob_literal(root), **_OPTIONS), Folder(spark, root), selection)
 
 
 def _keyed(lines: DataFrame, root: Folder, selection: KeySelection) -> DataFrame:
@@ -45,7 +54,3 @@ def _keyed(lines: DataFrame, root: Folder, selection: KeySelection) -> DataFrame
     key = F.regexp_replace(address, f"{_SCHEME_AND_HOST}{re.escape(root_path)}/", "")
     chosen = lines.where(selection.matches(key))
     return chosen.select(key.alias("object_key"), F.col("value").alias("line_text"))
-
-
-def _literal(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -7,7 +7,7 @@ There is one writer at a time. What earlier runs left is up to the storage's ret
 
 import json
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -32,19 +32,45 @@ class Commits:
             self._latest += 1
         return self._latest
 
-    def note(self, number: int) -> dict:
-        """What was recorded with a commit."""
-        return json.loads(self._folder.read_text(f"{_COMMITS}/{number}"))
-
-    def notes(self) -> list[dict]:
-        """The notes of all commits, oldest first."""
-        return [self.note(number) for number in range(1, self.latest() + 1)]
+    def last_note(self) -> dict:
+        """What the last commit recorded, which is all that a restart needs; empty without one."""
+        number = self.latest()
+        return json.loads(self._folder.read_text(f"{_COMMITS}/{number}")) if number else {}
 
     def commit(self, number: int, **note) -> None:
         """Declare step `number` finished."""
         self._folder.publish_text(f"{_COMMITS}/{number}", json.dumps(note))
 
 
+class Retirement:
+    """Removes the subfolders that this writer made, `retain` commits after it superseded them.
+
+    A reader that opened one has that long to finish. With `retain=None`, nothing is removed.
+    """
+
+    def __init__(self, folder: Folder, retain: int | None):
+        self._folder = folder
+        self._retain = retain
+        self._own: set[str] = set()
+        self._waiting: deque[set[str]] = deque()
+
+    def own(self, subfolders: Iterable[str]) -> None:
+        """Note subfolders that this writer has just made."""
+        self._own.update(subfolders)
+
+    def supersede(self, subfolders: Iterable[str]) -> None:
+        """Note what the last commit replaced."""
+        self._waiting.append(set(subfolders))
+        if self._retain and len(self._waiting) >= self._retain:
+            self.remove(self._waiting.popleft())
+
+    def remove(self, subfolders: Iterable[str]) -> None:
+        """Remove at once those of the subfolders that this writer made."""
+        for subfolder in self._own.intersection(subfolders):
+            self._folder.discard(subfolder)
+            self._own.remove(subfolder)
+
+
 class SnapshotTables:
     """Named tables that are replaced together, each time as a new `version=N` folder.
 
@@ -54,9 +80,8 @@ class SnapshotTables:
     def __init__(self, spark: SparkSession, path: str, retain: int | None = None):
         self.spark = spark
         self.path = path
-        self.retain = retain
         self._commits = Commits(spark, path)
-        self._written: deque[list[str]] = deque()
+        self._retirement = Retirement(Folder(spark, path), retain)
 
     def read(self, name: str, or_empty: StructType | str | None = None) -> DataFrame:
         """The current table. Before the first version it is empty with the schema `or_empty`."""
@@ -65,24 +90,13 @@ class SnapshotTables:
             if or_empty is None:
                 raise FileNotFoundError(f"nothing is committed under {self.path}")
             return no_rows(self.spark, or_empty)
-        schema = StructType.fromJson(self._commits.note(version)["schemas"][name])
+        schema = StructType.fromJson(self._commits.last_note()["schemas"][name])
         path = f"{self.path}/{_version_folder(name, version)}"
         return self.spark.read.schema(schema).parquet(path)
 
-    def history(self, name: str) -> DataFrame:
-        """The rows of all committed versions of a table, with their `version`."""
-        schema = StructType(list(self.read(name).schema)).add("version", "integer")
-        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
-        return rows.where(rows["version"] <= self._commits.latest())
-
-    def is_empty(self) -> bool:
-        """Whether no version has been committed yet."""
-        return not self._commits.latest()
-
     def progress(self) -> dict:
         """What the writer recorded with the current version; empty before the first."""
-        version = self._commits.latest()
-        return self._commits.note(version)["progress"] if version else {}
+        return self._commits.last_note().get("progress", {})
 
     def replace(self, tables: dict[str, DataFrame], **progress) -> None:
         """Store the next version. Its tables may be computed from the current ones."""
@@ -92,11 +106,8 @@ class SnapshotTables:
             rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         self._commits.commit(version, schemas=schemas, progress=progress)
-
-        self._written.append(folders)
-        if self.retain and len(self._written) > self.retain:
-            for folder in self._written.popleft():
-                Folder(self.spark, self.path).discard(folder)
+        self._retirement.own(folders)
+        self._retirement.supersede(_version_folder(name, version - 1) for name in tables)
 
 
 class AppendTables:
@@ -112,9 +123,9 @@ class AppendTables:
         """The number of committed steps; they are numbered from 1."""
         return self._commits.latest()
 
-    def notes(self) -> list[dict]:
-        """What the writer recorded with each committed step."""
-        return self._commits.notes()
+    def last_note(self) -> dict:
+        """What the writer recorded with the last committed step; empty before the first."""
+        return self._commits.last_note()
 
     def step_path(self, name: str, step: int) -> str:
         """The folder of one table's share of one step."""
@@ -122,9 +133,9 @@ class AppendTables:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a table's share of the open step."""
-        with spread_for_writing(rows, partition_by) as spread:
-            writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy(*partition_by).parquet(self.step_path(name, self.steps() + 1))
+        writer = spread_for_writing(rows, partition_by).write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(self.step_path(name, self.steps() + 1))
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Like `write`, and read the share back for use in the same step."""

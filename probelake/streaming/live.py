@@ -6,14 +6,17 @@ as `"1 minute"` it keeps running. No job uses a watermark: probe clocks are year
 come days late, and none of those rows may be dropped.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from probelake.operators.joins import join_null_safe
+from probelake.sources.partitioned_tables import Layout, PartitionedTables
 from probelake.sources.versions import SnapshotTables
-from probelake.workspace import default_settings, is_local
+from probelake.workspace import default_settings, in_session, is_local, persisted
 
 # State with a row per measurement or object belongs on disk rather than on the executors' heaps.
 STATE_ON_DISK = {
@@ -25,7 +28,10 @@ STATE_ON_DISK = {
 }
 
 # A reader that opened a table has this many batches to finish before its version is dropped.
-RETAINED_VERSIONS = 100
+RETAINED_VERSIONS = 10
+
+# Caches a table until the end of the current batch.
+Keep = Callable[[DataFrame], DataFrame]
 
 _RESULT = "result"
 
@@ -60,6 +66,14 @@ def start(
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_progress")
 
 
+def held_batch(batch: DataFrame, spark: SparkSession) -> AbstractContextManager[DataFrame]:
+    """A stateful stream's batch, computed once and cached for a block in the ordinary session.
+
+    The stream's own session has adaptive execution off, which joins and writes need against skew.
+    """
+    return persisted(in_session(batch, spark).repartition(*batch.columns))
+
+
 def keep_aggregate(aggregate: DataFrame, output: str, every: str | None = None) -> LiveTable:
     """Store a streaming aggregate anew after each batch.
 
@@ -76,13 +90,34 @@ def keep_aggregate(aggregate: DataFrame, output: str, every: str | None = None)
     return LiveTable(query, lambda: tables.read(_RESULT, or_empty=aggregate.schema))
 
 
+def keep_changed_groups(
+    aggregate: DataFrame, keys: Sequence[str], layout: Layout, output: str, every: str | None = None
+) -> LiveTable:
+    """Store the groups of a streaming aggregate that each batch changes, and leave the rest alone.
+
+    This suits aggregates whose number of groups grows for as long as the stream runs.
+    """
+    tables = PartitionedTables(aggregate.sparkSession, output, layout, RETAINED_VERSIONS)
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        with held_batch(batch, aggregate.sparkSession) as changed:
+            touched = tables.partitions_of(changed)
+            stored = tables.read(_RESULT, aggregate.schema, touched)
+            unchanged = join_null_safe(stored, changed.select(*keys), keys, "left_anti")
+            tables.replace({_RESULT: changed.unionByName(unchanged)}, touched)
+
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
+    query = start(aggregate.sparkSession, writer, output, every)
+    return LiveTable(query, lambda: tables.read(_RESULT, or_empty=aggregate.schema))
+
+
 def fold_batches(
     rows: DataFrame,
-    tables: SnapshotTables,
-    fold: Callable[[DataFrame], dict[str, DataFrame]],
+    tables: PartitionedTables,
+    fold: Callable[[DataFrame, Keep], tuple[dict[str, DataFrame], set[str]]],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Replace `tables` with `fold(batch)` for each batch, exactly once.
+    """For each batch, exactly once, replace the partitions for which `fold` returns new tables.
 
     This suits state that is a table of its own. A state store would hand all of a key's rows to
     one task, while a fold can aggregate them first.
@@ -90,6 +125,8 @@ def fold_batches(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > tables.progress().get("batch_id", -1):
-            tables.replace(fold(batch), batch_id=batch_id)
+            with ExitStack() as cached:
+                changed, touched = fold(batch, lambda rows: cached.enter_context(persisted(rows)))
+                tables.replace(changed, touched, batch_id=batch_id)
 
     return start(rows.sparkSession, rows.writeStream.foreachBatch(apply), tables.path, every)

@@ -10,8 +10,7 @@ from probelake.functions.keys import naming, under
 from probelake.operators.notices import latest_notices
 from probelake.sources.archive import Archive
 from probelake.sources.manifests import VersionedManifests
-from probelake.streaming.live import STATE_ON_DISK, LiveTable, start
-from probelake.workspace import checkpoint
+from probelake.streaming.live import RETAINED_VERSIONS, STATE_ON_DISK, LiveTable, held_batch, start
 
 # A postfix of this length, like `2020-05-1`, covers ten days.
 POSTFIX_LENGTH = 9
@@ -34,18 +33,18 @@ def keep_manifests(
     """
     selection, key = under(prefix, keep=naming(test_names)), F.col("object_key")
     postfix = F.substring(key, len(root) + 1, POSTFIX_LENGTH).alias("postfix")
-    manifests = VersionedManifests(archive.spark, output)
+    manifests = VersionedManifests(archive.spark, output, RETAINED_VERSIONS)
     if not manifests.is_started():
         manifests.replace(archive.list(selection).select(postfix, key))
 
     def rewrite(batch: DataFrame, _batch_id: int) -> None:
-        changes = checkpoint(batch)
-        touched = [row.postfix for row in changes.select("postfix").distinct().collect()]
-        if touched:
-            earlier = manifests.read().where(F.col("postfix").isin(touched))
-            unchanged = earlier.join(changes, "object_key", "left_anti")
-            existing = changes.where(F.col("exists")).drop("exists")
-            manifests.replace(unchanged.unionByName(existing), touched)
+        with held_batch(batch, archive.spark) as changes:
+            touched = [row.postfix for row in changes.select("postfix").distinct().collect()]
+            if touched:
+                earlier = manifests.read().where(F.col("postfix").isin(touched))
+                unchanged = earlier.join(changes, "object_key", "left_anti")
+                existing = changes.where(F.col("exists")).drop("exists")
+                manifests.replace(existing.unionByName(unchanged), touched)
 
     notices = latest_notices(events.where(selection.matches(key)))
     writer = notices.select(postfix, key, "notice.exists").writeStream.outputMode("update")

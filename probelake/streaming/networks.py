@@ -1,13 +1,12 @@
 """Live state per network: sessions of activity, and when the relay network last worked."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from probelake.functions.times import MICROS_PER_SECOND, time_slot
+from probelake.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, time_slot
 from probelake.operators.attempts import NETWORK, attempts_of, known, runs_of
-from probelake.sources.versions import SnapshotTables
-from probelake.streaming.live import RETAINED_VERSIONS, LiveTable, fold_batches
-from probelake.workspace import checkpoint, stage
+from probelake.sources.partitioned_tables import PartitionedTables, day_buckets, hash_buckets
+from probelake.streaming.live import RETAINED_VERSIONS, Keep, LiveTable, fold_batches
 
 _OPEN_FAILURES = "country string, probe_asn string, time timestamp, failures bigint"
 _STATUS = (
@@ -23,9 +22,10 @@ def keep_sessions(
 
     Measurements in one time slot of that length always share a session, so a batch is first
     reduced to one span per network and slot. Only those spans are then ordered and merged with
-    the stored sessions, which is also how a late row joins two of them.
+    the stored sessions near them, which is also how a late row joins two of those.
     """
-    tables = SnapshotTables(measurements.sparkSession, output, RETAINED_VERSIONS)
+    spark = measurements.sparkSession
+    tables = PartitionedTables(spark, output, day_buckets("first_time"), RETAINED_VERSIONS)
     time = F.col("measurement_start_time")
     timed = runs_of(measurements, tests=None).where(known("probe_asn", "measurement_start_time"))
     points = timed.select(
@@ -39,17 +39,23 @@ def keep_sessions(
     def sessions() -> DataFrame:
         return tables.read("sessions", or_empty=points.schema)
 
-    def fold(batch: DataFrame) -> dict[str, DataFrame]:
-        slots = _merge_spans(batch.withColumn("span", time_slot(F.col("first_time"), gap_seconds)))
+    def fold(batch: DataFrame, keep: Keep) -> tuple[dict[str, DataFrame], set[str]]:
+        slot = time_slot(F.col("first_time"), gap_seconds)
+        slots = keep(_merge_spans(batch.withColumn("span", slot)))
+        affected = keep(_near(sessions(), slots, gap_seconds))
         order = Window.partitionBy("probe_asn").orderBy("first_time")
         reach = F.max("last_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
         pause = F.unix_micros("first_time") - F.unix_micros(reach)
-        spans = (
-            slots.unionByName(sessions())
-            .withColumn("opens", pause > gap_seconds * MICROS_PER_SECOND)
-            .withColumn("span", F.count_if("opens").over(order))
+        spans = slots.unionByName(affected)
+        merged = _merge_spans(
+            spans.withColumn("opens", pause > gap_seconds * MICROS_PER_SECOND).withColumn(
+                "span", F.count_if("opens").over(order)
+            )
         )
-        return {"sessions": _merge_spans(spans)}
+        touched = tables.partitions_of(spans)
+        stored = tables.read("sessions", points.schema, touched)
+        unaffected = stored.join(affected, ["probe_asn", "first_time"], "left_anti")
+        return {"sessions": merged.unionByName(unaffected)}, touched
 
     return LiveTable(fold_batches(points, tables, fold, every), sessions)
 
@@ -61,7 +67,8 @@ def keep_status(measurements: DataFrame, output: str, every: str | None = None)
     state. The table `open_failures` keeps the instants of the failures that no success has yet
     followed; as rows of a table, they need not fit into one task.
     """
-    tables = SnapshotTables(measurements.sparkSession, output, RETAINED_VERSIONS)
+    spark = measurements.sparkSession
+    tables = PartitionedTables(spark, output, hash_buckets(*NETWORK), RETAINED_VERSIONS)
     network, time, success = list(NETWORK), F.col("time"), F.col("success")
     attempts = (
         attempts_of(measurements)
@@ -69,30 +76,48 @@ def keep_status(measurements: DataFrame, output: str, every: str | None = None)
         .where(known(*network, "time"))
     )
 
-    def status() -> DataFrame:
-        return tables.read("status", or_empty=_STATUS)
-
-    def fold(batch: DataFrame) -> dict[str, DataFrame]:
-        earlier = status()
-        arrived = _latest_times(
-            batch.withColumns({"last_attempt": time, "last_success": F.when(success, time)})
-        )
-        touched = earlier.join(arrived, network, "left_semi").select(*arrived.columns)
-        changed = stage(_latest_times(arrived.union(touched)), "changed-networks")
+    def fold(batch: DataFrame, keep: Keep) -> tuple[dict[str, DataFrame], set[str]]:
+        times = {"last_attempt": time, "last_success": F.when(success, time)}
+        arrived = keep(_latest_times(batch.withColumns(times)))
+        touched = tables.partitions_of(arrived)
+        earlier = tables.read("status", _STATUS, touched)
+        known_before = earlier.join(arrived, network, "left_semi").select(*arrived.columns)
+        changed = keep(_latest_times(arrived.union(known_before)))
 
         def still_open(failures: DataFrame) -> DataFrame:
             unanswered = F.col("last_success").isNull() | (time > F.col("last_success"))
             return failures.join(changed, network, "left").where(unanswered)
 
-        stored = tables.read("open_failures", or_empty=_OPEN_FAILURES)
+        stored = tables.read("open_failures", _OPEN_FAILURES, touched)
         fresh = still_open(batch.where(~success)).groupBy(*network, time).count()
-        open_failures = checkpoint(still_open(stored).select(*stored.columns).union(fresh))
+        open_failures = keep(fresh.toDF(*stored.columns).union(still_open(stored)[stored.columns]))
         counts = open_failures.groupBy(*network).agg(F.sum("failures").alias("failures_since"))
         updated = changed.join(counts, network, "left").fillna(0, ["failures_since"])
         unchanged = earlier.join(changed, network, "left_anti")
-        return {"open_failures": open_failures, "status": unchanged.unionByName(updated)}
+        return {"open_failures": open_failures, "status": updated.unionByName(unchanged)}, touched
+
+    query = fold_batches(attempts, tables, fold, every)
+    return LiveTable(query, lambda: tables.read("status", or_empty=_STATUS))
+
+
+def _near(sessions: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """The sessions that lie within the gap of what their network has in `spans` on some day."""
+    days = _merge_spans(spans.withColumn("span", time_slot(F.col("first_time"), SECONDS_PER_DAY)))
+    gap = gap_seconds * MICROS_PER_SECOND
+    reaches = days.select(
+        F.col("probe_asn").alias("network"),
+        (F.unix_micros("first_time") - gap).alias("since"),
+        (F.unix_micros("last_time") + gap).alias("until"),
+    )
+
+    def overlaps(since: Column, until: Column) -> Column:
+        ends_after = F.col("last_time") >= F.timestamp_micros(since.cast("bigint"))
+        return ends_after & (F.col("first_time") <= F.timestamp_micros(until.cast("bigint")))
 
-    return LiveTable(fold_batches(attempts, tables, fold, every), status)
+    # The range of the whole batch reaches the scan, which then skips older files.
+    bounds = map(F.lit, reaches.agg(F.min("since"), F.max("until")).first())
+    near = (F.col("probe_asn") == F.col("network")) & overlaps(F.col("since"), F.col("until"))
+    return sessions.where(overlaps(*bounds)).join(reaches, near, "left_semi")
 
 
 def _latest_times(rows: DataFrame) -> DataFrame:

@@ -74,16 +74,36 @@ def private_session(spark: SparkSession, settings: Mapping[str, str | int]) -> S
 def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
     """The same rows as a table of another session, to be computed under that one's settings."""
     view = f"probelake_{uuid.uuid4().hex}"
-    rows.createGlobalTempView(view)
+    # Dropping a view uncaches its plan, so that must not be the caller's own.
+    rows.select("*").createGlobalTempView(view)
     try:
         return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         session.catalog.dropGlobalTempView(view)
 
 
+def tuned(rows: DataFrame, defaults: Mapping[str, str | int]) -> DataFrame:
+    """`rows` in a private session with these settings, except those that its own one sets."""
+    spark = rows.sparkSession
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return in_session(rows, private_session(spark, unset))
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` cached inside the block. Unlike a checkpoint, this leaves no files behind."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply tuning `settings` inside the block, except those that the session sets itself."""
+    """Apply tuning `settings` to the whole session inside the block, unless it sets them itself.
+
+    This is for starting a stream, which copies them and must stay among the session's streams.
+    """
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
         for key in unset:

@@ -5,14 +5,24 @@ import random
 import pytest
 from pyspark.errors import PythonException
 
-from probelake.functions.keys import naming, under
-from probelake.plans.counting import count_target_measurements, daily_target_counts
+from probelake.functions.keys import day_glob, globbed, naming, under
+from probelake.operators.joins import condense_chosen
+from probelake.plans.counting import (
+    count_target_measurements,
+    daily_target_counts,
+    overcounted_measurements,
+)
+from probelake.plans.estimation import estimate_target_count
+from probelake.plans.loads import scan_day_records
+from probelake.plans.manifest_fetch import fetch_manifest_lines
+from probelake.plans.outcome_reports import _flat_records
 from probelake.queries.counting import DAILY_TARGET_COUNTS_SQL
 from probelake.sources.archive import TableArchive
 from probelake.sources.file_archive import FileArchive
+from probelake.sources.manifests import ManifestFolder
 from probelake.sources.object_io import ObjectStore, line_batches
 from probelake.sources.text_objects import read_object_lines
-from tests.building import frame, write_files
+from tests.building import frame, key, line, table_archive, write_files
 from tests.comparing import assert_matches_sql, plan_of, rows_of
 
 FILES = {
@@ -78,7 +88,7 @@ def test_every_way_of_splitting_gives_each_line_once(tmp_path):
         write_files(tmp_path, {"object": content})
         starts = list(range(0, len(content) + 3, draw.randint(1, 5)))
         ranges = zip(starts, [*starts[1:], None])
-        found = lines_of(store.read_split("object", start, end) for start, end in ranges)
+        found = lines_of(split for r in ranges for split in store.read_range("object", *r, 3))
         assert [text for _, text in found] == content.decode().splitlines()
         assert all(content[offset:].startswith(text.encode()) for offset, text in found)
 
@@ -86,13 +96,18 @@ def test_every_way_of_splitting_gives_each_line_once(tmp_path):
 def test_lines_longer_than_a_block_or_a_batch_stay_whole(tmp_path):
     lines = ["a" * (5 << 20), "b", "c" * (3 << 20)]
     store = ObjectStore(write_files(tmp_path, {"object": "\n".join(lines).encode()}))
-    splits = [store.read_split("object", 0, 10), store.read_split("object", 10, None)]
+    splits = [store.read_split("object", 0, 10), *store.read_range("object", 10, None, 1 << 20)]
     assert [text for _, text in lines_of(splits)] == lines
 
 
+def test_an_object_that_has_grown_is_still_read_in_bounded_splits(tmp_path):
+    store = ObjectStore(write_files(tmp_path, {"object": b"123456789\n" * 1000}))
+    assert [len(split.data) for split in store.read_range("object", 0, None, 100)] == [100] * 100
+
+
 def test_a_line_cut_inside_a_character_is_still_read(tmp_path):
     store = ObjectStore(write_files(tmp_path, {"object": b"caf\xc3\nfine\n"}))
-    assert lines_of([store.read_split("object", 0, None)]) == [(0, "caf\ufffd"), (5, "fine")]
+    assert lines_of([store.read_split("object", 0, 99)]) == [(0, "caf\ufffd"), (5, "fine")]
 
 
 def test_a_chosen_object_that_cannot_be_read_fails_the_job(spark, tmp_path):
@@ -113,9 +128,54 @@ def test_the_native_scan_gives_the_same_lines_and_opens_only_chosen_objects(spar
     assert read_object_lines(spark, root, under("d/2031", "nowhere/")).isEmpty()
 
 
+def test_reports_on_ordinary_files_run_no_python_and_hidden_files_count_too(spark, tmp_path):
+    content = f"{line()}\n".encode()
+    archive = FileArchive(spark, write_files(tmp_path, {key(): content, key("other"): content}))
+    flat = _flat_records(archive, globbed(day_glob("*", "vanilla_tor")))
+    assert "Scan text" in plan_of(flat)
+    assert "Arrow" not in plan_of(flat) and "Python" not in plan_of(flat)
+
+    write_files(tmp_path, dict.fromkeys([key(stamp="_late"), key(stamp=".late")], content))
+    assert scan_day_records(archive).count() == 1
+    assert scan_day_records(archive, stamp=None).count() == 3
+    assert scan_day_records(archive, day="2031-01-01").isEmpty()
+
+
+def test_finding_copies_among_real_files_asks_for_an_inventory(spark, tmp_path):
+    with pytest.raises(ValueError, match="inventory"):
+        overcounted_measurements(FileArchive(spark, str(tmp_path)))
+
+
 def test_keys_beyond_the_broadcast_limit_are_joined_to_condensed_lines(spark, awkward_tables):
     archive = TableArchive(spark, awkward_tables, broadcast_bytes=100)
     assert_matches_sql(daily_target_counts(archive), DAILY_TARGET_COUNTS_SQL, awkward_tables)
     nodes = plan_of(count_target_measurements(archive)).split("\n\n")[1:]
-    assert not any("Broadcast" in node for node in nodes)
+    assert not any("BroadcastExchange" in node and "object_key" in node for node in nodes)
     assert not any("Exchange" in node and "line_text" in node for node in nodes)
+
+
+@pytest.mark.parametrize("job", ["line scan", "estimate"])
+def test_beyond_the_broadcast_limit_work_follows_the_chosen_objects(
+    spark, tmp_path, monkeypatch, job
+):
+    objects = {key(report=f"{n:04}"): [line()] for n in range(4000)}
+    archive = table_archive(spark, tmp_path, objects, broadcast_bytes=0)
+    past_the_scan = []
+
+    def watched(rows, keys, condense, limit):
+        def counted(lines):
+            past_the_scan.append((lines.count(), keys.count(), plan_of(lines)))
+            return condense(lines)
+
+        return condense_chosen(rows, keys, counted, limit)
+
+    monkeypatch.setattr("probelake.sources.archive.condense_chosen", watched)
+    if job == "estimate":
+        estimate_target_count(archive, fraction=0.05).collect()
+    else:
+        manifests = ManifestFolder(spark, str(tmp_path / "saved"))
+        manifests.append(frame(spark, "manifest_lines", [(k, "a") for k in list(objects)[::20]]))
+        assert fetch_manifest_lines(archive, manifests, str(tmp_path / "out")).count() == 200
+    ((lines, chosen, plan),) = past_the_scan
+    assert chosen <= lines <= 1.1 * chosen < 2000
+    assert not any("Exchange" in node and "line_text" in node for node in plan.split("\n\n")[1:])

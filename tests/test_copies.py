@@ -7,6 +7,8 @@ import pytest
 
 from probelake.plans import compaction
 from probelake.plans.mirror import mirror_objects
+from probelake.sources.file_archive import FileArchive
+from probelake.sources.versions import SnapshotTables
 from probelake.workspace import default_settings
 from tests.building import key, table_archive, write_files
 from tests.comparing import rows_of
@@ -44,11 +46,21 @@ def test_a_restart_skips_finished_copies_but_not_drafts(spark, tmp_path, output)
     expected = receipts({"tor/done": b"kept\n", "tor/open": b"whole\n"})
     assert rows_of(mirror_objects(archive, str(output), "tor/")) == expected
 
+    markers = SnapshotTables(spark, str(output / "_mirror")).read("folder_markers")
+    assert rows_of(markers) == [("tor/",)]
+
     written = (output / "tor/open").stat().st_mtime_ns
     assert rows_of(mirror_objects(archive, str(output), "tor/")) == expected
     assert (output / "tor/open").stat().st_mtime_ns == written
 
 
+def test_real_files_are_copied_byte_for_byte(spark, tmp_path, output):
+    contents = {"tor/odd": b"\xff\r\nno line feed", "tor/_empty": b"", "tor/a.gz": b"not gzip"}
+    archive = FileArchive(spark, write_files(tmp_path / "archive", contents))
+    assert rows_of(mirror_objects(archive, str(output), "tor/")) == receipts(contents)
+    assert {name: (output / name).read_bytes() for name in contents} == contents
+
+
 def test_a_key_cannot_escape_the_mirror(spark, tmp_path, output):
     archive = table_archive(spark, tmp_path / "tables", {"../tor": ["x"]})
     with pytest.raises(Exception, match="does not name a file under"):

@@ -1,18 +1,17 @@
-"""Loading into tables with declared and with discovered schemas. All lines are made up."""
+"""Loading into tables with declared schemas, and taking records back. All lines are made up."""
 
-import json
 from datetime import date
 
-from probelake.operators.field_types import field_kinds, lossless_schemas
-from probelake.plans.inferred import InferredTables, infer_test_schemas, read_inferred
+import pytest
+
 from probelake.plans.loads import MeasurementLoader, load_nested_records, strict_load
+from probelake.plans.retraction import RetractableRecords
+from probelake.plans.warehouse import IntegrityError, MeasurementWarehouse
+from probelake.queries import sql_parts as sql
+from probelake.queries.loads import load_measurement_warehouse
 from probelake.schemas import NESTED_RECORD
-from tests.building import frame, key, line, table_archive
-from tests.comparing import rows_of
-
-
-def tor_lines(spark, *records):
-    return frame(spark, "archive_lines", [("k", 1, line("tor", **fields)) for fields in records])
+from tests.building import frame, key, line, measurement, table_archive
+from tests.comparing import assert_matches_sql, rows_of
 
 
 def test_the_nested_table_keeps_its_structs_and_arrays(spark, tmp_path, output):
@@ -49,68 +48,57 @@ def test_a_stopped_load_neither_loses_nor_repeats_records(spark, tmp_path, outpu
     assert (output / "records/load_run=1/bucket_date=2020-05-28/test_name=vanilla_tor").is_dir()
 
 
-def test_schema_report_lists_types_samples_and_counts(spark, tmp_path):
-    records = [
-        {"n": 1, "x": 1, "mixed": {"a": 1}, "text": "", "none": None, "hollow": {}, "list": []},
-        {"n": 10**30, "x": 1.0, "mixed": [1], "text": 5, "rows": [{"on": True}, None]},
-        {},
-    ]
-    archive = table_archive(spark, tmp_path, {key("tor"): [json.dumps(records), "{", ""]})
-    report = infer_test_schemas(archive)
-    assert dict(rows_of(report.fields["field_path", "data_type"])) == {
-        "n": "bigint",
-        "x": "double",
-        "mixed": "string",
-        "text": "string",
-        "none": "string",
-        "list": "array",
-        "list[]": "string",
-        "rows": "array",
-        "rows[]": "struct",
-        "rows[].on": "boolean",
-    }
-    samples = rows_of(report.samples["keyword", "row_no", "row_count"])
-    assert samples == [("tor", 1, 3), ("tor", 2, 3)]
-
-
-def test_reading_without_a_schema_loses_no_value(spark):
-    first = {"n": 1, "big": 2**60 + 1, "huge": 10**30, "odd": "", "a.b`c": {"": 1}, "N": True}
-    second = {"n": 2, "big": 0.5, "odd": 5, "hollow": {}}
-    table = read_inferred(tor_lines(spark, first, second)).drop("test_name")
-    assert table.columns == ["N", "a.b`c", "big", "hollow", "huge", "n_", "odd"]
-    assert rows_of(table) == [
-        (None, None, "0.5", "{}", None, 2, "5"),
-        (True, {"_": 1}, str(2**60 + 1), None, str(10**30), 1, ""),
-    ]
-
-
-def test_objects_with_ever_new_member_names_are_kept_as_text(spark):
-    texts = [("g", json.dumps({"peers": {f"p{n}": {"ms": n}}})) for n in range(4)]
-    kinds = field_kinds(spark.createDataFrame(texts, "source string, record_text string"), "source")
-    schema = lossless_schemas(kinds, "source", max_members=3)["g"]
-    assert schema.simpleString() == "struct<peers:string>"
-
-
-def test_later_loads_widen_the_table(spark, output):
-    old = {"id": 1, "ms": 1, "keys": {"ok": True}, "flip": {"a": 1}, "list": [], "hollow": {}}
-    new = {
-        "id": "x",
-        "ID": 2,
-        "ms": 0.5,
-        "keys": {"ok": "maybe", "why": "slow"},
-        "flip": [1],
-        "list": [{"n": 1}],
-        "hollow": {"n": 1},
-    }
-    tables = InferredTables(spark, str(output))
-    tables.load("april", tor_lines(spark, old))
-    tables.load("may", tor_lines(spark, new))
-    tables.load("may", tor_lines(spark, new))
-    table = tables.tables()["tor"].drop("test_name")
-    assert table.columns == ["ID", "flip", "hollow", "id_", "keys", "list", "ms"]
-    assert rows_of(table) == [
-        (None, '{"a":1}', {"n": None}, "1", {"ok": "true", "why": None}, [], 1.0),
-        (2, "[1]", {"n": 1}, "x", {"ok": "maybe", "why": "slow"}, [{"n": 1}], 0.5),
-    ]
-    fills = dict(rows_of(tables.fill_counts()["column_name", "filled_count"]))
-    assert (fills["id"], fills["ID"]) == (2, 1)
+def test_a_retraction_rewrites_only_its_partitions_and_survives_stops_and_replays(
+    spark, tmp_path, output, stop_at_commit
+):
+    first, second = (line(bucket_date=f"2020-05-0{day}") for day in (1, 2))
+    gone, back = key(report="gone"), key(report="back")
+    archive = table_archive(spark, tmp_path, {gone: [first, first, line()], back: [first, second]})
+    notices = [(2, gone, "delete"), (1, gone, "put"), (3, back, "delete"), (4, back, "put")]
+
+    def run() -> RetractableRecords:
+        table = RetractableRecords(spark, str(output))
+        table.load(archive)
+        table.retract(frame(spark, "object_events", notices))
+        return table
+
+    with stop_at_commit(2):
+        run()
+    run()
+    table = run()
+    assert rows_of(table.retracted_objects()) == [(gone, 3)]
+    assert [row[2:] for row in rows_of(table.summary())] == [(1, 0), (2, 1), (0, 1)]
+    rewritten = [path.relative_to(output) for path in output.glob("records/version=[2-9]/*=*")]
+    assert list(map(str, rewritten)) == ["records/version=2/bucket_date=2020-05-01"]
+
+
+def test_the_warehouse_holds_every_fact_and_one_key_per_member(spark, tables):
+    statement = f"""
+    SELECT if(bucket_date < '2020-05-01', 1, 2) AS load_no, country, probe_asn, software_name,
+        software_version, platform, count(*) AS fact_count,
+        count(*) FILTER (NOT success) AS failures
+    FROM {sql.RUNS} WHERE test_name IN {sql.TARGETS} GROUP BY ALL"""
+    summary = load_measurement_warehouse(spark, tables)
+    assert_matches_sql(summary.drop("network_key", "client_key"), statement, tables)
+    rows = rows_of(summary)
+    for pairs in ({(row[1:3], row[6]) for row in rows}, {(row[3:6], row[7]) for row in rows}):
+        assert all(len(set(side)) == len(pairs) for side in zip(*pairs))
+
+
+def test_a_stopped_or_faulty_warehouse_load_leaves_no_trace(spark, output, stop_at_commit):
+    def batch(*networks):
+        return frame(spark, "measurements", [measurement(probe_asn=name) for name in networks])
+
+    warehouse = MeasurementWarehouse(spark, str(output))
+    warehouse.load("a", batch("AS1", None))
+    before = rows_of(warehouse.dimension("network"))
+    with stop_at_commit(2):
+        warehouse.load("b", batch("AS2"))
+    assert rows_of(warehouse.dimension("network")) == before
+    assert warehouse.load("b", batch("", None)) and not warehouse.load("b", batch("AS3"))
+    assert set(before) < set(rows_of(warehouse.dimension("network")))
+
+    warehouse._add_members = lambda name, runs: warehouse.dimension(name)
+    with pytest.raises(IntegrityError):
+        warehouse.load("c", batch("AS4"))
+    assert warehouse.facts().count() == 4

@@ -104,7 +104,7 @@ def test_a_restarted_count_skips_finished_manifests(
 ):
     manifests = saved(spark, tmp_path / "saved", [(EARLY, "a"), (LATE, "b"), ("gone", "b")])
     with stop_at_commit(2):
-        count_from_manifests(archive, manifests, str(output), manifests_per_step=1)
+        count_from_manifests(archive, manifests, str(output))
     manifests.append(frame(spark, "manifest_lines", [(LATE, "a")]))
     counts = count_from_manifests(archive, manifests, str(output))
     assert rows_of(counts) == [("a", 1, 0, 2), ("b", 2, 1, 1)]

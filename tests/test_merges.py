@@ -37,19 +37,37 @@ def test_only_a_winning_row_replaces_a_measurement(spark, output, stop_at_commit
         return frame(spark, "measurements", made)
 
     table = LatestMeasurements(spark, str(output))
-    table.merge(batch(("a", MAY, "stays"), ("b", None, "loses"), (None, MAY, "aside")))
+    first = batch(("a", MAY, "stays"), ("b", None, "loses"), (None, MAY, "aside"))
+    assert [table.merge("first", first), table.merge("first", first)] == [True, False]
     second = batch(("a", APRIL, "too old"), ("b", APRIL, "wins"), ("c", None, "new"))
     with stop_at_commit(2):
-        table.merge(second)
+        table.merge("second", second)
     assert rows_of(table.read()["id", "probe_city"]) == [("a", "stays"), ("b", "loses")]
 
-    table.merge(second)
-    table.merge(second)
+    table.merge("second", second)
+    table.merge("second, sent again", second)
     merged = rows_of(table.read()["id", "probe_city"])
     assert merged == [("a", "stays"), ("b", "wins"), ("c", "new")]
     assert rows_of(table.quarantine()["probe_city", "version"]) == [("aside", 1)]
 
 
+def test_a_batch_of_one_key_rewrites_one_bucket(spark, tmp_path):
+    latest = LatestMeasurements(spark, str(tmp_path / "latest"))
+    rows = [measurement(id=str(n)) for n in range(500)]
+    latest.merge("many", frame(spark, "measurements", rows))
+    catalog = ObjectCatalog(spark, str(tmp_path / "catalog"))
+    catalog.reset(frame(spark, "archive_objects", [(str(n), n) for n in range(500)]))
+    files_before = [set(table.read().inputFiles()) for table in (latest, catalog)]
+
+    latest.merge("one", frame(spark, "measurements", rows[:1]))
+    catalog.apply(frame(spark, "object_events", [(1, "7", "put")]))
+    for table, before in zip((latest, catalog), files_before):
+        assert len(before) == 32 and len(before ^ set(table.read().inputFiles())) == 2
+        assert table.read().count() == 500
+    with pytest.raises(ValueError, match="not partitioned by"):
+        ObjectCatalog(spark, str(tmp_path / "catalog"), buckets=5)
+
+
 def test_totals_weigh_batches_by_their_runtimes_and_ignore_replays(spark, output):
     def add(name, *runtimes):
         rows = frame(spark, "measurements", [measurement(test_runtime=r) for r in runtimes])
@@ -72,4 +90,4 @@ def test_a_step_cannot_be_committed_twice(spark, output):
     Commits(spark, str(output)).commit(1, by="first")
     with pytest.raises(FileExistsError):
         Commits(spark, str(output)).commit(1, by="second")
-    assert Commits(spark, str(output)).notes() == [{"by": "first"}]
+    assert Commits(spark, str(output)).last_note() == {"by": "first"}

@@ -26,7 +26,8 @@ def test_declared_schemas(spark, sample_tables, output, schema):
 def test_discovered_schemas(spark, sample_tables, output, keyword):
     lines = TableArchive(spark, sample_tables).scan(globbed(day_glob("*", keyword)))
     lines.select("line_text").write.text(str(output))
-    native, ours = spark.read.json(str(output), mode="DROPMALFORMED"), read_inferred(lines)
+    native = spark.read.json(str(output), mode="DROPMALFORMED")
+    ours = read_inferred(lines).select("record.*")
     assert ours.schema == native.select(*ours.columns).schema
     left_out = native.drop(*ours.columns)
     assert not any(value is not None for row in left_out.collect() for value in row)

@@ -3,8 +3,13 @@
 import random
 from datetime import date
 
+from probelake.operators.flat import flatten
 from probelake.plans.flat_exports import validate_flat_records
-from probelake.plans.outcome_reports import backfill_outcome_reports, report_day
+from probelake.plans.outcome_reports import (
+    backfill_outcome_reports,
+    report_day,
+    write_outcome_reports,
+)
 from probelake.sources.csv_files import read_csv, write_csv
 from tests.building import frame, key, line, measurement, table_archive, text_lines
 from tests.comparing import assert_same_rows, rows_of
@@ -36,8 +41,21 @@ def test_reports_are_sorted_headerless_and_replaced_by_a_rerun(spark, tmp_path,
     assert text_lines(output / "counts") == []
 
 
+def test_both_reports_come_from_one_reading_of_their_input(spark, output):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    flat = flatten(frame(spark, "measurements", [measurement(probe_cc=str(n)) for n in range(50)]))
+    assert write_outcome_reports(flat.mapInArrow(counted, flat.schema), str(output)).count() == 50
+    assert reads.value == 50
+
+
 def test_backfill_resumes_and_redoes_single_days(spark, tmp_path, output, stop_at_commit):
-    first, second, third = (key(day=f"2020-05-0{n}") for n in (1, 2, 3))
+    first, second, third = (key(day=f"2020-{day}") for day in ("05-01", "05-02", "06-03"))
     old, new = [run("DE")], [run("US"), run("RU")]
     before = table_archive(spark, tmp_path / "a", {first: old, second: old, third: old})
     after = table_archive(spark, tmp_path / "b", {first: new, third: new})
@@ -46,8 +64,10 @@ def test_backfill_resumes_and_redoes_single_days(spark, tmp_path, output, stop_a
         return [(day.day, country) for day, country in rows_of(result["folder_date", "country"])]
 
     with stop_at_commit(2):
-        backfill_outcome_reports(before, str(output), days_per_step=2)
+        backfill_outcome_reports(before, str(output))
+    finished_files = set(output.glob("*/folder_date=2020-05-*/part-*"))
     resumed = backfill_outcome_reports(after, str(output))
+    assert finished_files == set(output.glob("*/folder_date=2020-05-*/part-*"))
     assert countries(resumed) == [(1, "DE"), (2, "DE"), (3, "RU"), (3, "US")]
 
     redone = backfill_outcome_reports(after, str(output), redo=["2020-05-01", "2020-05-02"])

@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from probelake.analytics import raw_tests
 from probelake.analytics.content import field_drift
 from probelake.defaults import TARGET_TESTS
 from probelake.functions.json_lines import may_hold_tests
@@ -101,7 +102,7 @@ def test_the_text_filter_never_drops_a_wanted_line(spark):
 def test_unparsed_records_split_arrays_and_skip_faulty_lines(spark):
     records = rows_of(unparsed_records(as_lines(spark, ODD_LINES)))
     assert_same_rows(
-        [(key, json.loads(text)) for key, _, text in records],
+        [(key, json.loads(text)) for key, *_, text in records],
         [(str(n), item) for n, text in enumerate(ODD_LINES) for item in python_records(text) or []],
     )
 
@@ -131,3 +132,31 @@ def test_binding_names_the_missing_columns(spark):
         conform(rows.drop("probe_cc"), BASE_RECORD)
     with pytest.raises(MissingColumnsError, match="test_keys.timeout"):
         flatten(rows.withColumn("test_keys", F.col("test_keys").dropFields("timeout")))
+
+
+def test_a_number_in_a_string_field_keeps_its_spelling(spark):
+    spellings = ["12345678.5", "1.10", "1e400", "-1E-3", "0.12345678901234567890123", "7"]
+    spellings.append('{"a":[1.50,"2.50"]}')
+    texts = [
+        f'{{"id": {n}, "options": ["1.0", {n}], "test_keys": {{"error": {n}, "timeout": 3}}, '
+        f'"input": "\\": 1.10", "test_runtime": 1.50}}'
+        for n in spellings
+    ]
+    lines = frame(spark, "archive_lines", [("k", 0, text) for text in [*texts, f"[{texts[1]}]"]])
+    fields = ["id", "options", "test_keys.error", "test_keys.timeout", "input", "test_runtime"]
+    expected = [(n, ["1.0", n], n, 3, '": 1.10', 1.5) for n in [*spellings, spellings[1]]]
+    assert rows_of(parse_records(lines, NESTED_RECORD)[fields]) == rows_of(expected)
+
+
+def test_a_string_that_holds_the_text_of_an_object_is_no_object(spark):
+    failed = {"failure": "reset", "via_tor": False, "response": {"code": 200}}
+    relayed = json.dumps({"via_tor": True})
+    texts = [
+        line("tor", test_keys={"targets": {"a": json.dumps(failed)}}),
+        line("meek_fronted_requests_test", test_keys={"requests": [json.dumps(failed)]}),
+        line("http_requests", input="http://a.example", test_keys={"requests": [failed, relayed]}),
+    ]
+    lines = frame(spark, "archive_lines", [("k", 0, text) for text in texts])
+    assert rows_of(raw_tests.tor_target_outcomes(lines)) == [(None, "a", None, 1, 0, None)]
+    assert rows_of(raw_tests.fronted_request_outcomes(lines)) == [(None, None, 1, 1, 0, 0)]
+    assert raw_tests.blocked_host_candidates(lines).isEmpty()

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the batches, stops and replays."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from probelake.sources.tables import stream_table
 from probelake.sources.text_objects import stream_object_lines
 from probelake.streaming import ingest, networks, reports
 from probelake.streaming.manifests import keep_manifests
+from probelake.workspace import shared_folder
 from tests.building import add_file, at, key, line, measurement, table_archive, write_files
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -67,6 +69,26 @@ def test_only_touched_manifests_are_rewritten_and_emptied_ones_dropped(spark, tm
     keep_manifests(archive, events, str(output)).finish()
     assert VersionedManifests(spark, str(output)).versions() == {"2020-05-0": 1, "2020-06-0": 2}
     assert open_manifests(spark, str(output)).postfixes() == ["2020-05-0", "2020-06-0"]
+    assert not list(output.glob("*/postfix=2020-05-1"))
+
+
+@pytest.mark.parametrize(
+    "job", [networks.keep_status, networks.keep_sessions, reports.keep_failure_windows]
+)
+def test_a_batch_writes_what_it_changes_and_leaves_no_working_files(spark, tmp_path, output, job):
+    def arrive(days):
+        times = {f"AS{n}": at("2020-05-01T20:00") + timedelta(n) for n in days}
+        rows = [
+            measurement(probe_asn=network, measurement_start_time=time, success=False)
+            for network, time in times.items()
+        ]
+        add_file(tmp_path, "measurements", rows)
+        return job(stream_table(spark, str(tmp_path), "measurements"), str(output)).finish()
+
+    working_files = set(Path(shared_folder(spark).removeprefix("file:")).rglob("*"))
+    before, after = (set(arrive(days).inputFiles()) for days in (range(40), [3]))
+    assert len(before) > 15 and len(before ^ after) == 2
+    assert set(Path(shared_folder(spark).removeprefix("file:")).rglob("*")) <= working_files
 
 
 def test_arriving_objects_are_ingested_once_and_broken_lines_quarantined(spark, tmp_path, output):

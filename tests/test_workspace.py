@@ -3,8 +3,9 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 
-from probelake.workspace import default_settings, new_folder, shared_folder
+from probelake.workspace import default_settings, new_folder, shared_folder, tuned
 
 
 def test_working_folders_follow_the_sessions_setting():
@@ -24,3 +25,13 @@ def test_default_settings_yield_to_the_session_and_are_undone(spark):
         assert (spark.conf.get(chosen), spark.conf.get(free)) == ("8", "5")
         raise InterruptedError
     assert spark.conf.get(free, None) is None
+
+
+def test_a_tuned_table_inherits_the_sessions_settings_and_changes_none(spark):
+    chosen, free = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with default_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        rows = tuned(spark.range(3), {chosen: 3, free: 5})
+    settings = list(map(rows.sparkSession.conf.get, (chosen, free, "spark.sql.caseSensitive")))
+    assert (settings, rows.count()) == (["8", "5", "true"], 3)
+    assert spark.conf.get(free, None) is None
+    assert SparkSession.getActiveSession().conf.get(free, None) is None
