@@ -147,7 +147,7 @@ def _sample(labelled: DataFrame, sample_rows: int, excerpt_chars: int, seed: int
     strata = -(-quota // 32)
     stratum = Window.partitionBy("lang", F.pmod("draw", strata)).orderBy("draw")
     return (
-        excerpts.withColumn("place", F.dense_rank().over(stratum))
+        excerpts.withColumn("place", F.row_number().over(stratum))
         .where(F.col("place") <= quota // strata)
         .distinct()
         .orderBy("place", "draw", "lang")
