@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The fields of a content part and their types. Each type of part uses some and leaves the rest null.
+# The fields of a content part. Each type of part uses some of them and leaves the rest null.
 PART_FIELDS = {
     "type": "string",
     "text": "string",

@@ -39,14 +39,14 @@ class Features:
         """For each feature and label, the sum of the `values` of the words that have it."""
         slots = np.concatenate([self.of_bytes.ravel(), self.of_words.ravel()])
         words = np.arange(len(self.lengths))
-        owners = [np.repeat(words, self.lengths)] * len(self.of_bytes) + [words] * len(self.of_words)
+        owners = [words.repeat(self.lengths)] * len(self.of_bytes) + [words] * len(self.of_words)
         spread = values.T.take(np.concatenate(owners), axis=1)
         return np.stack([np.bincount(slots, row, 1 << FEATURE_BITS) for row in spread], axis=1)
 
 
 @dataclass
 class Chain:
-    """A model: a lexicon of words with their usual labels, and the feature and transition weights."""
+    """A lexicon of words with their usual labels, and the weights of features and transitions."""
 
     lexicon: pa.Array
     lexicon_labels: pa.Array

@@ -112,7 +112,7 @@ def fit_identifier(
 
     # AdaGrad: each weight's step shrinks with the gradients that it has had so far.
     random = np.random.default_rng(seed)
-    weight_squares, transition_squares = np.ones_like(chain.weights), np.ones_like(chain.transitions)
+    weight_squares, transition_squares = map(np.ones_like, (chain.weights, chain.transitions))
     for _ in range(steps if len(codes) else 0):
         picked = _splice(len(codes), random)
         of_weights, of_transitions = chain.gradient(
@@ -128,7 +128,7 @@ def fit_identifier(
 def keep_identified(
     documents: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, with all their columns, in which a learned language has `min_score` of the words."""
+    """The whole rows in which one learned language has at least `min_score` of the words."""
     score = identifier.identify(F.col("text"))["score"]
     return documents.where(score > 0 if min_score <= 0 else score >= min_score)
 

@@ -146,8 +146,9 @@ def _bootstrap(
             .agg((1 - F.product(1 - F.col("precision"))).alias("confidence"))
         )
         grown = known.union(vouched).groupBy("kind", "value")
-        before, known = known, stage(grown.agg(F.max("confidence").alias("confidence")), "identifiers")
-        if known.count() == before.count():
+        known_before = known.count()
+        known = stage(grown.agg(F.max("confidence").alias("confidence")), "identifiers")
+        if known.count() == known_before:
             break
     return known
 

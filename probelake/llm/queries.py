@@ -1,6 +1,6 @@
 """The corpus operators with their usual settings, as functions of `(spark, sf_dir)`.
 
-`sf_dir` is a folder with the tables `documents` and `embeddings`. Long outputs are given as digests.
+`sf_dir` is a folder with the tables `documents` and `embeddings`. Long outputs come as digests.
 Where SQL can state a result, a DuckDB statement stands beside the function as `NAME_SQL`.
 """
 
@@ -52,7 +52,7 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def token_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every encoded length, with the totals, share and truncated total for it as a context limit."""
+    """Every encoded length, with the share that fits it and the total truncated to it."""
     return length_histogram(token_counts(_documents(spark, sf_dir), BYTE_RANKS))
 
 

@@ -70,7 +70,7 @@ def _sample_crowded(
     """Draw from the binomial or negative binomial with the saddle point's mean and variance."""
 
     def expansion(logit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tables beyond the first for which this is the saddle, and the log gain of one more."""
+        """The tables beyond the first whose saddle this is, and the log gain of one more."""
         log_z, log_rest = -np.logaddexp(0, -logit), -np.logaddexp(0, logit)
         series = -np.expm1(discount * log_rest) / discount
         extra = (customers - 1) * series * np.exp((1 - discount) * log_rest - log_z)

@@ -1,8 +1,8 @@
 """SentencePiece encoding through a table of the corpus's distinct chunks, and decoding.
 
 SentencePiece writes white space as a marker. If no piece has a marker after another character, the
-text can be cut there into chunks that are segmented independently. Each distinct chunk of the corpus
-is then segmented only once, and its ids are joined back to all positions where it occurs:
+text can be cut there into chunks that are segmented independently. Each distinct chunk of the
+corpus is then segmented only once, and its ids are joined back to all positions where it occurs:
 
 1. A block of texts becomes a list of its distinct chunks and a code for each position.
 2. The chunks go to the table's shards by their hash, so a frequent word travels once per block.
@@ -129,7 +129,8 @@ def _cut_chunks(pieces: SentencePieceProcessor, texts: pa.Array) -> tuple[pa.Arr
     cut[1:-1] = space[1:] & ~space[:-1]
     cut[text_starts] = True
     starts = np.flatnonzero(cut)
-    chunks = pa.LargeStringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, content)))
+    buffers = map(pa.py_buffer, (starts, content))
+    chunks = pa.LargeStringArray.from_buffers(len(starts) - 1, *buffers)
     return chunks, np.diff(np.searchsorted(starts, text_starts))
 
 

@@ -52,10 +52,8 @@ def test_any_text_survives_also_when_a_marker_is_split_over_parts(spark):
     draw = random.Random(1)
     bits = ["<", "\\", "/", "turn", "tu", "rn", ">", "role", "\n", "</turn>\n", "image 1>", "é"]
     roles = ["assistant", "user", "</role>\n"]
-    rows = [
-        (n // 40, n % 40, draw.choice(roles), [text("".join(draw.choices(bits, k=3))) for _ in "abc"])
-        for n in range(1200)
-    ]
+    parts = [text("".join(draw.choices(bits, k=3))) for _ in range(3600)]
+    rows = [(n // 40, n % 40, draw.choice(roles), parts[n::1200]) for n in range(1200)]
     said = [(role, "".join(part["text"] for part in parts)) for *_, role, parts in rows]
     segments = read_back(spark, draw.sample(rows, len(rows)), segment_turns=16).collect()
     assert len(segments) == 90

@@ -23,7 +23,8 @@ def test_full_buckets_spill_again_and_crowds_are_put_back_together(spark, tmp_pa
         return settle(records, total_bytes, memory_bytes, first_bucket)
 
     monkeypatch.setattr(exact_dedup, "_settle", watched)
-    groups = exact_dedup.exact_duplicate_groups(documents_of(spark, rows), memory_bytes=900, crowd=9)
+    documents = documents_of(spark, rows)
+    groups = exact_dedup.exact_duplicate_groups(documents, memory_bytes=900, crowd=9)
     assert_matches_sql(groups.drop("text_hash"), EXACT_DUPLICATES_SQL, str(tmp_path))
     assert len(set(first_buckets)) > 2
 

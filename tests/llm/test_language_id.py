@@ -75,8 +75,9 @@ def test_forward_backward_equals_summing_over_all_labellings():
     marginals, moves = np.zeros_like(potentials), np.zeros_like(transitions)
     for own in np.split(np.arange(lengths.sum()), lengths.cumsum()):
         paths = np.array(list(itertools.product(range(3), repeat=len(own))), int)
-        weights = [potentials[own, p].prod() * np.exp(transitions[p[:-1], p[1:]].sum()) for p in paths]
-        for path, weight in zip(paths, weights / np.sum(weights)):
+        steps = transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        weights = potentials[own, paths].prod(axis=1) * np.exp(steps)
+        for path, weight in zip(paths, weights / weights.sum()):
             marginals[own, path] += weight
             np.add.at(moves, (path[:-1], path[1:]), weight)
     found = forward_backward(potentials, transitions, lengths)

@@ -51,8 +51,8 @@ def test_seed_spans(spark, corpus):
 
 def test_seeds_that_touch_overlap_or_fail_their_checks(spark, tmp_path):
     draw = random.Random(2)
-    bits = ["a@b.c", "_", "@", ".", "1.2", "0255", "256", "4111 1111", "-", " ", "+1", "(", "😀", "00"]
-    bits += ["4111111111111111", "1.2.3.4", "+44 20 7946"]
+    bits = ["a@b.c", "_", "@", ".", "1.2", "0255", "256", "4111 1111", "-", " ", "+1", "("]
+    bits += ["😀", "00", "4111111111111111", "1.2.3.4", "+44 20 7946"]
     texts = ["".join(draw.choices(bits, k=12)) for _ in range(2000)]
     pq.write_table(table_of(list(enumerate(texts))), tmp_path / "documents.parquet")
     assert_follows_the_rules(spark, str(tmp_path))
@@ -73,13 +73,14 @@ def test_patterns_discover_identifiers_and_these_lead_to_more(spark):
         spans = [(texts[row.doc_id], span) for row in found for span in row.spans if not span.seed]
         return {(span.kind, text[span.start : span.end]) for text, span in spans}
 
-    first = {("email", "kim(at)example.org"), ("ip", "2001:db8::7"), *(("phone", n) for n in unseen)}
+    first = {("email", "kim(at)example.org"), ("ip", "2001:db8::7")}
+    first |= {("phone", number) for number in unseen}
     assert discovered(generations=1) == first
     assert discovered() == first | {("phone", "555-0199")}
 
 
 def test_huge_words_and_numbers_take_linear_time(spark):
-    texts = ["a" * 400_000 + " @", "1" * 400_000, "1." * 200_000, "@" * 200_000, "1 " * 200_000 + "1a"]
-    texts.append("0" * 5000 + "1.2.3.4")
+    texts = ["a" * 400_000 + " @", "1" * 400_000, "1." * 200_000, "@" * 200_000]
+    texts += ["1 " * 200_000 + "1a", "0" * 5000 + "1.2.3.4"]
     found = find_personal_data(documents_of(spark, list(enumerate(texts)))).orderBy("doc_id")
     assert [len(row.spans) for row in found.collect()] == [0, 0, 50_000, 0, 0, 1]

@@ -62,7 +62,8 @@ def test_no_link_is_lost_in_crowded_shards_or_at_the_limit(spark, distance):
 
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(3000, 9)
-    documents = documents_of(spark, [*ODD_ROWS, (21, text + " more"), (20, text), (22, text.upper())])
+    near_copies = [(21, text + " more"), (20, text), (22, text.upper())]
+    documents = documents_of(spark, ODD_ROWS + near_copies)
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     expected = [None, -7, 1, 4, 5, 6, 8, 9, 10, 20, 2**62]
