@@ -24,7 +24,8 @@ from probelake.workspace import stage
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"
 
 _LONG_GAP = 100_000
-_LENGTHS_PER_BLOCK = 1024
+_LONG_GAPS = regex.compile(rf"(?<!\p{{White_Space}})\p{{White_Space}}{{{_LONG_GAP},}}")
+_LENGTHS_PER_BLOCK = 256
 
 
 def token_counts(documents: DataFrame, ranks_file: str) -> DataFrame:
@@ -129,7 +130,7 @@ def _cut_at_gaps(text: str) -> Iterator[str]:
     """
     start = 0
     if len(text) > _LONG_GAP:
-        for gap in regex.finditer(rf"(?<!\p{{White_Space}})\p{{White_Space}}{{{_LONG_GAP},}}", text):
+        for gap in _LONG_GAPS.finditer(text):
             if gap.end() < len(text):
                 yield text[start : gap.end() - 1]
                 start = gap.end() - 1
