@@ -3,7 +3,8 @@
 Both models add up one effect per factor. The effects are fitted one factor after the other, from
 broad to narrow, and shrunk towards zero, so a rarely seen network inherits its country's level and
 an unseen value adds nothing. Measurements are read once, into sums per combination of features;
-the effects stay tables, whatever their number.
+the effects stay tables, whatever their number. Factors and shrinkage were chosen by fitting on
+March and scoring April, so the months from May on stay unseen.
 """
 
 import math
@@ -48,7 +49,7 @@ def predict_failure(measurements: DataFrame, scored_from: date = SCORED_FROM) ->
     # A step of iterative scaling, which unlike a Newton step cannot overshoot at extreme rates.
     excess_successes = excess(count - failures, count * (1 - probability))
     effect = excess(failures, count * probability) - excess_successes
-    factors = [["country"], ["tor_version"], ["platform"], ["country", "probe_asn"]]
+    factors = [["country"], ["tor_version"], ["country", "probe_asn"]]
     return _fit(cells, base, factors, effect).select(
         *features,
         "attempts",
