@@ -7,6 +7,9 @@ corpus is then segmented only once, and its ids are joined back to all positions
 1. A block of texts becomes a list of its distinct chunks and a code for each position.
 2. The chunks go to the table's shards by their hash, so a frequent word travels once per block.
 3. Each shard segments its distinct chunks and returns their ids to the blocks that asked.
+
+Over more than `MAX_SHARDS`, a block's chunks would scatter into tiny packets. A corpus beyond 32 GB
+therefore gets one such table for every 32 GB, each with the distinct chunks of its own blocks.
 """
 
 import math
@@ -37,7 +40,7 @@ from probelake.llm.packets import pack, pack_texts, texts_from
 from probelake.llm.vocabularies import read_vocabulary
 
 MARKER = "▁"
-MIN_SHARDS = 48
+MIN_SHARDS, MAX_SHARDS = 48, 1024
 ID_TYPE = np.dtype("<u4")
 
 _ENCODED = {"doc_id": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()}
@@ -67,14 +70,15 @@ def encode(
     _check_chunks_are_independent(SentencePieceProcessor(model_proto=model))
     layout = pa.schema(_ENCODED | ({"decoded": pa.string()} if with_decoded else {}))
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(MIN_SHARDS, math.ceil(text_bytes / _TEXT_BYTES_PER_SHARD))
+    all_shards = max(MIN_SHARDS, math.ceil(text_bytes / _TEXT_BYTES_PER_SHARD))
+    tables, shards = math.ceil(all_shards / MAX_SHARDS), min(all_shards, MAX_SHARDS)
 
     def segment_shard(packets: pa.Table) -> pa.Table:
         return pa.table(packet_batch(_segment_asked(model, Inbox(packets))))
 
     def assemble_block(own: pa.Table, answers: pa.Table) -> pa.Table:
         inbox = Inbox(pa.concat_tables([own, answers]))
-        if inbox.part < shards:
+        if inbox.part < tables * shards:
             return layout.empty_table()
         pieces = SentencePieceProcessor(model_proto=model)
         columns = _assemble(pieces, inbox)
@@ -87,7 +91,7 @@ def encode(
     packets = (
         texts_of(documents)
         .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(partial(_cut_blocks, model, shards, block_bytes), PACKETS)
+        .mapInArrow(partial(_cut_blocks, model, tables, shards, block_bytes), PACKETS)
         .groupBy("recipient")
     )
     answers = packets.applyInArrow(segment_shard, PACKETS).groupBy("recipient")
@@ -142,9 +146,12 @@ def _segment(pieces: SentencePieceProcessor, chunks: pa.Array) -> pa.ListArray:
     return pa.array(segmented, pa.list_(pa.int32()))
 
 
-def _cut_blocks(model: bytes, shards: int, block_bytes: int, batches: Batches) -> Batches:
+def _cut_blocks(
+    model: bytes, tables: int, shards: int, block_bytes: int, batches: Batches
+) -> Batches:
     pieces = SentencePieceProcessor(model_proto=model)
-    first_block = shards + (TaskContext.get().partitionId() << 24)
+    task = TaskContext.get().partitionId()
+    first_shard, first_block = task % tables * shards, tables * shards + (task << 24)
     for block, rows in enumerate(text_blocks(batches, block_bytes), first_block):
         chunks, lengths = _cut_chunks(pieces, rows["text"])
         codes, distinct = code_by_frequency(chunks)
@@ -154,7 +161,7 @@ def _cut_blocks(model: bytes, shards: int, block_bytes: int, batches: Batches) -
         id_is_null = rows["doc_id"].is_null().to_numpy(zero_copy_only=False)
         data = pack(doc_ids, id_is_null, lengths, codes, shard_of)
         asks = (
-            Packet("chunks", shard, block, pack_texts(distinct.take(own)))
+            Packet("chunks", first_shard + shard, block, pack_texts(distinct.take(own)))
             for shard, own in group_positions(shard_of)
         )
         yield packet_batch([Packet("codes", block, block, data), *asks])

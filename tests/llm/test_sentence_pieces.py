@@ -29,7 +29,9 @@ def test_digests_of_ids_and_decoded_texts(spark, corpus, library):
     assert_same_rows(sentence_piece_digests(spark, corpus), expected)
 
 
-def test_runs_of_spaces_and_markers_over_many_blocks(spark, library):
+@pytest.mark.parametrize("max_shards", [1024, 20])
+def test_runs_of_spaces_and_markers_over_many_blocks(spark, library, monkeypatch, max_shards):
+    monkeypatch.setattr("probelake.llm.sentence_pieces.MAX_SHARDS", max_shards)
     draw = random.Random(5)
     bits = [" ", " ", " " * 17, "▁", "\n", "\t", "the", "re", "12", "😀", "𓀀", "</s>", "﻿", "\0"]
     texts = ["".join(draw.choices(bits, k=draw.randrange(9))) for _ in range(3000)]
