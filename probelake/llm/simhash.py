@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -43,6 +43,9 @@ _TEXT_BYTES = 1 << 20
 _BUCKET_ENTRIES = 1 << 16
 _TALLIES = 1 << 21
 
+# A shard is named by a mask of some byte positions, and by its fingerprints' bytes there.
+_SHARD = ["mask", "shard"]
+
 _BITS_OF_BYTE = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.float64)
 
 
@@ -104,8 +107,9 @@ def drop_near_duplicates(
 def link_fingerprints(prints: DataFrame, max_distance: int, block_size: int = 1024) -> DataFrame:
     """Edges `(a, b)` that connect exactly the values of `fingerprint` that links connect.
 
-    Each task returns a spanning forest of the links it finds, not the links themselves. A shard
-    with more than two blocks of `block_size` fingerprints is searched one pair of blocks at a time.
+    Each task returns a spanning forest of the links it finds, not the links themselves. A large
+    group of near copies crowds its shards. Those are first searched in blocks of `block_size`, at
+    linear cost, which connects most of the group. Only what stays outside then meets all the rest.
     """
     if not 0 <= max_distance < POSITIONS:
         raise ValueError(f"max_distance must be from 0 to {POSITIONS - 1}")
@@ -129,10 +133,21 @@ def link_fingerprints(prints: DataFrame, max_distance: int, block_size: int = 10
         linked = nodes[roots] != nodes
         return pa.table({"a": nodes[linked], "b": nodes[roots[linked]]})
 
+    def search(cells: DataFrame) -> DataFrame:
+        bucket = F.pmod("cell", buckets).alias("bucket")
+        by_bucket = cells.select("cell", "mask", "fingerprint", bucket).groupBy("bucket")
+        return by_bucket.applyInArrow(link_bucket, "a long, b long")
+
     buckets = max(4 * shuffle_partitions(prints), count * len(masks) // _BUCKET_ENTRIES)
-    cells = _split_crowded_shards(entries, block_size)
-    by_bucket = cells.withColumn("bucket", F.pmod("cell", buckets)).groupBy("bucket")
-    return by_bucket.applyInArrow(link_bucket, "a long, b long")
+    sizes = entries.groupBy(*_SHARD).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    crowded = stage(sizes.where(F.col("blocks") > 1), "crowded-shards")
+    block = F.xxhash64(*_SHARD, _dealt_into(F.col("blocks")))
+    edges = search(entries.join(crowded, _SHARD, "left").withColumn("cell", block))
+    if crowded.isEmpty():
+        return edges
+    components = stage(connected_components(edges).toDF("fingerprint", "component"), "components")
+    members = entries.join(crowded, _SHARD, "left_semi").join(components, "fingerprint", "left")
+    return search(_meet_outsiders(members, block_size)).union(components)
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,18 +174,29 @@ def _majority_bits(hashes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1, bitorder="little").view("<i8").ravel()
 
 
-def _split_crowded_shards(entries: DataFrame, block_size: int) -> DataFrame:
-    """`(cell, mask, fingerprint)`: any two entries of a shard share a cell of bounded size."""
-    sizes = entries.groupBy("mask", "shard").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    crowded = stage(sizes.where(F.col("blocks") > 2), "crowded-shards")
-    blocks = F.coalesce("blocks", F.lit(2))
-    own = F.pmod(F.xxhash64("fingerprint"), blocks)
-    other = (own + F.col("step")) % blocks
-    cell = F.xxhash64("mask", "shard", F.least(own, other), F.greatest(own, other))
+def _dealt_into(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("mask", "fingerprint"), blocks)
+
+
+def _meet_outsiders(members: DataFrame, block_size: int) -> DataFrame:
+    """Give any two members of a shard a common `cell`, unless both are in its main component.
+
+    A cell is a pair of blocks. The outsiders fill the first blocks and the main component the rest.
+    """
+    members = members.withColumn("component", F.coalesce("component", "fingerprint"))
+    sizes = members.groupBy(*_SHARD, "component").count()
+    shards = sizes.groupBy(*_SHARD).agg(
+        F.max(F.struct("count", "component"))["component"].alias("main"),
+        F.ceil(F.max("count") / block_size).alias("inner"),
+        F.ceil((F.sum("count") - F.max("count")) / block_size).alias("outer"),
+    )
+    inner, outer, inside = F.col("inner"), F.col("outer"), F.col("component") == F.col("main")
+    own = F.when(inside, outer + _dealt_into(inner)).otherwise(_dealt_into(outer))
+    partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
     return (
-        entries.join(crowded, ["mask", "shard"], "left")
-        .withColumn("step", F.explode(F.sequence(F.lit(1), blocks - 1)))
-        .select(cell.alias("cell"), "mask", "fingerprint")
+        members.join(stage(shards.where(outer > 0), "open-shards"), _SHARD)
+        .withColumn("other", F.explode(partners))
+        .withColumn("cell", F.xxhash64(*_SHARD, F.least(own, "other"), F.greatest(own, "other")))
     )
 
 
