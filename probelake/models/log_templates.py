@@ -1,12 +1,19 @@
-"""Learning the recurring messages in client logs without knowing any of them beforehand."""
+"""Learning the recurring messages in client logs without knowing any of them beforehand.
+
+A template is a message with `<*>` for its variable words. Words with a digit are variable from the
+start. Messages that are equal but for one word, or but for their two or three rarest, form a
+family. A family with enough members becomes one template, and that is repeated until none is left.
+Members meet by a digest of what they share, so messages are never compared in pairs.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probelake.functions.times import CLOCK_PATTERN
+from probelake.functions.times import CLOCK_PATTERN, utc_date
 from probelake.operators.attempts import runs_of
+from probelake.operators.flat import name_country
 from probelake.operators.joins import with_group_values
-from probelake.workspace import checkpoint
+from probelake.workspace import stage
 
 WILDCARD = "<*>"
 FRAGMENT = "<fragment>"
@@ -19,93 +26,94 @@ _NEXT_WORD_WITH_DIGIT = r"\G((?:[^\s\d]*+\s++)*+)[^\s\d]*+\d\S*+"
 def mine_log_templates(measurements: DataFrame, min_variants: int = 4) -> DataFrame:
     """Count the message templates in the logs of failed direct attempts, per country.
 
-    A template is a message with `<*>` for its variable words. Each row has the number of lines,
-    and the first and last upload day that had one, which is what reveals a new kind of failure.
-    A line that has lost its leading time was cut, and counts under the template `<fragment>`.
+    Each row has the number of lines, and the first and last upload day that had one, which is what
+    reveals a new kind of failure. A line that has lost its leading time was cut, and counts under
+    the template `<fragment>`.
     """
     line = F.col("line")
     message = F.when(line.rlike(_LEADING_TIME), F.regexp_replace(line, _LEADING_TIME, ""))
-    message = message.otherwise(FRAGMENT)
-    shape = F.regexp_replace(message, _NEXT_WORD_WITH_DIGIT, f"$1{WILDCARD}").alias("shape")
-    shapes = checkpoint(
+    lines = (
         runs_of(measurements)
         .where(~F.col("success"))
         .select("country", "bucket_date", F.explode(F.split("tor_log", "\n")).alias("line"))
         .where(line.rlike(r"\S"))
-        .groupBy("country", shape)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.min("bucket_date").alias("first_date"),
-            F.max("bucket_date").alias("last_date"),
-        )
     )
-    return (
-        with_templates(shapes, min_variants)
-        .groupBy("country", "template")
-        .agg(
+    return _count_templates(lines, message.otherwise(FRAGMENT), F.col("bucket_date"), min_variants)
+
+
+def mine_client_log_templates(client_logs: DataFrame, min_variants: int = 4) -> DataFrame:
+    """The same for the verbose logs of failed start attempts; a line sent twice counts once."""
+    failed = name_country(client_logs).where(~F.col("success") & F.col("message").rlike(r"\S"))
+    lines = failed.dropDuplicates(["attempt_id", "line_no"])
+    return _count_templates(lines, F.col("message"), utc_date(F.col("logged_at")), min_variants)
+
+
+def _count_templates(
+    lines: DataFrame, message: Column, day: Column, min_variants: int
+) -> DataFrame:
+    def tally(rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy("country", "words").agg(
             F.sum("line_count").alias("line_count"),
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
         )
-    )
+        return stage(sums.withColumn("digest", _xor(F.transform("words", _mark))), "log-templates")
 
+    def blanked(word: Column, place: Column) -> Column:
+        return F.when(F.array_contains("places", place), WILDCARD).otherwise(word)
 
-def with_templates(rows: DataFrame, min_variants: int) -> DataFrame:
-    """Add the `template` of each row's `shape`, a message whose numbers are already masked.
-
-    A word's support is the number of distinct shapes of the same length that have it in the same
-    place. The fixed words of a message recur in all its variants and a variable word does not, so
-    a word is variable if the shape's median word has at least `min_variants` times its support.
-    The place is then variable for the whole family: all messages that differ only there. Shapes are
-    never compared in pairs.
-    """
-    rows = rows.withColumn("shape_id", F.unhex(F.sha2("shape", 256)))
-    words = (
-        rows.select("shape_id", F.regexp_extract_all("shape", F.lit(r"\S+"), 0).alias("words"))
-        .distinct()
-        .withColumn("length", F.size("words"))
-        .select("shape_id", "length", F.posexplode("words").alias("place", "word"))
+    shape = F.regexp_replace(message, _NEXT_WORD_WITH_DIGIT, f"$1{WILDCARD}")
+    words = F.regexp_extract_all(shape, F.lit(r"\S+"), 0)
+    single = {"words": words, "line_count": F.lit(1), "first_date": day, "last_date": day}
+    counts = tally(lines.withColumns(single))
+    while not (moves := stage(_variable_places(counts, min_variants), "families")).isEmpty():
+        moved = counts.join(moves, "digest", "left")
+        counts = tally(moved.withColumn("words", F.transform("words", blanked)))
+    template = F.array_join("words", " ").alias("template")
+    return counts.select("country", template, "line_count", "first_date", "last_date")
+
+
+def _variable_places(counts: DataFrame, min_variants: int) -> DataFrame:
+    """`(digest, places)` for each template in a family of enough members; the largest wins."""
+    templates = counts.select("digest", "words").distinct()
+    place, word, ranked = F.col("place"), F.col("word"), F.col("ranked")
+    fixed = templates.select("digest", F.posexplode("words").alias("place", "word"))
+    fixed = with_group_values(
+        fixed.where(word != WILDCARD), ["word"], [F.count("*").alias("support")], spread_by="digest"
     )
-    supported = with_group_values(
-        words, ["length", "place", "word"], [F.count("*").alias("support")], spread_by="shape_id"
+    swap = _mark(word, place).bitwiseXOR(_mark(F.lit(WILDCARD), place)).alias("swap")
+    rarest_first = F.sort_array(F.collect_list(F.struct("support", place, swap))).alias("ranked")
+    several = (F.when(F.size(ranked) > 2 * size, F.slice(ranked, 1, size)) for size in (2, 3))
+    singles = F.transform(ranked, lambda one: F.array(one))
+    blanks = F.concat(singles, F.array_compact(F.array(*several)))
+    members = (
+        fixed.groupBy("digest")
+        .agg(rarest_first)
+        .select("digest", F.explode(blanks).alias("blank"))
+        .select(
+            "digest",
+            F.col("digest").bitwiseXOR(_xor(F.col("blank.swap"))).alias("family"),
+            F.col("blank.place").alias("places"),
+            F.lit(1).alias("votes"),
+        )
     )
-    per_shape = supported.groupBy("shape_id").agg(
-        F.sort_array(F.collect_list(F.struct("place", "word", "support"))).alias("words"),
-        F.median("support").alias("usual"),
+    # A family whose template already exists takes in any message that fits it.
+    heads = templates.select("digest", "digest", F.lit(None), F.lit(min_variants))
+    sized = with_group_values(
+        stage(members.union(heads), "family-members"),
+        keys=["family"],
+        aggregates=[F.sum("votes").alias("size")],
+        spread_by="digest",
+        having=F.col("size") >= min_variants,
     )
+    best = F.max(F.struct("size", -F.size("places"), "places"))["places"].alias("places")
+    return sized.dropna(subset="places").groupBy("digest").agg(best)
 
-    def mask(item: Column) -> Column:
-        variable = item["support"] * min_variants <= F.col("usual")
-        return F.when(variable, WILDCARD).otherwise(item["word"])
-
-    masked = F.transform("words", mask)
-    varies = (masked != F.col("words.word")).alias("varies")
-    drafts = checkpoint(per_shape.select("shape_id", masked.alias("words"), varies))
-    templates = _settle_families(drafts)
-    return rows.join(templates, "shape_id", "left").fillna("", ["template"]).drop("shape_id")
-
-
-def _settle_families(drafts: DataFrame) -> DataFrame:
-    """`(shape_id, template)`, with a wildcard wherever a varying draft differs only by that."""
-
-    def mark(word: Column, place: Column) -> Column:
-        return F.xxhash64(place, word)
-
-    # A draft's digest is the XOR of its words' marks, so one word is swapped in constant time.
-    start = F.lit(0).cast("bigint")
-    digest = F.aggregate(F.transform("words", mark), start, lambda a, b: a.bitwiseXOR(b))
-    drafts = drafts.withColumn("digest", digest)
-    swap = mark(F.col("word"), F.col("place")).bitwiseXOR(mark(F.lit(WILDCARD), F.col("place")))
-    variable = (
-        drafts.select("shape_id", "digest", F.posexplode("words").alias("place", "word"))
-        .withColumn("digest", F.col("digest").bitwiseXOR(swap))
-        .join(drafts.where("varies").select("digest").distinct(), "digest", "left_semi")
-        .groupBy("shape_id")
-        .agg(F.collect_list("place").alias("places"))
-    )
 
-    def settled(word: Column, place: Column) -> Column:
-        return F.when(F.array_contains("places", place), WILDCARD).otherwise(word)
+def _mark(word: Column, place: Column) -> Column:
+    """A template's digest is the XOR of these, so one word is swapped in constant time."""
+    return F.xxhash64(place, word)
+
 
-    template = F.array_join(F.transform("words", settled), " ").alias("template")
-    return drafts.join(variable, "shape_id", "left").select("shape_id", template)
+def _xor(marks: Column) -> Column:
+    return F.aggregate(marks, F.lit(0).cast("bigint"), lambda some, more: some.bitwiseXOR(more))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from probelake.analytics import sketches
 from probelake.models import change_points, effects, failure_clusters, forecasts, log_templates
-from probelake.sources.tables import read_measurements
+from probelake.sources.tables import read_measurements, read_table
 from probelake.workspace import new_folder
 
 
@@ -52,3 +52,8 @@ def cluster_network_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mine_log_templates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The recurring messages in failed attempts' logs, counted per country."""
     return log_templates.mine_log_templates(read_measurements(spark, sf_dir))
+
+
+def mine_client_log_templates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The recurring messages in the verbose logs of failed start attempts, counted per country."""
+    return log_templates.mine_client_log_templates(read_table(spark, sf_dir, "client_logs"))

@@ -31,6 +31,16 @@ SCHEMAS = {
             "etag": _TEXT,
         }
     ),
+    "client_logs": pa.schema(
+        {
+            "attempt_id": _WHOLE,
+            "line_no": _WHOLE,
+            "success": pa.bool_(),
+            "message": _TEXT,
+            "probe_cc": _TEXT,
+            "logged_at": _TIME,
+        }
+    ),
     "scan_configs": pa.schema(
         {
             "config_id": _WHOLE,

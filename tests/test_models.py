@@ -13,7 +13,7 @@ from probelake.models import forecasts
 from probelake.models.change_points import success_change_points
 from probelake.models.effects import runtime_effects
 from probelake.models.failure_clusters import cluster_network_failures
-from probelake.models.log_templates import mine_log_templates
+from probelake.models.log_templates import mine_client_log_templates, mine_log_templates
 from probelake.queries import estimates
 from probelake.queries.sql_parts import ATTEMPTS, DIRECT_RUNS
 from probelake.sources.tables import read_measurements
@@ -231,3 +231,18 @@ def test_planted_log_templates_are_recovered_with_their_counts(spark):
         found["country", "template", "line_count", "first_date", "last_date"],
         [(*group, *values) for group, values in expected.items()],
     )
+
+
+def test_plain_words_that_vary_together_in_verbose_logs(spark):
+    # The messages are made up for this test.
+    draw, states = random.Random(12), ["idle", "ready", "asleep", "banned", "opening"]
+    names = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(200)]
+    messages = [f"[warn] relay {n} went from {' to '.join(draw.sample(states, 2))}" for n in names]
+    messages += ["[warn] relay list went  missing", "[warn] relay list went stale", None, " "] * 5
+    rows = [(1, line_no, False, message) for line_no, message in enumerate(messages)]
+    logs = frame(spark, "client_logs", [*rows, *rows[:9], (2, 0, True, "[notice] all is well")])
+    assert rows_of(mine_client_log_templates(logs)["template", "line_count"]) == [
+        ("[warn] relay <*> went from <*> to <*>", 200),
+        ("[warn] relay list went missing", 5),
+        ("[warn] relay list went stale", 5),
+    ]
