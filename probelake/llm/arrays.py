@@ -11,6 +11,8 @@ Batches = Iterator[pa.RecordBatch]
 # What a row counts beside its text, so that a run of empty texts is bounded too.
 _ROW_BYTES = 64
 
+_PARTS_PER_BLOCK = 64
+
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into runs `(start, stop)` of at most `limit`; a larger item is a run of its own."""
@@ -51,13 +53,23 @@ def text_runs(texts: pa.Array, limit: int) -> Iterator[slice]:
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Batches:
     """Regroup rows into blocks with about `block_bytes` of `text`, however they were batched."""
-    rest = []
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*rest, batch]) if rest else batch
-        *full, last = text_runs(rows["text"], block_bytes)
-        yield from (rows[run] for run in full)
-        rest = [rows[last]]
-    yield from rest
+    parts, size = [], 0
+    for batch in batches:
+        for run in text_runs(batch["text"], block_bytes // _PARTS_PER_BLOCK):
+            parts.append(batch[run])
+            size += parts[-1]["text"].nbytes + _ROW_BYTES * len(parts[-1])
+            if size >= block_bytes:
+                yield pa.concat_batches(parts)
+                parts, size = [], 0
+                release_memory()
+    if parts:
+        yield pa.concat_batches(parts)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would else keep each task's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -77,7 +77,7 @@ class Chain:
     def label(self, words: pa.Array, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The label probabilities at every position of sequences given as codes into `words`."""
         potentials = _potentials(self.features(words).scores(self.weights))
-        return forward_backward(potentials.take(codes, axis=0), self.transitions, lengths)[0]
+        return Lattice(potentials.take(codes, axis=0), self.transitions, lengths).marginals()
 
     def gradient(
         self, words: pa.Array, labels: np.ndarray, lengths: np.ndarray
@@ -85,47 +85,54 @@ class Chain:
         """The gradient of the sequences' log likelihood, for the weights and the transitions."""
         features = self.features(words)
         potentials = _potentials(features.scores(self.weights))
-        marginals, expected = forward_backward(potentials, self.transitions, lengths)
+        lattice = Lattice(potentials, self.transitions, lengths)
         truth = np.eye(len(self.transitions), dtype=np.float32)[labels]
         later = ranges(offsets_of(lengths)[:-1] + 1, lengths - 1)
-        return features.sums(truth - marginals), truth[later - 1].T @ truth[later] - expected
+        observed = truth[later - 1].T @ truth[later]
+        return features.sums(truth - lattice.marginals()), observed - lattice.expected_transitions()
 
 
-def forward_backward(
-    potentials: np.ndarray, transitions: np.ndarray, lengths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The label probabilities at each position, and the expected number of each transition.
+class Lattice:
+    """The forward and backward sums of sequences whose potentials lie end to end.
 
-    The sequences lie end to end. They are rearranged by position, longest first, so that one matrix
-    product advances all sequences that are still running.
+    They are rearranged by position, longest sequence first, so that one matrix product advances all
+    sequences that are still running.
     """
-    longest_first = np.argsort(-lengths, kind="stable")
-    running = len(lengths) - np.bincount(lengths).cumsum()[:-1]
-    steps, lanes = offsets_of(running), ranges(np.zeros_like(running), running)
-    positions = offsets_of(lengths)[longest_first][lanes]
-    positions += np.repeat(np.arange(len(running)), running)
-    moves = np.exp(transitions - transitions.max()).astype(potentials.dtype)
-    ones = np.ones_like(moves)
-
-    # From the second position on: where the previous one starts, and where this one lies.
-    spans = list(zip(steps[:-2].tolist(), steps[1:-1].tolist(), steps[2:].tolist()))
-    evidence = potentials.take(positions, axis=0)
-    forward, backward = evidence.copy(), np.ones_like(evidence)
-    for before, start, stop in spans:
-        reached = forward[before : before + stop - start].dot(moves) * evidence[start:stop]
-        np.divide(reached, reached.dot(ones), out=forward[start:stop])
-    for before, start, stop in reversed(spans):
-        ahead = (evidence[start:stop] * backward[start:stop]).dot(moves.T)
-        np.divide(ahead, ahead.dot(ones), out=backward[before : before + stop - start])
-
-    second = steps[min(1, len(running))]
-    left = forward.take(ranges(steps[:-2], running[1:]), axis=0)
-    right = evidence[second:] * backward[second:]
-    right /= (left.dot(moves) * right).dot(ones)
-    forward *= backward
-    marginals = np.empty_like(forward)
-    marginals[positions] = forward / forward.dot(ones)
-    return marginals, left.T.dot(right) * moves
+
+    def __init__(self, potentials: np.ndarray, transitions: np.ndarray, lengths: np.ndarray):
+        self._running = running = len(lengths) - np.bincount(lengths).cumsum()[:-1]
+        self._steps = steps = offsets_of(running)
+        starts = offsets_of(lengths)[np.argsort(-lengths, kind="stable")]
+        self._positions = starts[ranges(np.zeros_like(running), running)]
+        self._positions += np.repeat(np.arange(len(running)), running)
+        self._moves = moves = np.exp(transitions - transitions.max()).astype(potentials.dtype)
+        self._ones = ones = np.ones_like(moves)
+        self._evidence = evidence = potentials.take(self._positions, axis=0)
+        self._forward, self._backward = forward, backward = evidence.copy(), np.ones_like(evidence)
+
+        # From the second position on: where the previous one starts, and where this one lies.
+        spans = steps[:-2], steps[1:-1], steps[2:]
+        for before, start, stop in zip(*(bounds.data for bounds in spans)):
+            reached = forward[before : before + stop - start].dot(moves) * evidence[start:stop]
+            np.divide(reached, reached.dot(ones), out=forward[start:stop])
+        for before, start, stop in zip(*(reversed(bounds.data) for bounds in spans)):
+            ahead = (evidence[start:stop] * backward[start:stop]).dot(moves.T)
+            np.divide(ahead, ahead.dot(ones), out=backward[before : before + stop - start])
+
+    def marginals(self) -> np.ndarray:
+        """The probability of each label at each position, in the order of the potentials."""
+        marginals = np.empty_like(self._forward)
+        marginals[self._positions] = self._forward * self._backward
+        marginals /= marginals.dot(self._ones)
+        return marginals
+
+    def expected_transitions(self) -> np.ndarray:
+        """How often each label is expected to be followed by each other one."""
+        later = slice(self._running[:1].sum(), None)
+        left = self._forward.take(ranges(self._steps[:-2], self._running[1:]), axis=0)
+        right = self._evidence[later] * self._backward[later]
+        right /= (left.dot(self._moves) * right).dot(self._ones)
+        return left.T.dot(right) * self._moves
 
 
 def _first_bytes(count: int | np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probelake.llm.arrays import Batches, group_positions
+from probelake.llm.arrays import Batches, group_positions, release_memory
 from probelake.llm.packets import pack, unpack
 from probelake.sources.folders import Folder
 from probelake.workspace import new_folder
@@ -46,6 +46,7 @@ class Inbox:
     """The packets of one part, by kind and in the order of their senders."""
 
     def __init__(self, packets: pa.Table | pa.RecordBatch):
+        release_memory()
         self.part: int = packets["recipient"][0].as_py()
         self._packets = defaultdict(list)
         for packet in sorted(packets.to_pylist(), key=lambda packet: packet["sender"]):

@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from probelake.llm.arrays import byte_lengths, lists_of, offsets_of, ranges, split_words, text_runs
+from probelake.llm.arrays import (
+    byte_lengths,
+    lists_of,
+    offsets_of,
+    ranges,
+    release_memory,
+    split_words,
+    text_runs,
+)
 from probelake.llm.crf import FEATURE_BITS, Chain
 from probelake.llm.frames import whole_text
 
@@ -28,7 +36,7 @@ _LEARNING_RATE, _TRANSITION_RATE = 0.1, 0.5
 _LEXICON_COUNT, _LEXICON_SHARE = 5, 0.8
 
 # How much text a task labels at once, times the number of languages.
-_LABELLING_BYTES = 24 << 20
+_LABELLING_BYTES = 16 << 20
 
 _SPAN = pa.struct({"lang": pa.string(), "first_word": pa.int64(), "words": pa.int64()})
 _VERDICT = pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)})
@@ -60,6 +68,7 @@ class LanguageIdentifier:
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         words, codes, lengths = _letter_words(texts)
+        release_memory()
         if not (len(codes) and self.languages):
             return pa.array([(UNDETERMINED, 0.0, [])] * len(texts), _VERDICT)
         names = pa.array([*self.languages, UNDETERMINED])

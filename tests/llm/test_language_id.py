@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from probelake.llm.crf import forward_backward
+from probelake.llm.crf import Lattice
 from probelake.llm.language_id import fit_identifier, keep_identified
 from probelake.llm.queries import predicted_languages
 from tests.comparing import rows_of
@@ -80,5 +80,6 @@ def test_forward_backward_equals_summing_over_all_labellings():
         for path, weight in zip(paths, weights / weights.sum()):
             marginals[own, path] += weight
             np.add.at(moves, (path[:-1], path[1:]), weight)
-    found = forward_backward(potentials, transitions, lengths)
-    assert found[0] == pytest.approx(marginals) and found[1] == pytest.approx(moves)
+    lattice = Lattice(potentials, transitions, lengths)
+    assert lattice.marginals() == pytest.approx(marginals)
+    assert lattice.expected_transitions() == pytest.approx(moves)
