@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -144,25 +144,23 @@ def keep_identified(
 
 def _sample(labelled: DataFrame, sample_rows: int, excerpt_chars: int, seed: int) -> pa.Table:
     rows = labelled.select(F.col("lang").cast("string"), whole_text()).dropna(subset="lang")
-    quota = max(1, sample_rows // max(1, rows.select("lang").distinct().count()))
-    start = 1 + F.pmod("draw", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
-    excerpts = (
-        rows.where(F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-        .select("lang", "draw", F.substring("text", start, excerpt_chars).alias("excerpt"))
-    )
-    # A language is cut into strata with small quotas. Spark applies those before the shuffle, and a
-    # dominant language is spread over tasks.
-    strata = -(-quota // 32)
-    stratum = Window.partitionBy("lang", F.pmod("draw", strata)).orderBy("draw")
+    sizes = rows.groupBy("lang").count().take(sample_rows + 1)
+    if len(sizes) > sample_rows:
+        raise ValueError("there are more languages than sample_rows")
+    size_of = F.create_map(*(F.lit(value) for row in sizes for value in row))
+    # A language's tickets lie evenly between 0 and its size, so all have as many below any bound.
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11)
+    ticket = draw / 2**53 * size_of.cast("map<string, long>")[F.col("lang")]
+    start = 1 + draw % F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
     return (
-        excerpts.withColumn("place", F.row_number().over(stratum))
-        .where(F.col("place") <= quota // strata)
+        rows.withColumn("ticket", ticket)
+        .where((F.col("ticket") < sample_rows) & F.col("text").rlike(r"\p{L}"))
+        .select("lang", "ticket", F.substring("text", start, excerpt_chars).alias("excerpt"))
         .distinct()
-        .orderBy("place", "draw", "lang")
+        .orderBy("ticket", "lang")
         .limit(sample_rows)
         .toArrow()
-        .sort_by([("lang", "ascending"), ("draw", "ascending")])
+        .sort_by([("lang", "ascending"), ("ticket", "ascending")])
     )
 
 
