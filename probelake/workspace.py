@@ -63,11 +63,9 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def private_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
     """A copy of the session with further `settings`, which no other query sees."""
-    private = spark.newSession()
-    inherited = private.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
-            private.conf.set(key, value)
+    private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        private.conf.set(key, value)
     return private
 
 
