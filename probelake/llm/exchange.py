@@ -46,6 +46,7 @@ class Inbox:
     """The packets of one part, by kind and in the order of their senders."""
 
     def __init__(self, packets: pa.Table | pa.RecordBatch):
+        # Opening an inbox starts a new part, so all that the last one used is free by now.
         release_memory()
         self.part: int = packets["recipient"][0].as_py()
         self._packets = defaultdict(list)

@@ -137,9 +137,8 @@ def fit_identifier(
 def keep_identified(
     documents: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.5
 ) -> DataFrame:
-    """The whole rows in which one learned language has at least `min_score` of the words."""
-    score = identifier.identify(F.col("text"))["score"]
-    return documents.where(score > 0 if min_score <= 0 else score >= min_score)
+    """The whole rows in which one learned language has more than `min_score` of the words."""
+    return documents.where(identifier.identify(F.col("text"))["score"] > min_score)
 
 
 def _sample(labelled: DataFrame, sample_rows: int, excerpt_chars: int, seed: int) -> pa.Table:

@@ -111,7 +111,7 @@ def score_documents(
     smoothing: float = 0.1,
     block_bytes: int = 16 << 20,
 ) -> DataFrame:
-    """Learn from the rows that are not `held_out` and score every row.
+    """Learn from the rows that are not `held_out`, such as a trusted corpus, and score every row.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token. Words
     are told apart by a 64-bit hash. Beside `doc_id` and `held_out`, each row gets:

@@ -49,6 +49,11 @@ def test_seed_spans(spark, corpus):
     assert_follows_the_rules(spark, corpus)
 
 
+def test_nothing_is_discovered_where_context_says_nothing(spark, sample_tables):
+    found = find_personal_data(spark.read.parquet(f"{sample_tables}/documents.parquet"))
+    assert {span.seed for row in found.collect() for span in row.spans} == {True}
+
+
 def test_seeds_that_touch_overlap_or_fail_their_checks(spark, tmp_path):
     draw = random.Random(2)
     bits = ["a@b.c", "_", "@", ".", "1.2", "0255", "256", "4111 1111", "-", " ", "+1", "("]
