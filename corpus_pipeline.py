@@ -21,7 +21,7 @@ from probelake.workspace import stage
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts of which at least half is in one of the languages that `lang` has taught.
+    """Keep the texts of which over half is in one of the languages that `lang` has taught.
 
     Null texts and those without a letter go. A row without a label is judged like any other, and
     repeated rows alike. If no row has a label, no language is known and nothing stays.
