@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelake.operators.joins import SALTS, join_null_safe
+from probelake.schemas import quoted
 
 
 def whole_text() -> Column:
@@ -29,20 +30,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def keep_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of `documents`, with all its columns, for each `doc_id` and `text_hash` chosen."""
-    others = [F.col(f"`{name}`") for name in documents.columns if name != "text"]
+    """One row of `documents`, with all its columns, per `doc_id` and `text_hash` in `chosen`."""
+
+    # As text, the key has the same type on both sides, so the join shares the window's shuffle.
+    def key(of_text: Column | str) -> Column:
+        return F.concat_ws(":", F.col("doc_id").cast("long"), of_text).alias("key")
+
+    others = F.struct(*(quoted(name) for name in documents.columns if name != "text"))
     rows = documents.select(
-        F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash()).alias("key"),
-        F.to_json(F.struct(*others)).alias("others"),
-        F.struct("*").alias("row"),
+        key(text_hash()), F.xxhash64(F.to_json(others)).alias("others"), F.struct("*").alias("row")
     )
     place = F.row_number().over(Window.partitionBy("key").orderBy("others"))
-    return (
-        rows.withColumn("place", place)
-        .where(F.col("place") == 1)
-        .join(chosen.select(F.struct("doc_id", "text_hash").alias("key")), "key", "left_semi")
-        .select("row.*")
-    )
+    firsts = rows.withColumn("place", place).where(F.col("place") == 1)
+    return firsts.join(chosen.select(key("text_hash")), "key").select("row.*")
 
 
 def join_salted(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:

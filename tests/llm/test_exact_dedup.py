@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 
 from probelake.llm import exact_dedup
 from probelake.llm.queries import EXACT_DUPLICATES_SQL, exact_duplicates
-from tests.comparing import assert_matches_sql, rows_of
+from probelake.workspace import tuned
+from tests.comparing import assert_matches_sql, plan_of, rows_of
 from tests.llm.corpora import ODD_ROWS, documents_of, prose, table_of
 
 
@@ -42,3 +43,10 @@ def test_kept_rows_are_whole_and_unchanged(spark):
     copies = {1, 5, 6, 9}
     expected = [row for number, row in enumerate(ODD_ROWS) if number not in copies]
     assert [row[:4] for row in rows_of(kept)] == rows_of(expected)
+
+
+def test_choosing_rows_shuffles_their_texts_once(spark, sample_tables):
+    documents = spark.read.parquet(f"{sample_tables}/documents.parquet")
+    kept = exact_dedup.drop_exact_duplicates(documents)
+    nodes = plan_of(tuned(kept, {"spark.sql.autoBroadcastJoinThreshold": -1})).split("\n\n")[1:]
+    assert sum("Exchange" in node and "row#" in node for node in nodes) == 1
