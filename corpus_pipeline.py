@@ -2,8 +2,12 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the
 last return rows of `docs` unchanged, with any extra columns. An empty table stays empty.
+
+Run it as `spark-submit corpus_pipeline.py TABLES OUTPUT`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from probelake.llm.exact_dedup import drop_exact_duplicates
@@ -70,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in a session that the deployment configures, and save the token ids."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    arguments = parser.parse_args()
+    with SparkSession.builder.appName("corpus pipeline").getOrCreate() as spark:
+        run(spark, arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
