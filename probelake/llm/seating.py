@@ -83,9 +83,9 @@ def _sample_crowded(
         low, high = np.where(too_few, low, middle), np.where(too_few, middle, high)
     (mean, gain), (nearby, nearby_gain) = expansion(low), expansion(low + 1e-3)
     variance = (mean - nearby) / np.maximum(nearby_gain - gain, 1e-15)
-    chance = np.maximum(1 - variance / mean, 1e-3)
-    trials = np.minimum(np.ceil(mean / chance), customers - 1).astype(np.int64)
-    narrow = random.binomial(trials, np.minimum(mean / trials, 1))
-    excess = np.clip(variance / mean - 1, 1e-3, customers)
-    wide = np.minimum(random.poisson(random.gamma(mean / excess, excess)), customers - 1)
-    return 1 + np.where(variance > mean, wide, narrow)
+    excess = variance / mean - 1
+    trials = np.ceil(mean / np.maximum(-excess, 1e-3))
+    narrow = random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    scale = np.clip(excess, 1e-3, customers)
+    wide = random.poisson(random.gamma(mean / scale, scale))
+    return np.minimum(1 + np.where(excess > 0, wide, narrow), customers)
