@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
+# 2^64 over the golden ratio, for multiplicative hashing.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 # What a row counts beside its text, so that a run of empty texts is bounded too.
 _ROW_BYTES = 64
 

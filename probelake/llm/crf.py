@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from probelake.llm.arrays import byte_lengths, offsets_of, ranges
+from probelake.llm.arrays import MIXER, byte_lengths, offsets_of, ranges
 
 FEATURE_BITS = 18
 
@@ -14,9 +14,6 @@ FEATURE_BITS = 18
 _NGRAM_SIZES = (1, 2, 3)
 _AFFIX_SIZES = (1, 2, 3, 4, 6)
 
-# 2^64 over the golden ratio, for multiplicative hashing.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-
 # No word's evidence against a label counts for more than this, which keeps the sums from underflow.
 _MAX_LOG_ODDS = 30.0
 
@@ -69,7 +66,7 @@ class Chain:
         listed = self.lexicon_labels.take(pc.index_in(words, self.lexicon)).fill_null(-1)
         templates = [*ngrams, *prefixes, *suffixes, (listed.to_numpy() + 1).astype(np.uint64)]
         slots = [
-            ((values | np.uint64(number << 56)) * _MIXER >> 64 - FEATURE_BITS).view(np.int64)
+            ((values | np.uint64(number << 56)) * MIXER >> 64 - FEATURE_BITS).view(np.int64)
             for number, values in enumerate(templates)
         ]
         return Features(lengths, np.stack(slots[: len(ngrams)]), np.stack(slots[len(ngrams) :]))

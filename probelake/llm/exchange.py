@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probelake.llm.arrays import Batches, group_positions, release_memory
+from probelake.llm.arrays import Batches, release_memory
 from probelake.llm.packets import pack, unpack
 from probelake.sources.folders import Folder
 from probelake.workspace import new_folder
@@ -61,21 +61,10 @@ class Inbox:
         """The arrays of all packets of a kind, end to end."""
         return [np.concatenate(parts) for parts in zip(*(arrays for _, arrays in self.each(kind)))]
 
-    def answers(self, kind: str, recipients: np.ndarray) -> list[np.ndarray]:
-        """The answers to items that were scattered to `recipients`, back in the items' order."""
-        places = np.empty(len(recipients), np.int64)
-        places[np.argsort(recipients, kind="stable")] = np.arange(len(recipients))
-        return [array[places] for array in self.joined(kind)]
-
     def keep(self, kind: str, *arrays: np.ndarray, version: int = 0) -> Packet:
         """A packet to this part itself."""
         return Packet(kind, self.part, version, pack(*arrays))
 
-    def scatter(self, kind: str, recipients: np.ndarray, *arrays: np.ndarray) -> Iterable[Packet]:
-        """Send each item, which has a value in every array, to its recipient."""
-        for recipient, own in group_positions(recipients):
-            yield Packet(kind, recipient, self.part, pack(*(array[own] for array in arrays)))
-
 
 Step = Callable[[Inbox], Iterable[Packet]]
 

@@ -32,7 +32,6 @@ from xxhash import xxh3_64_intdigest
 from probelake.llm.arrays import (
     Batches,
     code_by_frequency,
-    group_positions,
     offsets_of,
     split_words,
     sum_by,
@@ -50,6 +49,7 @@ from probelake.llm.exchange import (
 )
 from probelake.llm.frames import texts_of
 from probelake.llm.packets import pack
+from probelake.llm.routing import Router
 from probelake.llm.seating import sample_tables
 from probelake.workspace import in_session, private_session
 
@@ -110,6 +110,7 @@ def score_documents(
     model: PitmanYor = PitmanYor(),
     smoothing: float = 0.1,
     block_bytes: int = 16 << 20,
+    max_fan_out: int = 256,
 ) -> DataFrame:
     """Learn from the rows that are not `held_out`, such as a trusted corpus, and score every row.
 
@@ -125,30 +126,35 @@ def score_documents(
     null ids are each learned from and returned. Without training rows all scores are 0. An empty
     table gives no rows, and other columns are ignored. Reruns agree.
 
-    A task needs about twenty times `block_bytes` of memory. Larger blocks make fewer packets, so
-    raise it for corpora beyond some hundred gigabytes.
+    A task needs about twenty times `block_bytes` of memory, whatever the size of the corpus, and
+    writes to at most about `max_fan_out` other parts.
     """
     spark = documents.sparkSession
     texts = texts_of(documents, F.coalesce(held_out, F.lit(True)).alias("held_out"))
     texts = in_session(texts, private_session(spark, _DROP_SHUFFLES))
     tokenized = StoredPackets(texts.mapInArrow(partial(_tokenize, block_bytes), PACKETS))
-    blocks = tokenized.of("tokens")
-    shards = max(MIN_SHARDS, math.ceil(tokenized.totals("tokens", 1)[0] / block_bytes))
-
-    counts = for_each_packet(blocks, partial(_send_pairs, shards))
-    seated = pairs = StoredPackets(deliver([counts], partial(_count_pairs, model, shards)))
-    tallies = pairs.of("lone", "seated")
-    root = words = StoredPackets(deliver([tallies], partial(_count_words, model)))
+    blocks, (block_count, text_bytes) = tokenized.of("tokens"), tokenized.totals("tokens", 2)
+    shards = max(MIN_SHARDS, math.ceil(text_bytes / block_bytes))
+    router = Router(max(shards, block_count), max_fan_out, shared={"pairs": 2})
+    steps = _Steps(model, shards, router)
+
+    def sent(stored: StoredPackets, kind: str) -> DataFrame:
+        return router.arrived(stored.of(kind), kind)
+
+    counts = router.arrived(for_each_packet(blocks, steps.send_pairs), "pairs")
+    seated = pairs = StoredPackets(deliver([counts], steps.count_pairs))
+    tallies = [sent(pairs, "lone"), sent(pairs, "seated")]
+    root = words = StoredPackets(deliver(tallies, steps.count_words))
     pairs.discard("lone", "seated")
     totals = Root(*root.totals("root", len(Root._fields)))
 
     pair_samples, word_samples, root_samples = [], [], []
     for sweep in range(model.burn_in + model.samples):
-        known = [pairs.of("dishes"), seated.of("tables"), root.of("parents")]
-        seated = StoredPackets(deliver(known, partial(_reseat_pairs, model, shards, sweep, totals)))
+        known = [pairs.of("dishes"), seated.of("tables"), sent(root, "parents")]
+        seated = StoredPackets(deliver(known, partial(steps.reseat_pairs, sweep, totals)))
         root.discard("parents")
-        known = [words.of("words"), root.of("root"), seated.of("seated")]
-        root = StoredPackets(deliver(known, partial(_reseat_root, model, sweep, totals)))
+        known = [words.of("words"), root.of("root"), sent(seated, "seated")]
+        root = StoredPackets(deliver(known, partial(steps.reseat_root, sweep, totals)))
         seated.discard("seated")
         totals = Root(*root.totals("root", len(Root._fields)))
         if sweep >= model.burn_in:
@@ -156,12 +162,11 @@ def score_documents(
             word_samples.append(root.of("root"))
             root_samples.append(totals)
 
-    asked = for_each_packet(blocks, partial(_ask_words, shards))
-    answers = [
-        deliver([pairs.of("dishes", "askers"), *pair_samples], _answer_pairs),
-        deliver([words.of("words"), asked, *word_samples], _answer_words),
-    ]
-    score = partial(_score_block, model, shards, root_samples, smoothing)
+    asked = router.arrived(for_each_packet(blocks, steps.ask_words), "asked")
+    of_pairs = deliver([pairs.of("dishes", "askers"), *pair_samples], steps.answer_pairs)
+    of_words = deliver([words.of("words"), asked, *word_samples], steps.answer_words)
+    answers = [router.arrived(of_pairs, "pair-answers"), router.arrived(of_words, "word-answers")]
+    score = partial(steps.score_block, root_samples, smoothing)
     scores = in_session(for_each_part([blocks, *answers], score, _SCORES), spark)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
@@ -177,9 +182,11 @@ class _Block:
 
     def pairs(self, shards: int) -> tuple[np.ndarray, ...]:
         """The distinct pairs' contexts, words and shards, and the pair that each token ends."""
-        keys = np.roll(self.tokens, 1) * len(self.words) + self.tokens
+        # In the order of their contexts' hashes, which then compress well.
+        by_hash = np.argsort(self.words)
+        keys = np.argsort(by_hash)[np.roll(self.tokens, 1)] * len(self.words) + self.tokens
         keys, pair_of = np.unique(keys, return_inverse=True)
-        context, word = np.divmod(keys, len(self.words))
+        context, word = by_hash[keys // len(self.words)], keys % len(self.words)
         return context, word, (self.words[context] >> 17 ^ self.words[word]) % shards, pair_of
 
 
@@ -197,170 +204,158 @@ def _tokenize(block_bytes: int, batches: Batches) -> Batches:
             np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64).view(np.int64),
             np.insert(codes + 1, lengths.cumsum(), _END),
         )
-        yield packet_batch([Packet("tokens", block, block, data, [rows["text"].nbytes])])
-
-
-def _send_pairs(shards: int, inbox: Inbox) -> Iterator[Packet]:
-    """Each distinct pair with its count in training texts; held-out ones ask with a count of 0."""
-    block = _Block(inbox)
-    context, word, shard_of, pair_of = block.pairs(shards)
-    counts = sum_by(pair_of, np.repeat(~block.held_out, block.lengths))
-    for shard, own in group_positions(shard_of):
-        used, codes = np.unique([context[own], word[own]], return_inverse=True)
-        contexts, words = codes.reshape(2, -1)
-        data = pack(block.words[used], np.diff(contexts, prepend=0), words, counts[own])
-        yield Packet("pairs", shard, inbox.part, data)
-
-
-def _count_pairs(model: PitmanYor, shards: int, inbox: Inbox) -> Iterator[Packet]:
-    """Sum the blocks' counts. A pair seen once has one table for good and leaves the sampler."""
-    hashes = pa.chunked_array([arrays[0] for _, arrays in inbox.each("pairs")]).dictionary_encode()
-    # In the order of their hashes, so that the draws do not depend on how blocks were cut.
-    vocabulary, ranks = np.unique(hashes.chunk(0).dictionary.to_numpy(), return_inverse=True)
-    size = len(vocabulary)
-    blocks, keys, counts = [], [], []
-    for coded, (block, (_, steps, words, own)) in zip(hashes.chunks, inbox.each("pairs")):
-        codes = ranks[coded.indices.to_numpy()]
-        blocks.append(block)
-        keys.append(codes[steps.cumsum()] * size + codes[words])
-        counts.append(own)
-    asked = np.array([len(own) for own in keys])
-    keys, pair_of = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = sum_by(pair_of, np.concatenate(counts))
-    context, word = np.divmod(keys, size)
-
-    lone, repeated = counts == 1, counts > 1
-    tallies = [sum_by(word, counts, size), sum_by(context, lone, size), sum_by(word, lone, size)]
-    yield from inbox.scatter("lone", vocabulary % shards, vocabulary, *tallies)
-    # What each block asked for: 0 for an unseen pair, 1 for a lone one, then the repeated ones.
-    slots = np.where(repeated, 1 + repeated.cumsum(), counts)
-    yield inbox.keep("askers", np.array(blocks), asked, slots[pair_of])
-
-    used, codes = np.unique([context[repeated], word[repeated]], return_inverse=True)
-    dishes = [vocabulary[used], *codes.reshape(2, -1), counts[repeated]]
-    yield inbox.keep("dishes", *dishes)
-    yield from _report_tables(inbox, shards, 0, dishes, _first_tables(dishes[-1], model.discount))
+        yield packet_batch([Packet("tokens", block, block, data, [1, rows["text"].nbytes])])
 
 
 def _first_tables(customers: np.ndarray, discount: float) -> np.ndarray:
     return np.floor(customers**discount).astype(np.int64)
 
 
-def _reseat_pairs(
-    model: PitmanYor, shards: int, sweep: int, root: Root, inbox: Inbox
-) -> Iterator[Packet]:
-    vocabulary, context, word, customers = dishes = inbox.joined("dishes")
-    (tables,) = inbox.joined("tables")
-    if len(tables):
-        opened, served, root_tables = inbox.answers("parents", vocabulary % shards)
-        tables = sample_tables(
-            customers,
-            other_tables=opened[context] - tables,
-            parent=root.predict(model, served, root_tables)[word],
-            discount=model.discount,
-            strength=model.strength,
-            random=np.random.default_rng([model.seed, sweep, inbox.part, 1]),
+@dataclass(frozen=True)
+class _Steps:
+    """What a block or a shard does with its packets in each step."""
+
+    model: PitmanYor
+    shards: int
+    router: Router
+
+    def send_pairs(self, inbox: Inbox) -> Iterator[Packet]:
+        """Each distinct pair with its count in training texts; held-out ones ask with a 0."""
+        block = _Block(inbox)
+        context, word, shard_of, pair_of = block.pairs(self.shards)
+        counts = sum_by(pair_of, np.repeat(~block.held_out, block.lengths))
+        hashes = block.words[context], block.words[word]
+        return self.router.send(inbox, "pairs", shard_of, *hashes, counts)
+
+    def count_pairs(self, inbox: Inbox) -> Iterator[Packet]:
+        """Sum the blocks' counts. A pair seen once has one table for good and is not sampled."""
+        *hashes, counts, blocks = self.router.receive(inbox, "pairs")
+        coded = pa.array(np.concatenate(hashes)).dictionary_encode()
+        # In the order of their hashes, so that the draws do not depend on how blocks were cut.
+        vocabulary, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+        size, (context, word) = len(vocabulary), ranks[coded.indices.to_numpy()].reshape(2, -1)
+        keys, pair_of = np.unique(context * size + word, return_inverse=True)
+        counts, (context, word) = sum_by(pair_of, counts), np.divmod(keys, size)
+
+        lone, repeated = counts == 1, counts > 1
+        tallies = sum_by(word, counts, size), sum_by(context, lone, size), sum_by(word, lone, size)
+        yield from self.router.send(inbox, "lone", vocabulary % self.shards, vocabulary, *tallies)
+        # What each block asked for: 0 for an unseen pair, 1 for a lone one, then the repeated ones.
+        slots = np.where(repeated, 1 + repeated.cumsum(), counts)
+        yield inbox.keep("askers", blocks, slots[pair_of])
+
+        used, codes = np.unique([context[repeated], word[repeated]], return_inverse=True)
+        dishes = [vocabulary[used], *codes.reshape(2, -1), counts[repeated]]
+        yield inbox.keep("dishes", *dishes)
+        tables = _first_tables(counts[repeated], self.model.discount)
+        yield from self._report_tables(inbox, 0, dishes, tables)
+
+    def count_words(self, inbox: Inbox) -> Iterator[Packet]:
+        """Sum each word's count and its lone pairs, and give the root a first seating."""
+        hashes, *tallies, _ = self.router.receive(inbox, "lone")
+        vocabulary, codes = np.unique(hashes, return_inverse=True)
+        words = [vocabulary, *(sum_by(codes, tally) for tally in tallies)]
+        yield inbox.keep("words", *words)
+        seat = partial(_first_tables, discount=self.model.root_discount)
+        yield from self._update_root(inbox, 0, words, seat)
+
+    def reseat_pairs(self, sweep: int, root: Root, inbox: Inbox) -> Iterator[Packet]:
+        """Draw the tables of every repeated pair anew."""
+        vocabulary, context, word, customers = dishes = inbox.joined("dishes")
+        (tables,) = inbox.joined("tables")
+        if len(tables):
+            opened, *in_root = self.router.answers(inbox, "parents", vocabulary % self.shards)
+            tables = sample_tables(
+                customers,
+                other_tables=opened[context] - tables,
+                parent=root.predict(self.model, *in_root)[word],
+                discount=self.model.discount,
+                strength=self.model.strength,
+                random=np.random.default_rng([self.model.seed, sweep, inbox.part, 1]),
+            )
+        return self._report_tables(inbox, sweep, dishes, tables)
+
+    def reseat_root(self, sweep: int, root: Root, inbox: Inbox) -> Iterator[Packet]:
+        """Draw the root's tables of every word anew."""
+        *_, tables = inbox.joined("root")
+        seat = partial(
+            sample_tables,
+            other_tables=root.tables - tables,
+            parent=np.full(len(tables), 1 / (root.words + 1)),
+            discount=self.model.root_discount,
+            strength=self.model.root_strength,
+            random=np.random.default_rng([self.model.seed, sweep, inbox.part, 2]),
         )
-    return _report_tables(inbox, shards, sweep, dishes, tables)
-
-
-def _report_tables(
-    inbox: Inbox, shards: int, sweep: int, dishes: list[np.ndarray], tables: np.ndarray
-) -> Iterator[Packet]:
-    """Tell each word how many tables its restaurant has opened here, and how many serve it."""
-    vocabulary, context, word, _ = dishes
-    opened, served = (sum_by(codes, tables, len(vocabulary)) for codes in (context, word))
-    yield inbox.keep("tables", tables, version=sweep)
-    yield from inbox.scatter("seated", vocabulary % shards, vocabulary, opened, served)
-
-
-def _count_words(model: PitmanYor, inbox: Inbox) -> Iterator[Packet]:
-    hashes, *tallies = inbox.joined("lone")
-    vocabulary, codes = np.unique(hashes, return_inverse=True)
-    words = [vocabulary, *(sum_by(codes, tally) for tally in tallies)]
-    yield inbox.keep("words", *words)
-    yield from _update_root(inbox, 0, words, partial(_first_tables, discount=model.root_discount))
-
-
-def _reseat_root(model: PitmanYor, sweep: int, root: Root, inbox: Inbox) -> Iterator[Packet]:
-    *_, tables = inbox.joined("root")
-    seat = partial(
-        sample_tables,
-        other_tables=root.tables - tables,
-        parent=np.full(len(tables), 1 / (root.words + 1)),
-        discount=model.root_discount,
-        strength=model.root_strength,
-        random=np.random.default_rng([model.seed, sweep, inbox.part, 2]),
-    )
-    return _update_root(inbox, sweep, inbox.joined("words"), seat)
-
-
-def _update_root(
-    inbox: Inbox, sweep: int, words: list[np.ndarray], seat: Callable[[np.ndarray], np.ndarray]
-) -> Iterator[Packet]:
-    """Seat one customer for each table below, and tell the pair shards how their words stand."""
-    vocabulary, counts, opened, served = words
-    senders = {}
-    for shard, (hashes, more_opened, more_served) in inbox.each("seated"):
-        senders[shard] = own = np.searchsorted(vocabulary, hashes)
-        opened[own] += more_opened
-        served[own] += more_served
-    tables = seat(served)
-    totals = Root(counts.sum(), np.count_nonzero(counts), served.sum(), tables.sum())
-    yield inbox.keep("root", opened, served, tables, version=sweep)._replace(totals=list(totals))
-    for shard, own in senders.items():
-        yield Packet("parents", shard, inbox.part, pack(opened[own], served[own], tables[own]))
-
-
-def _ask_words(shards: int, inbox: Inbox) -> Iterator[Packet]:
-    words = _Block(inbox).words
-    return inbox.scatter("asked", words % shards, words)
-
-
-def _answer_pairs(inbox: Inbox) -> Iterator[Packet]:
-    """For each pair that a block has: its customers, and its tables summed over the samples."""
-    samples = [np.concatenate([[0, 1], tables]) for _, (tables,) in inbox.each("tables")]
-    customers, tables = np.concatenate([[0, 1], inbox.joined("dishes")[-1]]), sum(samples)
-    blocks, asked, slots = inbox.joined("askers")
-    for block, own in zip(blocks.tolist(), np.split(slots, asked.cumsum())):
-        yield Packet("pair-answers", block, inbox.part, pack(customers[own], tables[own]))
-
-
-def _answer_words(inbox: Inbox) -> Iterator[Packet]:
-    """For each word that a block has: its count, and its three totals in every sample."""
-    vocabulary, counts, *_ = inbox.joined("words")
-    facts = [counts, *(array for _, arrays in inbox.each("root") for array in arrays)]
-    for block, (hashes,) in inbox.each("asked"):
+        return self._update_root(inbox, sweep, inbox.joined("words"), seat)
+
+    def ask_words(self, inbox: Inbox) -> Iterator[Packet]:
+        """Ask for every word that a block has."""
+        words = _Block(inbox).words
+        return self.router.send(inbox, "asked", words % self.shards, words)
+
+    def answer_pairs(self, inbox: Inbox) -> Iterator[Packet]:
+        """For each pair that a block has: its customers, and its tables summed over the samples."""
+        tables = sum(np.concatenate([[0, 1], sample]) for _, (sample,) in inbox.each("tables"))
+        customers = np.concatenate([[0, 1], inbox.joined("dishes")[-1]])
+        blocks, slots = inbox.joined("askers")
+        return self.router.send(inbox, "pair-answers", blocks, customers[slots], tables[slots])
+
+    def answer_words(self, inbox: Inbox) -> Iterator[Packet]:
+        """For each word that a block has: its count, and its three totals in every sample."""
+        vocabulary, counts, *_ = inbox.joined("words")
+        facts = [counts, *(array for _, arrays in inbox.each("root") for array in arrays)]
+        hashes, blocks = self.router.receive(inbox, "asked")
+        own = np.searchsorted(vocabulary, hashes)
+        return self.router.send(inbox, "word-answers", blocks, *(fact[own] for fact in facts))
+
+    def score_block(self, roots: list[Root], smoothing: float, inbox: Inbox) -> pa.RecordBatch:
+        """Average each pair's probability over the samples, and sum the logarithms by text."""
+        block, model, corpus = _Block(inbox), self.model, roots[0]
+        context, word, shard_of, pair_of = block.pairs(self.shards)
+        customers, tables = self.router.answers(inbox, "pair-answers", shard_of)
+        counts, *facts = self.router.answers(inbox, "word-answers", block.words % self.shards)
+
+        weight = len(roots) * customers - model.discount * tables
+        for root, opened, *in_root in zip(roots, facts[::3], facts[1::3], facts[2::3]):
+            new_table = model.strength + model.discount * opened
+            weight += new_table[context] * root.predict(model, *in_root)[word]
+        # Every token is a context once, so a word's count is also its restaurant's customers.
+        log_chances = np.log10(weight / len(roots) / (model.strength + counts[context]))
+        shares = (counts + smoothing) / (corpus.tokens + smoothing * (corpus.words + 1))
+
+        starts = offsets_of(block.lengths)[:-1]
+        return pa.record_batch(
+            {
+                "doc_id": block.doc_ids,
+                "held_out": block.held_out,
+                "n_tokens": block.lengths,
+                "n_known": np.add.reduceat(np.minimum(counts, 1)[block.tokens], starts),
+                "train_tokens": np.full(len(starts), corpus.tokens),
+                "base_score": np.add.reduceat(np.log10(shares)[block.tokens], starts),
+                "score": np.add.reduceat(log_chances[pair_of], starts),
+            }
+        )
+
+    def _report_tables(
+        self, inbox: Inbox, sweep: int, dishes: list[np.ndarray], tables: np.ndarray
+    ) -> Iterator[Packet]:
+        """Tell each word how many tables its restaurant has opened here, and how many serve it."""
+        vocabulary, context, word, _ = dishes
+        sums = (sum_by(codes, tables, len(vocabulary)) for codes in (context, word))
+        yield inbox.keep("tables", tables, version=sweep)
+        yield from self.router.send(inbox, "seated", vocabulary % self.shards, vocabulary, *sums)
+
+    def _update_root(
+        self, inbox: Inbox, sweep: int, words: list[np.ndarray], seat: Callable
+    ) -> Iterator[Packet]:
+        """Seat a customer for each table below, and tell the pair shards how their words stand."""
+        vocabulary, counts, opened, served = words
+        reports = self.router.receive(inbox, "seated") or np.zeros((4, 0), np.int64)
+        hashes, more_opened, more_served, senders = reports
         own = np.searchsorted(vocabulary, hashes)
-        yield Packet("word-answers", block, inbox.part, pack(*(fact[own] for fact in facts)))
-
-
-def _score_block(
-    model: PitmanYor, shards: int, roots: list[Root], smoothing: float, inbox: Inbox
-) -> pa.RecordBatch:
-    block = _Block(inbox)
-    context, word, shard_of, pair_of = block.pairs(shards)
-    customers, tables = inbox.answers("pair-answers", shard_of)
-    counts, *facts = inbox.answers("word-answers", block.words % shards)
-
-    weight = len(roots) * customers - model.discount * tables
-    for root, opened, served, root_tables in zip(roots, facts[::3], facts[1::3], facts[2::3]):
-        new_table = model.strength + model.discount * opened
-        weight += new_table[context] * root.predict(model, served, root_tables)[word]
-    # Every token is a context once, so a word's count is also its restaurant's customers.
-    log_chances = np.log10(weight / len(roots) / (model.strength + counts[context]))
-    corpus = roots[0]
-    log_shares = np.log10((counts + smoothing) / (corpus.tokens + smoothing * (corpus.words + 1)))
-
-    starts = offsets_of(block.lengths)[:-1]
-    return pa.record_batch(
-        {
-            "doc_id": block.doc_ids,
-            "held_out": block.held_out,
-            "n_tokens": block.lengths,
-            "n_known": np.add.reduceat(np.minimum(counts, 1)[block.tokens], starts),
-            "train_tokens": np.full(len(starts), corpus.tokens),
-            "base_score": np.add.reduceat(log_shares[block.tokens], starts),
-            "score": np.add.reduceat(log_chances[pair_of], starts),
-        }
-    )
+        opened += sum_by(own, more_opened, len(vocabulary))
+        served += sum_by(own, more_served, len(vocabulary))
+        state = opened, served, seat(served)
+        totals = Root(counts.sum(), np.count_nonzero(counts), served.sum(), state[-1].sum())
+        yield inbox.keep("root", *state, version=sweep)._replace(totals=list(totals))
+        yield from self.router.send(inbox, "parents", senders, *(array[own] for array in state))

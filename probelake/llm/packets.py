@@ -12,17 +12,20 @@ import zstandard
 
 from probelake.llm.arrays import byte_lengths, offsets_of
 
-# What precedes each array: its length, and how many bytes of each number are stored.
-_HEADER = "<QB"
+# What precedes each array: its length, how many bytes of each number are stored, whether those are
+# the steps of an ascending array, and if so where it starts.
+_HEADER = "<QB?q"
 
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress arrays of whole numbers, with the bytes of equal significance side by side."""
     stream, parts = zstandard.ZstdCompressor(level=1).compressobj(), []
     for array in arrays:
-        numbers = np.ascontiguousarray(array, "<i8")
+        numbers, first = np.ascontiguousarray(array, "<i8"), 0
+        if ascending := len(numbers) > 0 and (numbers[1:] >= numbers[:-1]).all():
+            numbers, first = np.diff(numbers, prepend=numbers[0]), numbers[0]
         width = (int(numbers.view("<u8").max(initial=0)).bit_length() + 7) // 8
-        parts.append(stream.compress(struct.pack(_HEADER, len(numbers), width)))
+        parts.append(stream.compress(struct.pack(_HEADER, len(numbers), width, ascending, first)))
         for plane in numbers.view(np.uint8).reshape(-1, 8).T[:width]:
             parts.append(stream.compress(plane.tobytes()))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
@@ -34,13 +37,13 @@ def unpack(packet: bytes) -> list[np.ndarray]:
     data = zstandard.ZstdDecompressor().decompressobj().decompress(packet)
     arrays, at = [], 0
     while at < len(data):
-        length, width = struct.unpack_from(_HEADER, data, at)
+        length, width, ascending, first = struct.unpack_from(_HEADER, data, at)
         at += struct.calcsize(_HEADER)
         numbers = np.zeros(length, "<i8")
         for plane in numbers.view(np.uint8).reshape(-1, 8).T[:width]:
             plane[:] = np.frombuffer(data, np.uint8, length, at)
             at += length
-        arrays.append(numbers)
+        arrays.append(first + numbers.cumsum() if ascending else numbers)
     return arrays
 
 

@@ -42,14 +42,15 @@ def test_counts_and_base_scores(spark, corpus):
         assert score < 0 and perplexity == pytest.approx(10 ** (-score / n_tokens))
 
 
-def test_word_order_is_learned_however_the_blocks_are_cut(spark):
+def test_word_order_is_learned_however_blocks_are_cut_and_packets_routed(spark):
     draw = random.Random(3)
     walks = [np.cumsum(draw.choices([1, 2], k=60)) % 25 for _ in range(500)]
     rows = [(n, " ".join(f"w{step}" for step in walk)) for n, walk in enumerate(walks)]
     rows.append((-1, " ".join(reversed(rows[0][1].split()))))
     documents, held_out = documents_of(spark, rows), F.col("doc_id") < 20
 
-    scored = score_documents(documents, held_out, SHORT_CHAIN, block_bytes=20_000).toArrow()
+    small_parts = {"block_bytes": 20_000, "max_fan_out": 4}
+    scored = score_documents(documents, held_out, SHORT_CHAIN, **small_parts).toArrow()
     backwards, *unseen = sorted(scored.to_pylist(), key=lambda row: row["doc_id"])[:21]
     assert all(row["perplexity"] < 2.4 and row["score"] > row["base_score"] for row in unseen)
     assert backwards["score"] < backwards["base_score"]
@@ -89,3 +90,11 @@ def test_sampled_tables_follow_the_posterior_of_seating_one_by_one(customers, ot
     assert 1 <= tables.min() and tables.max() <= customers
     assert tables.mean() == pytest.approx(mean, abs=0.01 + 0.1 * spread)
     assert tables.std() == pytest.approx(spread, abs=0.02, rel=0.15)
+
+
+@pytest.mark.parametrize("discount", [0.05, 0.5, 0.99])
+def test_extreme_dishes_get_possible_numbers_of_tables(discount):
+    extremes = np.meshgrid([0, 1, 600, 10**12], [0, 10**12], [1e-15, 1.0])
+    customers, others, parent = (values.ravel() for values in extremes)
+    tables = sample_tables(customers, others, parent, discount, 0.1, np.random.default_rng(0))
+    assert (np.minimum(customers, 1) <= tables).all() and (tables <= customers).all()
