@@ -16,6 +16,9 @@ from probelake.sources.folders import Folder
 from probelake.sources.partitioned import read_files, spread_for_writing
 from probelake.workspace import no_rows, store
 
+# A reader that opened a table has this many commits to finish before its files may be removed.
+RETAINED_VERSIONS = 10
+
 _COMMITS = "_commits"
 
 
@@ -24,12 +27,17 @@ class Commits:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._latest = max(map(int, filter(str.isdigit, self._folder.names(_COMMITS))), default=0)
+        self._latest = 0
 
     def latest(self) -> int:
         """The number of the last commit. They count from 1, so it is 0 before the first."""
-        while self._folder.exists(f"{_COMMITS}/{self._latest + 1}"):
-            self._latest += 1
+        # Strides double while they land on a commit and then halve, so a long history costs little.
+        stride = 1
+        while stride:
+            if self._folder.exists(f"{_COMMITS}/{self._latest + stride}"):
+                self._latest, stride = self._latest + stride, 2 * stride
+            else:
+                stride //= 2
         return self._latest
 
     def last_note(self) -> dict:
@@ -45,10 +53,10 @@ class Commits:
 class Retirement:
     """Removes the subfolders that this writer made, `retain` commits after it superseded them.
 
-    A reader that opened one has that long to finish. With `retain=None`, nothing is removed.
+    A reader that opened one has that long to finish.
     """
 
-    def __init__(self, folder: Folder, retain: int | None):
+    def __init__(self, folder: Folder, retain: int = RETAINED_VERSIONS):
         self._folder = folder
         self._retain = retain
         self._own: set[str] = set()
@@ -61,7 +69,7 @@ class Retirement:
     def supersede(self, subfolders: Iterable[str]) -> None:
         """Note what the last commit replaced."""
         self._waiting.append(set(subfolders))
-        if self._retain and len(self._waiting) >= self._retain:
+        if len(self._waiting) >= self._retain:
             self.remove(self._waiting.popleft())
 
     def remove(self, subfolders: Iterable[str]) -> None:
@@ -74,10 +82,10 @@ class Retirement:
 class SnapshotTables:
     """Named tables that are replaced together, each time as a new `version=N` folder.
 
-    A long-running writer can `retain` only that many of the versions that it wrote itself.
+    Of the versions that it wrote itself, a writer keeps only the last `retain`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, retain: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, retain: int = RETAINED_VERSIONS):
         self.spark = spark
         self.path = path
         self._commits = Commits(spark, path)

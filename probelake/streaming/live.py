@@ -27,9 +27,6 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A reader that opened a table has this many batches to finish before its version is dropped.
-RETAINED_VERSIONS = 10
-
 # Caches a table until the end of the current batch.
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -80,7 +77,7 @@ def keep_aggregate(aggregate: DataFrame, output: str, every: str | None = None)
     This suits aggregates by day or country, whose size does not depend on the number of rows. Each
     version holds whole totals, so a batch that is replayed after a stop does no harm.
     """
-    tables = SnapshotTables(aggregate.sparkSession, output, RETAINED_VERSIONS)
+    tables = SnapshotTables(aggregate.sparkSession, output)
 
     def refresh(totals: DataFrame, _batch_id: int) -> None:
         tables.replace({_RESULT: totals})
@@ -97,7 +94,7 @@ def keep_changed_groups(
 
     This suits aggregates whose number of groups grows for as long as the stream runs.
     """
-    tables = PartitionedTables(aggregate.sparkSession, output, layout, RETAINED_VERSIONS)
+    tables = PartitionedTables(aggregate.sparkSession, output, layout)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         with held_batch(batch, aggregate.sparkSession) as changed:

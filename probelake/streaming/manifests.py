@@ -10,7 +10,7 @@ from probelake.functions.keys import naming, under
 from probelake.operators.notices import latest_notices
 from probelake.sources.archive import Archive
 from probelake.sources.manifests import VersionedManifests
-from probelake.streaming.live import RETAINED_VERSIONS, STATE_ON_DISK, LiveTable, held_batch, start
+from probelake.streaming.live import STATE_ON_DISK, LiveTable, held_batch, start
 
 # A postfix of this length, like `2020-05-1`, covers ten days.
 POSTFIX_LENGTH = 9
@@ -33,7 +33,7 @@ def keep_manifests(
     """
     selection, key = under(prefix, keep=naming(test_names)), F.col("object_key")
     postfix = F.substring(key, len(root) + 1, POSTFIX_LENGTH).alias("postfix")
-    manifests = VersionedManifests(archive.spark, output, RETAINED_VERSIONS)
+    manifests = VersionedManifests(archive.spark, output)
     if not manifests.is_started():
         manifests.replace(archive.list(selection).select(postfix, key))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from probelake.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, time_slot
 from probelake.operators.attempts import NETWORK, attempts_of, known, runs_of
 from probelake.sources.partitioned_tables import PartitionedTables, day_buckets, hash_buckets
-from probelake.streaming.live import RETAINED_VERSIONS, Keep, LiveTable, fold_batches
+from probelake.streaming.live import Keep, LiveTable, fold_batches
 
 _OPEN_FAILURES = "country string, probe_asn string, time timestamp, failures bigint"
 _STATUS = (
@@ -25,7 +25,7 @@ def keep_sessions(
     the stored sessions near them, which is also how a late row joins two of those.
     """
     spark = measurements.sparkSession
-    tables = PartitionedTables(spark, output, day_buckets("first_time"), RETAINED_VERSIONS)
+    tables = PartitionedTables(spark, output, day_buckets("first_time"))
     time = F.col("measurement_start_time")
     timed = runs_of(measurements, tests=None).where(known("probe_asn", "measurement_start_time"))
     points = timed.select(
@@ -68,7 +68,7 @@ def keep_status(measurements: DataFrame, output: str, every: str | None = None)
     followed; as rows of a table, they need not fit into one task.
     """
     spark = measurements.sparkSession
-    tables = PartitionedTables(spark, output, hash_buckets(*NETWORK), RETAINED_VERSIONS)
+    tables = PartitionedTables(spark, output, hash_buckets(*NETWORK))
     network, time, success = list(NETWORK), F.col("time"), F.col("success")
     attempts = (
         attempts_of(measurements)
