@@ -1,6 +1,6 @@
-"""Records as maps from member names to VARIANT values, for work that has no schema to go by."""
+"""Reading JSON as VARIANT values, for work that has no schema to go by."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, VariantType
 
@@ -15,16 +15,35 @@ _LAST_MEMBER_WINS = {
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
+# For each type, how Spark's names for the VARIANT types that may be read as it begin.
+_READABLE_AS = {
+    "string": "",
+    "boolean": r"\ABOOLEAN",
+    "bigint": r"\ABIGINT",
+    "double": r"\A(BIGINT|DECIMAL|DOUBLE)",
+}
+
 # A VARIANT holds up to 38 digits as a decimal, and any number with an exponent as a double.
 _BEYOND_VARIANT = r"-?(?:[\d.]{39}|[\d.]{19,}+[eE]|[\d.]++[eE][+-]?\d{3})"
 
 
-def member_records(lines: DataFrame) -> DataFrame:
-    """One row per record, as the map `record`. Of members with the same name, the last counts.
+def last_member_wins(lines: DataFrame) -> DataFrame:
+    """`lines` in a private session where the last of an object's members with one name counts.
 
-    The result belongs to a private session with those rules, so store it before handing it on.
+    Store what is computed from them before handing it back to the caller's session.
     """
-    lines = in_session(lines, private_session(lines.sparkSession, _LAST_MEMBER_WINS))
+    return in_session(lines, private_session(lines.sparkSession, _LAST_MEMBER_WINS))
+
+
+def typed_member(value: Column, path: str, kind: str) -> Column:
+    """The member at a dotted `path`, or null if it is of another kind. Any kind reads as text."""
+    member = F.try_variant_get(value, f"$.{path}", "variant")
+    return F.when(F.schema_of_variant(member).rlike(_READABLE_AS[kind]), member.try_cast(kind))
+
+
+def member_records(lines: DataFrame) -> DataFrame:
+    """One row per record, as the map `record`, in the session of `last_member_wins`."""
+    lines = last_member_wins(lines)
     records = lines.select(F.explode(line_records(F.col("line_text"), MEMBERS)).alias("record"))
     return records.select(F.map_concat("record").alias("record"))
 

@@ -160,3 +160,15 @@ def test_a_string_that_holds_the_text_of_an_object_is_no_object(spark):
     assert rows_of(raw_tests.tor_target_outcomes(lines)) == [(None, "a", None, 1, 0, None)]
     assert rows_of(raw_tests.fronted_request_outcomes(lines)) == [(None, None, 1, 1, 0, 0)]
     assert raw_tests.blocked_host_candidates(lines).isEmpty()
+
+
+def test_nested_members_that_repeat_or_have_the_wrong_kind_of_number(spark):
+    targets = '{"a": {"failure": "x", "failure": null, "connect_ms": 12}, "b": {"connect_ms": "9"}}'
+    texts = [
+        f'{{"test_name": "tor", "test_keys": {{"targets": {targets}}}}}',
+        line("meek_fronted_requests_test", test_keys={"requests": [{"response": {"code": 200.0}}]}),
+    ]
+    lines = frame(spark, "archive_lines", [("k", 0, text) for text in texts])
+    checks = [(None, "a", None, 1, 0, 12.0), (None, "b", None, 1, 0, None)]
+    assert rows_of(raw_tests.tor_target_outcomes(lines)) == checks
+    assert rows_of(raw_tests.fronted_request_outcomes(lines)) == [(None, None, 1, 1, 0, 0)]
