@@ -7,8 +7,7 @@ import pytest
 from probelake.plans.loads import MeasurementLoader, load_nested_records, strict_load
 from probelake.plans.retraction import RetractableRecords
 from probelake.plans.warehouse import IntegrityError, MeasurementWarehouse
-from probelake.queries import sql_parts as sql
-from probelake.queries.loads import load_measurement_warehouse
+from probelake.queries.loads import FACT_COUNTS_SQL, load_measurement_warehouse
 from probelake.schemas import NESTED_RECORD
 from tests.building import frame, key, line, measurement, table_archive
 from tests.comparing import assert_matches_sql, rows_of
@@ -73,13 +72,8 @@ def test_a_retraction_rewrites_only_its_partitions_and_survives_stops_and_replay
 
 
 def test_the_warehouse_holds_every_fact_and_one_key_per_member(spark, tables):
-    statement = f"""
-    SELECT if(bucket_date < '2020-05-01', 1, 2) AS load_no, country, probe_asn, software_name,
-        software_version, platform, count(*) AS fact_count,
-        count(*) FILTER (NOT success) AS failures
-    FROM {sql.RUNS} WHERE test_name IN {sql.TARGETS} GROUP BY ALL"""
     summary = load_measurement_warehouse(spark, tables)
-    assert_matches_sql(summary.drop("network_key", "client_key"), statement, tables)
+    assert_matches_sql(summary.drop("network_key", "client_key"), FACT_COUNTS_SQL, tables)
     rows = rows_of(summary)
     for pairs in ({(row[1:3], row[6]) for row in rows}, {(row[3:6], row[7]) for row in rows}):
         assert all(len(set(side)) == len(pairs) for side in zip(*pairs))
