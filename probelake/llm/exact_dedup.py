@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from probelake.llm.arrays import sum_by
+from probelake.llm.arrays import Batches, sum_by
 from probelake.llm.frames import keep_documents, shuffle_partitions, text_hash, whole_text
 from probelake.workspace import stage
 
-# How many of the largest groups are split over buckets. Any other one holds at most this fraction
-# of the rows, and is settled in a single bucket.
+# How many of the largest groups are split over buckets from the start. Any other one holds at most
+# this fraction of the rows, and is split when it overflows its bucket.
 SPLIT_GROUPS = 4096
 
 # White space other than a single space, which needs no replacing.
@@ -31,8 +31,11 @@ _LOOSE_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 _LABELS = ["doc_id", "text_hash", "weight", "salt", "origin"]
 _LABEL_BYTES = 64
 
+# Copies that overflow a bucket are cut into parts of which so many fit into one.
+_PARTS_PER_BUCKET = 8
+
 _VERDICTS = (
-    "doc_id long, text_hash long, weight long, salt int, origin long, content binary, "
+    "doc_id long, text_hash long, weight long, salt long, origin long, content binary, "
     "entry long, keep_id long, group_size long, kept boolean, text_sha256 string"
 )
 
@@ -79,7 +82,8 @@ def exact_duplicate_groups(
     text. An empty table gives no rows, and other columns are ignored.
 
     A bucket's table may take `memory_bytes`, or one text if that is longer. A group of more than
-    `crowd` rows is salted over many buckets, and the parts' first rows are then settled again.
+    `crowd` rows is salted over many buckets, even if its rows share an id, and the parts' first
+    rows are then settled again.
     """
     records = documents.select(
         F.col("doc_id").cast("long"),
@@ -94,13 +98,11 @@ def exact_duplicate_groups(
     crowded = census.where(F.col("rows") > crowd).orderBy(F.desc("rows")).take(SPLIT_GROUPS)
     salt = F.when(
         F.xxhash64("content").isin([group.hash for group in crowded]),
-        1 + F.pmod(F.hash("doc_id"), math.isqrt(largest or 1)),
+        1 + F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), math.isqrt(largest or 1)),
     )
-    settled = _settle(records.withColumn("salt", salt.otherwise(0)), total_bytes or 0, memory_bytes)
-
-    columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256", "text_hash"]
-    parts = _join_parts(settled.where(F.col("salt") > 0), memory_bytes)
-    return settled.where(F.col("salt") == 0).select(columns).union(parts.select(columns))
+    salted = records.withColumn("salt", salt.otherwise(0))
+    groups = _settle_groups(salted, total_bytes or 0, memory_bytes)
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "text_hash")
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
@@ -112,21 +114,28 @@ def _size_bytes() -> Column:
     return F.coalesce(F.sum(F.length("content") + _LABEL_BYTES), F.lit(0))
 
 
-def _join_parts(parts: DataFrame, memory_bytes: int) -> DataFrame:
+def _settle_groups(records: DataFrame, total_bytes: int, memory_bytes: int) -> DataFrame:
+    """Settle the records, and put the parts of each salted group back together."""
+    settled = _settle(records, total_bytes, memory_bytes)
+    parts = settled.where(F.col("salt") > 0)
     firsts = parts.where("kept").withColumns(
-        {"weight": F.col("group_size"), "salt": F.lit(0), "origin": F.col("entry")}
+        {"weight": F.col("group_size"), "salt": F.lit(0).cast("long"), "origin": F.col("entry")}
     )
-    wholes = _settle(firsts, firsts.agg(_size_bytes()).first()[0], memory_bytes).select(
+    if not (first_bytes := firsts.agg(_size_bytes()).first()[0]):
+        return settled
+    wholes = _settle_groups(firsts, first_bytes, memory_bytes).select(
         F.col("origin").alias("entry"), "keep_id", "group_size", F.col("kept").alias("part_kept")
     )
     joined = parts.drop("keep_id", "group_size").join(wholes, "entry")
-    return joined.withColumn("kept", F.col("kept") & F.col("part_kept"))
+    joined = joined.withColumn("kept", F.col("kept") & F.col("part_kept")).drop("part_kept")
+    return settled.where(F.col("salt") == 0).unionByName(joined)
 
 
 def _settle(
     records: DataFrame, total_bytes: int, memory_bytes: int, first_bucket: int = 0
 ) -> DataFrame:
-    """Give each record its verdict; `entry` numbers the distinct pairs of content and salt."""
+    """Give each record its verdict within its bucket; `entry` numbers each bucket's contents."""
+    part_rows = max(2, memory_bytes // _LABEL_BYTES // _PARTS_PER_BUCKET)
 
     def settle_bucket(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -137,10 +146,13 @@ def _settle(
             labels.append(batch.select(_LABELS).take(np.arange(len(batch))))
             entries.append([table.entry_of(content.as_py()) for content in batch["content"]])
             held += len(batch)
-            if table.size_bytes + held * _LABEL_BYTES > memory_bytes and len(table.contents) > 1:
-                for own, numbers in zip(labels, entries):
-                    yield _spilled(own, pa.array([table.contents[n] for n in numbers], pa.binary()))
-                yield from (_spilled(rest, rest["content"]) for rest in batches)
+            if len(table.contents) == 1:
+                if held > part_rows * _PARTS_PER_BUCKET:
+                    spilled = _spill(labels, entries, table, batches)
+                    yield from _salted_in_runs(spilled, key[0].as_py(), part_rows)
+                    return
+            elif table.size_bytes + held * _LABEL_BYTES > memory_bytes:
+                yield from _spill(labels, entries, table, batches)
                 return
         yield _judged(key[0].as_py(), pa.concat_batches(labels), np.concatenate(entries), table)
 
@@ -177,6 +189,23 @@ def _judged(
     )
 
 
+def _spill(
+    labels: list[pa.RecordBatch], entries: list[list[int]], table: ContentTable, unread: Batches
+) -> Batches:
+    for own, numbers in zip(labels, entries):
+        yield _spilled(own, pa.array([table.contents[n] for n in numbers], pa.binary()))
+    yield from (_spilled(batch, batch["content"]) for batch in unread)
+
+
+def _salted_in_runs(spilled: Batches, bucket: int, part_rows: int) -> Batches:
+    """No hash parts equal records, so their order does. Once stored, these salts never change."""
+    done = 0
+    for batch in spilled:
+        salts = (bucket + 1) << 32 | np.arange(done, done + len(batch)) // part_rows
+        yield batch.set_column(_LABELS.index("salt"), "salt", pa.array(salts))
+        done += len(batch)
+
+
 def _spilled(labels: pa.RecordBatch, contents: pa.Array) -> pa.RecordBatch:
     numbers = pa.nulls(len(labels), pa.int64())
     return _with_labels(

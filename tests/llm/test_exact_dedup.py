@@ -1,6 +1,7 @@
 """Exact deduplication against SQL, with spills, salted groups and colliding hashes."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from probelake.llm import exact_dedup
 from probelake.llm.queries import EXACT_DUPLICATES_SQL, exact_duplicates
@@ -30,6 +31,26 @@ def test_full_buckets_spill_again_and_crowds_are_put_back_together(spark, tmp_pa
     assert len(set(first_buckets)) > 2
 
 
+@pytest.mark.parametrize("split_groups", [0, 1])
+def test_no_bucket_holds_a_crowd_of_rows_that_share_an_id(
+    spark, tmp_path, monkeypatch, split_groups
+):
+    rows = [(7, "the same")] * 500 + [(None, "the  same")] * 100 + [(3, "another")] * 40
+    pq.write_table(table_of(rows), tmp_path / "documents.parquet")
+    held, settle = [], exact_dedup._settle
+
+    def watched(*arguments):
+        settled = settle(*arguments)
+        held.extend(count for _, count in rows_of(settled.groupBy("entry").count()))
+        return settled
+
+    monkeypatch.setattr(exact_dedup, "_settle", watched)
+    monkeypatch.setattr(exact_dedup, "SPLIT_GROUPS", split_groups)
+    groups = exact_dedup.exact_duplicate_groups(documents_of(spark, rows), memory_bytes=64 * 64)
+    assert_matches_sql(groups.drop("text_hash"), EXACT_DUPLICATES_SQL, str(tmp_path))
+    assert max(held) <= 64
+
+
 def test_the_table_compares_content_when_all_hashes_collide(monkeypatch):
     monkeypatch.setattr(exact_dedup, "xxh3_64_intdigest", lambda content: 63)
     table = exact_dedup.ContentTable()
