@@ -32,7 +32,7 @@ from probelake.llm.arrays import (
 )
 from probelake.llm.frames import keep_documents, shuffle_partitions, text_hash, texts_of
 from probelake.operators.components import connected_components
-from probelake.operators.joins import SALTS, with_group_values
+from probelake.operators.joins import SALTS, join_null_safe, with_group_values
 from probelake.workspace import stage
 
 HASH_SEED = 42
@@ -78,19 +78,19 @@ def near_duplicate_groups(
     part, but names no group: `component_id` is null only if all of a group's ids are. An empty
     table gives no rows, and other columns are ignored.
     """
-    prints = stage(fingerprints(documents, shingle_words), "fingerprints")
-    components = connected_components(link_fingerprints(prints, max_distance))
     # Copies are labelled once per salt, so that no task has to see all rows of one fingerprint.
-    salted = prints.withColumn("salt", F.pmod(F.hash("doc_id"), SALTS))
-    copies = salted.groupBy("fingerprint", "salt").agg(F.min("doc_id").alias("first_id"))
+    salt = F.pmod(F.hash("doc_id", F.spark_partition_id()), SALTS)
+    prints = stage(fingerprints(documents, shingle_words).withColumn("salt", salt), "fingerprints")
+    components = connected_components(link_fingerprints(prints, max_distance))
+    copies = prints.groupBy("fingerprint", "salt").agg(F.min("doc_id").alias("first_id"))
     labelled = copies.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
     named = with_group_values(
         stage(labelled.withColumn("component", F.coalesce("component", "fingerprint")), "labels"),
         keys=["component"],
         aggregates=[F.min("first_id").alias("component_id")],
-        spread_by="first_id",
+        spread_by="salt",
     )
-    return salted.join(named, ["fingerprint", "salt"]).select(
+    return prints.join(named, ["fingerprint", "salt"]).select(
         "doc_id", "text_hash", "fingerprint", "component", "component_id"
     )
 
@@ -109,7 +109,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int, block_size: int = 10
 
     Each task returns a spanning forest of the links it finds, not the links themselves. A large
     group of near copies crowds its shards. Those are first searched in blocks of `block_size`, at
-    linear cost, which connects most of the group. Only what stays outside then meets all the rest.
+    linear cost, which connects most of the group. Then only blocks that could add a link meet.
     """
     if not 0 <= max_distance < POSITIONS:
         raise ValueError(f"max_distance must be from 0 to {POSITIONS - 1}")
@@ -147,7 +147,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int, block_size: int = 10
         return edges
     components = stage(connected_components(edges).toDF("fingerprint", "component"), "components")
     members = entries.join(crowded, _SHARD, "left_semi").join(components, "fingerprint", "left")
-    return search(_meet_outsiders(members, block_size)).union(components)
+    return search(_pair_blocks(members, max_distance, block_size)).union(components)
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,25 +178,47 @@ def _dealt_into(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("mask", "fingerprint"), blocks)
 
 
-def _meet_outsiders(members: DataFrame, block_size: int) -> DataFrame:
-    """Give any two members of a shard a common `cell`, unless both are in its main component.
+def _pair_blocks(members: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """Give two members of a shard a common `cell`, a pair of blocks, if they could add a link.
 
-    A cell is a pair of blocks. The outsiders fill the first blocks and the main component the rest.
+    Those of one large component cannot. Nor can those of two groups whose constant bits alone
+    differ in more than `max_distance` places.
     """
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))
-    sizes = members.groupBy(*_SHARD, "component").count()
-    shards = sizes.groupBy(*_SHARD).agg(
-        F.max(F.struct("count", "component"))["component"].alias("main"),
-        F.ceil(F.max("count") / block_size).alias("inner"),
-        F.ceil((F.sum("count") - F.max("count")) / block_size).alias("outer"),
-    )
-    inner, outer, inside = F.col("inner"), F.col("outer"), F.col("component") == F.col("main")
-    own = F.when(inside, outer + _dealt_into(inner)).otherwise(_dealt_into(outer))
-    partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
+    groups = stage(_shard_groups(members, block_size), "shard-groups")
+    others = groups.select(*_SHARD, F.struct("group", "blocks", "ones", "zeros").alias("other"))
+    ones, zeros, other = F.col("ones"), F.col("zeros"), F.col("other")
+    differing = ones.bitwiseAND(other["zeros"]).bitwiseOR(zeros.bitwiseAND(other["ones"]))
+    unconnected = F.coalesce(F.col("group") != other["group"], F.lit(True))
+    within_reach = F.bit_count(differing) <= max_distance
+    meetings = stage(groups.join(others, _SHARD).where(unconnected & within_reach), "meetings")
+
+    large = groups.select(*_SHARD, F.col("group").alias("component"), "group")
+    grouped = members.join(large, [*_SHARD, "component"], "left")
+    here = F.xxhash64("group", _dealt_into(F.col("blocks")))
+    there = F.xxhash64(other["group"], "partner")
     return (
-        members.join(stage(shards.where(outer > 0), "open-shards"), _SHARD)
-        .withColumn("other", F.explode(partners))
-        .withColumn("cell", F.xxhash64(*_SHARD, F.least(own, "other"), F.greatest(own, "other")))
+        join_null_safe(grouped, meetings, [*_SHARD, "group"])
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), other["blocks"] - 1)))
+        .withColumn("cell", F.xxhash64(*_SHARD, F.least(here, there), F.greatest(here, there)))
+    )
+
+
+def _shard_groups(members: DataFrame, block_size: int) -> DataFrame:
+    """Each `group` of a shard with its `blocks`, and the bits that are all `ones` or all `zeros`.
+
+    A component of over half a block is a group, and the smaller ones together are the null group.
+    """
+    components = members.groupBy(*_SHARD, "component").agg(
+        F.count("*").alias("size"),
+        F.bit_and("fingerprint").alias("ones"),
+        F.bit_and(F.bitwise_not("fingerprint")).alias("zeros"),
+    )
+    group = F.when(F.col("size") > block_size // 2, F.col("component")).alias("group")
+    return components.groupBy(*_SHARD, group).agg(
+        F.ceil(F.sum("size") / block_size).alias("blocks"),
+        F.bit_and("ones").alias("ones"),
+        F.bit_and("zeros").alias("zeros"),
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from probelake.llm.queries import simhash_groups
-from probelake.llm.simhash import drop_near_duplicates, link_fingerprints
+from probelake.llm.simhash import _pair_blocks, drop_near_duplicates, link_fingerprints
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents_of, prose, rows_in, words_of
 
@@ -60,6 +60,28 @@ def test_no_link_is_lost_in_crowded_shards_or_at_the_limit(spark, distance):
     assert found == groups_of(values, close_pairs(values, distance))
 
 
+def two_crowds(bits_apart: int) -> list[list[int]]:
+    """Two chains of near copies that share their first bytes, with one pair this far apart."""
+    other = ((1 << bits_apart) - 1) << 56
+    return [[n << 16 for n in range(256)], [other | n << 32 for n in range(256)]]
+
+
+@pytest.mark.parametrize("bits_apart, groups", [(4, 1), (5, 2)])
+def test_a_single_link_joins_two_crowds(spark, bits_apart, groups):
+    values = [value for crowd in two_crowds(bits_apart) for value in crowd]
+    prints = spark.createDataFrame(pa.table({"fingerprint": values}))
+    found = groups_of(values, rows_of(link_fingerprints(prints, 4, block_size=32)))
+    assert found == groups_of(values, close_pairs(values, 4))
+    assert len(set(found.values())) == groups
+
+
+@pytest.mark.parametrize("bits_apart, cells", [(4, 8 * 8), (5, 0)])
+def test_crowds_meet_neither_themselves_nor_distant_ones(spark, bits_apart, cells):
+    rows = [(0xFFFF, 0, value, crowd[0]) for crowd in two_crowds(bits_apart) for value in crowd]
+    members = spark.createDataFrame(rows, "mask long, shard long, fingerprint long, component long")
+    assert _pair_blocks(members, 4, block_size=32).select("cell").distinct().count() == cells
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(3000, 9)
     near_copies = [(21, text + " more"), (20, text), (22, text.upper())]
