@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.llm.frames import join_salted, running_sums, whole_text
@@ -45,6 +45,7 @@ def plan_mixture(
     total_share: float,
     max_repeats: float,
     seed: int = 0,
+    trials: int = 16,
     broadcast_bytes: int = 16 << 20,
 ) -> DataFrame:
     """`(document, size, source_size, target, copies)` for every row, which `document` holds whole.
@@ -55,30 +56,38 @@ def plan_mixture(
     gets `floor(rate)` copies, and one more with the rate's fraction as its probability. That draw
     is a hash of `seed`, `doc_id` and the text, so reruns and retries agree.
 
+    A few long documents can take a source far from its target by chance. So each source is drawn
+    with `trials` further seeds and keeps the one that comes nearest, the first in a tie. This
+    favours whatever fits for a document that is a large part of its source; one trial does not.
+
     Null and empty texts have size 0. Null is a source like any other. A source without words or
     without a positive weight gets no copies. Repeated rows each count and are drawn alike. An empty
     table gives no rows. The sources' rates are broadcast if they measure at most `broadcast_bytes`,
     and else joined with salt.
     """
+    if trials < 1:
+        raise ValueError("trials must be at least 1")
     sized = documents.select(
         F.struct("*").alias("document"),
         "source",
         F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     )
-    sources = stage(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
+    sizes = stage(sized.drop("document"), "sizes")
+    sources = stage(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
     targets = source_targets(stage(weigh(sources), "source-weights"), total_share, max_repeats)
 
     name_bytes = F.coalesce(F.octet_length(F.col("source").cast("string")), F.lit(0))
-    if (sources.agg(F.sum(name_bytes + _SOURCE_BYTES)).first()[0] or 0) <= broadcast_bytes:
-        planned = join_null_safe(sized, F.broadcast(targets), ["source"], "left")
-    else:
-        planned = join_salted(sized, targets, "source", spread_by="draw")
+    source_bytes = sources.agg(F.sum(name_bytes + _SOURCE_BYTES)).first()[0] or 0
 
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    uniform = F.shiftrightunsigned("draw", 11) / 2**53
-    copies = F.floor(rate) + (uniform < rate - F.floor(rate)).cast("long")
-    return planned.select("document", "size", "source_size", "target", copies.alias("copies"))
+    def by_source(rows: DataFrame, table: DataFrame) -> DataFrame:
+        if source_bytes <= broadcast_bytes:
+            return join_null_safe(rows, F.broadcast(table), ["source"], "left")
+        return join_salted(rows, table, "source", spread_by="draw")
+
+    chosen = stage(_nearest_trials(by_source(sizes, targets), trials), "source-trials")
+    copies = _copies(F.col("trial")).alias("copies")
+    return by_source(sized, chosen).select("document", "size", "source_size", "target", copies)
 
 
 def emit_copies(plan: DataFrame) -> DataFrame:
@@ -107,3 +116,18 @@ def source_targets(sources: DataFrame, total_share: float, max_repeats: float) -
             target = F.least(limit, per_weight * weight)
             return sources.select("source", "source_size", target.alias("target"))
         per_weight, full_before = unshared / open_weight, full_now
+
+
+def _copies(trial: Column) -> Column:
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    uniform = F.shiftrightunsigned(F.xxhash64("draw", trial), 11) / 2**53
+    return F.floor(rate) + (uniform < rate - F.floor(rate)).cast("long")
+
+
+def _nearest_trials(sizes: DataFrame, trials: int) -> DataFrame:
+    """`(source, source_size, target, trial)`, with the trial whose words miss the target least."""
+    source = ["source", "source_size", "target"]
+    tried = sizes.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
+    taken = F.sum(F.col("size") * _copies(F.col("trial")))
+    misses = tried.groupBy(*source, "trial").agg(F.abs(taken - F.col("target")).alias("miss"))
+    return misses.groupBy(*source).agg(F.min_by("trial", F.struct("miss", "trial")).alias("trial"))

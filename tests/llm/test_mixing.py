@@ -52,6 +52,19 @@ def test_sources_come_near_their_targets_with_or_without_a_broadcast(spark):
     assert emitted == rows_of(salted)
 
 
+def test_more_trials_bring_sources_with_long_documents_nearer(spark):
+    rows = [(n, prose(2000 // (1 + n // 12), n), "aa", f"s{n % 12}") for n in range(600)]
+
+    def misses(**options) -> list[float]:
+        plan = plan_mixture(documents_of(spark, rows), named_weights({}, 1), 1.5, 2, **options)
+        shares = plan.selectExpr("document.source", "size * copies / target AS share")
+        return [abs(share - 1) for _, share in rows_of(shares.groupBy("source").sum())]
+
+    once, usual = misses(trials=1), misses()
+    assert all(nearest <= first + 1e-9 for nearest, first in zip(usual, once, strict=True))
+    assert max(usual) < 0.05 < max(once)
+
+
 def test_a_budget_beyond_all_limits_fills_every_source(spark):
     documents = documents_of(spark, [(1, "a b", "aa", "x"), (2, "c", "aa", "y")])
     plan = plan_mixture(documents, named_weights({}, others=1), total_share=9, max_repeats=3)
