@@ -46,7 +46,7 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = candidates.sparkSession
-    candidates = _usable(candidates)
+    candidates = stage(_without_surplus(_usable(candidates), k), "candidates")
     queries = _usable(queries).groupBy(F.col("vec_id").alias("query_id"))
     queries = stage(queries.agg(F.min("vector").alias("query")), "queries")
     blocks = _parts(queries, "query", shard_values)
@@ -71,6 +71,13 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
+def _without_surplus(candidates: DataFrame, k: int) -> DataFrame:
+    """Repeats of a row share a shard and could flood it, yet no result has room for over `k`."""
+    counted = candidates.groupBy("vec_id", "vector").count()
+    repeats = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
+    return counted.select("vec_id", "vector", repeats.alias("repeat")).drop("repeat")
+
+
 def _parts(rows: DataFrame, vector: str, part_values: int) -> int:
     count, width = rows.agg(F.count("*"), F.max(F.size(vector))).first()
     return max(1, math.ceil(count * (width or 1) / part_values))

@@ -37,6 +37,13 @@ def test_ties_and_a_common_vector_over_many_shards_blocks_and_waves(spark):
     assert_same_rows(found, list(every_pair(rows[::16], rows, 5)))
 
 
+def test_a_row_repeated_beyond_k_still_fills_its_places(spark):
+    rows = [(1, [9, 0]), (2, [0, 9]), *[(3, [5, 5])] * 3000, *[(4, [6, 1])] * 2]
+    candidates = spark.createDataFrame(rows, VECTORS)
+    found = top_k(candidates.where("vec_id <= 3"), candidates, k=5, shard_values=100)
+    assert_same_rows(found, list(every_pair(rows[:3], rows, 5)))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [2**30 + 1, -1]), (5, [2**30 + 3, 7]), (2, [3])]
     rows = [*usable, (6, None), (7, [1, None]), (None, [9, 9])]
