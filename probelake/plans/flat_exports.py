@@ -7,7 +7,7 @@ from probelake.functions.keys import any_of
 from probelake.operators.flat import flatten
 from probelake.schemas import FLAT_RECORD
 from probelake.sources.csv_files import read_csv, write_csv
-from probelake.workspace import store
+from probelake.workspace import checkpoint, persisted, store
 
 # The fields that consumers of the flat record hold in non-nullable types, by reason for rejection.
 REQUIRED_FIELDS = {
@@ -29,15 +29,15 @@ def validate_flat_records(measurements: DataFrame, output: str) -> DataFrame:
     """Separate flat records that lack a required field, and count them per probe program.
 
     The tables `output/accepted` and `output/rejected` are replaced; rejected rows carry their
-    `reasons`. The counts need only five columns, so they are taken from the input.
+    `reasons`. Both tables and the counts come from one reading of the input.
     """
-    flat = flatten(measurements, carry=_PRODUCER)
     faults = {reason: F.col(field).isNull() for reason, field in REQUIRED_FIELDS.items()}
     rejected = any_of(list(faults.values()))
     reasons = F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items())))
-    store(flat.where(~rejected).select(*FLAT_RECORD.names), f"{output}/accepted")
-    store(flat.where(rejected).withColumn("reasons", reasons), f"{output}/rejected")
-
     verdicts = {"accepted": ~rejected, "rejected": rejected, **faults}
     counts = (F.count_if(condition).alias(name) for name, condition in verdicts.items())
-    return flat.groupBy(*_PRODUCER).agg(*counts)
+
+    with persisted(flatten(measurements, carry=_PRODUCER)) as flat:
+        store(flat.where(~rejected).select(*FLAT_RECORD.names), f"{output}/accepted")
+        store(flat.where(rejected).withColumn("reasons", reasons), f"{output}/rejected")
+        return checkpoint(flat.groupBy(*_PRODUCER).agg(*counts))

@@ -100,3 +100,18 @@ def test_rejected_flat_records_are_quarantined_with_all_reasons(spark, output):
     assert spark.read.parquet(str(output / "accepted")).count() == 1
     rejected = spark.read.parquet(str(output / "rejected"))
     assert rows_of(rejected["success", "reasons"]) == [(False, ["null_timeout", "null_runtime"])]
+
+
+def test_validation_reads_its_input_once(spark, output):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = [measurement(success=True, timeout=3, test_runtime=1.0), measurement(success=False)]
+    given = frame(spark, "measurements", rows)
+    counts = validate_flat_records(given.mapInArrow(counted, given.schema), str(output))
+    assert rows_of(counts["accepted", "rejected"]) == [(1, 1)]
+    assert reads.value == len(rows)
