@@ -1,7 +1,7 @@
 """An archive of real files or objects, listed and fetched by the executors."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
 from itertools import chain, islice
 
@@ -34,8 +34,9 @@ class FileArchive(Archive):
     files. Here the listing is a DataFrame, so it can be filtered and joined at any size, and
     objects longer than `split_bytes` are read by several tasks.
 
-    Folders are listed level by level, each by one task. Where a single folder holds many millions
-    of objects, pass a ready listing as `inventory`, such as `ObjectCatalog.read()`.
+    Folders are listed level by level, each by one task. Where a single folder of a remote store
+    holds many millions of objects, pass a ready listing as `inventory`, such as
+    `ObjectCatalog.read()`.
     """
 
     def __init__(
@@ -116,7 +117,9 @@ class FileArchive(Archive):
         )
 
 
-def _find(requests: DataFrame, root: str, search: Callable[..., list[fs.FileInfo]]) -> DataFrame:
+def _find(
+    requests: DataFrame, root: str, search: Callable[..., Iterable[fs.FileInfo]]
+) -> DataFrame:
     """The entries that a method of `ObjectStore` returns for the arguments in each row."""
 
     def run(batches: Batches) -> Batches:

@@ -6,6 +6,7 @@ installed copy of the library.
 
 import hashlib
 import io
+import os
 import posixpath
 import sys
 import uuid
@@ -69,9 +70,14 @@ class ObjectStore:
         """The key of a listed entry."""
         return entry.path[len(self.base) :]
 
-    def starting_with(self, prefix: str) -> list[fs.FileInfo]:
-        """The files and folders whose key starts with `prefix` and has no `/` after it."""
-        folder = (self.base + prefix).rpartition("/")[0]
+    def starting_with(self, prefix: str) -> Iterable[fs.FileInfo]:
+        """The files and folders whose key starts with `prefix` and has no `/` after it.
+
+        A local or mounted folder is read entry by entry. Other stores only list a folder whole.
+        """
+        folder, _, name_start = (self.base + prefix).rpartition("/")
+        if isinstance(self.files, fs.LocalFileSystem) and os.path.isdir(folder):
+            return self._scan_mounted(folder, name_start)
         try:
             siblings = self.files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
         except NotADirectoryError:
@@ -127,6 +133,12 @@ class ObjectStore:
         """Give a finished draft its real key, so that no reader sees it half-written."""
         self.files.move(self.path(draft_key), self._prepared(key))
 
+    def _scan_mounted(self, folder: str, name_start: str) -> Iterator[fs.FileInfo]:
+        with os.scandir(folder) as siblings:
+            paths = (sibling.path for sibling in siblings if sibling.name.startswith(name_start))
+            entries = map(self.files.get_file_info, paths)
+            yield from (entry for entry in entries if entry.type != fs.FileType.NotFound)
+
     def _prepared(self, key: str) -> str:
         path = self.path(key)
         folder = posixpath.dirname(path)

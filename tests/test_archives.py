@@ -1,6 +1,7 @@
 """Listing and fetching, from real files and from tables. The damaged content is made up."""
 
 import random
+import tracemalloc
 
 import pytest
 from pyspark.errors import PythonException
@@ -48,6 +49,18 @@ def test_a_prefix_is_plain_text_and_hides_no_file(spark, tmp_path):
     ]
 
 
+def test_a_mounted_folder_is_listed_without_holding_it(tmp_path):
+    store = ObjectStore(write_files(tmp_path, {f"day/{n}.json": b"" for n in range(5000)}))
+    (tmp_path / "day/4-dangling").symlink_to(tmp_path / "gone")
+    tracemalloc.start()
+    try:
+        found = sum(1 for _ in store.starting_with("day/4"))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == 1111 and peak_bytes < 50_000
+
+
 def test_the_archives_own_path_does_not_match_a_name(spark, tmp_path):
     archive = FileArchive(spark, write_files(tmp_path / "history", FILES))
     assert archive.list(under("", keep=naming(["tor"]))).count() == 1
