@@ -16,7 +16,7 @@ from probelake.sources.file_archive import FileArchive
 from probelake.sources.folders import Folder
 from probelake.sources.object_io import Batches, ObjectStore, in_parallel, summarize
 from probelake.sources.versions import SnapshotTables
-from probelake.workspace import checkpoint, persisted
+from probelake.workspace import checkpoint
 
 BOOKKEEPING = "_mirror"
 
@@ -60,15 +60,16 @@ def mirror_objects(
 def write_objects(lines: DataFrame, objects: DataFrame, root: str) -> DataFrame:
     """Write a file under `root` for each of `objects` from its `lines`, and return the receipts.
 
-    The lines are sorted by range, so that no task sorts a huge object alone. They are cached first,
-    since finding the ranges would otherwise fetch them a second time.
+    The lines are sorted by range, so that no task sorts a huge object alone. Finding the ranges
+    scans them once more. A cache would spare that, but would hold each task's whole input as one
+    block of raw text, many times its stored size.
     """
     content = F.concat("line_text", F.lit("\n")).cast("binary").alias("content")
     openers = objects.select("object_key", F.lit(None), F.lit(b""))
-    with persisted(lines.select("object_key", "line_no", content).union(openers)) as rows:
-        position = F.spark_partition_id().alias("position")
-        ordered = rows.orderBy("object_key", "line_no").select("object_key", "content", position)
-        pieces = checkpoint(_write_pieces(ordered, root))
+    rows = lines.select("object_key", "line_no", content).union(openers)
+    position = F.spark_partition_id().alias("position")
+    ordered = rows.orderBy("object_key", "line_no").select("object_key", "content", position)
+    pieces = checkpoint(_write_pieces(ordered, root))
 
     loose = pieces.where(~F.col("published"))
     joined = checkpoint(_join_pieces(loose, root))

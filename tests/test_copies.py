@@ -5,13 +5,13 @@ import hashlib
 
 import pytest
 
-from probelake.plans import compaction
+from probelake.plans import compaction, mirror
 from probelake.plans.mirror import mirror_objects
 from probelake.sources.file_archive import FileArchive
 from probelake.sources.versions import SnapshotTables
 from probelake.workspace import default_settings
 from tests.building import key, table_archive, write_files
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 
 def receipts(contents):
@@ -39,6 +39,26 @@ def test_an_object_written_by_many_tasks_is_copied_in_order(spark, tmp_path, out
     assert not list(output.glob("_mirror/drafts/*"))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 1_000])
+def test_mirrored_text_is_not_cached_and_is_shuffled_only_by_range(
+    spark, tmp_path, output, monkeypatch, broadcast_bytes
+):
+    objects = {f"tor/{n}": ["line"] * n for n in range(50)}
+    archive = table_archive(spark, tmp_path, objects, broadcast_bytes=broadcast_bytes)
+    write, nodes = mirror._write_pieces, []
+
+    def watched(ordered, root):
+        nodes.extend(plan_of(ordered).split("\n\n")[1:])
+        return write(ordered, root)
+
+    monkeypatch.setattr(mirror, "_write_pieces", watched)
+    result = mirror_objects(archive, str(output), "tor/")
+    assert rows_of(result) == receipts({f"tor/{n}": b"line\n" * n for n in range(50)})
+    with_text = [node for node in nodes if "line_text#" in node or "content#" in node]
+    assert not any("InMemoryRelation" in node for node in with_text)
+    assert ["rangepartitioning" in node for node in with_text if "Exchange" in node] == [True]
+
+
 def test_a_restart_skips_finished_copies_but_not_drafts(spark, tmp_path, output):
     objects = {"tor/": [], "tor/done": ["new"], "tor/open": ["whole"]}
     archive = table_archive(spark, tmp_path, objects)

@@ -1,15 +1,16 @@
 """The distributed building blocks against brute force, with limits set so low that they bite."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from probelake.analytics.quality import repeated_id_audit
 from probelake.operators.components import connected_components
-from probelake.operators.joins import with_group_values
+from probelake.operators.joins import condense_chosen, with_group_values
 from probelake.operators.percentiles import exact_percentiles
 from probelake.queries.quality import REPEATED_ID_AUDIT_SQL
 from probelake.sources.tables import read_measurements
@@ -60,3 +61,20 @@ def test_a_hot_group_is_spread_over_the_tasks(spark):
     hot = [count for size, _, count in shares if size == 20_001]
     assert sum(hot) == 20_001 and max(hot) < 4_000
     assert sum(count for size, _, count in shares if size == 1) == 9_999
+
+
+@pytest.mark.parametrize(
+    ("filter_words", "broadcast_bytes"), [(300, 100_000), (1, 0)], ids=["few strays", "many strays"]
+)
+def test_choosing_among_many_keys_is_exact_and_gathers_no_hot_key(
+    spark, monkeypatch, filter_words, broadcast_bytes
+):
+    monkeypatch.setattr("probelake.operators.joins.FILTER_WORDS", filter_words)
+    key = "CASE id % 4 WHEN 0 THEN 30 WHEN 1 THEN 31 WHEN 2 THEN id END AS key"
+    rows = spark.range(16_000, numPartitions=8).selectExpr(key, "id")
+    keys = spark.range(0, 16_000, 3).selectExpr("nullif(id, 0) AS key")
+    chosen = condense_chosen(rows, keys.union(keys), lambda kept: kept, broadcast_bytes)
+    found = rows_of(chosen.withColumn("task", F.spark_partition_id()))
+    expected = [(30, n) for n in range(0, 16_000, 4)] + [(n, n) for n in range(6, 16_000, 12)]
+    assert_same_rows([row[:2] for row in found], expected)
+    assert max(Counter(task for key, _, task in found if key == 30).values()) < 1_000
