@@ -16,6 +16,7 @@ class LatestMeasurements:
     """One row per measurement id, so that resent records replace their older versions."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self._buckets = buckets
         self._tables = PartitionedTables(spark, path, hash_buckets("id", buckets=buckets))
 
     def merge(self, batch_name: str, batch: DataFrame) -> bool:
@@ -29,7 +30,8 @@ class LatestMeasurements:
         if batch_name in applied:
             return False
         rows, unidentified = (batch.where(F.col("id").isNull() == flag) for flag in (False, True))
-        touched = self._tables.partitions_of(rows)
+        # Before the first batch, there are no stored buckets to leave alone.
+        touched = self._tables.partitions_of(rows, out_of=self._buckets) if applied else None
         rows = rows.unionByName(self._tables.read("latest", batch.schema, touched))
         others = [name for name in batch.columns if name not in ("id", *PRECEDENCE)]
         winners = rows.groupBy("id").agg(F.max(F.struct(*PRECEDENCE, *others)).alias("winner"))

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from probelake.plans.catalog import ObjectCatalog
-from probelake.plans.merges import LatestMeasurements, OutcomeTotals
+from probelake.plans.merges import PRECEDENCE, LatestMeasurements, OutcomeTotals
 from probelake.queries.catalog import MERGE_OBJECT_EVENTS_SQL
 from probelake.sources.tables import read_table
 from probelake.sources.versions import Commits, SnapshotTables
@@ -68,6 +68,59 @@ def test_a_batch_of_one_key_rewrites_one_bucket(spark, tmp_path):
         ObjectCatalog(spark, str(tmp_path / "catalog"), buckets=5)
 
 
+def test_a_large_batch_is_not_read_through_to_find_its_buckets(spark, output):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    size, parts = 2_000, 10
+    ranks = (f"id % 3 AS {name}" for name in PRECEDENCE)
+    rows = spark.range(size, numPartitions=parts).selectExpr("string(nullif(id, 0)) AS id", *ranks)
+    batch = rows.mapInArrow(counted, rows.schema)
+    table = LatestMeasurements(spark, str(output), buckets=4)
+
+    # One reading gives the winners, and one the quarantine.
+    table.merge("first", batch)
+    assert reads.value == 2 * size
+    reads.value = 0
+    table.merge("second", batch)
+    assert 2 * size <= reads.value <= 2 * size + size // parts
+    assert rows_of(table.read()) == rows_of(rows.where("id IS NOT NULL"))
+
+
+@pytest.mark.parametrize(
+    ("ids", "rewritten"),
+    [
+        ([], 0),
+        ([None] * 100, 0),
+        (["7"] * 100, 1),
+        (["7"] * 100 + [None, None, "", *map(str, range(50))], 4),
+        ([*map(str, range(100))] * 2, 4),
+    ],
+    ids=["empty", "no ids", "one id", "other ids come late", "all ids twice"],
+)
+def test_odd_batches_rewrite_exactly_their_buckets(spark, output, ids, rewritten):
+    def batch(ids, day):
+        rows = [measurement(id=id_, bucket_date=day) for id_ in ids]
+        return frame(spark, "measurements", rows).coalesce(1)
+
+    table = LatestMeasurements(spark, str(output), buckets=4)
+    stored = dict.fromkeys(map(str, range(50)), APRIL)
+    table.merge("undated", batch(ids, None))
+    table.merge("april", batch(stored, APRIL))
+    files_before = set(table.read().inputFiles())
+
+    table.merge("may", batch(ids, MAY))
+    assert len(files_before - set(table.read().inputFiles())) == rewritten
+    stored |= {id_: MAY for id_ in ids if id_ is not None}
+    assert rows_of(table.read()["id", "bucket_date"]) == sorted(stored.items())
+    aside = [(None, 1), (MAY, 3)] * ids.count(None)
+    assert rows_of(table.quarantine()["bucket_date", "version"]) == rows_of(aside)
+
+
 def test_totals_weigh_batches_by_their_runtimes_and_ignore_replays(spark, output):
     def add(name, *runtimes):
         rows = frame(spark, "measurements", [measurement(test_runtime=r) for r in runtimes])
