@@ -15,6 +15,10 @@ BROADCAST_BYTES = 64 << 20
 # chosen keys, and 16% at 70 million.
 FILTER_WORDS = 1 << 22
 
+# Spark's windows hold a group of up to this many rows without a buffer that can spill.
+SMALL_GROUP_ROWS = 4096
+
+_GROUP_SLOTS = 1 << 16
 _BUSIEST_KEYS = 1024
 _FILTER_BITS_PER_KEY = 4
 _KEY_OVERHEAD_BYTES = 64
@@ -103,6 +107,24 @@ def with_group_values(
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
+def split_by_group_size(
+    rows: DataFrame, key: str, small_rows: int = SMALL_GROUP_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of groups that are small enough to gather in one task, and all other rows.
+
+    Keys are counted in a fixed number of hash slots, which bounds the broadcast at any data size.
+    A slot with over `small_rows` rows and over twice its even share is crowded. All of its groups
+    count as large, so no group is divided between the two tables.
+    """
+    slotted = rows.withColumn("_slot", F.xxhash64(key).bitwiseAND(_GROUP_SLOTS - 1))
+    sizes = slotted.groupBy("_slot").count()
+    even_share = sizes.agg(F.sum("count") / _GROUP_SLOTS).scalar()
+    limit = F.greatest(F.lit(small_rows), 2 * even_share)
+    crowded = F.broadcast(sizes.where(F.col("count") > limit).select("_slot"))
+    small, large = (slotted.join(crowded, "_slot", how) for how in ("left_anti", "left_semi"))
+    return small.drop("_slot"), large.drop("_slot")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
